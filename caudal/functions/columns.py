@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 ColumnOrName = Column | str
 
@@ -11,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_field(expression: str, field: StructField) -> str:
+    """SQL that gives `expression` the type and the name of `field`."""
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+
 def column(value: ColumnOrName) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value

@@ -22,9 +22,11 @@ _BARE = _accented_capitals()
 
 def normalize_name(name: ColumnOrName) -> Column:
     """Upper case without accents, with white space collapsed and trimmed; empty becomes null."""
-    bare = F.translate(F.upper(name), "".join(_BARE), "".join(_BARE.values()))
-    spaced = F.regexp_replace(F.regexp_replace(bare, r"\p{M}+", ""), r"(?U)\s+", " ")
-    return F.nullif(F.trim(spaced), F.lit(""))
+    capitals = F.upper(name)
+    unaccented = F.translate(capitals, "".join(_BARE), "".join(_BARE.values()))
+    is_ascii = F.octet_length(name) == F.length(name)
+    bare = F.when(is_ascii, capitals).otherwise(F.regexp_replace(unaccented, r"\p{M}+", ""))
+    return F.nullif(F.trim(F.regexp_replace(bare, r"(?U)\s+", " ")), F.lit(""))
 
 
 def slug(label: ColumnOrName) -> Column:

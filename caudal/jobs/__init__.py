@@ -1 +1 @@
-"""Batch jobs: plans together with the tables that they read and write. Each can safely run again."""
+"""Batch jobs: plans with the tables that they read and write. Each can safely run again."""

@@ -5,7 +5,17 @@ from pyspark.sql.types import StructType
 
 from caudal import schemas
 from caudal.operators.fill import fill_with_zero
-from caudal.plans.master import MASTER, fill_gaps, master_table, totals_by_spelling, unfilled_master
+from caudal.operators.unions import union_all
+from caudal.plans.master import (
+    MASTER,
+    REGISTER,
+    ZoneRegister,
+    combine_sources,
+    fill_gaps,
+    master_table,
+    totals_by_spelling,
+    with_ratios,
+)
 from caudal.sources.datasets import Dataset, read_source
 from caudal.sources.tables import Load, Table, export_csv
 
@@ -37,7 +47,7 @@ class IncrementalMaster:
     """
 
     def __init__(self, data: Dataset, folder: str):
-        self.data = data
+        self.register = ZoneRegister(*data.read_all(*REGISTER))
         self.totals = Table(data.spark, f"{folder}/totals", StructType([*_TOTALS, *_NEW_ROWS]))
         self.master = Table(data.spark, f"{folder}/master", StructType([*MASTER, *_NEW_ROWS]))
 
@@ -50,9 +60,9 @@ class IncrementalMaster:
                 "total_reportes AS new_report_rows",
             )
             earlier = self.totals.read().drop(*_NEW_ROWS.names)
-            self.totals.replace(totals_by_spelling(earlier.unionByName(new, True)), load)
+            self.totals.replace(totals_by_spelling(union_all(earlier, new)), load)
         if not self.master.has(load):
-            master = fill_gaps(unfilled_master(self.data, self.totals.read()))
+            master = fill_gaps(with_ratios(combine_sources(self.register, self.totals.read())))
             self.master.replace(fill_with_zero(master, _NEW_ROWS.names), load)
 
     def read(self) -> DataFrame:

@@ -18,12 +18,12 @@ from caudal.jobs.master import write_master
 from caudal.jobs.publish import publish, published_table
 from caudal.jobs.scoring import results_table, score_master
 from caudal.plans.analyses import excess_volume
+from caudal.plans.master import SOURCES
 from caudal.plans.scoring import Settings
 from caudal.sources.datasets import Dataset
 from caudal.sources.tables import Load, Table
 
 STAGES = ("master", "results", "published")
-SOURCES = ("superficie", "demografico", "consumo", "reportes", "aliases")
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ class Refresh:
         )
 
     def _source_files(self) -> tuple:
-        """A digest of the names, sizes and times of the source files. Their contents aren't read."""
+        """A digest of the names, sizes and times of the source files, without reading them."""
         paths = [path for path in map(self.data.locate, SOURCES) if path]
         if not paths:
             return ()

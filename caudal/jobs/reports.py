@@ -11,9 +11,9 @@ from caudal.sources.datasets import Dataset
 from caudal.sources.tables import Table, export_csv
 
 REPORTS: dict[str, Callable[[Dataset], DataFrame]] = {
-    "storage_trend": lambda data: storage_trend(data.reservoir_readings),
-    "network_efficiency": lambda data: network_efficiency(data.supply, data.consumption),
-    "map_cells": lambda data: map_cells(data.consumption, data.reports),
+    "storage_trend": lambda data: storage_trend(data.read("reservoir_readings")),
+    "network_efficiency": lambda data: network_efficiency(*data.read_all("suministro", "consumo")),
+    "map_cells": lambda data: map_cells(*data.read_all("consumo", "reportes")),
 }
 
 

@@ -22,7 +22,7 @@ def validate_consumption(data: Dataset, path: str) -> Verdicts:
 
     The two are partitions of one table, so they take one pass and appear together.
     """
-    judged = judge_records(data.consumption, data.areas, data.aliases)
+    judged = judge_records(*data.read_all("consumo", "superficie", "aliases"))
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     table = Table(data.spark, path, partition_by="verdict")
     table.replace(judged.withColumn("verdict", verdict))

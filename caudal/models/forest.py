@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 _TREE = "tree long, feature array<long>, threshold array<double>, path array<double>"
 _NEVER_EXCEEDED = float(np.finfo(float).max)
+# Standardized values this close differ only by the order of summation, and count as equal.
+_NOISE = 1e-12
 
 
 def average_path(size: int) -> float:
@@ -143,7 +145,7 @@ def _grow_tree(sample: np.ndarray, limit: int, random: np.random.Generator) -> d
         varying = []
         if depth < limit and len(members) > 1:
             low, high = members.min(axis=0), members.max(axis=0)
-            varying = np.flatnonzero(low < high)
+            varying = np.flatnonzero(high - low > _NOISE)
         if len(varying) == 0:
             bottom = ((node + 1) << (limit - depth)) - 1
             path[bottom - inner] = depth + average_path(len(members))

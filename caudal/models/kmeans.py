@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from caudal.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SAMPLE_SIZE = 8192
+ESCAPE_ATTEMPTS = 2
 MAX_PASSES = 300
 # Converged when moving the centres to their means would save less than this share of the inertia.
 TOLERANCE = 1e-5
@@ -236,8 +237,10 @@ def _run_start(
     axes = np.array([sample[name].to_numpy() for name in features])
     weights = sample["_weight"].to_numpy()
     for k in ks:
-        centres = _spread_centres(axes, weights, k, np.random.default_rng([seed, k, start]))
-        centres = _settle_centres(axes, weights, centres)
+        random = np.random.default_rng([seed, k, start])
+        centres = _settle_centres(axes, weights, _spread_centres(axes, weights, k, random))
+        for _ in range(ESCAPE_ATTEMPTS):
+            centres = _split_and_merge(axes, weights, centres, random)
         yield pa.record_batch({"k": [k], "start": [start], "centres": [centres.tolist()]})
 
 
@@ -269,6 +272,26 @@ def _settle_centres(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray)
     return centres
 
 
+def _split_and_merge(
+    axes: np.ndarray, weights: np.ndarray, centres: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Try to leave a local optimum: add a centre, then unite the two segments that cost least."""
+    costs = weights * _assign(axes, centres)[1]
+    if len(centres) < 2 or not costs.any():
+        return centres
+    extra = axes[:, random.choice(len(weights), p=costs / costs.sum())]
+    split = _settle_centres(axes, weights, np.vstack([centres, extra]))
+    sizes = np.bincount(_assign(axes, split)[0], weights, len(split))
+
+    def cost_of_uniting(pair: list[int]) -> float:
+        return sizes[pair].prod() / sizes[pair].sum() * (np.diff(split[pair], axis=0) ** 2).sum()
+
+    pair = min(map(list, combinations(range(len(split)), 2)), key=cost_of_uniting)
+    united = np.average(split[pair], axis=0, weights=sizes[pair])
+    merged = _settle_centres(axes, weights, np.vstack([np.delete(split, pair, axis=0), united]))
+    return merged if (weights * _assign(axes, merged)[1]).sum() < costs.sum() else centres
+
+
 def _distances(axes: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return ((axes - centre[:, None]) ** 2).sum(axis=0)
 

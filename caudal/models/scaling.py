@@ -43,7 +43,10 @@ def standardize(rows: DataFrame, key: str, features: Mapping[str, str]) -> Point
     `features` maps each new column to its source, which must be finite in every row. The models
     read the rows several times, so materialize them first if they are costly.
     """
-    moments = [F.struct(F.avg(name), F.stddev_pop(name), F.count(name)) for name in features.values()]
+    moments = [
+        F.struct(F.avg(source), F.stddev_pop(source), F.count(source))
+        for source in features.values()
+    ]
     count, *found = rows.agg(F.count("*"), *moments).first()
     scales = []
     for (name, source), (mean, deviation, values) in zip(features.items(), found):

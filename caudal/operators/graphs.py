@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.session import materialize, ship_with_tasks
+from caudal.session import ship_with_tasks, write_out
 
 ship_with_tasks(__name__)
 
@@ -22,7 +22,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     into one. Each pass doubles the distance that a pointer covers.
     """
     to_itself = F.col("name") == F.col("target")
-    paths = materialize(
+    paths = write_out(
         pointers.select(
             "name",
             "target",
@@ -45,7 +45,7 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
                 f"if(onward IS NULL OR onward.ended_in IS NOT NULL, {step}, NULL) AS ended_in",
             )
         )
-        paths = materialize(paths.where(~is_open).unionByName(advanced))
+        paths = write_out(paths.where(~is_open).unionByName(advanced))
         still_open, ended = paths.agg(
             F.count_if(is_open), F.count_if(F.col("ended_in") == step)
         ).first()
@@ -68,17 +68,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     merges = []
-    edges = materialize(edges.select("a", "b"))
+    edges = write_out(edges.select("a", "b"))
     for step in count():
         lots = edges.select("a", "b", F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step)))
-        leaders = materialize(
+        leaders = write_out(
             lots.toDF("a", "b", "lot_a", "lot_b")
             .mapInArrow(_local_leaders, "node long, leader long, lot long")
             .groupBy("node")
             .agg(F.min_by("leader", "lot").alias("leader"))
         )
         merges.append(leaders)
-        edges = materialize(
+        edges = write_out(
             edges.join(leaders.toDF("a", "leader_a"), "a")
             .join(leaders.toDF("b", "leader_b"), "b")
             .where("leader_a != leader_b")

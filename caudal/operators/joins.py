@@ -12,10 +12,17 @@ from caudal.session import materialize
 # A key with this share of the rows is hot. At most 1 / HOT_SHARE keys are reported as such.
 HOT_SHARE = 0.002
 STREAM_SALTS = 16
+_KEY_SAMPLE = 0.05
 _WORD_BYTES = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, which may be a stream, to `table`. `how` is 'left' or 'inner'.
 
     The table is computed and measured first. It is broadcast if it is within the session's
@@ -24,29 +31,39 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     table = materialize(table)
     if size_in_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, keys_like)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over many tasks.
 
-    One pass over the keys finds the hot ones, and only their rows of `table` are repeated.
+    A sample of the keys finds the hot ones, and only their rows of `table` are repeated. If `rows`
+    are costly to compute, `keys_like` is a cheaper table with about the same keys to sample.
     A stream can't be inspected ahead, so all of its keys are spread, over fewer tasks.
     """
-    ways = F.lit(STREAM_SALTS) if rows.isStreaming else _ways_to_spread(rows, on)
+    keys = rows if keys_like is None else keys_like
+    ways = F.lit(STREAM_SALTS) if keys.isStreaming else _ways_to_spread(keys, on)
     # The partition number tells exact copies apart, and is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), ways)
     spread = rows.withColumn("_salt", salt)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimates ignore the repetition, so it must not choose a broadcast by them.
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _ways_to_spread(rows: DataFrame, on: Sequence[str]) -> Column:
+def _ways_to_spread(keys: DataFrame, on: Sequence[str]) -> Column:
     fingerprint = f"xxhash64({', '.join(map(quoted, on))})"
-    hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    sample = keys.selectExpr(f"{fingerprint} AS key").sample(_KEY_SAMPLE, seed=0)
+    hot = sample.freqItems(["key"], HOT_SHARE).first()[0]
     if not hot:
         return F.lit(1)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.expr(f"if({fingerprint} IN ({', '.join(f'{key}L' for key in hot)}), {tasks}, 1)")
 
 

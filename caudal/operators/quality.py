@@ -1,16 +1,19 @@
 """Column profiles and checks of schema rules."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.columns import quoted
 from caudal.functions.numbers import total
+from caudal.functions.times import epoch_micros
+from caudal.operators.unions import union_all
 
 _KINDS = {"bigint": "integer", "double": "decimal"}
+_SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
+_AS_WHOLE = {"date": F.unix_date, "timestamp_ntz": epoch_micros}
 
 
 class Rule(NamedTuple):
@@ -60,35 +63,40 @@ def enforce_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
 
 
 def value_profile(rows: DataFrame) -> DataFrame:
-    """Per column: the rows, missing values, exact distinct values and characters of text."""
-    kinds = dict(rows.dtypes)
-    # Adding zero makes -0.0 and 0.0 one value.
-    as_text = [
-        f"CAST({quoted(name)}{' + 0' if kind == 'double' else ''} AS STRING)"
-        for name, kind in kinds.items()
-    ]
-    cells = rows.selectExpr(f"posexplode(array({', '.join(as_text)})) AS (place, value)")
-    every_column = rows.sparkSession.range(len(kinds), numPartitions=1).selectExpr(
-        "int(id) AS place", "string(NULL) AS value", "0L AS count"
-    )
-    place, copies = F.col("place"), F.col("count")
-    is_text = F.lit([kind == "string" for kind in kinds.values()])[place]
+    """Per column: the rows, missing values, exact distinct values and characters of text.
+
+    All columns share one pass and one shuffle, of their distinct values.
+    """
+    cells = rows.select(F.posexplode(F.array(*[_cell(*column) for column in rows.dtypes])))
+    values = cells.groupBy("pos", "col.whole", "col.real", "col.text").count()
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    place, copies = F.col("pos"), F.col("count")
+    is_missing = F.expr("whole IS NULL AND real IS NULL AND text IS NULL")
+    is_text = F.lit([kind == "string" for _, kind in rows.dtypes])[place]
     return (
-        cells.groupBy("place", "value")
-        .count()
-        .unionByName(every_column)
-        .groupBy("place")
+        union_all(values, every_column.selectExpr("int(id) AS pos"))
+        .groupBy("pos")
         .agg(
-            F.lit(list(kinds))[place].alias("column_name"),
-            F.sum(copies).alias("row_count"),
-            total(F.when(F.isnull("value"), copies)).alias("missing"),
-            F.count("value").alias("distinct_values"),
-            F.when(is_text, total(F.length("value") * copies)).alias("total_chars"),
+            F.lit(rows.columns)[place].alias("column_name"),
+            total(copies).alias("row_count"),
+            total(F.when(is_missing, copies)).alias("missing"),
+            F.count_if(~is_missing).alias("distinct_values"),
+            F.when(is_text, total(F.length("text") * copies)).alias("total_chars"),
         )
-        .drop("place")
+        .drop("pos")
     )
 
 
+def _cell(name: str, kind: str) -> Column:
+    """A value of any type as a whole number, a real number or a text, whichever is cheapest."""
+    value = F.col(quoted(name))
+    if kind in _AS_WHOLE:
+        value, kind = _AS_WHOLE[kind](value), "bigint"
+    slot = {"int": "whole", "bigint": "whole", "double": "real"}.get(kind, "text")
+    held = dict.fromkeys(_SLOTS, F.lit(None)) | {slot: value}
+    return F.struct(*[held[each].cast(to).alias(each) for each, to in _SLOTS.items()])
+
+
 def type_profile(rows: DataFrame) -> DataFrame:
     """Per column: its place, its kind, the rows, missing values, and the sum if it is numeric."""
     columns = [
@@ -103,9 +111,3 @@ def type_profile(rows: DataFrame) -> DataFrame:
         for place, (name, kind) in enumerate(rows.dtypes, start=1)
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all `parts`, led by a column `label` with the name of the part."""
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
-    return reduce(DataFrame.unionByName, labelled)

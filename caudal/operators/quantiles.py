@@ -33,7 +33,9 @@ class _Range:
         if self.inside <= sort_limit:
             values = F.sort_array(F.collect_list(within))
         else:
-            grid = F.expr(f"array({', '.join(f'{step / _GRID}D' for step in range(_GRID + 1))})")
+            # One literal keeps the plan far smaller than a literal for each step would.
+            steps = F.lit(" ".join(str(step / _GRID) for step in range(_GRID + 1)))
+            grid = F.split(steps, " ").cast("array<double>")
             values = F.percentile_approx(within, grid, 2 * _GRID)
         return F.struct(
             F.count_if(value <= self.low).alias("before"),

@@ -20,8 +20,9 @@ def near_matches(names: DataFrame, known: DataFrame) -> DataFrame:
     """
     left = _signatures(names.toDF("name"), whole_tag=0, shortened_tag=-1)
     right = _signatures(known.toDF("name"), whole_tag=-1, shortened_tag=0)
+    # Spark's size estimates ignore the many signatures per name, and would suggest a broadcast.
     return (
-        left.join(right.withColumnRenamed("name", "match"), "signature")
+        left.join(right.withColumnRenamed("name", "match").hint("merge"), "signature")
         .select("name", "match")
         .distinct()
         .withColumn("distance", F.levenshtein("name", "match"))

@@ -29,21 +29,6 @@ def absent_from(
     return earliest(incoming, key, order).join(stored.select(*key), list(key), "left_anti")
 
 
-def newer_than(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The rows to upsert: those of `incoming`, one per key, that are later than the stored ones.
-
-    The struct column `replaced` holds the stored values that give way, or null for a new key.
-    """
-    values = [name for name in incoming.columns if name not in key]
-    before = stored.select(
-        *key, F.struct(*order).alias("_stored_order"), F.struct(*values).alias("replaced")
-    )
-    is_newer = F.col("replaced").isNull() | (F.struct(*order) > F.col("_stored_order"))
-    return incoming.join(before, list(key), "left").where(is_newer).drop("_stored_order")
-
-
 def _extreme(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     columns = rows.columns
     carried = [*order, *(name for name in columns if name not in (*key, *order))]

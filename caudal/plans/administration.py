@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.operators.quality import check_rules, max_length, not_null, stack, unique
+from caudal.operators.quality import check_rules, max_length, not_null, unique
+from caudal.operators.unions import stack, union_all
 from caudal.plans.analyses import record_counts
 from caudal.plans.leads import REQUIRED_FIELDS, lead_counts
 
@@ -26,7 +27,7 @@ RULES = {
 
 def admin_summary(analyses: DataFrame, leads: DataFrame) -> DataFrame:
     """One row: rows analysed, anomalies, pending leads and all leads."""
-    halves = record_counts(analyses).unionByName(lead_counts(leads), allowMissingColumns=True)
+    halves = union_all(record_counts(analyses), lead_counts(leads))
     return halves.agg(*[F.sum(name).alias(name) for name in halves.columns])
 
 

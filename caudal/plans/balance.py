@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.numbers import format_percent, is_quantity, percent, total
 from caudal.functions.text import normalize_name, or_unknown
+from caudal.operators.unions import union_all
 from caudal.plans.faults import LEAK, current_reports
 from caudal.plans.readings import usable_readings
 from caudal.plans.zones import sum_by_zone
@@ -31,16 +32,15 @@ def with_unaccounted(balance: DataFrame) -> DataFrame:
 
 def zone_water_balance(supply: DataFrame, consumption: DataFrame, aliases: DataFrame) -> DataFrame:
     """Supplied, billed and unaccounted water per zone key and period; a missing side is null."""
-    flows = deliveries(supply.where("periodo IS NOT NULL"), "alcaldia", "periodo").unionByName(
-        usable_readings(consumption, "alcaldia"), allowMissingColumns=True
-    )
+    supplied = deliveries(supply.where("periodo IS NOT NULL"), "alcaldia", "periodo")
+    flows = union_all(supplied, usable_readings(consumption, "alcaldia"))
     sums = {"supplied_m3": F.col("volumen_m3"), "billed_m3": F.col("consumo_total")}
     return with_unaccounted(sum_by_zone(flows, aliases, sums, ["periodo"]))
 
 
 def network_efficiency(supply: DataFrame, consumption: DataFrame) -> DataFrame:
     """Two rows: the billed and the unaccounted part of all water supplied."""
-    flows = deliveries(supply).unionByName(usable_readings(consumption), allowMissingColumns=True)
+    flows = union_all(deliveries(supply), usable_readings(consumption))
     parts = "stack(2, 'billed', billed, 'unaccounted', supplied - billed) AS (category, volume_m3)"
     return (
         flows.agg(total("volumen_m3").alias("supplied"), total("consumo_total").alias("billed"))
@@ -137,7 +137,7 @@ def _losses_and_silent_meters(
         & (F.lead(volume).over(history) < floor)
     )
     readings = usable_readings(consumption, "alcaldia").withColumn("falls_silent", falls_silent)
-    flows = deliveries(supply, "alcaldia", "periodo").unionByName(readings, True)
+    flows = union_all(deliveries(supply, "alcaldia", "periodo"), readings)
     sums = {
         "supplied_m3": F.col("volumen_m3"),
         "billed_m3": volume,

@@ -134,7 +134,8 @@ def contamination_sweep(
         )
 
     outcomes = scored.agg(F.array(*map(outcome, percentages, cutoffs)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes")).withColumn("confidence_pct", _confidence("flagged"))
+    swept = outcomes.select(F.inline("outcomes"))
+    return swept.withColumn("confidence_pct", _confidence("flagged"))
 
 
 def explain_anomalies(

@@ -12,7 +12,9 @@ from caudal.functions.text import normalize_name
 from caudal.functions.times import epoch_micros, from_epoch_micros, micros
 from caudal.operators.intervals import BUCKET_KEY, completes_window, event_buckets, window_probes
 from caudal.operators.joins import lookup, salted_join
+from caudal.operators.ordering import with_running_sums
 from caudal.operators.proximity import linked_groups
+from caudal.operators.unions import union_all
 from caudal.operators.versions import latest
 from caudal.plans.analyses import daily_analyses
 from caudal.plans.meters import spikes
@@ -142,24 +144,34 @@ def reports_after_analysis(
     aliases: DataFrame,
     horizon: timedelta = timedelta(days=60),
 ) -> DataFrame:
-    """Per risk class, how many reports came in within `horizon` after a zone was given it."""
-    keys = materialize(spellings(analyses.select("alcaldia").union(reports.select("alcaldia")), aliases))
-    rated = daily_analyses(analyses).select("alcaldia", "id", "riesgo", "fecha_analisis")
-    analysed_at = epoch_micros("fecha_analisis")
-    probes = window_probes(
-        lookup(rated, keys, ["alcaldia"]), analysed_at + 1, analysed_at + micros(horizon), horizon
+    """Per risk class, how many reports came in within `horizon` after a zone was given it.
+
+    Reports are counted up along one timeline, zone after zone, on which each analysis marks the two
+    ends of its horizon. The difference between those two counts replaces a join.
+    """
+    reported = current_reports(reports, "alcaldia", "fecha_reporte").selectExpr(
+        "alcaldia", "fecha_reporte AS time", "folio"
     )
-    buckets = event_buckets(
-        lookup(current_reports(reports, "alcaldia", "fecha_reporte"), keys, ["alcaldia"]),
-        ["zone_key"],
-        epoch_micros("fecha_reporte"),
-        horizon,
-        F.count("*").alias("reports"),
+    ends = (
+        daily_analyses(analyses)
+        .withColumn("until", F.col("fecha_analisis") + F.lit(horizon))
+        .selectExpr(
+            "alcaldia", "id", "riesgo", "stack(2, -1, fecha_analisis, 1, until) AS (sign, time)"
+        )
+    )
+    names = union_all(analyses, reports).select("alcaldia")
+    timeline = lookup(
+        union_all(reported, ends), spellings(names, aliases), ["alcaldia"], keys_like=names
+    )
+    counted, _ = with_running_sums(
+        timeline.drop("alcaldia"),
+        ["zone_key", "time", F.asc_nulls_last("folio"), "id", "sign"],
+        {"so_far": F.expr("int(folio IS NOT NULL AND zone_key IS NOT NULL)")},
     )
-    following = probes.join(buckets, ["zone_key", *BUCKET_KEY], "left")
     return (
-        following.groupBy("id", "riesgo")
-        .agg(total(F.when(completes_window(), F.col("reports"))).alias("following"))
+        counted.where("folio IS NULL")
+        .groupBy("id", "riesgo")
+        .agg(F.sum(F.col("sign") * F.col("so_far")).alias("following"))
         .groupBy("riesgo")
         .agg(
             F.count("*").alias("analyses"),
@@ -175,7 +187,7 @@ def map_cells(consumption: DataFrame, reports: DataFrame, cell_m: int = 1000) ->
     billed = usable_readings(consumption, "este_m", "norte_m")
     reported = current_reports(reports, "este_m", "norte_m", "fecha_atencion")
     return (
-        billed.unionByName(reported, allowMissingColumns=True)
+        union_all(billed, reported)
         .where(has_place())
         .groupBy(
             cell_of("este_m", cell_m).cast("int").alias("cell_x"),

@@ -101,15 +101,16 @@ def find_leads(leads: DataFrame, requests: DataFrame) -> DataFrame:
 
 def lead_funnel(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """Leads counted by month of registration, interest and current status."""
-    month = F.substring_index(F.to_date("fecha_registro").cast("string"), "-", 2)
-    interest = F.nullif(F.trim(F.lower("interes")), F.lit(""))
+    month = or_unknown(F.substring_index(F.to_date("fecha_registro").cast("string"), "-", 2))
+    interest = or_unknown(F.nullif(F.trim(F.lower("interes")), F.lit("")))
     status = F.col("status")
+    stages = [F.count_if(status == each).alias(each.lower().replace(" ", "_")) for each in STATUSES]
     return (
         with_status_changes(leads, changes)
-        .groupBy(or_unknown(month).alias("registration_month"), or_unknown(interest).alias("interes"))
+        .groupBy(month.alias("registration_month"), interest.alias("interes"))
         .agg(
             F.count("*").alias("leads"),
-            *[F.count_if(status == each).alias(each.lower().replace(" ", "_")) for each in STATUSES],
+            *stages,
             (F.count("*") - F.count_if(status.isin(STATUSES))).alias("otro"),
         )
     )

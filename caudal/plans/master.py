@@ -1,6 +1,7 @@
 """The master table: one row per listed zone with its size, consumption and fault reports."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from caudal.functions.numbers import finite, ratio
 from caudal.functions.times import in_year
 from caudal.operators.fill import coverage, fill_with_mean, fill_with_zero
 from caudal.operators.ordering import with_ranks
+from caudal.operators.unions import union_all
 from caudal.plans.zones import with_zone_key
 from caudal.session import materialize
 from caudal.sources.datasets import Dataset
@@ -30,6 +32,17 @@ MEASURES = MASTER.names[2:]
 # A zone that no report names had no fault. Any other gap is an unknown, and takes the mean.
 ZERO_FILLED = ("total_reportes",)
 
+REGISTER = ("superficie", "demografico", "aliases")
+SOURCES = (*REGISTER, "consumo", "reportes")
+
+
+class ZoneRegister(NamedTuple):
+    """The tables named in `REGISTER`: what is known of the zones apart from their activity."""
+
+    areas: DataFrame
+    census: DataFrame
+    aliases: DataFrame
+
 
 def billing_activity(consumption: DataFrame) -> DataFrame:
     """The part of `activity` that comes from consumption records."""
@@ -46,7 +59,7 @@ def activity(consumption: DataFrame, reports: DataFrame, year: int | None = None
         consumption = consumption.where(in_year("periodo", year))
         reports = reports.where(in_year("fecha_reporte", year))
     reported = reports.select("alcaldia", F.lit(1).alias("total_reportes"))
-    return billing_activity(consumption).unionByName(reported, allowMissingColumns=True)
+    return union_all(billing_activity(consumption), reported)
 
 
 def totals_by_spelling(amounts: DataFrame) -> DataFrame:
@@ -56,26 +69,26 @@ def totals_by_spelling(amounts: DataFrame) -> DataFrame:
 
 
 def combine_sources(
-    areas: DataFrame, census: DataFrame, totals: DataFrame, aliases: DataFrame
+    zones: ZoneRegister, totals: DataFrame, whole_census: bool = False
 ) -> DataFrame:
-    """One row per listed zone with its area, census columns and `totals`, null where it has none.
+    """One row per listed zone with its area, population and `totals`, null where it has none.
 
-    A zone that is counted twice takes the census row with the larger population. Each source comes
-    with one row per spelling, and one grouping by zone key does the work of joining them.
+    `whole_census` carries the other census columns along; a zone that is counted twice takes them
+    from the row with the larger population. Each source comes with one row per spelling, and one
+    grouping by zone key does the work of joining them.
     """
-    amounts = [name for name in totals.columns if name != "alcaldia"]
-    others = [name for name in census.columns if name not in (*MASTER.names, *amounts)]
-    counts = F.struct("poblacion", *map(quoted, others))
-    listed = areas.select(
+    amounts = [name for name in totals.columns if name not in ("alcaldia", "consumo_rows")]
+    others = [name for name in zones.census.columns if name not in (*MASTER.names, *amounts)]
+    counts = F.struct("poblacion", *map(quoted, others if whole_census else []))
+    listed = zones.areas.select(
         "alcaldia",
         "vocacion_principal",
         finite("superficie_km2").alias("superficie_km2"),
         F.lit(True).alias("listed"),
     )
-    counted = census.groupBy("alcaldia").agg(F.max(counts).alias("census"))
-    sources = listed.unionByName(counted, True).unionByName(totals, True)
+    counted = zones.census.groupBy("alcaldia").agg(F.max(counts).alias("census"))
     return (
-        with_zone_key(sources, aliases)
+        with_zone_key(union_all(listed, counted, totals), zones.aliases)
         .where("zone_key IS NOT NULL")
         .groupBy(F.col("zone_key").alias("alcaldia"))
         .agg(
@@ -101,18 +114,12 @@ def with_ratios(zones: DataFrame) -> DataFrame:
 
 
 def unfilled_master(
-    data: Dataset, totals: DataFrame | None = None, whole_census: bool = False
+    data: Dataset, year: int | None = None, whole_census: bool = False
 ) -> DataFrame:
-    """The master with its gaps still null.
-
-    `totals` stands in for the `totals_by_spelling` of the dataset's whole activity.
-    `whole_census` carries the census columns besides the population along.
-    """
-    if totals is None:
-        totals = totals_by_spelling(activity(data.consumption, data.reports))
-    census = data.census if whole_census else data.census.select("alcaldia", "poblacion")
-    zones = combine_sources(data.areas, census, totals.drop("consumo_rows"), data.aliases)
-    return with_ratios(zones)
+    """The master with its gaps still null, of all consumption and reports or of one `year`."""
+    *register, consumption, reports = data.read_all(*SOURCES)
+    totals = totals_by_spelling(activity(consumption, reports, year))
+    return with_ratios(combine_sources(ZoneRegister(*register), totals, whole_census))
 
 
 def fill_gaps(unfilled: DataFrame, zero_filled: Sequence[str] = ZERO_FILLED) -> DataFrame:
@@ -128,8 +135,7 @@ def fill_gaps(unfilled: DataFrame, zero_filled: Sequence[str] = ZERO_FILLED) ->
 
 def master_table(data: Dataset, year: int | None = None, whole_census: bool = False) -> DataFrame:
     """The finished master, of all consumption and reports or of one `year`."""
-    totals = totals_by_spelling(activity(data.consumption, data.reports, year))
-    return fill_gaps(unfilled_master(data, totals, whole_census))
+    return fill_gaps(unfilled_master(data, year, whole_census))
 
 
 def master_gaps(unfilled: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = 6) -> DataF
             "* EXCEPT (_earlier, _known)",
             "_earlier[int((_known - 1) / 2)] / 2 + _earlier[int(_known / 2)] / 2 AS baseline_m3",
         )
-        .where((F.col("baseline_m3") > 0) & (F.col("consumo_total") > F.col("baseline_m3") * factor))
+        .where("baseline_m3 > 0")
+        .where(F.col("consumo_total") > F.col("baseline_m3") * factor)
         .withColumn("ratio", F.try_divide("consumo_total", "baseline_m3"))
     )
 

@@ -7,7 +7,7 @@ from caudal.functions.columns import quoted
 from caudal.functions.numbers import finite, is_positive, is_quantity, percent, total
 from caudal.functions.text import or_unknown
 from caudal.operators.joins import lookup
-from caudal.operators.quality import stack
+from caudal.operators.unions import stack
 from caudal.operators.versions import latest
 from caudal.plans.zones import listed_spellings, sum_by_zone, with_zone_key
 from caudal.session import materialize
@@ -61,7 +61,7 @@ def judge_records(consumption: DataFrame, areas: DataFrame, aliases: DataFrame)
         .when(F.col("consumo_total") < 0, "negative_volume")
     )
     zones = listed_spellings(consumption, areas, aliases).drop("vocacion_principal")
-    return lookup(records, zones, ["alcaldia"]).select(
+    return lookup(records, zones, ["alcaldia"], keys_like=consumption).select(
         *columns, "zone_key", "copies", reason.alias("reason")
     )
 
@@ -69,7 +69,8 @@ def judge_records(consumption: DataFrame, areas: DataFrame, aliases: DataFrame)
 def consumption_rollup(consumption: DataFrame, areas: DataFrame, aliases: DataFrame) -> DataFrame:
     """Usable readings totalled by land use and period, by land use, and overall."""
     zones = listed_spellings(consumption, areas, aliases).select("alcaldia", "vocacion_principal")
-    readings = lookup(usable_readings(consumption, "alcaldia"), zones, ["alcaldia"])
+    usable = usable_readings(consumption, "alcaldia").drop(*READING_VERSION)
+    readings = lookup(usable, zones, ["alcaldia"], keys_like=consumption)
     # A meter has one reading per period, so only the wider grains need to tell meters apart.
     grains = """
         stack(3, 'period', land_use, periodo, NULL,

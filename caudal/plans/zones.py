@@ -13,8 +13,8 @@ from caudal.functions.numbers import total
 from caudal.functions.text import normalize_name
 from caudal.operators.graphs import chain_ends
 from caudal.operators.joins import lookup
-from caudal.operators.quality import stack
 from caudal.operators.similarity import near_matches
+from caudal.operators.unions import stack
 from caudal.session import materialize
 
 _ZONE_LIST = "superficie"

@@ -18,46 +18,46 @@ def validate_consumption(spark: SparkSession, folder: str) -> DataFrame:
 def consumption_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """All consumption records totalled per zone key."""
     data = Dataset(spark, folder)
-    return readings.consumption_by_zone(data.consumption, data.aliases)
+    return readings.consumption_by_zone(*data.read_all("consumo", "aliases"))
 
 
 def consumption_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Billed water by land use and period, with subtotals and shares of the whole."""
     data = Dataset(spark, folder)
-    return readings.consumption_rollup(data.consumption, data.areas, data.aliases)
+    return readings.consumption_rollup(*data.read_all("consumo", "superficie", "aliases"))
 
 
 def approx_consumption_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of typical and extreme volumes per period and kind of use."""
-    return readings.consumption_quantiles(Dataset(spark, folder).consumption)
+    return readings.consumption_quantiles(Dataset(spark, folder).read("consumo"))
 
 
 def approx_active_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many meters drew water, per zone and in all."""
     data = Dataset(spark, folder)
-    return readings.active_meters(data.consumption, data.aliases)
+    return readings.active_meters(*data.read_all("consumo", "aliases"))
 
 
 def approx_anomaly_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated score that flags the most unusual fifth of each period's readings."""
-    return meters.anomaly_cutoffs(Dataset(spark, folder).consumption)
+    return meters.anomaly_cutoffs(Dataset(spark, folder).read("consumo"))
 
 
 def meter_spikes(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
     """Readings far above the meter's own recent use."""
-    return meters.meter_spikes(Dataset(spark, folder).consumption, factor)
+    return meters.meter_spikes(Dataset(spark, folder).read("consumo"), factor)
 
 
 def meter_zero_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Meters that billed nothing for three or more periods in a row."""
-    return meters.zero_runs(Dataset(spark, folder).consumption)
+    return meters.zero_runs(Dataset(spark, folder).read("consumo"))
 
 
 def segment_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Meters segmented by the size and steadiness of their use."""
-    return meters.segment_meters(Dataset(spark, folder).consumption)
+    return meters.segment_meters(Dataset(spark, folder).read("consumo"))
 
 
 def score_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter's isolation score and outlier label."""
-    return meters.score_meters(Dataset(spark, folder).consumption)
+    return meters.score_meters(Dataset(spark, folder).read("consumo"))

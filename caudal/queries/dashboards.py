@@ -12,12 +12,12 @@ from caudal.sources.datasets import Dataset
 def admin_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows analysed, anomalies, pending leads and all leads."""
     data = Dataset(spark, folder)
-    return administration.admin_summary(data.analyses, data.leads)
+    return administration.admin_summary(*data.read_all("anomalias", "leads"))
 
 
 def client_summary(spark: SparkSession, folder: str, tariff: float = finance.TARIFF) -> DataFrame:
     """Deviated volume, money at risk and critical alerts."""
-    return finance.client_summary(Dataset(spark, folder).analyses, tariff)
+    return finance.client_summary(Dataset(spark, folder).read("anomalias"), tariff)
 
 
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,13 +31,13 @@ def risk_class(
 ) -> DataFrame:
     """Every stored analysis classed as high, medium or low risk."""
     rated = risk.risk_class(high_above=high_above, medium_above=medium_above).alias("riesgo")
-    stored = Dataset(spark, folder).analyses
+    stored = Dataset(spark, folder).read("anomalias")
     return stored.select("id", "alcaldia", "es_anomalia", "desviacion_consumo", rated)
 
 
 def anomaly_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The stored analyses that were flagged."""
-    flagged = Dataset(spark, folder).analyses.where("es_anomalia")
+    flagged = Dataset(spark, folder).read("anomalias").where("es_anomalia")
     return flagged.select(
         "id", "alcaldia", "poblacion", "consumo_total", "desviacion_consumo", "fecha_analisis"
     )
@@ -56,52 +56,52 @@ def detection_confidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every analysis with rounded figures, its excess mark and its risk."""
-    return analyses.audit_table(Dataset(spark, folder).analyses)
+    return analyses.audit_table(Dataset(spark, folder).read("anomalias"))
 
 
 def zone_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All zones, the most urgent first."""
-    return analyses.zone_ranking(Dataset(spark, folder).analyses)
+    return analyses.zone_ranking(Dataset(spark, folder).read("anomalias"))
 
 
 def economic_impact(spark: SparkSession, folder: str, tariff: float = finance.TARIFF) -> DataFrame:
     """Each zone's deviated volume, priced."""
-    return finance.economic_impact(Dataset(spark, folder).analyses, tariff)
+    return finance.economic_impact(Dataset(spark, folder).read("anomalias"), tariff)
 
 
 def savings_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """What each tariff and repair capacity would recover in each zone with excess use."""
     data = Dataset(spark, folder)
-    return finance.savings_scenarios(data.analyses, data.scenarios)
+    return finance.savings_scenarios(*data.read_all("anomalias", "scenarios"))
 
 
 def repair_priority(spark: SparkSession, folder: str, target_pct: float = 80.0) -> DataFrame:
     """The fewest zones whose repair would recover the target share of all excess water."""
-    return finance.repair_priority(Dataset(spark, folder).analyses, target_pct)
+    return finance.repair_priority(Dataset(spark, folder).read("anomalias"), target_pct)
 
 
 def analysis_history(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's figures for each analysis run."""
-    return analyses.analysis_history(Dataset(spark, folder).analyses)
+    return analyses.analysis_history(Dataset(spark, folder).read("anomalias"))
 
 
 def risk_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How zones move between risk classes from one analysis to the next."""
-    return analyses.risk_transitions(Dataset(spark, folder).analyses)
+    return analyses.risk_transitions(Dataset(spark, folder).read("anomalias"))
 
 
 def persistent_high_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Zones that stayed at high risk for three or more analyses in a row."""
-    return analyses.high_risk_streaks(Dataset(spark, folder).analyses)
+    return analyses.high_risk_streaks(Dataset(spark, folder).read("anomalias"))
 
 
 def reports_after_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Risk classes checked against the fault reports that came in afterwards."""
     data = Dataset(spark, folder)
-    return faults.reports_after_analysis(data.analyses, data.reports, data.aliases)
+    return faults.reports_after_analysis(*data.read_all("anomalias", "reportes", "aliases"))
 
 
 def _reported_zones(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
-    zones = analyses.latest_analyses(data.analyses)
-    return materialize(analyses.with_report_counts(zones, data.reports, data.aliases))
+    zones = analyses.latest_analyses(data.read("anomalias"))
+    return materialize(analyses.with_report_counts(zones, *data.read_all("reportes", "aliases")))

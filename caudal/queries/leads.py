@@ -25,33 +25,33 @@ def lead_append(spark: SparkSession, folder: str, run_time: datetime = INTAKE_TI
 def lead_status_update(spark: SparkSession, folder: str) -> DataFrame:
     """Each lead's status before and after the changes are merged into a working copy."""
     data = Dataset(spark, folder)
-    return _working_copy(data).change_statuses(data.status_changes)
+    return _working_copy(data).change_statuses(data.read("status_changes"))
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored lead, or none, for every id that a status change names."""
     data = Dataset(spark, folder)
-    return leads.find_leads(data.leads, data.status_changes)
+    return leads.find_leads(*data.read_all("leads", "status_changes"))
 
 
 def lead_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The administrator's list of leads, with display names and status tags."""
-    return leads.lead_listing(Dataset(spark, folder).leads)
+    return leads.lead_listing(Dataset(spark, folder).read("leads"))
 
 
 def lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Leads by month of registration, interest and current status."""
     data = Dataset(spark, folder)
-    return leads.lead_funnel(data.leads, data.status_changes)
+    return leads.lead_funnel(*data.read_all("leads", "status_changes"))
 
 
 def _working_copy(data: Dataset) -> LeadBook:
     book = LeadBook(data.spark, work_folder(data.spark, "leads"))
-    book.start_from(data.leads)
+    book.start_from(data.read("leads"))
     return book
 
 
 def _after_intake(data: Dataset, run_time: datetime) -> LeadBook:
     book = _working_copy(data)
-    book.take_in(data.lead_forms, run_time)
+    book.take_in(data.read("lead_forms"), run_time)
     return book

@@ -18,7 +18,7 @@ CUT_OVER = datetime(2025, 7, 1)
 
 def upsert_consumption(spark: SparkSession, folder: str, cut: datetime = CUT_OVER) -> DataFrame:
     """The current readings after the earlier load, the later one, and a retry of the later one."""
-    earlier, later = _split(Dataset(spark, folder).consumption, "fecha_carga", cut)
+    earlier, later = _split(Dataset(spark, folder).read("consumo"), "fecha_carga", cut)
     readings = CurrentReadings(spark, work_folder(spark, "readings"))
     for load in (earlier, later, later):
         readings.merge(load)
@@ -27,7 +27,7 @@ def upsert_consumption(spark: SparkSession, folder: str, cut: datetime = CUT_OVE
 
 def upsert_reports(spark: SparkSession, folder: str, cut: datetime = CUT_OVER) -> DataFrame:
     """The current fault reports after the later load, with the earlier one as a backfill."""
-    earlier, later = _split(Dataset(spark, folder).reports, "fecha_carga", cut)
+    earlier, later = _split(Dataset(spark, folder).read("reportes"), "fecha_carga", cut)
     reports = CurrentReports(spark, work_folder(spark, "reports"))
     for load in (later, earlier):
         reports.merge(load)
@@ -37,7 +37,7 @@ def upsert_reports(spark: SparkSession, folder: str, cut: datetime = CUT_OVER) -
 def upsert_zone_status(spark: SparkSession, folder: str, cut: datetime = CUT_OVER) -> DataFrame:
     """One current row per zone after the earlier analysis runs and then the later ones."""
     status = ZoneStatus(spark, work_folder(spark, "zone-status"))
-    for load in _split(Dataset(spark, folder).analyses, "fecha_analisis", cut):
+    for load in _split(Dataset(spark, folder).read("anomalias"), "fecha_analisis", cut):
         status.merge(load)
     return status.read().select(
         "alcaldia",
@@ -54,8 +54,8 @@ def incremental_master(spark: SparkSession, folder: str, cut: datetime = CUT_OVE
     """The master of the earlier load, brought up to date from the later load alone."""
     data = Dataset(spark, folder)
     master = IncrementalMaster(data, work_folder(spark, "master"))
-    consumption = _split(data.consumption, "fecha_carga", cut)
-    reports = _split(data.reports, "fecha_carga", cut)
+    consumption = _split(data.read("consumo"), "fecha_carga", cut)
+    reports = _split(data.read("reportes"), "fecha_carga", cut)
     for name, billed, reported in zip(("before", "from"), consumption, reports):
         master.apply(activity(billed, reported), Load(f"{name} {cut.isoformat()}"))
     return master.read()

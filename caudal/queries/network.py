@@ -18,7 +18,7 @@ def storage_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def critical_point(spark: SparkSession, folder: str) -> DataFrame:
     """Each reservoir's lowest yearly level, beside its latest."""
-    return reservoirs.critical_points(Dataset(spark, folder).reservoir_readings)
+    return reservoirs.critical_points(Dataset(spark, folder).read("reservoir_readings"))
 
 
 def network_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,40 +28,39 @@ def network_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
     """Each kind of source's share of the water supplied in each period."""
-    return balance.supply_mix(Dataset(spark, folder).supply)
+    return balance.supply_mix(Dataset(spark, folder).read("suministro"))
 
 
 def zone_water_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Water supplied against water billed, per zone and period."""
     data = Dataset(spark, folder)
-    return balance.zone_water_balance(data.supply, data.consumption, data.aliases)
+    return balance.zone_water_balance(*data.read_all("suministro", "consumo", "aliases"))
 
 
 def leak_or_theft(spark: SparkSession, folder: str) -> DataFrame:
     """For each zone that loses water, whether leaks or irregular extraction are likelier."""
     data = Dataset(spark, folder)
-    return balance.leak_or_theft(
-        master_table(data), data.supply, data.consumption, data.reports, data.aliases
-    )
+    sources = data.read_all("suministro", "consumo", "reportes", "aliases")
+    return balance.leak_or_theft(master_table(data), *sources)
 
 
 def reports_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Fault reports counted per zone key: rows, distinct reports and leaks."""
     data = Dataset(spark, folder)
-    return faults.reports_by_zone(data.reports, data.aliases)
+    return faults.reports_by_zone(*data.read_all("reportes", "aliases"))
 
 
 def report_incidents(
     spark: SparkSession, folder: str, radius_m: float = 100, gap: timedelta = timedelta(hours=72)
 ) -> DataFrame:
     """Fault reports grouped into the incidents that they describe."""
-    return faults.incidents(Dataset(spark, folder).reports, radius_m, gap)
+    return faults.incidents(Dataset(spark, folder).read("reportes"), radius_m, gap)
 
 
 def spikes_near_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter spike with the fault reports made nearby at about the same time."""
     data = Dataset(spark, folder)
-    return faults.spikes_near_reports(data.consumption, data.reports)
+    return faults.spikes_near_reports(*data.read_all("consumo", "reportes"))
 
 
 def map_cells(spark: SparkSession, folder: str) -> DataFrame:

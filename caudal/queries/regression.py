@@ -36,7 +36,7 @@ def regression_by_land_use(spark: SparkSession, folder: str) -> DataFrame:
 def deviation_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Expected consumption and deviation for every zone and billing period."""
     data = Dataset(spark, folder)
-    return expectation.deviation_by_period(master_table(data), data.consumption, data.aliases)
+    return expectation.deviation_by_period(master_table(data), *data.read_all("consumo", "aliases"))
 
 
 def trimmed_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def publish_anomalies(
     results, _ = concurrently(
         spark,
         lambda: scoring.score_zones(scoring.zone_points(master_table(data))).results,
-        lambda: table.replace(data.analyses.withColumn("riesgo", risk_class())),
+        lambda: table.replace(data.read("anomalias").withColumn("riesgo", risk_class())),
     )
     publish(results, table, run_time)
     return table.read()

@@ -9,8 +9,9 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), rules(table_name, column_name, rule, longest) AS (
     SELECT unnest(['leads', 'lead_forms']), *
-    FROM (VALUES ('id', 'not_null', NULL), ('nombre', 'not_null', NULL), ('email', 'not_null', NULL),
-                 ('id', 'unique', NULL), ('nombre', 'max_length', 100), ('email', 'max_length', 100),
+    FROM (VALUES ('id', 'not_null', NULL), ('nombre', 'not_null', NULL),
+                 ('email', 'not_null', NULL), ('id', 'unique', NULL),
+                 ('nombre', 'max_length', 100), ('email', 'max_length', 100),
                  ('empresa', 'max_length', 100), ('interes', 'max_length', 100),
                  ('status', 'max_length', 20))
     UNION ALL

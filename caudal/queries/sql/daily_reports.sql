@@ -1,6 +1,9 @@
 -- Distinct reports per zone key and day, and those loaded more than a week after they were made.
 -- uses: zone_keys
-SELECT zone_key AS alcaldia, report_date, count(*) AS reports, count(*) FILTER (late) AS late_reports
+SELECT zone_key AS alcaldia,
+       report_date,
+       count(*) AS reports,
+       count(*) FILTER (late) AS late_reports
 FROM (
     SELECT zone_key,
            fecha_reporte::DATE AS report_date,

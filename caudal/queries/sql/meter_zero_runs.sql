@@ -7,7 +7,8 @@ WITH placed AS (
     WINDOW history AS (PARTITION BY id_toma ORDER BY periodo)
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY id_toma ORDER BY periodo) AS run
+           count(*) FILTER (continues IS NOT TRUE)
+               OVER (PARTITION BY id_toma ORDER BY periodo) AS run
     FROM placed
 ), runs AS (
     SELECT id_toma, min(periodo) AS first_period, max(periodo) AS last_period, count(*) AS periods

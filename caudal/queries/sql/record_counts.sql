@@ -1 +1,2 @@
-SELECT count(*) AS total_registros, count(*) FILTER (es_anomalia) AS anomalias_totales FROM anomalias
+SELECT count(*) AS total_registros, count(*) FILTER (es_anomalia) AS anomalias_totales
+FROM anomalias

@@ -5,7 +5,8 @@ SELECT fold,
        avg(abs(miss)) AS mae,
        1 - avg(miss ** 2) / nullif(var_pop(consumo_total), 0) AS r2
 FROM (
-    SELECT *, consumo_total - intercept - slope_a * poblacion - slope_b * densidad_poblacional AS miss
+    SELECT *,
+           consumo_total - intercept - slope_a * poblacion - slope_b * densidad_poblacional AS miss
     FROM zone_folds LEFT JOIN regression_fits ON fit = 'fold ' || fold
 )
 GROUP BY fold

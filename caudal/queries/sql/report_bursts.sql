@@ -11,7 +11,8 @@ WITH events AS (
     FROM events
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (starts_anew) OVER (PARTITION BY zone_key ORDER BY fecha_reporte) AS burst
+           count(*) FILTER (starts_anew)
+               OVER (PARTITION BY zone_key ORDER BY fecha_reporte) AS burst
     FROM marked
 )
 SELECT zone_key AS alcaldia,

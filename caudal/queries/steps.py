@@ -21,25 +21,26 @@ from caudal.sources.tables import export_csv
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the stored analyses, with the table's fixed schema."""
-    return Dataset(spark, folder).analyses.select(*schemas.ANALYSES.names)
+    return Dataset(spark, folder).read("anomalias").select(*schemas.ANALYSES.names)
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The leads after an export to CSV, which keeps quotes, line breaks and empty texts."""
-    stored = Dataset(spark, folder).leads.select(*schemas.LEADS.names)
+    stored = Dataset(spark, folder).read("leads").select(*schemas.LEADS.names)
     return export_csv(stored, work_folder(spark, "export")).read()
 
 
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a zone in the consumption records, with its normal form."""
-    names = Dataset(spark, folder).consumption.select("alcaldia").distinct()
+    names = Dataset(spark, folder).read("consumo").select("alcaldia").distinct()
     return names.withColumn("normalized", normalize_name("alcaldia"))
 
 
 def clean_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Every census row under its zone key."""
     data = Dataset(spark, folder)
-    return census.clean_census(data.census, data.aliases).select(*schemas.CENSUS.names)
+    keyed = census.clean_census(*data.read_all("demografico", "aliases"))
+    return keyed.select(*schemas.CENSUS.names)
 
 
 def master_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,31 +100,32 @@ def report_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored analyses, and of flagged ones."""
-    return analyses.record_counts(Dataset(spark, folder).analyses)
+    return analyses.record_counts(Dataset(spark, folder).read("anomalias"))
 
 
 def lead_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of new leads, and of all leads."""
-    return leads.lead_counts(Dataset(spark, folder).leads)
+    return leads.lead_counts(Dataset(spark, folder).read("leads"))
 
 
 def total_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """The signed sum of all stored deviations, and the sum of the positive ones."""
-    return Dataset(spark, folder).analyses.agg(
+    return Dataset(spark, folder).read("anomalias").agg(
         analyses.net_deviation().alias("m3_totales"), analyses.excess_volume().alias("m3_exceso")
     )
 
 
 def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored analyses of high risk."""
-    return Dataset(spark, folder).analyses.agg(analyses.critical_alerts().alias("alertas_criticas"))
+    stored = Dataset(spark, folder).read("anomalias")
+    return stored.agg(analyses.critical_alerts().alias("alertas_criticas"))
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The form that would be inserted for each id that the leads lack."""
-    data = Dataset(spark, folder)
-    forms = absent_from(data.leads, leads.complete_forms(data.lead_forms), ["id"], ["id_envio"])
-    return forms.select("id", "id_envio")
+    stored, forms = Dataset(spark, folder).read_all("leads", "lead_forms")
+    new = absent_from(stored, leads.complete_forms(forms), ["id"], ["id_envio"])
+    return new.select("id", "id_envio")
 
 
 def local_timestamp(
@@ -131,29 +133,30 @@ def local_timestamp(
 ) -> DataFrame:
     """Each form's time of receipt in UTC, and the local time that it is registered under."""
     registered = leads.registration_time("recibido_utc", run_time).alias("fecha_registro")
-    return Dataset(spark, folder).lead_forms.select("id_envio", "recibido_utc", registered)
+    return Dataset(spark, folder).read("lead_forms").select("id_envio", "recibido_utc", registered)
 
 
 def status_slug(spark: SparkSession, folder: str) -> DataFrame:
     """Each lead's status as a tag."""
-    return Dataset(spark, folder).leads.select("id", "status", slug("status").alias("status_slug"))
+    stored = Dataset(spark, folder).read("leads")
+    return stored.select("id", "status", slug("status").alias("status_slug"))
 
 
 def round_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each analysis's consumption and deviation as they are displayed."""
-    audited = analyses.audit_table(Dataset(spark, folder).analyses)
+    audited = analyses.audit_table(Dataset(spark, folder).read("anomalias"))
     return audited.select("id", "consumo_real", "desviacion")
 
 
 def format_money(spark: SparkSession, folder: str, tariff: float = TARIFF) -> DataFrame:
     """The price of each analysis's deviation as it is displayed."""
     price = numbers.format_money(F.col("desviacion_consumo") * tariff)
-    return Dataset(spark, folder).analyses.select("id", price.alias("impacto_texto"))
+    return Dataset(spark, folder).read("anomalias").select("id", price.alias("impacto_texto"))
 
 
 def format_percent(spark: SparkSession, folder: str) -> DataFrame:
     """The level of each usable reservoir reading as it is displayed."""
-    usable = reservoirs.usable_levels(Dataset(spark, folder).reservoir_readings)
+    usable = reservoirs.usable_levels(Dataset(spark, folder).read("reservoir_readings"))
     return usable.select("id", numbers.format_percent(reservoirs.level(), 1).alias("level_text"))
 
 

@@ -10,31 +10,29 @@ from caudal.sources.datasets import Dataset
 
 def zone_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a zone name in the master's sources, with the key that it maps to."""
-    data = Dataset(spark, folder)
-    return zones.zone_key_map({"superficie": data.areas, **_measured(data)}, data.aliases)
+    areas, others, aliases = _sources(spark, folder)
+    return zones.zone_key_map({"superficie": areas, **others}, aliases)
 
 
 def key_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The zone keys that fail to match between the list of zones and each source."""
-    data = Dataset(spark, folder)
-    return zones.key_reconcile(data.areas, _measured(data), data.aliases)
+    return zones.key_reconcile(*_sources(spark, folder))
 
 
 def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """A listed zone for each name that matches none, to extend the aliases."""
-    data = Dataset(spark, folder)
-    return zones.suggest_aliases(data.areas, _measured(data), data.aliases)
+    return zones.suggest_aliases(*_sources(spark, folder))
 
 
 def resolve_alias_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each alias followed through repeated renamings to its final name."""
-    return zones.resolve_alias_chains(Dataset(spark, folder).aliases)
+    return zones.resolve_alias_chains(Dataset(spark, folder).read("aliases"))
 
 
 def demographic_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The census with its 13 counts as percentages."""
     data = Dataset(spark, folder)
-    return census.demographic_rates(data.census, data.aliases)
+    return census.demographic_rates(*data.read_all("demografico", "aliases"))
 
 
 def build_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +48,14 @@ def master_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def per_capita_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Zones ranked by use per resident, overall and within their land use."""
-    data = Dataset(spark, folder)
-    billed = master.totals_by_spelling(master.billing_activity(data.consumption))
-    return master.per_capita_ranking(master.unfilled_master(data, billed))
+    *register, consumption = Dataset(spark, folder).read_all(*master.REGISTER, "consumo")
+    billed = master.totals_by_spelling(master.billing_activity(consumption))
+    measured = master.combine_sources(master.ZoneRegister(*register), billed)
+    return master.per_capita_ranking(master.with_ratios(measured))
 
 
-def _measured(data: Dataset) -> dict[str, DataFrame]:
-    return {"demografico": data.census, "consumo": data.consumption, "reportes": data.reports}
+def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """The list of zones, the other sources by name, and the aliases."""
+    names = ["demografico", "consumo", "reportes"]
+    areas, aliases, *others = Dataset(spark, folder).read_all("superficie", "aliases", *names)
+    return areas, dict(zip(names, others)), aliases

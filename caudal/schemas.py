@@ -43,6 +43,7 @@ CENSUS_BASES = {
     "p_sinrel": "poblacion",
 }
 
+# The list of zones, with built-up area and land use.
 AREAS = schema(alcaldia=TEXT, superficie_km2=DOUBLE, vocacion_principal=TEXT)
 
 CENSUS = schema(
@@ -53,8 +54,10 @@ CENSUS = schema(
     **dict.fromkeys(CENSUS_BASES, LONG),
 )
 
+# Other names of zones, kept by hand.
 ALIASES = schema(variante=TEXT, alcaldia=TEXT)
 
+# Billed use per meter (`id_toma`) and period, with repeats and corrections.
 CONSUMPTION = schema(
     id_lectura=LONG,
     id_toma=LONG,
@@ -69,6 +72,7 @@ CONSUMPTION = schema(
     observacion=TEXT,
 )
 
+# Every loaded version of the residents' fault reports.
 REPORTS = schema(
     folio=LONG,
     alcaldia=TEXT,
@@ -81,6 +85,7 @@ REPORTS = schema(
     descripcion=TEXT,
 )
 
+# Bulk water let into zones.
 SUPPLY = schema(
     id_entrega=LONG, alcaldia=TEXT, fuente=TEXT, periodo=DATE, fecha_corte=TIME, volumen_m3=DOUBLE
 )
@@ -89,6 +94,7 @@ RESERVOIR_READINGS = schema(
     id=LONG, reservoir_id=LONG, ts=TIME, stored_m3=DOUBLE, capacity_m3=DOUBLE
 )
 
+# The dashboards' table of analysed zones, normal ones included.
 PUBLISHED_ANALYSES = schema(
     id=LONG,
     alcaldia=TEXT,

@@ -10,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear the checkpoints that a long-running job no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the data, since late rows must still count, so it lives on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,6 +68,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """`materialize` as Parquet, for the steps of a loop that joins.
+
+    A checkpoint inherits its plan's size estimate, which joins multiply from step to step until
+    planning stalls on the arithmetic. Files have their true size.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as model parameters, that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
@@ -68,6 +88,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

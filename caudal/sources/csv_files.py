@@ -4,7 +4,6 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from caudal import schemas
 from caudal.functions.columns import quoted
+from caudal.operators.unions import union_all
 from caudal.sources.files import Files
 
 # Fields that stand for a missing value in files from other systems.
@@ -61,7 +61,7 @@ def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSI
         text = _scan(spark, path, next(iter(layouts)))
     else:
         scans = [_scan(spark, [*map(unquote, uris)], header) for header, uris in layouts.items()]
-        text = reduce(DataFrame.unionByName, scans)
+        text = union_all(*scans)
     return text.select(*[_present(name, missing).alias(name) for name in text.columns])
 
 

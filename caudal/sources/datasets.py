@@ -1,13 +1,14 @@
 """Sources read by column name, with declared types, from CSV, Parquet or a stored table."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from caudal import schemas
-from caudal.functions.columns import quoted
+from caudal.functions.columns import as_field, quoted
+from caudal.session import concurrently, empty_table
 from caudal.sources.csv_files import read_csv_text
 from caudal.sources.files import Files
 from caudal.sources.keyed_tables import read_table
@@ -52,14 +53,15 @@ def _typed(found: StructField, declared: StructField) -> str:
     value = quoted(found.name)
     if found.dataType == schemas.TEXT and declared.dataType in (schemas.INT, schemas.LONG):
         # Many tools write the whole numbers of a column that has gaps as '12.0'.
-        value = rf"regexp_replace({value}, '[.]0*$', '')"
-    return f"CAST({value} AS {declared.dataType.simpleString()}) AS {quoted(declared.name)}"
+        value = f"if(endswith({value}, '.0'), left({value}, length({value}) - 2), {value})"
+    return as_field(value, declared)
 
 
 class Dataset:
-    """The utility's tables in one folder, each stored as NAME.parquet, NAME.csv or NAME.
+    """The tables of `schemas.TABLES` in one folder, each as NAME.parquet, NAME.csv or NAME.
 
-    `paths` gives the place of any table that is kept elsewhere or under another name.
+    `paths` gives the place of any table that is kept elsewhere or under another name. A dataset may
+    do without `aliases`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
@@ -67,6 +69,8 @@ class Dataset:
         self.folder = folder.rstrip("/")
         self._paths = dict(paths or {})
         self._files = Files(spark)
+        if unknown := sorted(self._paths.keys() - schemas.TABLES.keys()):
+            raise ValueError(f"There is no table named {', '.join(unknown)}")
 
     def locate(self, name: str) -> str | None:
         """The path of a table, or None if the dataset doesn't have it."""
@@ -75,70 +79,13 @@ class Dataset:
 
     def read(self, name: str, required: Sequence[str] | None = None) -> DataFrame:
         """A table with its declared types."""
-        path = self.locate(name)
-        if path is None:
-            raise FileNotFoundError(f"No {name}.parquet or {name}.csv in {self.folder}")
-        required = required or ESSENTIAL_COLUMNS.get(name)
-        return read_source(self.spark, path, schemas.TABLES[name], required)
-
-    @cached_property
-    def areas(self) -> DataFrame:
-        """The list of zones, with built-up area and land use."""
-        return self.read("superficie")
-
-    @cached_property
-    def census(self) -> DataFrame:
-        """Census counts per zone."""
-        return self.read("demografico")
-
-    @cached_property
-    def aliases(self) -> DataFrame:
-        """Other names of zones. A dataset may do without them."""
-        if self.locate("aliases") is None:
-            return self.spark.createDataFrame([], schemas.ALIASES).limit(0)
-        return self.read("aliases")
-
-    @cached_property
-    def consumption(self) -> DataFrame:
-        """Billed use per meter and period, with repeats and corrections."""
-        return self.read("consumo")
-
-    @cached_property
-    def reports(self) -> DataFrame:
-        """Every version of the residents' fault reports."""
-        return self.read("reportes")
-
-    @cached_property
-    def supply(self) -> DataFrame:
-        """Bulk water let into zones."""
-        return self.read("suministro")
-
-    @cached_property
-    def reservoir_readings(self) -> DataFrame:
-        """Stored volume and capacity of reservoirs over time."""
-        return self.read("reservoir_readings")
-
-    @cached_property
-    def analyses(self) -> DataFrame:
-        """The dashboards' table of analysed zones, normal ones included."""
-        return self.read("anomalias")
-
-    @cached_property
-    def leads(self) -> DataFrame:
-        """Stored sales contacts."""
-        return self.read("leads")
-
-    @cached_property
-    def lead_forms(self) -> DataFrame:
-        """Contact forms waiting to become leads."""
-        return self.read("lead_forms")
-
-    @cached_property
-    def status_changes(self) -> DataFrame:
-        """Requests to change the status of a lead."""
-        return self.read("status_changes")
-
-    @cached_property
-    def scenarios(self) -> DataFrame:
-        """Tariffs and repair capacities to compare."""
-        return self.read("scenarios")
+        path, schema = self.locate(name), schemas.TABLES[name]
+        if path is not None:
+            return read_source(self.spark, path, schema, required or ESSENTIAL_COLUMNS.get(name))
+        if name == "aliases":
+            return empty_table(self.spark, schema)
+        raise FileNotFoundError(f"No {name}.parquet or {name}.csv in {self.folder}")
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several tables, whose files are listed and inspected side by side."""
+        return concurrently(self.spark, *[partial(self.read, name) for name in names])

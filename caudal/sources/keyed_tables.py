@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from caudal import schemas
-from caudal.operators.versions import latest, newer_than
-from caudal.session import materialize
+from caudal.operators.unions import union_all
+from caudal.operators.versions import latest
 from caudal.sources.tables import Load, Table
 
 _CHANGE = "_change"
@@ -62,30 +62,43 @@ class KeyedTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `keys`, which has some of the key columns."""
-        log = self.log.read()
-        if self.exists():
-            log = log.where(self.log.touched_by(keys)).join(keys, keys.columns, "left_semi")
-        return latest(log, self.key, [_CHANGE]).where(_LIVE).select(*self.columns)
+        return latest(self._history(keys), self.key, [_CHANGE]).where(_LIVE).drop(_CHANGE, _LIVE)
 
     def upsert(self, rows: DataFrame, load: Load | None = None, keep: Column | bool = True) -> None:
-        """Insert or replace `rows`, one per key. A row that fails `keep` removes its key instead."""
+        """Insert or replace `rows`, one per key. A row that fails `keep` removes its key."""
         self._record(rows.withColumn(_LIVE, F.lit(keep).eqNullSafe(True)), load)
 
     def merge_latest(self, rows: DataFrame, order: Sequence[str], load: Load | None = None) -> None:
         """Upsert each key's row with the highest `order`, unless the stored one is as high.
 
-        If the table has a struct column `replaced`, it receives the values that gave way.
+        If the table has a struct column `replaced`, it receives the values that gave way, `order`
+        first. The keys of `rows` are read ahead, so materialize them if they are costly.
         """
-        incoming = materialize(latest(rows, self.key, order))
-        stored = self.matching(incoming.select(*self.key))
-        self.upsert(newer_than(stored, incoming, self.key, order), load)
+        values = [*order, *(name for name in rows.columns if name not in (*self.key, *order))]
+        version, is_stored = F.struct(*values), F.isnotnull(_CHANGE)
+        stored = F.max(F.when(is_stored, F.struct(_CHANGE, _LIVE, version.alias("version"))))
+        contest = (
+            union_all(rows, self._history(rows.select(*self.key)))
+            .groupBy(*self.key)
+            .agg(
+                F.max(F.when(~is_stored, version)).alias("offered"),
+                F.when(stored[_LIVE], stored["version"]).alias("replaced"),
+            )
+        )
+        winners = contest.where("replaced IS NULL OR offered > replaced")
+        self.upsert(winners.select(*self.key, "offered.*", "replaced"), load)
 
     def replace_matching(self, keys: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
         """Make `rows` the only rows that match `keys`; the others that did are removed."""
         removals = self.matching(keys).select(*self.key, F.lit(False).alias(_LIVE))
         kept = rows.select(*self.columns, F.lit(True).alias(_LIVE))
-        changes = kept.unionByName(removals, allowMissingColumns=True)
-        self._record(latest(changes, self.key, [_LIVE]), load)
+        self._record(latest(union_all(kept, removals), self.key, [_LIVE]), load)
+
+    def _history(self, keys: DataFrame) -> DataFrame:
+        log = self.log.read()
+        if not self.exists():
+            return log
+        return log.where(self.log.touched_by(keys)).join(keys.distinct(), keys.columns, "left_semi")
 
     def _record(self, changes: DataFrame, load: Load | None) -> None:
         version = self.log.head().version

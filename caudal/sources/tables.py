@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from caudal.functions.columns import quoted
+from caudal.functions.columns import as_field, quoted
+from caudal.session import empty_table
 from caudal.sources.csv_files import read_written_csv, write_csv
 from caudal.sources.files import Files
 
@@ -139,8 +140,7 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            nulls = [f"{_cast('NULL', column)} AS {quoted(column.name)}" for column in schema]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         if head.format == "csv":
             return read_written_csv(self.spark, paths, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
@@ -148,8 +148,7 @@ class Table:
 
     def _write(self, head: Commit, rows: DataFrame) -> tuple[list[str], StructType]:
         if self.schema:
-            casts = [_cast(quoted(column.name), column) for column in self.schema]
-            rows = rows.selectExpr(*casts).toDF(*self.schema.names)
+            rows = rows.selectExpr(*[as_field(quoted(each.name), each) for each in self.schema])
         folder = f"write={head.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         added = [folder]
@@ -185,7 +184,3 @@ def export_csv(rows: DataFrame, path: str, load: Load | None = None) -> Table:
     table = Table(rows.sparkSession, path, format="csv")
     table.replace(rows, load)
     return table
-
-
-def _cast(expression: str, column: StructField) -> str:
-    return f"CAST({expression} AS {column.dataType.simpleString()})"

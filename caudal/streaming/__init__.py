@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Records may come months late and must still count, so no job sets a watermark. Each job keeps its
-checkpoint and its tables in one folder, and goes on from there after a stop.
+checkpoint and its tables in one folder, and goes on from there after a stop. Its `writer` takes
+streams of the tables named in `FEEDS`, from any source, and leaves the trigger to the caller.
 """

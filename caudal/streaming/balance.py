@@ -11,18 +11,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType, StructType
 
 from caudal.functions.numbers import is_quantity
+from caudal.operators.unions import union_all
 from caudal.plans.balance import with_unaccounted
 from caudal.plans.readings import READING_VERSION, identified
 from caudal.plans.zones import key_every_row
 from caudal.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, schema
+from caudal.session import materialize
 from caudal.sources.datasets import Dataset
 from caudal.sources.keyed_tables import KeyedTable
-from caudal.sources.tables import Load
+from caudal.sources.tables import Load, Table
 from caudal.streaming.feeds import for_each_load
 
 _RECORD_KEY = schema(is_supply=FLAG, record=LONG, periodo=DATE)
 _RECORD = schema(fecha_carga=TIME, id_lectura=LONG, volume=DOUBLE, zone_key=TEXT)
 _GROUP = schema(alcaldia=TEXT, periodo=DATE, is_supply=FLAG)
+_LOSS = schema(
+    alcaldia=TEXT, periodo=DATE, supplied_m3=DOUBLE, billed_m3=DOUBLE, unaccounted_pct=DOUBLE
+)
 
 # Decimals make adding and taking back exact. A volume too large for them goes to `outsized_m3`.
 _VOLUME = DecimalType(28, 12)
@@ -30,28 +35,44 @@ _SUMS = schema(records=LONG, exact_m3=DecimalType(38, 12), outsized_m3=DOUBLE)
 
 
 class RunningTotals:
-    """The tables `ledger` and `totals`. Each takes a load in once, and the ledger does so first."""
+    """The tables `ledger` and `totals`. Each takes a load in once, and the ledger does so first.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A batch appends its differences to the totals. Every `fold_every` batches they are summed in.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 24):
         ledger = StructType([*_RECORD_KEY, *_RECORD, *schema(replaced=_RECORD)])
-        totals = StructType([*_GROUP, *_SUMS])
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", ledger, _RECORD_KEY.names, "periodo")
-        self.totals = KeyedTable(spark, f"{folder}/totals", totals, _GROUP.names)
+        self.fold_every = fold_every
+        self.ledger = KeyedTable(
+            spark, f"{folder}/ledger", ledger, _RECORD_KEY.names, "periodo", fold_every
+        )
+        self.totals = Table(spark, f"{folder}/totals", StructType([*_GROUP, *_SUMS]))
 
     def take_in(self, records: DataFrame, load: Load) -> None:
         """Merge a batch. Only the periods that it names are read, and only changes are written."""
         if not self.ledger.has(load):
-            incoming = records.select(*_RECORD_KEY.names, *_RECORD.names)
+            incoming = materialize(records.select(*_RECORD_KEY.names, *_RECORD.names))
             self.ledger.merge_latest(incoming, READING_VERSION, load)
         if not self.totals.has(load):
-            moves = _summed(_signed_entries(self.ledger.read_last_change()))
-            moved = _summed(moves.unionByName(self.totals.matching(moves.select(*_GROUP.names))))
-            self.totals.upsert(moved, load, keep=F.col("records") > 0)
+            if len(self.totals.folders()) >= self.fold_every:
+                self.totals.replace(_summed(self.totals.read()).where("records > 0"))
+            self.totals.append(_summed(_signed_entries(self.ledger.read_last_change())), load)
+
+    def read(self) -> DataFrame:
+        """Per zone key and period: `meters`, `billed_m3` and `supplied_m3`, null if absent."""
+        return _sides(self.totals.read())
+
+    def read_changed(self) -> DataFrame:
+        """Like `read`, for the groups that the last load touched."""
+        changed = self.totals.read_last_change()
+        return _sides(self.totals.read().join(changed, ["alcaldia", "periodo"], "left_semi"))
 
 
 class LiveBilling:
     """Billed totals per zone key and period."""
 
+    FEEDS = ("consumo",)
+
     def __init__(self, data: Dataset, folder: str):
         self.data = data
         self.folder = folder
@@ -59,33 +80,31 @@ class LiveBilling:
 
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream."""
-        records = key_every_row(_billing_records(consumption), self.data.aliases)
+        records = key_every_row(_billing_records(consumption), self.data.read("aliases"))
         return for_each_load(records, self.folder, self.running.take_in)
 
     def read(self) -> DataFrame:
         """The totals as of the last batch."""
-        return self.running.totals.read().select(
-            "alcaldia", "periodo", F.col("records").alias("meters"), _volume().alias("billed_m3")
-        )
+        return self.running.read().where("meters > 0").drop("supplied_m3")
 
 
 class LiveLosses:
     """The zones and periods that lose more than `limit_pct` of the water supplied to them."""
 
+    FEEDS = ("suministro", "consumo")
+
     def __init__(self, data: Dataset, folder: str, limit_pct: float = 40.0):
-        entry = schema(
-            alcaldia=TEXT, periodo=DATE, supplied_m3=DOUBLE, billed_m3=DOUBLE, unaccounted_pct=DOUBLE
-        )
         self.data = data
         self.folder = folder
         self.limit_pct = limit_pct
         self.running = RunningTotals(data.spark, folder)
-        self.losses = KeyedTable(data.spark, f"{folder}/losses", entry, ["alcaldia", "periodo"])
+        self.losses = KeyedTable(data.spark, f"{folder}/losses", _LOSS, ["alcaldia", "periodo"])
 
     def writer(self, supply: DataFrame, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the two streams. Either side may arrive first."""
-        records = _billing_records(consumption).unionByName(_supply_records(supply), True)
-        return for_each_load(key_every_row(records, self.data.aliases), self.folder, self._take_in)
+        records = union_all(_billing_records(consumption), _supply_records(supply))
+        keyed = key_every_row(records, self.data.read("aliases"))
+        return for_each_load(keyed, self.folder, self._take_in)
 
     def read(self) -> DataFrame:
         """The list as of the last batch."""
@@ -93,17 +112,8 @@ class LiveLosses:
 
     def _take_in(self, records: DataFrame, load: Load) -> None:
         self.running.take_in(records, load)
-        totals, is_supply = self.running.totals, F.col("is_supply")
-        balance = (
-            totals.matching(totals.changed_keys().select(*self.losses.key))
-            .groupBy(*self.losses.key)
-            .agg(
-                F.max(F.when(is_supply, _volume())).alias("supplied_m3"),
-                F.max(F.when(~is_supply, _volume())).alias("billed_m3"),
-            )
-        )
         too_much = F.round("unaccounted_pct", 6) > self.limit_pct
-        self.losses.upsert(with_unaccounted(balance), load, keep=too_much)
+        self.losses.upsert(with_unaccounted(self.running.read_changed()), load, keep=too_much)
 
 
 def _billing_records(consumption: DataFrame) -> DataFrame:
@@ -142,5 +152,16 @@ def _summed(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_GROUP.names).agg(*[F.sum(name).alias(name) for name in _SUMS.names])
 
 
-def _volume() -> Column:
-    return F.col("exact_m3").cast("double") + F.col("outsized_m3")
+def _sides(totals: DataFrame) -> DataFrame:
+    def on_side(name: str, is_supply: bool) -> Column:
+        return F.sum(F.when(F.col("is_supply") == is_supply, F.col(name)))
+
+    def volume(is_supply: bool) -> Column:
+        whole = on_side("exact_m3", is_supply).cast("double") + on_side("outsized_m3", is_supply)
+        return F.when(on_side("records", is_supply) > 0, whole)
+
+    return totals.groupBy("alcaldia", "periodo").agg(
+        on_side("records", is_supply=False).alias("meters"),
+        volume(is_supply=False).alias("billed_m3"),
+        volume(is_supply=True).alias("supplied_m3"),
+    )

@@ -19,6 +19,8 @@ from caudal.streaming.feeds import for_each_load
 class DailyReports:
     """Distinct reports per zone key and day, and how many were loaded only after `grace`."""
 
+    FEEDS = ("reportes",)
+
     def __init__(self, data: Dataset, folder: str, grace: timedelta = timedelta(hours=168)):
         day = schema(alcaldia=TEXT, report_date=DATE, reports=LONG, late_reports=LONG)
         self.data = data
@@ -36,7 +38,7 @@ class DailyReports:
         marks = F.sequence(F.lit(0), on_time.eqNullSafe(True).cast("int"))
         seen, punctual = F.count_if(F.col("mark") == 0), F.count_if(F.col("mark") == 1)
         counts = (
-            _placed_in_zone_and_time(reports, self.data.aliases)
+            _placed_in_zone_and_time(reports, self.data.read("aliases"))
             .select(
                 "alcaldia",
                 F.to_date("fecha_reporte").alias("report_date"),
@@ -61,6 +63,8 @@ class ReportBursts:
     are then strung from slots, so the busiest zone has no more to string than the calendar allows.
     """
 
+    FEEDS = ("reportes",)
+
     def __init__(
         self, data: Dataset, folder: str, gap: timedelta = timedelta(hours=24), min_reports: int = 3
     ):
@@ -71,13 +75,15 @@ class ReportBursts:
         self.gap = gap
         self.min_reports = min_reports
         self.slots = KeyedTable(data.spark, f"{folder}/slots", slot, ["alcaldia", "slot"])
-        self.bursts = KeyedTable(data.spark, f"{folder}/bursts", burst, ["alcaldia", "first_report"])
+        self.bursts = KeyedTable(
+            data.spark, f"{folder}/bursts", burst, ["alcaldia", "first_report"]
+        )
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream."""
         slot = cell_of(epoch_micros("fecha_reporte"), micros(self.gap) + 1)
         slots = (
-            _placed_in_zone_and_time(reports, self.data.aliases)
+            _placed_in_zone_and_time(reports, self.data.read("aliases"))
             .select("alcaldia", "folio", "fecha_reporte")
             .dropDuplicates()
             .groupBy("alcaldia", slot.alias("slot"))
@@ -95,7 +101,7 @@ class ReportBursts:
 
     def _take_in(self, slots: DataFrame, load: Load) -> None:
         self.slots.upsert(slots, load)
-        zones = self.slots.changed_keys().select("alcaldia").distinct()
+        zones = self.slots.changed_keys().select("alcaldia")
         self.bursts.replace_matching(zones, self._strung(self.slots.matching(zones)), load)
 
     def _strung(self, slots: DataFrame) -> DataFrame:

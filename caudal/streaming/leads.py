@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from caudal import schemas
+from caudal.operators.unions import union_all
 from caudal.plans.leads import complete_forms, registration_time, valid_changes
 from caudal.session import materialize
 from caudal.sources.datasets import Dataset
@@ -24,6 +25,8 @@ class LeadDesk:
     lead, and is null for the original leads, which no form replaces.
     """
 
+    FEEDS = ("lead_forms", "status_changes")
+
     def __init__(self, data: Dataset, folder: str):
         lead = StructType([*schemas.LEADS, *_ORIGIN])
         self.data = data
@@ -33,11 +36,12 @@ class LeadDesk:
     def writer(self, forms: DataFrame, changes: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the two streams."""
         if not self.leads.exists():
-            self.leads.upsert(self.data.leads.withColumns(dict.fromkeys(_ORIGIN.names, F.lit(None))))
+            no_origin = dict.fromkeys(_ORIGIN.names, F.lit(None))
+            self.leads.upsert(self.data.read("leads").withColumns(no_origin))
         sent = complete_forms(forms).select("id", F.struct(*schemas.LEAD_FORMS.names).alias("form"))
         asked = valid_changes(changes).selectExpr("id", "struct(seq, nuevo_estatus) AS change")
         requests = (
-            sent.unionByName(asked, allowMissingColumns=True)
+            union_all(sent, asked)
             .groupBy("id")
             .agg(F.min("form").alias("form"), F.max("change").alias("change"))
         )

@@ -14,7 +14,9 @@ from caudal.sources.datasets import Dataset
 from caudal.sources.tables import Table
 from caudal.streaming.feeds import checkpointed
 
-ALERT = schema(id_lectura=LONG, id_toma=LONG, periodo=DATE, consumo_total=DOUBLE, baseline_m3=DOUBLE)
+ALERT = schema(
+    id_lectura=LONG, id_toma=LONG, periodo=DATE, consumo_total=DOUBLE, baseline_m3=DOUBLE
+)
 
 
 class MeterAlerts:
@@ -24,6 +26,8 @@ class MeterAlerts:
     restart judges by the same ones. A correction is judged by itself and withdraws no alert.
     """
 
+    FEEDS = ("consumo",)
+
     def __init__(self, data: Dataset, folder: str, since: date, factor: float = 2.0):
         self.data = data
         self.folder = folder
@@ -35,7 +39,7 @@ class MeterAlerts:
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream. Only the alerts' ids are kept as state."""
         if not self.baselines.exists():
-            self.baselines.replace(meter_baselines(self.data.consumption, self.since))
+            self.baselines.replace(meter_baselines(self.data.read("consumo"), self.since))
         recent = consumption.where((F.col("periodo") >= self.since) & is_positive("consumo_total"))
         readings = recent.select("id_lectura", "id_toma", "periodo", "consumo_total")
         alerts = (

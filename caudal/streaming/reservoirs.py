@@ -17,6 +17,8 @@ LEVELS = schema(
 class ReservoirLevels:
     """Each reservoir's latest level and record low. The state is one row per reservoir."""
 
+    FEEDS = ("reservoir_readings",)
+
     def __init__(self, data: Dataset, folder: str):
         self.folder = folder
         self.levels = KeyedTable(data.spark, f"{folder}/levels", LEVELS, ["reservoir_id"])

@@ -14,6 +14,8 @@ from caudal.streaming.feeds import for_each_load
 class LiveMaster:
     """The master table. A batch costs its own rows plus one row per zone, whatever came before."""
 
+    FEEDS = ("consumo", "reportes")
+
     def __init__(self, data: Dataset, folder: str):
         self.folder = folder
         self.master = IncrementalMaster(data, folder)
@@ -33,6 +35,8 @@ class LiveRisk:
     A batch moves the means that fill other zones' gaps, so all zones are rated again each time.
     """
 
+    FEEDS = ("consumo", "reportes")
+
     def __init__(self, data: Dataset, folder: str, models_path: str, year: int):
         self.folder = folder
         self.year = year

@@ -1,12 +1,10 @@
 """Building small datasets, and comparing results."""
 
-import inspect
+import io
 import math
 import os
-import pkgutil
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from importlib import import_module
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caudal import queries, schemas
+from caudal import schemas
 from caudal.queries.statements import statement
 
 
@@ -23,16 +21,6 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
-            takes = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == info.name and takes == ["spark", "folder"] and name[0] != "_":
-                found[name] = function
-    return found
-
-
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """One Parquet file of `table`; columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -46,10 +34,12 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, only: dict[str, str] | None = None) -> pa.Table:
+    """The result of `sql` on a dataset. `only` holds conditions on the rows of some tables."""
     with duckdb.connect() as database:
         for table in schemas.TABLES:
-            database.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+            rows = f"FROM '{folder}/{table}.parquet' WHERE {(only or {}).get(table, 'true')}"
+            database.sql(f"CREATE VIEW {table} AS {rows}")
         return database.sql(sql).to_arrow_table()
 
 
@@ -88,6 +78,12 @@ def _agree(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

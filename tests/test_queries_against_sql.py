@@ -2,10 +2,11 @@
 
 import pytest
 
+from caudal.queries.catalog import all_queries
 from caudal.queries.statements import stated
-from tests.helpers import assert_same, ready_made_queries, sample_folder, stated_result
+from tests.helpers import assert_same, sample_folder, stated_result
 
-QUERIES = ready_made_queries()
+QUERIES = all_queries()
 STATED = sorted(set(QUERIES) & set(stated()))
 
 
