@@ -9,6 +9,7 @@ from caudal.operators.unions import union_all
 from caudal.plans.master import (
     MASTER,
     REGISTER,
+    TOTALS,
     ZoneRegister,
     combine_sources,
     fill_gaps,
@@ -20,7 +21,6 @@ from caudal.sources.datasets import Dataset, read_source
 from caudal.sources.tables import Load, Table, export_csv
 
 _NEW_ROWS = schemas.schema(new_consumo_rows=schemas.LONG, new_report_rows=schemas.LONG)
-_TOTALS = schemas.only(MASTER, ["alcaldia", "consumo_total", "total_reportes"])
 _UNUSED_BY_MODELS = ("vocacion_principal", "superficie_km2")
 
 
@@ -48,7 +48,7 @@ class IncrementalMaster:
 
     def __init__(self, data: Dataset, folder: str):
         self.register = ZoneRegister(*data.read_all(*REGISTER))
-        self.totals = Table(data.spark, f"{folder}/totals", StructType([*_TOTALS, *_NEW_ROWS]))
+        self.totals = Table(data.spark, f"{folder}/totals", StructType([*TOTALS, *_NEW_ROWS]))
         self.master = Table(data.spark, f"{folder}/master", StructType([*MASTER, *_NEW_ROWS]))
 
     def apply(self, activity: DataFrame, load: Load) -> None:

@@ -1,19 +1,13 @@
-"""Water supplied against water billed: where the unaccounted water goes, and why."""
+"""Water supplied against water billed: how much goes unaccounted, and where."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.numbers import format_percent, is_quantity, percent, total
-from caudal.functions.text import normalize_name, or_unknown
+from caudal.functions.text import or_unknown
 from caudal.operators.unions import union_all
-from caudal.plans.faults import LEAK, current_reports
 from caudal.plans.readings import usable_readings
 from caudal.plans.zones import sum_by_zone
-from caudal.session import materialize
-
-# Normalized kinds of report that point to a broken pipe, and to water taken without a meter.
-LEAK_SIGNS = [LEAK, "BAJA PRESION", "AGUA TURBIA"]
-THEFT_SIGNS = ["TOMA IRREGULAR"]
 
 
 def deliveries(supply: DataFrame, *columns: str) -> DataFrame:
@@ -61,92 +55,24 @@ def supply_mix(supply: DataFrame) -> DataFrame:
     )
 
 
-def leak_or_theft(
-    master: DataFrame,
-    supply: DataFrame,
-    consumption: DataFrame,
-    reports: DataFrame,
-    aliases: DataFrame,
-    prior_events: float = 3.0,
-) -> DataFrame:
-    """For each listed zone that loses water, whether leaks or irregular extraction are likelier.
-
-    The loss is taken over the periods in which both supply and billing are known. Leaks show as
-    reports of leaks, low pressure and muddy water. Extraction shows as reports of irregular
-    connections, and as meters that fall silent while the water keeps flowing in.
-
-    `leak_index` and `theft_index` say how many times more of each kind of sign the zone has than
-    the network would have with as many residents and meters. `prior_events` is added to both the
-    seen and the expected count, so a sign or two in a small zone doesn't settle the matter.
-    `leak_share` weighs the two indices, from 0 for extraction to 1 for leaks.
-    """
-    losses = _losses_and_silent_meters(supply, consumption, aliases)
-    kind = normalize_name("tipo_falla")
-    by_kind = current_reports(reports, "alcaldia", "tipo_falla").groupBy("alcaldia", "tipo_falla")
-    signs = {
-        "leak_reports": F.when(kind.isin(LEAK_SIGNS), F.col("count")),
-        "theft_reports": F.when(kind.isin(THEFT_SIGNS), F.col("count")),
-    }
-    zones = materialize(
-        master.select("alcaldia", "poblacion")
-        .join(losses, "alcaldia")
-        .join(sum_by_zone(by_kind.count(), aliases, signs), "alcaldia", "left")
-        .fillna(0, list(signs))
-    )
-    exposure = {"leak_reports": "poblacion", "theft_reports": "poblacion", "silences": "readings"}
-    rates = zones.agg(
-        *[F.try_divide(F.sum(sign), F.sum(size)).alias(sign) for sign, size in exposure.items()]
-    ).first()
-
-    def index(*kinds: str) -> Column:
-        expected = sum(F.col(exposure[sign]) * (rates[sign] or 0.0) for sign in kinds)
-        return F.try_divide(sum(map(F.col, kinds)) + prior_events, expected + prior_events)
-
-    leak, theft = index("leak_reports"), index("theft_reports", "silences")
-    return (
-        with_unaccounted(zones)
-        .where("unaccounted_m3 > 0")
-        .select(
-            "alcaldia",
-            "supplied_m3",
-            "billed_m3",
-            "unaccounted_m3",
-            "unaccounted_pct",
-            *exposure,
-            leak.alias("leak_index"),
-            theft.alias("theft_index"),
-            F.try_divide(leak, leak + theft).alias("leak_share"),
-            F.when(theft > F.greatest(leak, F.lit(1)), "theft").otherwise("leak").alias("cause"),
-        )
-    )
-
+def loss_trend(balance: DataFrame, min_periods: int = 4, min_t: float = 2.0) -> DataFrame:
+    """How fast each zone's unaccounted share changes, from `zone_water_balance`.
 
-def _losses_and_silent_meters(
-    supply: DataFrame, consumption: DataFrame, aliases: DataFrame
-) -> DataFrame:
-    """Per zone, over its fully measured periods: volumes, readings, and meters falling silent.
-
-    A meter falls silent when it bills under a quarter of its mean so far, twice in a row.
+    `points_per_year` is the least-squares slope in percentage points. A zone is `worsening`, as
+    with a leak that grows, if the slope lies more than `min_t` standard errors above zero.
     """
-    history = Window.partitionBy("id_toma").orderBy("periodo")
-    volume = F.col("consumo_total")
-    floor = F.avg(volume).over(history.rowsBetween(Window.unboundedPreceding, -1)) / 4
-    falls_silent = (
-        (F.lag(volume).over(history) >= floor)
-        & (volume < floor)
-        & (F.lead(volume).over(history) < floor)
-    )
-    readings = usable_readings(consumption, "alcaldia").withColumn("falls_silent", falls_silent)
-    flows = union_all(deliveries(supply, "alcaldia", "periodo"), readings)
-    sums = {
-        "supplied_m3": F.col("volumen_m3"),
-        "billed_m3": volume,
-        "readings": volume.isNotNull().cast("int"),
-        "silences": F.col("falls_silent").eqNullSafe(True).cast("int"),
-    }
+    share, years = F.col("unaccounted_pct"), F.unix_date("periodo") / 365.25
+    fit = F.regr_r2(share, years)
+    is_clear = fit * (F.count("*") - 2) > (1 - fit) * min_t**2
     return (
-        sum_by_zone(flows, aliases, sums, ["periodo"])
-        .where("supplied_m3 IS NOT NULL AND billed_m3 IS NOT NULL")
+        balance.where(share.isNotNull())
         .groupBy("alcaldia")
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        .agg(
+            F.count("*").alias("periods"),
+            F.avg(share).alias("mean_pct"),
+            F.max_by(share, "periodo").alias("latest_pct"),
+            F.regr_slope(share, years).alias("points_per_year"),
+            ((F.regr_slope(share, years) > 0) & is_clear).alias("worsening"),
+        )
+        .where(F.col("periods") >= min_periods)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caudal.functions.text import or_unknown
 from caudal.models.regression import Line, fit_line, fit_trimmed_line, fitted_value, least_squares
 from caudal.operators.joins import lookup
+from caudal.plans.master import ZoneRegister, zone_sizes
 from caudal.plans.readings import usable_readings
 from caudal.plans.zones import sum_by_zone
 from caudal.session import materialize
@@ -88,11 +89,11 @@ def fits_by_land_use(
     )
 
 
-def deviation_by_period(master: DataFrame, consumption: DataFrame, aliases: DataFrame) -> DataFrame:
+def deviation_by_period(zones: ZoneRegister, consumption: DataFrame) -> DataFrame:
     """Each zone's billed volume and deviation per period, from a separate fit for each period."""
     readings = usable_readings(consumption, "alcaldia")
-    billed = sum_by_zone(readings, aliases, {TARGET: F.col(TARGET)}, ["periodo"])
-    periods = materialize(billed.join(master.select("alcaldia", *INPUTS), "alcaldia"))
+    billed = sum_by_zone(readings, zones.aliases, {TARGET: F.col(TARGET)}, ["periodo"])
+    periods = materialize(billed.join(zone_sizes(zones), "alcaldia"))
     fits = least_squares(periods, TARGET, INPUTS, ["periodo"])
     return _with_own_fit(periods, fits, "periodo").select("alcaldia", "periodo", TARGET, *ESTIMATES)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.grid import cell_of, has_place, squared_length
-from caudal.functions.numbers import total
+from caudal.functions.numbers import percent, total
 from caudal.functions.text import normalize_name
 from caudal.functions.times import epoch_micros, from_epoch_micros, micros
 from caudal.operators.intervals import BUCKET_KEY, completes_window, event_buckets, window_probes
@@ -19,7 +19,7 @@ from caudal.operators.versions import latest
 from caudal.plans.analyses import daily_analyses
 from caudal.plans.meters import spikes
 from caudal.plans.readings import usable_readings
-from caudal.plans.zones import key_every_row, spellings
+from caudal.plans.zones import key_every_row, spellings, sum_by_zone
 from caudal.session import materialize
 
 REPORT_KEY = ["folio"]
@@ -54,6 +54,32 @@ def reports_by_zone(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def repair_times(
+    reports: DataFrame, aliases: DataFrame, promised: timedelta = timedelta(hours=72)
+) -> DataFrame:
+    """Per zone key: open reports, the mean hours to a repair, and the share made as `promised`.
+
+    A repair counts if the report has a time and the repair isn't dated before it.
+    """
+    taken = epoch_micros("fecha_atencion") - epoch_micros("fecha_reporte")
+    sums = {
+        "reports": F.lit(1),
+        "open_reports": F.isnull("fecha_atencion").cast("int"),
+        "repairs": (taken >= 0).eqNullSafe(True).cast("int"),
+        "on_time": taken.between(0, micros(promised)).cast("int"),
+        "hours": F.when(taken >= 0, taken / micros(timedelta(hours=1))),
+    }
+    current = current_reports(reports, "alcaldia", "fecha_reporte", "fecha_atencion")
+    return sum_by_zone(current, aliases, sums).select(
+        "alcaldia",
+        "reports",
+        "open_reports",
+        "repairs",
+        F.try_divide("hours", "repairs").alias("mean_hours"),
+        percent("on_time", "repairs").alias("on_time_pct"),
+    )
+
+
 def incidents(
     reports: DataFrame, radius_m: float = 100, gap: timedelta = timedelta(hours=72)
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from caudal.operators.fill import coverage, fill_with_mean, fill_with_zero
 from caudal.operators.ordering import with_ranks
 from caudal.operators.unions import union_all
 from caudal.plans.zones import with_zone_key
-from caudal.session import materialize
+from caudal.session import empty_table, materialize
 from caudal.sources.datasets import Dataset
 
 MASTER = schemas.schema(
@@ -28,6 +28,7 @@ MASTER = schemas.schema(
     densidad_poblacional=schemas.DOUBLE,
 )
 MEASURES = MASTER.names[2:]
+TOTALS = schemas.only(MASTER, ["alcaldia", "consumo_total", "total_reportes"])
 
 # A zone that no report names had no fault. Any other gap is an unknown, and takes the mean.
 ZERO_FILLED = ("total_reportes",)
@@ -138,6 +139,14 @@ def master_table(data: Dataset, year: int | None = None, whole_census: bool = Fa
     return fill_gaps(unfilled_master(data, year, whole_census))
 
 
+def zone_sizes(zones: ZoneRegister) -> DataFrame:
+    """The master's population and density, filled, for analyses that need none of its activity."""
+    sizes = ["poblacion", "densidad_poblacional"]
+    no_activity = empty_table(zones.areas.sparkSession, TOTALS)
+    measured = with_ratios(combine_sources(zones, no_activity)).select("alcaldia", *sizes)
+    return fill_with_mean(materialize(measured), sizes)
+
+
 def master_gaps(unfilled: DataFrame) -> DataFrame:
     """One row per missing value, with the measure's mean and the value that fills the gap."""
     zones = materialize(unfilled)

@@ -27,21 +27,18 @@ def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = 6) -> DataF
     """The usable `readings` above `factor` times the median of the meter's last `lookback`."""
     history = Window.partitionBy("id_toma").orderBy("periodo")
     earlier = [F.lag("consumo_total", back).over(history) for back in range(1, lookback + 1)]
+    ranked = F.sort_array(F.array_compact("_earlier"))
+    known = F.size(ranked)
+    middle = [ranked[F.shiftright(place, 1)] / 2 for place in (known - 1, known)]
+    volume, baseline = F.col("consumo_total"), F.col("baseline_m3")
     return (
-        readings.withColumns(
-            {
-                "_earlier": F.sort_array(F.array(*earlier), asc=False),
-                "_known": F.least(F.row_number().over(history) - 1, F.lit(lookback)),
-            }
-        )
-        .where(F.col("_known") >= MIN_READINGS)
-        .selectExpr(
-            "* EXCEPT (_earlier, _known)",
-            "_earlier[int((_known - 1) / 2)] / 2 + _earlier[int(_known / 2)] / 2 AS baseline_m3",
-        )
-        .where("baseline_m3 > 0")
-        .where(F.col("consumo_total") > F.col("baseline_m3") * factor)
-        .withColumn("ratio", F.try_divide("consumo_total", "baseline_m3"))
+        readings.withColumn("_earlier", F.array(*earlier))
+        # Most readings are ruled out by the lowest earlier one, which needs no sorting.
+        .where(volume > F.array_min("_earlier") * factor)
+        .withColumn("baseline_m3", F.when(known >= MIN_READINGS, sum(middle)))
+        .where((baseline > 0) & (volume > baseline * factor))
+        .withColumn("ratio", F.try_divide(volume, baseline))
+        .drop("_earlier")
     )
 
 
@@ -80,6 +77,30 @@ def zero_runs(consumption: DataFrame, min_periods: int = 3, period_months: int =
     )
 
 
+def with_drops(readings: DataFrame, share: float = 0.25) -> DataFrame:
+    """Add the meter's mean so far, `usual_m3`, to usable readings, and whether its use `drops`.
+
+    It drops at the first of two readings in a row that lie below `share` of that mean.
+    """
+    history = Window.partitionBy("id_toma").orderBy("periodo")
+    volume = F.col("consumo_total")
+    usual = F.avg(volume).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    floor = usual * share
+    drops = (
+        (F.row_number().over(history) > MIN_READINGS)
+        & (F.lag(volume).over(history) >= floor)
+        & (volume < floor)
+        & (F.lead(volume).over(history) < floor)
+    )
+    return readings.withColumns({"usual_m3": usual, "drops": drops.eqNullSafe(True)})
+
+
+def meter_drops(consumption: DataFrame, share: float = 0.25) -> DataFrame:
+    """Readings at which a meter's use falls away and stays low, a sign of a partial bypass."""
+    marked = with_drops(usable_readings(consumption), share).where("drops")
+    return marked.select("id_toma", "periodo", "id_lectura", "consumo_total", "usual_m3")
+
+
 def meter_baselines(consumption: DataFrame, before: date) -> DataFrame:
     """Each meter's median use in the periods `before` a date, where it is known and above 0."""
     return (

@@ -63,6 +63,33 @@ def critical_points(readings: DataFrame) -> DataFrame:
     )
 
 
+def reservoir_outlook(
+    readings: DataFrame, floor_pct: float = 20.0, min_years: int = 3
+) -> DataFrame:
+    """Each reservoir's linear trend across the cut-offs, and how long until it meets `floor_pct`.
+
+    `years_to_floor` counts from the latest level. It is 0 at or below the floor, and null for a
+    reservoir above it that isn't falling.
+    """
+    slope = F.regr_slope("level_pct", "cutoff_year")
+    latest_pct = F.max_by("level_pct", "cutoff_year")
+    is_falling = F.round(slope, 9) < 0
+    years = F.when(latest_pct <= floor_pct, 0.0).when(is_falling, (floor_pct - latest_pct) / slope)
+    return (
+        cutoff_readings(readings)
+        .withColumn("level_pct", level())
+        .groupBy("reservoir_id")
+        .agg(
+            F.count("*").alias("years_measured"),
+            F.max("cutoff_year").alias("latest_year"),
+            latest_pct.alias("latest_pct"),
+            slope.alias("points_per_year"),
+            years.alias("years_to_floor"),
+        )
+        .where(F.col("years_measured") >= min_years)
+    )
+
+
 def level_records(readings: DataFrame) -> DataFrame:
     """Each reservoir's latest level and its record low, of a batch or a stream in any order."""
     newest = F.max(F.struct("ts", "id", "level_pct"))

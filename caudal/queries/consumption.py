@@ -53,6 +53,11 @@ def meter_zero_runs(spark: SparkSession, folder: str) -> DataFrame:
     return meters.zero_runs(Dataset(spark, folder).read("consumo"))
 
 
+def meter_drops(spark: SparkSession, folder: str, share: float = 0.25) -> DataFrame:
+    """Readings at which a meter's use falls below a share of its usual level and stays there."""
+    return meters.meter_drops(Dataset(spark, folder).read("consumo"), share)
+
+
 def segment_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Meters segmented by the size and steadiness of their use."""
     return meters.segment_meters(Dataset(spark, folder).read("consumo"))

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.jobs.reports import write_report
-from caudal.plans import balance, faults, reservoirs
-from caudal.plans.master import master_table
+from caudal.plans import balance, causes, faults, reservoirs
+from caudal.plans.master import REGISTER, ZoneRegister
 from caudal.session import work_folder
 from caudal.sources.datasets import Dataset
 
@@ -21,6 +21,12 @@ def critical_point(spark: SparkSession, folder: str) -> DataFrame:
     return reservoirs.critical_points(Dataset(spark, folder).read("reservoir_readings"))
 
 
+def reservoir_outlook(spark: SparkSession, folder: str, floor_pct: float = 20.0) -> DataFrame:
+    """Each reservoir's trend, and the years until it would reach the floor."""
+    readings = Dataset(spark, folder).read("reservoir_readings")
+    return reservoirs.reservoir_outlook(readings, floor_pct)
+
+
 def network_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """All water supplied, split into billed and unaccounted water."""
     return _report(spark, folder, "network_efficiency")
@@ -37,11 +43,16 @@ def zone_water_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance.zone_water_balance(*data.read_all("suministro", "consumo", "aliases"))
 
 
+def loss_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each zone's share of unaccounted water changes, and whether it clearly worsens."""
+    return balance.loss_trend(zone_water_balance(spark, folder))
+
+
 def leak_or_theft(spark: SparkSession, folder: str) -> DataFrame:
     """For each zone that loses water, whether leaks or irregular extraction are likelier."""
-    data = Dataset(spark, folder)
-    sources = data.read_all("suministro", "consumo", "reportes", "aliases")
-    return balance.leak_or_theft(master_table(data), *sources)
+    sources = Dataset(spark, folder).read_all(*REGISTER, "suministro", "consumo", "reportes")
+    *register, supply, consumption, reports = sources
+    return causes.leak_or_theft(ZoneRegister(*register), supply, consumption, reports)
 
 
 def reports_by_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +61,11 @@ def reports_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return faults.reports_by_zone(*data.read_all("reportes", "aliases"))
 
 
+def repair_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reports are open in each zone, and how quickly the others were repaired."""
+    return faults.repair_times(*Dataset(spark, folder).read_all("reportes", "aliases"))
+
+
 def report_incidents(
     spark: SparkSession, folder: str, radius_m: float = 100, gap: timedelta = timedelta(hours=72)
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.plans import expectation
-from caudal.plans.master import master_table
+from caudal.plans.master import REGISTER, ZoneRegister, master_table
 from caudal.sources.datasets import Dataset
 
 
@@ -35,8 +35,8 @@ def regression_by_land_use(spark: SparkSession, folder: str) -> DataFrame:
 
 def deviation_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Expected consumption and deviation for every zone and billing period."""
-    data = Dataset(spark, folder)
-    return expectation.deviation_by_period(master_table(data), *data.read_all("consumo", "aliases"))
+    *register, consumption = Dataset(spark, folder).read_all(*REGISTER, "consumo")
+    return expectation.deviation_by_period(ZoneRegister(*register), consumption)
 
 
 def trimmed_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,16 +25,16 @@ _WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # Spark reads a quoted empty text as null unless null has some other spelling.
-_READING = {"multiLine": True, "nullValue": "￾"}
+_READING = {"multiLine": True, "nullValue": "\ufffe"}
 
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 _HEADER_READERS = 16
 
 
-def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
-    """Write a new folder of CSV files, one for each partition, with `missing` for null."""
-    rows.write.options(**_DIALECT, **_WRITING, nullValue=missing).csv(path)
+def csv_writer(rows: DataFrame, missing: str = "") -> DataFrameWriter:
+    """A writer of a folder of CSV files, one for each partition, with `missing` for null."""
+    return rows.write.format("csv").options(**_DIALECT, **_WRITING, nullValue=missing)
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -93,7 +93,7 @@ def _files_by_header(files: Files, uris: list[str]) -> dict[tuple[str, ...], lis
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for uri, line in zip(uris, pool.map(files.first_line, uris)):
             if line is not None:
-                header = next(csv.reader([line.removeprefix("﻿")]))
+                header = next(csv.reader([line.removeprefix("\ufeff")]))
                 layouts[tuple(name.strip() for name in header)].append(uri)
     return layouts
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from caudal.functions.columns import as_field, quoted
 from caudal.session import empty_table
-from caudal.sources.csv_files import read_written_csv, write_csv
+from caudal.sources.csv_files import csv_writer, read_written_csv
 from caudal.sources.files import Files
 
 
@@ -153,7 +153,7 @@ class Table:
         target = f"{self.path}/{folder}"
         added = [folder]
         if self.format == "csv":
-            write_csv(rows, target)
+            csv_writer(rows).save(target)
         else:
             rows.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by:

@@ -36,8 +36,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     pick = draw.choice
 
     def spelt(name: str) -> str:
-        combining = name.replace("Í", "Í").replace("Ñ", "Ñ")
-        return pick([name, name.lower(), f" {name}\t", name.replace(" ", "  "), combining])
+        combining = name.replace("Í", "I\u0301").replace("Ñ", "N\u0303")
+        return pick([name, name.lower(), f" {name}\t", name.replace(" ", "\u00a0 "), combining])
 
     def zone() -> str | None:
         name = pick([ZONES[0], pick(ZONES), pick(ZONES), pick([*STRAYS, *dict(ALIASES)])])

@@ -20,7 +20,7 @@ def test_names_lose_case_accents_and_odd_spacing(spark):
     cases = {
         "  Peña \tAlta\n": "PENA ALTA",
         "Río": "RIO",
-        "a ́ b": "A B",
+        "a \u0301 b": "A B",
         "Straße": "STRASSE",
         "Nguyễn": "NGUYEN",
         "g. a. m.": "G. A. M.",

@@ -38,7 +38,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "my areas"
     folder.mkdir()
     (folder / "a.csv").write_text('alcaldia,superficie_km2,vocacion_principal\n" Río, 1",1.5,NA\n')
-    windows = "﻿Vocacion_Principal,alcaldia,superficie_km2\r\nx/y,B,NaN\r\n"
+    windows = "\ufeffVocacion_Principal,alcaldia,superficie_km2\r\nx/y,B,NaN\r\n"
     (folder / "b.csv.gz").write_bytes(gzip.compress(windows.encode()))
     (folder / "c.csv").write_text("")
     found = read_source(spark, str(folder), schemas.AREAS)
