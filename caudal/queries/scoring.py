@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.functions.risk import risk_class
 from caudal.jobs.master import write_master
 from caudal.jobs.publish import publish, published_table
 from caudal.jobs.refresh import Refresh
@@ -18,6 +17,7 @@ from caudal.plans.finance import TARIFF
 from caudal.plans.master import MASTER, master_table
 from caudal.session import concurrently, work_folder
 from caudal.sources.datasets import Dataset
+from caudal.sources.tables import Table
 
 
 def score_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def publish_anomalies(
     results, _ = concurrently(
         spark,
         lambda: scoring.score_zones(scoring.zone_points(master_table(data))).results,
-        lambda: table.replace(data.read("anomalias").withColumn("riesgo", risk_class())),
+        lambda: Table(spark, table.path).replace(data.read("anomalias")),
     )
     publish(results, table, run_time)
     return table.read()

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder where jobs keep intermediate results."""
 
+import os
 import sys
 import tempfile
 import uuid
@@ -43,6 +44,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
+    """Start or join a session on this machine alone, set up for many short tasks."""
+    cores = cores or os.cpu_count()
+    settings = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -1,5 +1,6 @@
 """Sources read by column name, with declared types, from CSV, Parquet or a stored table."""
 
+import os
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -66,7 +67,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = os.fspath(folder).rstrip("/")
         self._paths = dict(paths or {})
         self._files = Files(spark)
         if unknown := sorted(self._paths.keys() - schemas.TABLES.keys()):

@@ -22,9 +22,11 @@ from caudal.sources.keyed_tables import KeyedTable
 from caudal.sources.tables import Load, Table
 from caudal.streaming.feeds import for_each_load
 
-_RECORD_KEY = schema(is_supply=FLAG, record=LONG, periodo=DATE)
+_ZONE_PERIOD = ["alcaldia", "periodo"]
+_RECORD_KEY = schema(record=LONG, periodo=DATE, is_supply=FLAG)
 _RECORD = schema(fecha_carga=TIME, id_lectura=LONG, volume=DOUBLE, zone_key=TEXT)
 _GROUP = schema(alcaldia=TEXT, periodo=DATE, is_supply=FLAG)
+_BILLING = schema(alcaldia=TEXT, periodo=DATE, meters=LONG, billed_m3=DOUBLE)
 _LOSS = schema(
     alcaldia=TEXT, periodo=DATE, supplied_m3=DOUBLE, billed_m3=DOUBLE, unaccounted_pct=DOUBLE
 )
@@ -48,8 +50,12 @@ class RunningTotals:
         )
         self.totals = Table(spark, f"{folder}/totals", StructType([*_GROUP, *_SUMS]))
 
-    def take_in(self, records: DataFrame, load: Load) -> None:
-        """Merge a batch. Only the periods that it names are read, and only changes are written."""
+    def take_in(self, records: DataFrame, load: Load) -> DataFrame:
+        """Merge a batch, reading only the periods of the ledger that it names.
+
+        Returns the zones and periods that it changed, with their `meters`, `billed_m3` and
+        `supplied_m3`. A side without records has a null volume.
+        """
         if not self.ledger.has(load):
             incoming = materialize(records.select(*_RECORD_KEY.names, *_RECORD.names))
             self.ledger.merge_latest(incoming, READING_VERSION, load)
@@ -57,15 +63,8 @@ class RunningTotals:
             if len(self.totals.folders()) >= self.fold_every:
                 self.totals.replace(_summed(self.totals.read()).where("records > 0"))
             self.totals.append(_summed(_signed_entries(self.ledger.read_last_change())), load)
-
-    def read(self) -> DataFrame:
-        """Per zone key and period: `meters`, `billed_m3` and `supplied_m3`, null if absent."""
-        return _sides(self.totals.read())
-
-    def read_changed(self) -> DataFrame:
-        """Like `read`, for the groups that the last load touched."""
         changed = self.totals.read_last_change()
-        return _sides(self.totals.read().join(changed, ["alcaldia", "periodo"], "left_semi"))
+        return _sides(self.totals.read().join(changed, _ZONE_PERIOD, "left_semi"))
 
 
 class LiveBilling:
@@ -77,15 +76,19 @@ class LiveBilling:
         self.data = data
         self.folder = folder
         self.running = RunningTotals(data.spark, folder)
+        self.billing = KeyedTable(data.spark, f"{folder}/billing", _BILLING, _ZONE_PERIOD)
 
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream."""
         records = key_every_row(_billing_records(consumption), self.data.read("aliases"))
-        return for_each_load(records, self.folder, self.running.take_in)
+        return for_each_load(records, self.folder, self._take_in)
 
     def read(self) -> DataFrame:
         """The totals as of the last batch."""
-        return self.running.read().where("meters > 0").drop("supplied_m3")
+        return self.billing.read()
+
+    def _take_in(self, records: DataFrame, load: Load) -> None:
+        self.billing.upsert(self.running.take_in(records, load), load, keep=F.col("meters") > 0)
 
 
 class LiveLosses:
@@ -98,7 +101,7 @@ class LiveLosses:
         self.folder = folder
         self.limit_pct = limit_pct
         self.running = RunningTotals(data.spark, folder)
-        self.losses = KeyedTable(data.spark, f"{folder}/losses", _LOSS, ["alcaldia", "periodo"])
+        self.losses = KeyedTable(data.spark, f"{folder}/losses", _LOSS, _ZONE_PERIOD)
 
     def writer(self, supply: DataFrame, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the two streams. Either side may arrive first."""
@@ -111,9 +114,8 @@ class LiveLosses:
         return self.losses.read()
 
     def _take_in(self, records: DataFrame, load: Load) -> None:
-        self.running.take_in(records, load)
-        too_much = F.round("unaccounted_pct", 6) > self.limit_pct
-        self.losses.upsert(with_unaccounted(self.running.read_changed()), load, keep=too_much)
+        changed = with_unaccounted(self.running.take_in(records, load))
+        self.losses.upsert(changed, load, keep=F.round("unaccounted_pct", 6) > self.limit_pct)
 
 
 def _billing_records(consumption: DataFrame) -> DataFrame:
@@ -160,7 +162,7 @@ def _sides(totals: DataFrame) -> DataFrame:
         whole = on_side("exact_m3", is_supply).cast("double") + on_side("outsized_m3", is_supply)
         return F.when(on_side("records", is_supply) > 0, whole)
 
-    return totals.groupBy("alcaldia", "periodo").agg(
+    return totals.groupBy(*_ZONE_PERIOD).agg(
         on_side("records", is_supply=False).alias("meters"),
         volume(is_supply=False).alias("billed_m3"),
         volume(is_supply=True).alias("supplied_m3"),

@@ -13,7 +13,7 @@ from caudal.schemas import DATE, LONG, TEXT, TIME, schema
 from caudal.sources.datasets import Dataset
 from caudal.sources.keyed_tables import KeyedTable
 from caudal.sources.tables import Load
-from caudal.streaming.feeds import for_each_load
+from caudal.streaming.feeds import first_seen, for_each_load
 
 
 class DailyReports:
@@ -45,7 +45,7 @@ class DailyReports:
                 "folio",
                 F.explode(marks).alias("mark"),
             )
-            .dropDuplicates()
+            .transform(first_seen)
             .groupBy(*self.days.key)
             .agg(seen.alias("reports"), (seen - punctual).alias("late_reports"))
         )
@@ -85,7 +85,7 @@ class ReportBursts:
         slots = (
             _placed_in_zone_and_time(reports, self.data.read("aliases"))
             .select("alcaldia", "folio", "fecha_reporte")
-            .dropDuplicates()
+            .transform(first_seen)
             .groupBy("alcaldia", slot.alias("slot"))
             .agg(
                 F.min("fecha_reporte").alias("first_report"),

@@ -1,7 +1,8 @@
 """Reading streams of files, and running the jobs on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +20,21 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it arrives.
+
+    Spark's streaming deduplication sends all copies of a row to one task, so each task thins out
+    its own copies before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps its progress and state in the job's folder."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")

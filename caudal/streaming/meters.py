@@ -12,7 +12,7 @@ from caudal.plans.meters import meter_baselines
 from caudal.schemas import DATE, DOUBLE, LONG, schema
 from caudal.sources.datasets import Dataset
 from caudal.sources.tables import Table
-from caudal.streaming.feeds import checkpointed
+from caudal.streaming.feeds import checkpointed, first_seen
 
 ALERT = schema(
     id_lectura=LONG, id_toma=LONG, periodo=DATE, consumo_total=DOUBLE, baseline_m3=DOUBLE
@@ -37,7 +37,7 @@ class MeterAlerts:
         self.alerts_path = f"{folder}/alerts"
 
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
-        """The job, ready to start on the stream. Only the alerts' ids are kept as state."""
+        """The job, ready to start on the stream. Only the alerts are kept as state."""
         if not self.baselines.exists():
             self.baselines.replace(meter_baselines(self.data.read("consumo"), self.since))
         recent = consumption.where((F.col("periodo") >= self.since) & is_positive("consumo_total"))
@@ -46,7 +46,7 @@ class MeterAlerts:
             lookup(readings, self.baselines.read(), ["id_toma"], "inner")
             .where(F.col("consumo_total") > F.col("baseline_m3") * self.factor)
             .select(*ALERT.names)
-            .dropDuplicates(["id_lectura"])
+            .transform(first_seen)
         )
         return checkpointed(alerts, self.folder).format("parquet").option("path", self.alerts_path)
 

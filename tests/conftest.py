@@ -3,21 +3,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from caudal.session import build_session
+from caudal.session import local_session
 from tests.awkward_data import write_awkward_dataset
 from tests.helpers import AS_ON_A_CLUSTER, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session(cores=4)
     session.sparkContext.setLogLevel("OFF")
     return session
 
