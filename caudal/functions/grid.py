@@ -16,8 +16,3 @@ def cell_of(value: ColumnOrName, width: int) -> Column:
     """`floor(value / width)` in integer arithmetic, which stays exact for large values."""
     value = column(value).cast("long")
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
-
-
-def squared_length(east: Column, north: Column) -> Column:
-    """The squared length of an offset."""
-    return east * east + north * north

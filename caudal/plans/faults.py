@@ -1,17 +1,16 @@
 """Residents' fault reports, and how they relate to zones, meters, analyses and each other."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.functions.grid import cell_of, has_place, squared_length
+from caudal.functions.grid import cell_of, has_place
 from caudal.functions.numbers import percent, total
 from caudal.functions.text import normalize_name
 from caudal.functions.times import epoch_micros, from_epoch_micros, micros
-from caudal.operators.intervals import BUCKET_KEY, completes_window, event_buckets, window_probes
-from caudal.operators.joins import lookup, salted_join
+from caudal.operators.joins import lookup
+from caudal.operators.neighbours import events_nearby
 from caudal.operators.ordering import with_running_sums
 from caudal.operators.proximity import linked_groups
 from caudal.operators.unions import union_all
@@ -83,17 +82,12 @@ def repair_times(
 def incidents(
     reports: DataFrame, radius_m: float = 100, gap: timedelta = timedelta(hours=72)
 ) -> DataFrame:
-    """Each report with its incident: the reports that it is chained to by nearness in both ways.
+    """Each report with its incident: all the reports that a chain of links connects it to.
 
-    Two reports are near when at most `radius_m` and `gap` apart.
+    Two reports are linked when at most `radius_m` and `gap` apart.
     """
-    points = current_reports(reports, "este_m", "norte_m", "fecha_reporte").select(
-        F.col("folio").alias("id"),
-        F.when(has_place(), F.col("este_m")).alias("x"),
-        F.col("norte_m").alias("y"),
-        epoch_micros("fecha_reporte").alias("t"),
-    )
-    return linked_groups(points, radius_m, gap).select(
+    reported = current_reports(reports, "este_m", "norte_m", "fecha_reporte")
+    return linked_groups(_points(reported, "folio", "fecha_reporte"), radius_m, gap).select(
         F.col("id").alias("folio"),
         F.col("group_id").alias("incident_id"),
         F.col("group_points").alias("incident_reports"),
@@ -108,59 +102,23 @@ def spikes_near_reports(
     before: timedelta = timedelta(days=60),
     after: timedelta = timedelta(days=30),
 ) -> DataFrame:
-    """Each meter spike with the number of reports made nearby around its reading, and the nearest.
-
-    Spikes meet summaries of the reports per place and span of time, in the squares that their
-    circle touches. A circle holds a fixed number of whole-metre places, so a spike's work is
-    bounded however many reports crowd around it.
-    """
-    reach = math.floor(radius_m)
-    side = 2 * reach + 1
-    square = ["square_x", "square_y"]
-    found = materialize(
-        spikes(usable_readings(consumption, "este_m", "norte_m", "fecha_lectura")).select(
-            "id_toma", "periodo", "id_lectura", "este_m", "norte_m", "fecha_lectura"
-        )
-    )
-
-    circles = found.where(has_place()).selectExpr(
-        "id_lectura", "bigint(este_m) AS x", "bigint(norte_m) AS y", "fecha_lectura"
+    """Each meter spike with the number of reports nearby around its reading, and the nearest."""
+    found = materialize(spikes(usable_readings(consumption, "este_m", "norte_m", "fecha_lectura")))
+    reported = current_reports(reports, "este_m", "norte_m", "fecha_reporte")
+    nearby = events_nearby(
+        _points(found, "id_lectura", "fecha_lectura"),
+        _points(reported, "folio", "fecha_reporte"),
+        radius_m,
+        before,
+        after,
     )
-    for name, axis in zip(square, map(F.col, "xy")):
-        touched = F.sequence(cell_of(axis - reach, side), cell_of(axis + reach, side))
-        circles = circles.withColumn(name, F.explode(touched))
-    read_at = epoch_micros("fecha_lectura")
-    first, last = read_at - micros(before), read_at + micros(after)
-    probes = window_probes(circles, first, last, before + after).drop("fecha_lectura")
-
-    buckets = event_buckets(
-        current_reports(reports, "este_m", "norte_m", "fecha_reporte").where(has_place()),
-        ["este_m", "norte_m"],
-        epoch_micros("fecha_reporte"),
-        before + after,
-        F.count("*").alias("reports"),
-        F.min("folio").alias("folio"),
-    ).withColumns({"square_x": cell_of("este_m", side), "square_y": cell_of("norte_m", side)})
-
-    sq_distance = squared_length(F.col("x") - F.col("este_m"), F.col("y") - F.col("norte_m"))
-    nearest = F.min(F.struct(sq_distance.alias("sq_distance"), "folio"))
-    matches = (
-        salted_join(probes, buckets, [*square, *BUCKET_KEY], "inner")
-        .where(completes_window() & (sq_distance <= radius_m**2))
-        .groupBy("id_lectura")
-        .agg(
-            F.sum("reports").alias("nearby_reports"),
-            nearest["folio"].alias("nearest_folio"),
-            F.sqrt(nearest["sq_distance"]).alias("distance_m"),
-        )
-    )
-    return found.join(matches, "id_lectura", "left").select(
+    return found.join(nearby.withColumnRenamed("id", "id_lectura"), "id_lectura", "left").select(
         "id_toma",
         "periodo",
         "id_lectura",
-        F.coalesce("nearby_reports", F.lit(0)).alias("nearby_reports"),
-        "nearest_folio",
-        "distance_m",
+        F.coalesce("events", F.lit(0)).alias("nearby_reports"),
+        F.col("nearest_id").alias("nearest_folio"),
+        F.col("distance").alias("distance_m"),
     )
 
 
@@ -226,3 +184,13 @@ def map_cells(consumption: DataFrame, reports: DataFrame, cell_m: int = 1000) ->
             F.count_if(F.isnotnull("folio") & F.isnull("fecha_atencion")).alias("open_reports"),
         )
     )
+
+
+def _points(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows as points for the spatial operators; `x` is null where the place is unknown."""
+    return rows.select(
+        F.col(key).alias("id"),
+        F.when(has_place(), F.col("este_m")).cast("long").alias("x"),
+        F.col("norte_m").cast("long").alias("y"),
+        epoch_micros(time).alias("t"),
+    )

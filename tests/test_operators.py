@@ -1,5 +1,6 @@
 """The general operators, against brute force on small rows."""
 
+import math
 import random
 from collections import Counter
 from datetime import timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.times import micros
 from caudal.operators import fill, graphs, intervals, joins, ordering, quality, quantiles
+from caudal.operators.neighbours import events_nearby
 from caudal.operators.proximity import linked_groups
 from caudal.operators.similarity import near_matches
 from caudal.operators.versions import absent_from, latest
@@ -182,6 +184,29 @@ def test_buckets_make_up_each_window_exactly(spark):
     assert tuples(found) == [row for row in counts if row[2]]
 
 
+@pytest.mark.parametrize("id_step", [1, 2**55])
+def test_nearby_events_equal_comparing_all_pairs(cluster, id_step):
+    draw, hour = random.Random(7), micros(timedelta(hours=1))
+
+    def scatter(ids):
+        return [(n, draw.randint(-9, 9), draw.randint(-9, 9), draw.randint(-99, 99)) for n in ids]
+
+    def table(rows):
+        points = small_table(cluster, rows, "id bigint, x bigint, y bigint, t bigint")
+        return points.withColumn("t", F.col("t") * hour)
+
+    points, events = scatter(range(80)), scatter(n * id_step for n in range(-250, 250))
+    expected = []
+    for key, x, y, t in points:
+        in_time = [event for event in events if -30 <= event[3] - t <= 5]
+        squares = [((x - east) ** 2 + (y - north) ** 2, n) for n, east, north, _ in in_time]
+        if near := [match for match in squares if match[0] <= 25]:
+            expected.append((key, len(near), min(near)[1], math.sqrt(min(near)[0])))
+    window = timedelta(hours=30), timedelta(hours=5)
+    found = events_nearby(table([*points, (99, None, 0, 0)]), table(events), 5, *window)
+    assert tuples(found) == expected
+
+
 def test_no_near_match_is_missed(spark):
     spellings = {"".join(chars).strip() for n in range(1, 6) for chars in product("AÑ ", repeat=n)}
     names = sorted(name for name in spellings if name and "  " not in name)
