@@ -22,7 +22,7 @@ from caudal.plans.finance import TARIFF
 from caudal.plans.master import activity, master_table
 from caudal.plans.scoring import Settings
 from caudal.queries.catalog import all_queries
-from caudal.session import build_session
+from caudal.session import build_session, local_session
 from caudal.sources.datasets import Dataset
 from caudal.sources.keyed_tables import read_table
 from caudal.sources.tables import Load, Table, export_csv
@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("caudal").setLevel(logging.INFO)
     try:
-        options.run(build_session(), options)
+        options.run(local_session() if options.local else build_session(), options)
     except (OSError, ValueError, StageFailed, PySparkException) as error:
         print(f"caudal: {error}", file=sys.stderr)
         return 1
@@ -72,6 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="caudal", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="set Spark up for this machine alone")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *paths: str, kinds: Sequence[str] = ()) -> ArgumentParser:
@@ -81,9 +82,11 @@ def _parser() -> ArgumentParser:
             added.add_argument("kind", choices=kinds, metavar="NAME", help=", ".join(kinds))
         for path in paths:
             added.add_argument(path, help=PATHS[path])
-        if "data" in paths:
+        if "data" in paths and run is not _query:
             elsewhere = "a source table that lies elsewhere or has another name"
             added.add_argument("--source", action="append", metavar="NAME=PATH", help=elsewhere)
+            splitting = "no CSV text holds a line break, so large files can be split among tasks"
+            added.add_argument("--split-csv", action="store_true", help=splitting)
         return added
 
     command("build-master", _build_master, "data", "out")
@@ -220,8 +223,6 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
-    if options.source:
-        raise ValueError("Ready-made queries read all their tables from the data folder")
     _deliver(all_queries()[options.kind](spark, options.data), options)
 
 
@@ -238,7 +239,7 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 def _dataset(spark: SparkSession, options: Namespace) -> Dataset:
     paths = dict(source.partition("=")[::2] for source in options.source or [])
-    return Dataset(spark, options.data, paths)
+    return Dataset(spark, options.data, paths, multiline=not options.split_csv)
 
 
 def _settings(options: Namespace) -> Settings:

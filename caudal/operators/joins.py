@@ -45,7 +45,7 @@ def salted_join(
 
     A sample of the keys finds the hot ones, and only their rows of `table` are repeated. If `rows`
     are costly to compute, `keys_like` is a cheaper table with about the same keys to sample.
-    A stream can't be inspected ahead, so all of its keys are spread, over fewer tasks.
+    A stream can't be sampled, so without `keys_like` all its keys are spread, over fewer tasks.
     """
     keys = rows if keys_like is None else keys_like
     ways = F.lit(STREAM_SALTS) if keys.isStreaming else _ways_to_spread(keys, on)

@@ -15,6 +15,7 @@ from caudal.session import materialize
 _CELL = ["cell_x", "cell_y", "cell_t"]
 _BLOCK = ["block_x", "block_y", "block_t"]
 _CELLS_PER_BLOCK_SIDE = 6
+_BLOCKS_PER_DISTRICT_SIDE = 6
 
 
 def linked_groups(points: DataFrame, radius: float, gap: timedelta) -> DataFrame:
@@ -107,5 +108,7 @@ def _linked_cells(cells: DataFrame, radius: float, gap: timedelta) -> DataFrame:
         visitors.alias("a")
         .join(homes.alias("b"), _BLOCK)
         .where(f"a.node < b.node AND {in_reach} AND {has_link}")
+        # With a district's links in one task, most groups are found in the first pass.
+        .repartition(*[cell_of(block, _BLOCKS_PER_DISTRICT_SIDE) for block in _BLOCK])
         .selectExpr("a.node AS a", "b.node AS b")
     )

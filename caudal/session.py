@@ -82,7 +82,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor can't undo it."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With fresh column ids, Spark can join the result to the rows that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def write_out(rows: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ MISSING = ("", "NA", "NaN")
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _WRITING = {
+    **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 # Spark reads a quoted empty text as null unless null has some other spelling.
-_READING = {"multiLine": True, "nullValue": "\ufffe"}
+_READING = {**_DIALECT, "nullValue": "\ufffe"}
 
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
@@ -34,33 +35,41 @@ _HEADER_READERS = 16
 
 def csv_writer(rows: DataFrame, missing: str = "") -> DataFrameWriter:
     """A writer of a folder of CSV files, one for each partition, with `missing` for null."""
-    return rows.write.format("csv").options(**_DIALECT, **_WRITING, nullValue=missing)
+    return rows.write.format("csv").options(**_WRITING, nullValue=missing)
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read files whose columns are exactly those of `schema`; a malformed row is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, **_READING, mode="FAILFAST")
-    return reader.csv(list(paths))
+    reader = spark.read.schema(schema).options(**_READING)
+    return reader.csv(list(paths), multiLine=True, mode="FAILFAST")
 
 
-def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSING) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, missing: Sequence[str] = MISSING, multiline: bool = True
+) -> DataFrame:
     """Read a file or folder as text columns, which each file names in its own header.
 
     Spark binds fields by position, so files that order their columns differently are read
-    apart and united by name.
+    apart and united by name. A file whose texts may hold line breaks is read by one task; with
+    `multiline` off, a large file is split among many.
     """
+
+    def scan(paths: str | list[str], header: Sequence[str]) -> DataFrame:
+        reader = spark.read.schema(schemas.schema(**dict.fromkeys(header, schemas.TEXT)))
+        return reader.options(**_READING).csv(paths, multiLine=multiline, recursiveFileLookup=True)
+
     files = Files(spark)
     if not files.matches(path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    layouts = _files_by_header(files, _scan(spark, path, ["line"]).inputFiles())
+    layouts = _files_by_header(files, scan(path, ["line"]).inputFiles())
     if not layouts:
         raise ValueError(f"No CSV header in {path}")
     _check_same_columns(layouts)
 
     if len(layouts) == 1:
-        text = _scan(spark, path, next(iter(layouts)))
+        text = scan(path, next(iter(layouts)))
     else:
-        scans = [_scan(spark, [*map(unquote, uris)], header) for header, uris in layouts.items()]
+        scans = [scan([*map(unquote, uris)], header) for header, uris in layouts.items()]
         text = union_all(*scans)
     return text.select(*[_present(name, missing).alias(name) for name in text.columns])
 
@@ -81,12 +90,6 @@ def scan_csv(spark: SparkSession, path: str, missing: Sequence[str] = MISSING) -
     )
 
 
-def _scan(spark: SparkSession, path: str | list[str], header: Sequence[str]) -> DataFrame:
-    schema = schemas.schema(**dict.fromkeys(header, schemas.TEXT))
-    reader = spark.read.schema(schema).options(**_DIALECT, **_READING, recursiveFileLookup=True)
-    return reader.csv(path)
-
-
 def _files_by_header(files: Files, uris: list[str]) -> dict[tuple[str, ...], list[str]]:
     uris = sorted(uris)
     layouts = defaultdict(list)

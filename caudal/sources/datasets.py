@@ -23,14 +23,18 @@ ESSENTIAL_COLUMNS = {
 
 
 def read_source(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: Sequence[str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """The columns of `schema` with their declared types, followed by any others as they are.
 
     Names match whatever their case or position. A missing path, or a missing `required` column
     (by default, any declared one), is an error that names it.
     """
-    rows = _read_any(spark, path)
+    rows = _read_any(spark, path, multiline)
     found = {column.name.lower(): column for column in rows.schema}
     absent = [name for name in required or schema.names if name not in found]
     if absent:
@@ -39,14 +43,14 @@ def read_source(
     return rows.selectExpr(*declared, *[quoted(column.name) for column in found.values()])
 
 
-def _read_any(spark: SparkSession, path: str) -> DataFrame:
+def _read_any(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     files = Files(spark)
     if not files.matches(path):
         raise FileNotFoundError(f"No source at {path}")
     if files.matches(f"{path}/write=*"):
         return read_table(spark, path)
     if ".csv" in path.rstrip("/").rpartition("/")[2].lower() or files.matches(f"{path}/*.csv*"):
-        return read_csv_text(spark, path)
+        return read_csv_text(spark, path, multiline=multiline)
     return spark.read.parquet(path)
 
 
@@ -62,12 +66,20 @@ class Dataset:
     """The tables of `schemas.TABLES` in one folder, each as NAME.parquet, NAME.csv or NAME.
 
     `paths` gives the place of any table that is kept elsewhere or under another name. A dataset may
-    do without `aliases`.
+    do without `aliases`. Turn `multiline` off if no CSV text holds a line break, so that Spark can
+    split large files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        paths: Mapping[str, str] | None = None,
+        multiline: bool = True,
+    ):
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
+        self.multiline = multiline
         self._paths = dict(paths or {})
         self._files = Files(spark)
         if unknown := sorted(self._paths.keys() - schemas.TABLES.keys()):
@@ -82,7 +94,8 @@ class Dataset:
         """A table with its declared types."""
         path, schema = self.locate(name), schemas.TABLES[name]
         if path is not None:
-            return read_source(self.spark, path, schema, required or ESSENTIAL_COLUMNS.get(name))
+            required = required or ESSENTIAL_COLUMNS.get(name)
+            return read_source(self.spark, path, schema, required, self.multiline)
         if name == "aliases":
             return empty_table(self.spark, schema)
         raise FileNotFoundError(f"No {name}.parquet or {name}.csv in {self.folder}")

@@ -77,8 +77,9 @@ class KeyedTable:
         values = [*order, *(name for name in rows.columns if name not in (*self.key, *order))]
         version, is_stored = F.struct(*values), F.isnotnull(_CHANGE)
         stored = F.max(F.when(is_stored, F.struct(_CHANGE, _LIVE, version.alias("version"))))
+        history = self._history(rows.select(*self.key)).where(self._spanned_by(rows))
         contest = (
-            union_all(rows, self._history(rows.select(*self.key)))
+            union_all(rows, history)
             .groupBy(*self.key)
             .agg(
                 F.max(F.when(~is_stored, version)).alias("offered"),
@@ -100,6 +101,13 @@ class KeyedTable:
             return log
         return log.where(self.log.touched_by(keys)).join(keys.distinct(), keys.columns, "left_semi")
 
+    def _spanned_by(self, rows: DataFrame) -> Column:
+        """The range of a serial key in `rows`, by which Parquet skips the older files."""
+        if len(self.key) > 1 or dict(rows.dtypes)[self.key[0]] != "bigint" or not self.exists():
+            return F.lit(True)
+        serial = F.col(self.key[0])
+        return serial.between(*rows.agg(F.min(serial), F.max(serial)).first())
+
     def _record(self, changes: DataFrame, load: Load | None) -> None:
         version = self.log.head().version
         if version and version % self.fold_every == 0:

@@ -48,6 +48,7 @@ class Table:
     """A Parquet or CSV table that is replaced, added to, or replaced partition by partition.
 
     With a `schema`, written rows are cast to it and a table never written reads as empty.
+    `partition_by` is a column with few values, such as the billing period.
     """
 
     def __init__(

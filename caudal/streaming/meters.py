@@ -38,12 +38,13 @@ class MeterAlerts:
 
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream. Only the alerts are kept as state."""
+        history = self.data.read("consumo")
         if not self.baselines.exists():
-            self.baselines.replace(meter_baselines(self.data.read("consumo"), self.since))
+            self.baselines.replace(meter_baselines(history, self.since))
         recent = consumption.where((F.col("periodo") >= self.since) & is_positive("consumo_total"))
         readings = recent.select("id_lectura", "id_toma", "periodo", "consumo_total")
         alerts = (
-            lookup(readings, self.baselines.read(), ["id_toma"], "inner")
+            lookup(readings, self.baselines.read(), ["id_toma"], "inner", keys_like=history)
             .where(F.col("consumo_total") > F.col("baseline_m3") * self.factor)
             .select(*ALERT.names)
             .transform(first_seen)

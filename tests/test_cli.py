@@ -68,6 +68,35 @@ def test_reports_go_to_a_new_folder(spark, awkward, tmp_path):
         assert_same(read_table(spark, str(tmp_path / "new" / name)), stated_result(awkward, name))
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "query"),
+    [
+        (["merge", "consumo"], ".", "upsert_consumption"),
+        (["update-master", "--load", "monday"], "master", "build_master"),
+    ],
+)
+def test_a_load_fills_its_table(spark, awkward, tmp_path, command, table, query):
+    run(*command, awkward, tmp_path / "stored")
+    run("show", tmp_path / "stored" / table, "--out", tmp_path / "export")
+    exported, expected = read_table(spark, str(tmp_path / "export")), stated_result(awkward, query)
+    assert_same(exported.select(*expected.column_names), expected)
+
+
+def test_forms_are_loaded_before_statuses_change(spark, awkward, tmp_path):
+    run("leads", awkward, tmp_path)
+    columns = ["id", "nombre", "email", "status"]
+    stored = read_table(spark, str(tmp_path / "leads"))
+    assert_same(stored.select(columns), stated_result(awkward, "lead_desk").select(columns))
+
+
+def test_a_second_validation_supersedes_the_first(spark, awkward, tmp_path, capsys):
+    for _ in range(2):
+        run("validate", awkward, tmp_path)
+    assert "negative_volume" in capsys.readouterr().out
+    run("superseded", tmp_path)
+    assert capsys.readouterr().out.split() == [str(min(tmp_path.glob("write=*")))]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, awkward, tmp_path):
     table = "reservoir_readings"
     for part in range(2):

@@ -17,7 +17,8 @@ from caudal.operators.proximity import linked_groups
 from caudal.operators.similarity import near_matches
 from caudal.operators.versions import absent_from, latest
 from caudal.session import small_table
-from tests.helpers import plan_of, tuples
+from caudal.sources.datasets import Dataset
+from tests.helpers import assert_same, plan_of, settings, tuples
 
 
 def groups_of(nodes, edges):
@@ -67,6 +68,14 @@ def test_a_table_is_broadcast_by_its_bytes_and_not_its_rows(spark):
     assert "Broadcast" not in plan_of(joins.lookup(rows, wide, ["key"]))
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_table_may_come_from_the_rows_that_look_it_up(spark, awkward, adaptive):
+    rows = Dataset(spark, awkward).read("demografico")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        copies = rows.groupBy("alcaldia").count()
+        assert_same(joins.lookup(rows, copies, ["alcaldia"]), rows.join(copies, "alcaldia"))
+
+
 def test_ranks_and_running_sums_continue_across_slices(cluster):
     draw = random.Random(1)
     rows = [(n, draw.choice(["big", "big", "small", None]), draw.randrange(9)) for n in range(500)]

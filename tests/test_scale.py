@@ -9,7 +9,7 @@ from caudal.plans.master import unfilled_master
 from caudal.queries.catalog import all_queries
 from caudal.session import CHECKPOINT_DIR, shared_folder
 from caudal.sources.datasets import Dataset
-from tests.helpers import plan_of, sample_folder, settings
+from tests.helpers import assert_same, plan_of, sample_folder, settings, stated_result
 
 
 @pytest.fixture
@@ -59,6 +59,15 @@ def test_repeats_are_combined_before_the_first_of_two_shuffles(spark, name):
     assert "partial_max" in stages[-1] and "Window" not in stages[-1] + stages[-2]
 
 
+@pytest.mark.parametrize("name", ["per_capita_ranking", "demographic_rates", "report_incidents"])
+def test_results_survive_the_loss_of_all_shuffle_files(cluster, awkward, name):
+    result = all_queries()[name](cluster, awkward)
+    result.toArrow()
+    executor = cluster.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same(result, stated_result(awkward, name))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     used = []
     context = SimpleNamespace(

@@ -13,7 +13,7 @@ from caudal.sources.datasets import Dataset, read_source
 from caudal.sources.files import Files
 from caudal.sources.keyed_tables import KeyedTable, read_table
 from caudal.sources.tables import Load, Table, export_csv
-from tests.helpers import assert_same, tuples
+from tests.helpers import assert_same, settings, tuples
 
 PAIRS = schemas.schema(key=schemas.INT, value=schemas.INT)
 
@@ -45,6 +45,15 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert tuples(found) == [(" Río, 1", 1.5, None), ("B", None, "x/y")]
 
 
+def test_a_large_file_without_line_breaks_can_be_split(spark, tmp_path):
+    lines = [f'{number},"a, b"' for number in range(5000)]
+    (tmp_path / "reportes.csv").write_text("\n".join(["folio,alcaldia", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        reports = Dataset(spark, str(tmp_path), multiline=False).read("reportes")
+        assert reports.select(F.spark_partition_id()).distinct().count() > 1
+        assert tuples(reports) == [(number, "a, b") for number in range(5000)]
+
+
 def test_undeclared_columns_follow_the_declared_ones(spark, tmp_path):
     (tmp_path / "demografico.csv").write_text("t.rate,P_vivoe,poblacion,alcaldia\n4.5,9,200.0,A\n")
     census = Dataset(spark, str(tmp_path)).read("demografico")
