@@ -10,6 +10,7 @@ from caudal.operators.unions import stack, union_all
 from caudal.plans.analyses import record_counts
 from caudal.plans.leads import REQUIRED_FIELDS, lead_counts
 
+# The keys, required fields and longest texts of the stored schemas.
 LEAD_RULES = [
     *map(not_null, REQUIRED_FIELDS),
     unique("id"),

@@ -36,14 +36,14 @@ def current_reports(reports: DataFrame, *columns: str) -> DataFrame:
 
 def reports_by_zone(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per zone key, listed or not: rows, distinct reports, and distinct reports of leaks."""
+    kinds = reports.select("tipo_falla").distinct()
+    leaks = kinds.withColumn("is_leak", normalize_name("tipo_falla") == LEAK)
+    keyed = key_every_row(reports.select("alcaldia", "folio", "tipo_falla"), aliases)
     return (
-        key_every_row(reports.select("alcaldia", "folio", "tipo_falla"), aliases)
+        lookup(keyed, leaks, ["tipo_falla"], keys_like=reports)
         .where("zone_key IS NOT NULL")
         .groupBy("zone_key", "folio")
-        .agg(
-            F.count("*").alias("rows"),
-            F.bool_or(normalize_name("tipo_falla") == LEAK).alias("is_leak"),
-        )
+        .agg(F.count("*").alias("rows"), F.bool_or("is_leak").alias("is_leak"))
         .groupBy(F.col("zone_key").alias("alcaldia"))
         .agg(
             F.sum("rows").alias("total_reportes"),

@@ -29,7 +29,11 @@ RATING = ["cluster_kmeans", "anomaly_score", "es_anomalia", *ESTIMATES, "riesgo"
 
 @dataclass(frozen=True)
 class Settings:
-    """The choices behind a rating."""
+    """The choices behind a rating.
+
+    K-means forms `segments` from the best of `starts`. `contamination` is the share of zones taken
+    to be anomalous. A deviation over `medium_above` m³ is a medium risk even without a flag.
+    """
 
     segments: int = 3
     starts: int = 10
