@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caudal import schemas
-from caudal.plans.leads import missing_field, new_leads, rejected_changes, with_status_changes
+from caudal.plans.leads import (
+    missing_field,
+    new_leads,
+    rejected_changes,
+    valid_changes,
+    with_status_changes,
+)
 from caudal.session import concurrently, materialize
 from caudal.sources.keyed_tables import KeyedTable
 
 
 class LeadBook:
-    """The tables `leads`, `rejected_forms` and `rejected_changes` in one folder."""
+    """The tables `leads`, `last_changes`, `rejected_forms` and `rejected_changes` in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         def set_aside(name: str, schema: StructType, key: str) -> KeyedTable:
@@ -22,6 +28,9 @@ class LeadBook:
 
         self.spark = spark
         self.leads = KeyedTable(spark, f"{folder}/leads", schemas.LEADS, ["id"])
+        self.last_changes = KeyedTable(
+            spark, f"{folder}/last_changes", schemas.STATUS_CHANGES, ["id"]
+        )
         self.rejected_forms = set_aside("rejected_forms", schemas.LEAD_FORMS, "id_envio")
         self.rejected_changes = set_aside("rejected_changes", schemas.STATUS_CHANGES, "seq")
 
@@ -42,12 +51,16 @@ class LeadBook:
     def change_statuses(self, changes: DataFrame) -> DataFrame:
         """Apply each lead's last valid change, and set aside the changes that can't be applied.
 
-        Returns every lead with its status before and after, and the change that decided it.
+        A late or repeated batch never undoes a later change. Returns every lead with its status
+        before and after, and the change that decided it.
         """
         before = self.leads.read()
 
         def apply() -> DataFrame:
-            after = materialize(with_status_changes(before, changes))
+            valid = valid_changes(changes).select(*self.last_changes.columns)
+            self.last_changes.merge_latest(valid, ["seq"])
+            deciding = self.last_changes.matching(valid.select("id"))
+            after = materialize(with_status_changes(before, deciding))
             self.leads.upsert(after.where("NOT status <=> previous_status"))
             return after.select("id", "previous_status", "status", "applied_seq")
 

@@ -187,3 +187,12 @@ def test_lead_batches_can_be_repeated_and_set_aside_what_they_reject(spark, data
     """
     assert_same(book.rejected_forms.read().select("id_envio"), run_sql(data.folder, forms))
     assert_same(book.rejected_changes.read().select("seq"), run_sql(data.folder, changes))
+
+
+def test_a_late_batch_of_changes_undoes_no_later_change(spark, data, tmp_path):
+    book, changes = LeadBook(spark, str(tmp_path)), data.read("status_changes")
+    book.start_from(data.read("leads"))
+    for batch in ("seq >= 125", "seq < 125"):
+        book.change_statuses(changes.where(batch))
+    expected = stated_result(data.folder, "lead_status_update").select(["id", "status"])
+    assert_same(book.leads.read().select("id", "status"), expected)
