@@ -1,18 +1,20 @@
 """Joins of many rows to a table, when one key may hold much of the rows."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.columns import quoted
-from caudal.session import materialize
+from caudal.session import materialize, shuffle_partitions
 
-# A key with this share of the rows is hot. At most 1 / HOT_SHARE keys are reported as such.
-HOT_SHARE = 0.002
 STREAM_SALTS = 16
 _KEY_SAMPLE = 0.05
+# A key is hot if it would fill more than this part of a task, and was sampled often enough to tell.
+_HOT_LOAD = 0.5
+_LEAST_SAMPLED = 8
 _WORD_BYTES = 8
 
 
@@ -48,7 +50,7 @@ def salted_join(
     A stream can't be sampled, so without `keys_like` all its keys are spread, over fewer tasks.
     """
     keys = rows if keys_like is None else keys_like
-    ways = F.lit(STREAM_SALTS) if keys.isStreaming else _ways_to_spread(keys, on)
+    ways = F.lit(STREAM_SALTS) if keys.isStreaming else ways_to_spread(keys, on)
     # The partition number tells exact copies apart, and is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), ways)
     spread = rows.withColumn("_salt", salt)
@@ -57,14 +59,22 @@ def salted_join(
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _ways_to_spread(keys: DataFrame, on: Sequence[str]) -> Column:
+def ways_to_spread(keys: DataFrame, on: Sequence[str]) -> Column:
+    """Over how many tasks to spread a row's key: 1, or a power of two that suits its counted share.
+
+    Fewer than two keys per shuffle partition can be hot, which bounds what is collected.
+    """
     fingerprint = f"xxhash64({', '.join(map(quoted, on))})"
     sample = keys.selectExpr(f"{fingerprint} AS key").sample(_KEY_SAMPLE, seed=0)
-    hot = sample.freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
-        return F.lit(1)
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.expr(f"if({fingerprint} IN ({', '.join(f'{key}L' for key in hot)}), {tasks}, 1)")
+    counts = sample.groupBy("key").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    loads = share * shuffle_partitions(keys.sparkSession) / _HOT_LOAD
+    hot = counts.where((F.col("count") >= _LEAST_SAMPLED) & (loads > 1))
+    by_ways = defaultdict(list)
+    for key, doublings in hot.select("key", F.ceil(F.log2(loads))).collect():
+        by_ways[2**doublings].append(f"{key}L")
+    cases = [f"WHEN {fingerprint} IN ({', '.join(of)}) THEN {ways}" for ways, of in by_ways.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def size_in_bytes(table: DataFrame) -> int:
