@@ -1,39 +1,54 @@
-"""K-means with several starts, for several k at once.
+"""K-means with several starts, for several k at once, on all rows at every size.
 
-Each start first converges, in a task of its own, on a weighted sample of fixed size (a lightweight
-coreset: Bachem, Lucic and Krause, 2018). Lloyd's passes over all rows then choose the best start
-and take it to convergence. Every k and start shares those passes, where MLlib would need a
-separate fit, of many passes, for each.
+Each start draws its candidate centres from all rows by k-means|| (Bahmani and others, "Scalable
+k-means++", 2012), and Lloyd's passes over all rows then take every start to convergence. Every k
+and start shares those passes, where MLlib would need a separate fit, of many passes, for each.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.columns import quoted
 from caudal.functions.numbers import uniform_draw
 from caudal.models.scaling import Points
-from caudal.session import ship_with_tasks
+from caudal.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SAMPLE_SIZE = 8192
+SEEDING_ROUNDS = 3
+# A round draws this many candidates for each start, or twice the largest k if that is more.
+DRAWS_PER_ROUND = 100
 ESCAPE_ATTEMPTS = 2
 MAX_PASSES = 300
 # Converged when moving the centres to their means would save less than this share of the inertia.
 TOLERANCE = 1e-5
 
 _TALLY = (
-    "run long, segment long, size double, offsets array<double>, cost double, "
+    "run long, segment long, size long, offsets array<double>, cost double, "
     "reach double, farthest array<double>"
 )
+Centres = list[list[float]]
+
+
+class _Tally(NamedTuple):
+    """The points nearest to one centre: their number, summed offsets and squares, and the farthest."""
+
+    run: int
+    segment: int
+    size: int
+    offsets: list[float]
+    cost: float
+    reach: float
+    farthest: list[float]
 
 
 @dataclass(frozen=True)
@@ -101,11 +116,7 @@ def fit_segments(points: Points, k: int = 3, starts: int = 10, seed: int = 42) -
 
 
 def fit_segment_range(
-    points: Points,
-    ks: Iterable[int],
-    starts: int = 10,
-    seed: int = 42,
-    sample_size: int = SAMPLE_SIZE,
+    points: Points, ks: Iterable[int], starts: int = 10, seed: int = 42
 ) -> dict[int, Segments]:
     """`fit_segments` for every k of `ks`, in shared passes. Inertia never rises with k."""
     ks = sorted(set(ks))
@@ -114,7 +125,15 @@ def fit_segment_range(
     if points.count == 0:
         return {k: Segments(points.features, [], [], [], []) for k in ks}
 
-    fitted = _converge(points, _starting_centres(points, ks, starts, seed, sample_size))
+    narrow = points.rows.select(F.xxhash64(points.key, F.lit(seed)).alias("_lot"), *points.features)
+    points = replace(points, rows=materialize(narrow), key="_lot")
+    candidates = _candidates(points, starts, max(DRAWS_PER_ROUND, 2 * ks[-1]))
+    runs = [
+        (k, _starting_centres(of_start, k, np.random.default_rng([seed, k, start])))
+        for k in ks
+        for start, of_start in enumerate(candidates)
+    ]
+    fitted = _converge(points, runs)
     for fewer, k in pairwise(ks):
         if fitted[k].inertia > fitted[fewer].inertia:
             grown = _converge(points, [(k, fitted[fewer].means)])[k]
@@ -122,126 +141,143 @@ def fit_segment_range(
     return fitted
 
 
-def _weighted_sample(points: Points, size: int, seed: int) -> DataFrame:
-    """At most `size` rows in expectation. The farther out a point is, the surer its place."""
-    sq_length = sum(F.col(name) ** 2 for name in points.features)
-    chance = F.least(F.lit(1.0), (1 + sq_length / len(points.features)) * (size / 2 / points.count))
-    draw = uniform_draw(points.key, F.lit(seed))
-    return points.rows.where(draw <= chance).select(
-        *points.features, (1 / chance).alias("_weight"), draw.alias("_draw")
-    )
+def _candidates(points: Points, starts: int, draws: int) -> list[Segments]:
+    """For each start, all rows split among candidates that were drawn in a few rounds.
 
+    A round draws rows with odds in proportion to their squared distance from the candidates so far.
+    """
+    drawn = [[] for _ in range(starts)]
+    place = F.row_number().over(Window.partitionBy("start").orderBy("wait", "point"))
+    for number in range(SEEDING_ROUNDS):
+        lots = [uniform_draw(points.key, F.lit(number), F.lit(start)) for start in range(starts)]
+        waits = [(-F.log(lot)).alias(f"_wait_{start}") for start, lot in enumerate(lots)]
+        winners = (
+            points.rows.select(*waits, *points.features)
+            .mapInArrow(
+                partial(_race, drawn=drawn, draws=draws),
+                "start long, wait double, point array<double>",
+            )
+            .withColumn("place", place)
+            .where(F.col("place") <= draws)
+            .collect()
+        )
+        for winner in sorted(winners):
+            drawn[winner.start].append(winner.point)
+    return [
+        _segments(points.features, *of_start) for of_start in zip(drawn, _tally(points, drawn))
+    ]
 
-def _starting_centres(
-    points: Points, ks: Sequence[int], starts: int, seed: int, sample_size: int
-) -> list[tuple[int, list[list[float]]]]:
-    run_start = partial(_run_start, features=points.features, ks=ks, seed=seed)
-    runs = (
-        _weighted_sample(points, sample_size, seed)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .repartitionById(starts, "_start")
-        .mapInArrow(run_start, "k long, start long, centres array<array<double>>")
-        .collect()
-    )
-    return [(run.k, run.centres) for run in sorted(runs)]
+
+def _race(
+    batches: Iterator[pa.RecordBatch], drawn: list[Centres], draws: int
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's rows with the shortest exponential waits, sped up by their squared distance."""
+    for batch in batches:
+        waits, axes = np.split(np.array([each.to_numpy() for each in batch.columns]), [len(drawn)])
+        for start, centres in enumerate(drawn):
+            speeds = _assign(axes, np.array(centres))[1] if centres else np.ones(batch.num_rows)
+            racing = np.flatnonzero(speeds)
+            wait = waits[start, racing] / speeds[racing]
+            first = np.argsort(wait)[:draws]
+            if len(first):
+                winners = axes[:, racing[first]].T.tolist()
+                yield pa.record_batch(
+                    {"start": [start] * len(first), "wait": wait[first], "point": winners}
+                )
 
 
-def _converge(points: Points, runs: list[tuple[int, list[list[float]]]]) -> dict[int, Segments]:
-    """Lloyd's passes over all rows. After the first, only the best run of each k goes on."""
-    fitted = {}
+def _starting_centres(candidates: Segments, k: int, random: np.random.Generator) -> Centres:
+    """Cluster a start's candidates, each weighted by the rows that it stands for."""
+    axes, weights = np.array(candidates.means).T.copy(), np.array(candidates.sizes, float)
+    centres = _settle_centres(axes, weights, _spread_centres(axes, weights, k, random))
+    for _ in range(ESCAPE_ATTEMPTS):
+        centres = _split_and_merge(axes, weights, centres, random)
+    return centres.tolist()
+
+
+def _converge(points: Points, runs: list[tuple[int, Centres]]) -> dict[int, Segments]:
+    """Lloyd's passes over all rows until every run has converged; then the best run of each k."""
+    moving = {number: centres for number, (_, centres) in enumerate(runs)}
+    outcomes = {}
     for _ in range(MAX_PASSES):
-        runs = [(k, sorted(centres)) for k, centres in runs]
-        outcomes = {}
-        for (k, centres), tallies in zip(runs, _tally_all_rows(points, runs)):
-            segments = _segments(points.features, centres, tallies)
-            if k not in outcomes or segments.inertia < outcomes[k][0].inertia * (1 - 1e-12):
-                outcomes[k] = segments, tallies
-
-        runs = []
-        for k, (segments, tallies) in outcomes.items():
-            fitted[k] = segments
-            reach, farthest = max(tally.edge for tally in tallies)
+        numbers, placed = list(moving), [sorted(centres) for centres in moving.values()]
+        moving = {}
+        for number, centres, tallies in zip(numbers, placed, _tally(points, placed)):
+            outcomes[number] = segments = _segments(points.features, centres, tallies)
+            reach, farthest = max((tally.reach, tally.farthest) for tally in tallies)
             cost = math.fsum(tally.cost for tally in tallies)
-            if len(tallies) < k and reach > 0:
-                runs.append((k, [*segments.centres, farthest]))
+            if len(tallies) < runs[number][0] and reach > 0:
+                moving[number] = [*segments.centres, farthest]
             elif cost - segments.inertia > TOLERANCE * cost and segments.means != segments.centres:
-                runs.append((k, segments.means))
-        if not runs:
+                moving[number] = segments.means
+        if not moving:
             break
-    return fitted
 
+    best = {}
+    for (k, _), segments in zip(runs, outcomes.values()):
+        if k not in best or segments.inertia < best[k].inertia * (1 - 1e-12):
+            best[k] = segments
+    return best
 
-def _tally_all_rows(points: Points, runs: list[tuple[int, list[list[float]]]]) -> list[list[Row]]:
-    """For each run, the totals of its segments that have points, from one pass."""
+
+def _tally(points: Points, runs: list[Centres]) -> list[list[_Tally]]:
+    """For each run, the totals of its segments that have points, from one pass over all rows."""
     offsets = [f"sum(offsets[{axis}])" for axis in range(len(points.features))]
     totals = (
         points.rows.select(*points.features)
-        .mapInArrow(partial(_tally_partition, runs=[centres for _, centres in runs]), _TALLY)
+        .mapInArrow(partial(_tally_partition, runs=runs), _TALLY)
         .groupBy("run", "segment")
         .agg(
             F.expr("sum(size) AS size"),
             F.expr(f"array({', '.join(offsets)}) AS offsets"),
             F.expr("sum(cost) AS cost"),
-            F.expr("max(struct(reach, farthest)) AS edge"),
+            F.expr("max(reach) AS reach"),
+            F.expr("max(struct(reach, farthest)).farthest AS farthest"),
         )
         .collect()
     )
     by_run = [[] for _ in runs]
-    for tally in sorted(totals):
+    for tally in sorted(map(_Tally._make, totals)):
         by_run[tally.run].append(tally)
     return by_run
 
 
-def _segments(features: list[str], centres: list[list[float]], tallies: list[Row]) -> Segments:
+def _segments(features: list[str], centres: Centres, tallies: list[_Tally]) -> Segments:
     used = np.array([centres[tally.segment] for tally in tallies])
     sizes = np.array([tally.size for tally in tallies])
     costs = np.array([tally.cost for tally in tallies])
     shifts = np.array([tally.offsets for tally in tallies]) / sizes[:, None]
     scatter = np.maximum(costs - sizes * (shifts**2).sum(axis=1), 0.0)
     means = used + shifts
-    return Segments(features, used.tolist(), means.tolist(), [*map(int, sizes)], scatter.tolist())
+    return Segments(features, used.tolist(), means.tolist(), sizes.tolist(), scatter.tolist())
 
 
 def _tally_partition(
-    batches: Iterator[pa.RecordBatch], runs: list[list[list[float]]]
+    batches: Iterator[pa.RecordBatch], runs: list[Centres]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows == 0:
             continue
         axes = np.array([values.to_numpy() for values in batch.columns])
-        tallies = []
         for run, centres in enumerate(map(np.array, runs)):
             labels, distances = _assign(axes, centres)
             sizes, offsets = _offsets(axes, centres, labels, np.ones(batch.num_rows))
-            for segment in np.flatnonzero(sizes):
-                own = np.where(labels == segment, distances, 0.0)
-                tallies.append(
-                    {
-                        "run": run,
-                        "segment": segment,
-                        "size": sizes[segment],
-                        "offsets": offsets[segment],
-                        "cost": own.sum(),
-                        "reach": own.max(),
-                        "farthest": axes[:, own.argmax()],
-                    }
-                )
-        yield pa.RecordBatch.from_pylist(tallies)
-
-
-def _run_start(
-    batches: Iterator[pa.RecordBatch], features: list[str], ks: Sequence[int], seed: int
-) -> Iterator[pa.RecordBatch]:
-    sample = pa.Table.from_batches(batches).sort_by("_draw")
-    start = sample["_start"][0].as_py()
-    axes = np.array([sample[name].to_numpy() for name in features])
-    weights = sample["_weight"].to_numpy()
-    for k in ks:
-        random = np.random.default_rng([seed, k, start])
-        centres = _settle_centres(axes, weights, _spread_centres(axes, weights, k, random))
-        for _ in range(ESCAPE_ATTEMPTS):
-            centres = _split_and_merge(axes, weights, centres, random)
-        yield pa.record_batch({"k": [k], "start": [start], "centres": [centres.tolist()]})
+            reach, farthest = np.zeros(len(centres)), np.zeros(len(centres), np.intp)
+            np.maximum.at(reach, labels, distances)
+            on_edge = np.flatnonzero(distances == reach[labels])
+            farthest[labels[on_edge]] = on_edge
+            used = np.flatnonzero(sizes)
+            yield pa.record_batch(
+                {
+                    "run": np.full(len(used), run),
+                    "segment": used,
+                    "size": sizes[used].astype(np.int64),
+                    "offsets": offsets[used].tolist(),
+                    "cost": np.bincount(labels, distances)[used],
+                    "reach": reach[used],
+                    "farthest": axes[:, farthest[used]].T.tolist(),
+                }
+            )
 
 
 def _spread_centres(

@@ -123,6 +123,16 @@ def score_zones(
     return Scoring(_with_risk(labelled, line, settings), models, splits)
 
 
+def risk_of_zones(points: Points, settings: Settings = Settings()) -> DataFrame:
+    """The results of `score_zones` without the segments, which take longest to fit."""
+    outliers, line = concurrently(
+        points.rows.sparkSession,
+        lambda: detect_outliers(points, settings.contamination, settings.seed),
+        lambda: fit_expectation(points.rows),
+    )
+    return _with_risk(outliers.rows, line, settings).drop(*ZONE_FEATURES)
+
+
 def _with_risk(labelled: DataFrame, line: Line, settings: Settings) -> DataFrame:
     risk = risk_class(is_outlier(), medium_above=settings.medium_above)
     return with_deviation(labelled, line.prediction()).withColumn("riesgo", risk)

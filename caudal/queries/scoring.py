@@ -40,7 +40,7 @@ def publish_anomalies(
     table = published_table(spark, work_folder(spark, "anomalias"))
     results, _ = concurrently(
         spark,
-        lambda: scoring.score_zones(scoring.zone_points(master_table(data))).results,
+        lambda: scoring.risk_of_zones(scoring.zone_points(master_table(data))),
         lambda: Table(spark, table.path).replace(data.read("anomalias")),
     )
     publish(results, table, run_time)

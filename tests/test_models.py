@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caudal.models import kmeans
 from caudal.models.forest import average_path, fit_forest
 from caudal.models.kmeans import fit_segment_range, fit_segments
 from caudal.models.outliers import detect_outliers
@@ -55,18 +56,35 @@ def test_planted_segments_are_found(spark):
     assert [splits[k].inertia for k in (6, 7, 8)] == [0, 0, 0]
 
 
-def test_passes_over_all_rows_finish_what_a_small_sample_begins(spark):
+def test_a_lone_outlier_and_the_exact_means_are_found(spark):
     values = np.vstack([cloud(3000), [(400, 1, 1)]])
     points = points_of(spark, values)
-    segments = fit_segment_range(points, [4], sample_size=200)[4]
+    segments = fit_segments(points, 4)
     labels, scaled = column(points.rows, segments.label()), plain_models.z_scores(values)
     plain_models.assert_good_segments(scaled, labels, k=4)
     assert np.allclose(segments.means, plain_models.segment_means(scaled, labels))
 
 
-def test_a_point_that_the_sample_misses_still_gets_its_segment(spark):
+def test_every_start_converges_on_all_of_many_rows(spark, monkeypatch):
+    values = np.vstack([cloud(60_000), cloud(25) + 90])
+    points, passes, tally = points_of(spark, values), [], kmeans._tally
+    monkeypatch.setattr(kmeans, "_tally", lambda *given: passes.append(tally(*given)) or passes[-1])
+    segments = fit_segments(points)
+    labels = column(points.rows, segments.label())
+    plain_models.assert_good_segments(plain_models.z_scores(values), labels)
+    assert segments.sizes[-1] == 25
+
+    def has_converged(run):
+        saving = sum(np.square(each.offsets).sum() / each.size for each in run)
+        return saving <= kmeans.TOLERANCE * sum(each.cost for each in run)
+
+    assert {sum(each.size for each in run) for runs in passes for run in runs} == {len(values)}
+    assert sum(has_converged(run) for runs in passes[1:] for run in runs) == 10
+
+
+def test_a_point_beside_many_copies_still_gets_its_segment(spark):
     points = points_of(spark, [(0, 0, 0)] * 500 + [(9, 0, 0)] * 500 + [(1e-3, 0, 0)])
-    segments = fit_segment_range(points, [3], sample_size=40)[3]
+    segments = fit_segments(points, 3)
     assert segments.sizes == [500, 1, 500]
     assert segments.inertia == 0
 
