@@ -23,9 +23,9 @@ from caudal.plans.master import activity, master_table
 from caudal.plans.scoring import Settings
 from caudal.queries.catalog import all_queries
 from caudal.session import build_session, local_session
-from caudal.sources.datasets import Dataset
-from caudal.sources.keyed_tables import read_table
-from caudal.sources.tables import Load, Table, export_csv
+from caudal.sources.datasets import Dataset, read_any
+from caudal.sources.exports import CsvExport, export_csv
+from caudal.sources.tables import Load, Table
 from caudal.streaming.balance import LiveBilling, LiveLosses
 from caudal.streaming.faults import DailyReports, ReportBursts
 from caudal.streaming.feeds import catch_up, file_stream
@@ -85,8 +85,6 @@ def _parser() -> ArgumentParser:
         if "data" in paths and run is not _query:
             elsewhere = "a source table that lies elsewhere or has another name"
             added.add_argument("--source", action="append", metavar="NAME=PATH", help=elsewhere)
-            splitting = "no CSV text holds a line break, so large files can be split among tasks"
-            added.add_argument("--split-csv", action="store_true", help=splitting)
         return added
 
     command("build-master", _build_master, "data", "out")
@@ -149,7 +147,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Replace the dashboards' table by scored zones."""
     table = published_table(spark, options.table)
-    publish(read_table(spark, options.results), table, options.run_time)
+    publish(read_any(spark, options.results), table, options.run_time)
     _announce(table)
 
 
@@ -228,7 +226,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show or export the current rows of a stored table."""
-    _deliver(read_table(spark, options.table), options)
+    _deliver(read_any(spark, options.table), options)
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
@@ -239,7 +237,7 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 def _dataset(spark: SparkSession, options: Namespace) -> Dataset:
     paths = dict(source.partition("=")[::2] for source in options.source or [])
-    return Dataset(spark, options.data, paths, multiline=not options.split_csv)
+    return Dataset(spark, options.data, paths)
 
 
 def _settings(options: Namespace) -> Settings:
@@ -253,5 +251,5 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
         rows.show(truncate=40)
 
 
-def _announce(table: Table) -> None:
-    print("Wrote", *table.folders())
+def _announce(output: CsvExport | Table) -> None:
+    print("Wrote", output.path)

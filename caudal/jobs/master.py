@@ -18,14 +18,15 @@ from caudal.plans.master import (
     with_ratios,
 )
 from caudal.sources.datasets import Dataset, read_source
-from caudal.sources.tables import Load, Table, export_csv
+from caudal.sources.exports import CsvExport, export_csv
+from caudal.sources.tables import Load, Table
 
 _NEW_ROWS = schemas.schema(new_consumo_rows=schemas.LONG, new_report_rows=schemas.LONG)
 _UNUSED_BY_MODELS = ("vocacion_principal", "superficie_km2")
 
 
-def write_master(data: Dataset, path: str, load: Load | None = None) -> Table:
-    """Replace the CSV table at `path` by the master with all census columns.
+def write_master(data: Dataset, path: str, load: Load | None = None) -> CsvExport:
+    """Overwrite the CSV at `path` with the master and all census columns.
 
     The master is computed in full before anything is written.
     """

@@ -21,6 +21,7 @@ from caudal.plans.analyses import excess_volume
 from caudal.plans.master import SOURCES
 from caudal.plans.scoring import Settings
 from caudal.sources.datasets import Dataset
+from caudal.sources.exports import CsvExport
 from caudal.sources.tables import Load, Table
 
 STAGES = ("master", "results", "published")
@@ -39,7 +40,7 @@ class Refresh:
         self.data = data
         self.folder = folder
         self.settings = settings
-        self.master = Table(data.spark, f"{folder}/master")
+        self.master = CsvExport(data.spark, f"{folder}/master")
         self.results = results_table(data.spark, folder)
         self.published = published_table(data.spark, f"{folder}/anomalias")
 
@@ -52,7 +53,7 @@ class Refresh:
 
         sources = _fingerprint(self._source_files())
         models = _fingerprint((sources, self.settings))
-        stages: list[tuple[Table, Load, Callable[[Load], object]]] = [
+        stages: list[tuple[CsvExport | Table, Load, Callable[[Load], object]]] = [
             (self.master, sources, lambda load: write_master(self.data, self.master.path, load)),
             (self.results, models, score),
             (
@@ -63,7 +64,7 @@ class Refresh:
         ]
         done = []
         for name, (output, load, work) in zip(STAGES[: STAGES.index(until) + 1], stages):
-            if output.head().last_load == load.name:
+            if output.last_load() == load.name:
                 log.info("Stage %s is up to date", name)
                 continue
             try:

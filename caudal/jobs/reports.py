@@ -8,7 +8,7 @@ from caudal.plans.balance import network_efficiency
 from caudal.plans.faults import map_cells
 from caudal.plans.reservoirs import storage_trend
 from caudal.sources.datasets import Dataset
-from caudal.sources.tables import Table, export_csv
+from caudal.sources.exports import CsvExport, export_csv
 
 REPORTS: dict[str, Callable[[Dataset], DataFrame]] = {
     "storage_trend": lambda data: storage_trend(data.read("reservoir_readings")),
@@ -17,6 +17,6 @@ REPORTS: dict[str, Callable[[Dataset], DataFrame]] = {
 }
 
 
-def write_report(data: Dataset, name: str, folder: str) -> Table:
-    """Replace the report `name` in `folder`, which is created if it is absent."""
+def write_report(data: Dataset, name: str, folder: str) -> CsvExport:
+    """Overwrite the report `name` in `folder`, which is created if it is absent."""
     return export_csv(REPORTS[name](data), f"{folder}/{name}")

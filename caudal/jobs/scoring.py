@@ -11,20 +11,21 @@ from caudal.jobs.master import read_master
 from caudal.models.pca import fit_components
 from caudal.plans import diagnostics
 from caudal.plans.scoring import Settings, ZoneModels, score_zones, zone_points
-from caudal.session import concurrently, materialize, small_table
-from caudal.sources.tables import Load, Table, export_csv
+from caudal.session import concurrently, small_table, write_out
+from caudal.sources.exports import CsvExport, export_csv
+from caudal.sources.tables import Load, Table
 
 
 class ScoringRun(NamedTuple):
     """The written results, and the detection confidence as text like '66.67%'."""
 
-    results: Table
+    results: CsvExport
     confidence: str
 
 
-def results_table(spark: SparkSession, folder: str) -> Table:
+def results_table(spark: SparkSession, folder: str) -> CsvExport:
     """Where `score_master` puts the rated zones."""
-    return Table(spark, f"{folder}/results", format="csv")
+    return CsvExport(spark, f"{folder}/results")
 
 
 def score_master(
@@ -39,7 +40,8 @@ def score_master(
 
     The results come last, so they are never newer than the tables that explain them.
     """
-    points = zone_points(materialize(read_master(spark, master_path)))
+    # As Parquet, so that each pass of a model reads only the columns that it uses.
+    points = zone_points(write_out(read_master(spark, master_path)))
     scoring, components = concurrently(
         spark,
         lambda: score_zones(points, settings, other_ks=range(1, max_k + 1)),

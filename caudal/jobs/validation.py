@@ -20,9 +20,11 @@ class Verdicts(NamedTuple):
 def validate_consumption(data: Dataset, path: str) -> Verdicts:
     """Store every record as accepted, or in the quarantine with its reason.
 
-    The two are partitions of one table, so they take one pass and appear together.
+    The two are partitions of one table, so they take one pass and appear together. A record with a
+    value that isn't of its column's type keeps that text in `mistyped`.
     """
-    judged = judge_records(*data.read_all("consumo", "superficie", "aliases"))
+    records = data.read("consumo", lenient=True)
+    judged = judge_records(records, *data.read_all("superficie", "aliases"))
     verdict = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     table = Table(data.spark, path, partition_by="verdict")
     table.replace(judged.withColumn("verdict", verdict))

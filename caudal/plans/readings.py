@@ -52,8 +52,10 @@ def judge_records(consumption: DataFrame, areas: DataFrame, aliases: DataFrame)
     """Each record once, with its `copies`, its `zone_key` and any `reason` to reject it."""
     columns = [quoted(name) for name in consumption.columns]
     records = consumption.groupBy(*columns).agg(F.count("*").alias("copies"))
+    is_mistyped = F.isnotnull("mistyped") if "mistyped" in consumption.columns else F.lit(False)
     reason = (
-        F.when(F.isnull("id_toma"), "no_meter")
+        F.when(is_mistyped, "mistyped_value")
+        .when(F.isnull("id_toma"), "no_meter")
         .when(F.isnull("periodo"), "no_period")
         .when(F.isnull("zone_key"), "no_zone")
         .when(~F.col("listed"), "unknown_zone")

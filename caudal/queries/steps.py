@@ -16,7 +16,7 @@ from caudal.plans.scoring import ZONE_FEATURES, zone_points
 from caudal.queries.leads import INTAKE_TIME
 from caudal.session import work_folder
 from caudal.sources.datasets import Dataset
-from caudal.sources.tables import export_csv
+from caudal.sources.exports import export_csv
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:

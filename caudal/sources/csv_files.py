@@ -1,18 +1,22 @@
-"""Headered UTF-8 CSV in the RFC 4180 dialect, where quoted text may hold any character."""
+"""Headered UTF-8 CSV in the RFC 4180 dialect, where quoted text may hold any character.
+
+Spark's reader gives a whole file to one task as soon as texts may hold line breaks, and lets an
+unclosed quote swallow the rows after it. So files from outside are read as lines, which Spark does
+split: a line belongs to the record before it if an odd number of quotes precedes it in its file.
+"""
 
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caudal import schemas
 from caudal.functions.columns import quoted
 from caudal.operators.unions import union_all
+from caudal.session import materialize, write_out
 from caudal.sources.files import Files
 
 # Fields that stand for a missing value in files from other systems.
@@ -30,7 +34,9 @@ _READING = {**_DIALECT, "nullValue": "\ufffe"}
 
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
-_HEADER_READERS = 16
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# A quoted text of more lines than this is taken for the gap between two unclosed quotes.
+MAX_RECORD_LINES = 100_000
 
 
 def csv_writer(rows: DataFrame, missing: str = "") -> DataFrameWriter:
@@ -39,38 +45,41 @@ def csv_writer(rows: DataFrame, missing: str = "") -> DataFrameWriter:
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read files whose columns are exactly those of `schema`; a malformed row is an error."""
+    """Read files of `csv_writer` whose columns are those of `schema`; a malformed row is an error."""
     reader = spark.read.schema(schema).options(**_READING)
     return reader.csv(list(paths), multiLine=True, mode="FAILFAST")
 
 
-def read_csv_text(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING, multiline: bool = True
-) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSING) -> DataFrame:
     """Read a file or folder as text columns, which each file names in its own header.
 
-    Spark binds fields by position, so files that order their columns differently are read
-    apart and united by name. A file whose texts may hold line breaks is read by one task; with
-    `multiline` off, a large file is split among many.
+    The files are parsed once, by as many tasks as they have blocks, into Parquet in the shared
+    folder. Unbalanced quotes, or a row with too few or too many fields, is an error that names the
+    file. Blank lines are skipped.
     """
-
-    def scan(paths: str | list[str], header: Sequence[str]) -> DataFrame:
-        reader = spark.read.schema(schemas.schema(**dict.fromkeys(header, schemas.TEXT)))
-        return reader.options(**_READING).csv(paths, multiLine=multiline, recursiveFileLookup=True)
-
-    files = Files(spark)
-    if not files.matches(path):
+    if not Files(spark).matches(path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    layouts = _files_by_header(files, scan(path, ["line"]).inputFiles())
+    lines = _lines(spark, path)
+    blocks = materialize(_blocks(lines))
+    files = _checked_files(blocks)
+    layouts = defaultdict(list)
+    for file in files:
+        header = next(csv.reader(file.header.removeprefix("\ufeff").splitlines()), [])
+        layouts[tuple(name.strip() for name in header)].append(file.file)
     if not layouts:
         raise ValueError(f"No CSV header in {path}")
     _check_same_columns(layouts)
 
-    if len(layouts) == 1:
-        text = scan(path, next(iter(layouts)))
-    else:
-        scans = [scan([*map(unquote, uris)], header) for header, uris in layouts.items()]
-        text = union_all(*scans)
+    # One row for each block of input is as small as Spark's own list of them.
+    body = lines.join(F.broadcast(blocks.drop("header")), ["file", "block"]).where(
+        "block > 0 OR line > first_line"
+    )
+    records = _joined_records(body) if any(file.odd_lines for file in files) else body
+    parts = [
+        _parsed(records.where(F.col("file").isin(uris)) if len(layouts) > 1 else records, header)
+        for header, uris in layouts.items()
+    ]
+    text = write_out(union_all(*parts))
     return text.select(*[_present(name, missing).alias(name) for name in text.columns])
 
 
@@ -90,15 +99,75 @@ def scan_csv(spark: SparkSession, path: str, missing: Sequence[str] = MISSING) -
     )
 
 
-def _files_by_header(files: Files, uris: list[str]) -> dict[tuple[str, ...], list[str]]:
-    uris = sorted(uris)
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for uri, line in zip(uris, pool.map(files.first_line, uris)):
-            if line is not None:
-                header = next(csv.reader([line.removeprefix("\ufeff")]))
-                layouts[tuple(name.strip() for name in header)].append(uri)
-    return layouts
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's `file`, `block`, rising `line` number, `value`, and whether its quotes are `odd`."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its first line, its number of odd lines, and that of the file's earlier blocks."""
+    so_far = F.sum("odd_lines").over(Window.partitionBy("file").orderBy("block"))
+    return (
+        lines.groupBy("file", "block")
+        .agg(
+            F.min("line").alias("first_line"),
+            F.min_by(F.when(F.col("block") == 0, F.col("value")), "line").alias("header"),
+            F.sum("odd").alias("odd_lines"),
+        )
+        .withColumn("odd_before", so_far - F.col("odd_lines"))
+    )
+
+
+def _checked_files(blocks: DataFrame) -> list[Row]:
+    summaries = F.max("header").alias("header"), F.sum("odd_lines").alias("odd_lines")
+    files = sorted(blocks.groupBy("file").agg(*summaries).collect())
+    for file in files:
+        if file.odd_lines % 2:
+            raise ValueError(f"{unquote(file.file)} has a quote that is never closed")
+    return files
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Put the lines from each odd one to the next together, also across blocks."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    counted = lines.withColumn("odd_so_far", F.col("odd_before") + F.sum("odd").over(in_block))
+    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    in_record = Window.partitionBy("file", "record").orderBy("block", "line")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    endless = F.raise_error(F.concat("file", F.lit(" has a quote that is never closed")))
+    spanning = (
+        counted.where(~is_whole)
+        .withColumn("record", F.expr("(odd_so_far - 1) div 2"))
+        .withColumn("place", F.row_number().over(in_record))
+        .where(F.col("place") <= MAX_RECORD_LINES + 1)
+        .groupBy("file", "record")
+        .agg(F.when(F.count("*") > MAX_RECORD_LINES, endless).otherwise(joined).alias("value"))
+    )
+    return counted.where(is_whole).select("file", "value").unionByName(spanning.drop("record"))
+
+
+def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The fields of each record, which must be all of it and as many as the header has."""
+    checked = f"""
+        if(size(fields) = {len(header)} AND array_join(fields, ',') = value, fields,
+           raise_error(file || ' has a row that is not {len(header)} fields: ' || left(value, 200)))
+    """
+    unquoted = """
+        if(startswith({0}, '"'), replace(substring({0}, 2, length({0}) - 2), '""', '"'), {0}) AS {1}
+    """
+    return (
+        records.selectExpr("file", r"trim(TRAILING '\r' FROM value) AS value")
+        .where("value != ''")
+        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD)))
+        .selectExpr(f"{checked} AS fields")
+        .selectExpr(*[unquoted.format(f"fields[{at}]", quoted(it)) for at, it in enumerate(header)])
+    )
 
 
 def _check_same_columns(layouts: dict[tuple[str, ...], list[str]]) -> None:

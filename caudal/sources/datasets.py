@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from caudal import schemas
-from caudal.functions.columns import as_field, quoted
+from caudal.functions.columns import quoted
 from caudal.session import concurrently, empty_table
 from caudal.sources.csv_files import read_csv_text
+from caudal.sources.exports import MARKER, CsvExport
 from caudal.sources.files import Files
 from caudal.sources.keyed_tables import read_table
 
@@ -27,59 +28,66 @@ def read_source(
     path: str,
     schema: StructType,
     required: Sequence[str] | None = None,
-    multiline: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """The columns of `schema` with their declared types, followed by any others as they are.
 
     Names match whatever their case or position. A missing path, or a missing `required` column
-    (by default, any declared one), is an error that names it.
+    (by default, any declared one), is an error that names it. So is a value that isn't of its type,
+    unless `lenient`: then it becomes null, and the column `mistyped` keeps its text as JSON.
     """
-    rows = _read_any(spark, path, multiline)
+    rows = read_any(spark, path)
     found = {column.name.lower(): column for column in rows.schema}
     absent = [name for name in required or schema.names if name not in found]
     if absent:
         raise ValueError(f"{path} lacks the column {', '.join(absent)}")
-    declared = [_typed(found.pop(column.name), column) for column in schema if column.name in found]
-    return rows.selectExpr(*declared, *[quoted(column.name) for column in found.values()])
+    declared = [(found.pop(column.name), column) for column in schema if column.name in found]
+    others = [quoted(column.name) for column in found.values()]
+    cast = "try_cast" if lenient else "cast"
+    typed = [f"{_typed(raw, column, cast)} AS {quoted(column.name)}" for raw, column in declared]
+    return rows.selectExpr(*typed, *others, *[_mistyped(declared)] * lenient)
 
 
-def _read_any(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an export, a stored table, CSV files or Parquet files, whichever is at `path`."""
     files = Files(spark)
     if not files.matches(path):
         raise FileNotFoundError(f"No source at {path}")
+    if files.matches(f"{path}/{MARKER}"):
+        return CsvExport(spark, path).read()
     if files.matches(f"{path}/write=*"):
         return read_table(spark, path)
     if ".csv" in path.rstrip("/").rpartition("/")[2].lower() or files.matches(f"{path}/*.csv*"):
-        return read_csv_text(spark, path, multiline=multiline)
+        return read_csv_text(spark, path)
     return spark.read.parquet(path)
 
 
-def _typed(found: StructField, declared: StructField) -> str:
+def _typed(found: StructField, declared: StructField, cast: str) -> str:
     value = quoted(found.name)
     if found.dataType == schemas.TEXT and declared.dataType in (schemas.INT, schemas.LONG):
         # Many tools write the whole numbers of a column that has gaps as '12.0'.
         value = f"if(endswith({value}, '.0'), left({value}, length({value}) - 2), {value})"
-    return as_field(value, declared)
+    return f"{cast}({value} AS {declared.dataType.simpleString()})"
+
+
+def _mistyped(declared: Sequence[tuple[StructField, StructField]]) -> str:
+    failures = ", ".join(
+        f"'{column.name}', if({_typed(raw, column, 'try_cast')} IS NULL, {quoted(raw.name)}, NULL)"
+        for raw, column in declared
+    )
+    return f"nullif(to_json(named_struct({failures})), '{{}}') AS mistyped"
 
 
 class Dataset:
     """The tables of `schemas.TABLES` in one folder, each as NAME.parquet, NAME.csv or NAME.
 
     `paths` gives the place of any table that is kept elsewhere or under another name. A dataset may
-    do without `aliases`. Turn `multiline` off if no CSV text holds a line break, so that Spark can
-    split large files.
+    do without `aliases`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        paths: Mapping[str, str] | None = None,
-        multiline: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
-        self.multiline = multiline
         self._paths = dict(paths or {})
         self._files = Files(spark)
         if unknown := sorted(self._paths.keys() - schemas.TABLES.keys()):
@@ -90,12 +98,14 @@ class Dataset:
         candidates = (f"{self.folder}/{name}{suffix}" for suffix in (".parquet", ".csv", ""))
         return self._paths.get(name) or next(filter(self._files.exists, candidates), None)
 
-    def read(self, name: str, required: Sequence[str] | None = None) -> DataFrame:
-        """A table with its declared types."""
+    def read(
+        self, name: str, required: Sequence[str] | None = None, lenient: bool = False
+    ) -> DataFrame:
+        """A table with its declared types; see `read_source`."""
         path, schema = self.locate(name), schemas.TABLES[name]
         if path is not None:
             required = required or ESSENTIAL_COLUMNS.get(name)
-            return read_source(self.spark, path, schema, required, self.multiline)
+            return read_source(self.spark, path, schema, required, lenient)
         if name == "aliases":
             return empty_table(self.spark, schema)
         raise FileNotFoundError(f"No {name}.parquet or {name}.csv in {self.folder}")

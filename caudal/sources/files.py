@@ -12,6 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
         self._path = self._java("org.apache.hadoop.fs.Path")
 
@@ -30,14 +31,6 @@ class Files:
         system, target = self._locate(pattern)
         return [status.getPath().getName() for status in system.globStatus(target) or []]
 
-    def first_line(self, uri: str) -> str | None:
-        """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
-        system, target = self._locate(self._java("java.net.URI")(uri))
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(target)
-        stream = system.open(target)
-        return self._line(codec.createInputStream(stream) if codec else stream)
-
     def read_json(self, path: str) -> Any:
         """A document written by `create_json`."""
         system, target = self._locate(path)
@@ -47,13 +40,42 @@ class Files:
         """Make a new document appear whole at `path`, or fail if one is there already."""
         system, target = self._locate(path)
         draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        self._write(system.create(draft, False), json.dumps(document))
+        if system.exists(target) or not system.rename(draft, target):
+            raise FileExistsError(f"Another writer has created {path}")
+
+    def replace_json(self, path: str, document: Any) -> None:
+        """Make a document appear whole at `path`, in place of any that is there."""
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        self.create_json(draft, document)
+        self.move_over(draft, path)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make `text` the whole content of a file."""
+        system, target = self._locate(path)
+        self._write(system.create(target, True), text)
+
+    def move_over(self, source: str, path: str) -> None:
+        """Make the file `source` the new content of the file `path`."""
+        system, target = self._locate(path)
+        overwrite = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(overwrite, 1)
+        options[0] = overwrite.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), self._settings).rename(
+            system.makeQualified(self._path(source)), system.makeQualified(target), options
+        )
+
+    def discard(self, own_folder: str) -> None:
+        """Remove a folder that this run has made under a name of its own invention."""
+        system, target = self._locate(own_folder)
+        system.delete(target, True)
+
+    def _write(self, stream: Any, text: str) -> None:
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(target) or not system.rename(draft, target):
-            raise FileExistsError(f"Another writer has created {path}")
 
     def _java(self, name: str) -> Any:
         return getattr(self._jvm, name)

@@ -8,7 +8,7 @@ so readers go on seeing the earlier rows. No file is ever changed or removed.
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from caudal.functions.columns import as_field, quoted
 from caudal.session import empty_table
-from caudal.sources.csv_files import csv_writer, read_written_csv
 from caudal.sources.files import Files
 
 
@@ -36,7 +35,6 @@ class Commit:
     """What a table consists of after a change. Version 0 is a table never written."""
 
     version: int = 0
-    format: str = "parquet"
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
@@ -45,7 +43,7 @@ class Commit:
 
 
 class Table:
-    """A Parquet or CSV table that is replaced, added to, or replaced partition by partition.
+    """A Parquet table that is replaced, added to, or replaced partition by partition.
 
     With a `schema`, written rows are cast to it and a table never written reads as empty.
     `partition_by` is a column with few values, such as the billing period.
@@ -57,15 +55,11 @@ class Table:
         path: str,
         schema: StructType | None = None,
         partition_by: str | None = None,
-        format: str = "parquet",
     ):
-        if format not in ("parquet", "csv") or (format == "csv" and partition_by):
-            raise ValueError("A table is either Parquet, or CSV without partitions")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self.format = format
         self._files = Files(spark)
 
     def head(self) -> Commit:
@@ -78,7 +72,8 @@ class Table:
         while not is_absent(bound):
             bound *= 2
         version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
-        return Commit(**self._files.read_json(self._commit_path(version))) if version else Commit()
+        saved = self._files.read_json(self._commit_path(version)) if version else {}
+        return Commit(**{each.name: saved[each.name] for each in fields(Commit) if each.name in saved})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -88,6 +83,10 @@ class Table:
         """Whether `load` was taken in by a finished write."""
         return self.head().loads.get(load.name, -1) >= load.number
 
+    def last_load(self) -> str | None:
+        """The name of the load that the latest commit took in."""
+        return self.head().last_load
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark."""
         return [f"{self.path}/{folder}" for folder in self.head().folders]
@@ -142,8 +141,6 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return empty_table(self.spark, schema)
-        if head.format == "csv":
-            return read_written_csv(self.spark, paths, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*map(quoted, schema.names))
 
@@ -153,10 +150,7 @@ class Table:
         folder = f"write={head.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         added = [folder]
-        if self.format == "csv":
-            csv_writer(rows).save(target)
-        else:
-            rows.write.parquet(target, partitionBy=self.partition_by)
+        rows.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by:
             partitions = self._files.names(f"{target}/{self.partition_by}=*")
             added = [f"{folder}/{partition}" for partition in partitions]
@@ -167,7 +161,6 @@ class Table:
     ) -> None:
         commit = Commit(
             version=head.version + 1,
-            format=self.format,
             schema=schema.jsonValue(),
             folders=kept + added,
             added=added,
@@ -178,10 +171,3 @@ class Table:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
-
-
-def export_csv(rows: DataFrame, path: str, load: Load | None = None) -> Table:
-    """Replace the CSV table at `path`, or create it, and return it."""
-    table = Table(rows.sparkSession, path, format="csv")
-    table.replace(rows, load)
-    return table

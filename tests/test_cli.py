@@ -1,13 +1,11 @@
 """The command line, from plain CSV files with only the essential columns to stored tables."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
 from caudal.cli import main
-from caudal.sources.keyed_tables import read_table
-from caudal.sources.tables import Table
+from caudal.sources.datasets import read_any
 from tests.awkward_data import awkward_tables
 from tests.helpers import assert_same, stated_result, write_rows
 
@@ -33,39 +31,44 @@ def run(*arguments):
     assert main([str(argument) for argument in arguments]) == 0
 
 
-def csv_rows(spark, path):
-    (folder,) = Table(spark, str(path)).folders()
-    parts = [part.read_text().splitlines() for part in Path(folder).glob("*.csv")]
+def csv_rows(folder):
+    parts = [part.read_text().splitlines() for part in folder.glob("*.csv")]
     return [row for lines in parts for row in csv.DictReader(lines)]
 
 
 def test_from_csv_sources_to_the_dashboard(spark, plain_files, tmp_path, capsys):
     out = tmp_path / "out"
-    run("build-master", *plain_files, out / "master")
-    run("score", out / "master", out)
+    for _ in range(2):
+        run("build-master", *plain_files, out / "master")
+        run("score", out / "master", out)
     run("publish", out / "results", out / "anomalias", "--run-time", "2026-01-01T12:00")
     run("query", "record_counts", out, "--out", out / "counts")
 
-    (confidence,) = csv_rows(spark, out / "confidence")
+    (confidence,) = csv_rows(out / "confidence")
     assert f"Detection confidence: {confidence['confidence_text']}" in capsys.readouterr().out
-    assert [row["k"] for row in csv_rows(spark, out / "elbow")] == [str(k) for k in range(1, 11)]
-    assert len(csv_rows(spark, out / "pca")) == 16
-    assert {row["t_vivoe"] for row in csv_rows(spark, out / "results")} == {"4.75"}
-    assert csv_rows(spark, out / "counts") == [{"total_registros": "16", "anomalias_totales": "3"}]
+    assert [row["k"] for row in csv_rows(out / "elbow")] == [str(k) for k in range(1, 11)]
+    for name in ("master", "results", "pca"):
+        plain = spark.read.csv(str(out / name), header=True)
+        assert plain.count() == 16 and plain.columns == read_any(spark, str(out / name)).columns
+    assert {row["t_vivoe"] for row in csv_rows(out / "results")} == {"4.75"}
+    assert csv_rows(out / "counts") == [{"total_registros": "16", "anomalias_totales": "3"}]
 
 
 def test_training_and_rating(spark, plain_files, tmp_path):
     run("train", *plain_files, tmp_path / "models", "--contamination", "0.5", "--segments", "2")
     run("rate", *plain_files, tmp_path / "models", tmp_path / "rated")
-    rated = csv_rows(spark, tmp_path / "rated")
+    rated = csv_rows(tmp_path / "rated")
     assert sum(row["es_anomalia"] == "-1" for row in rated) == 8
     assert {row["cluster_kmeans"] for row in rated} == {"0", "1"}
 
 
-def test_reports_go_to_a_new_folder(spark, awkward, tmp_path):
-    run("report", awkward, tmp_path / "new")
+def test_reports_go_to_a_new_folder_and_overwrite_it(spark, awkward, tmp_path):
+    for _ in range(2):
+        run("report", awkward, tmp_path / "new")
     for name in ("storage_trend", "network_efficiency", "map_cells"):
-        assert_same(read_table(spark, str(tmp_path / "new" / name)), stated_result(awkward, name))
+        expected = stated_result(awkward, name)
+        assert_same(read_any(spark, str(tmp_path / "new" / name)), expected)
+        assert len(csv_rows(tmp_path / "new" / name)) == expected.num_rows
 
 
 @pytest.mark.parametrize(
@@ -78,14 +81,14 @@ def test_reports_go_to_a_new_folder(spark, awkward, tmp_path):
 def test_a_load_fills_its_table(spark, awkward, tmp_path, command, table, query):
     run(*command, awkward, tmp_path / "stored")
     run("show", tmp_path / "stored" / table, "--out", tmp_path / "export")
-    exported, expected = read_table(spark, str(tmp_path / "export")), stated_result(awkward, query)
+    exported, expected = read_any(spark, str(tmp_path / "export")), stated_result(awkward, query)
     assert_same(exported.select(*expected.column_names), expected)
 
 
 def test_forms_are_loaded_before_statuses_change(spark, awkward, tmp_path):
     run("leads", awkward, tmp_path)
     columns = ["id", "nombre", "email", "status"]
-    stored = read_table(spark, str(tmp_path / "leads"))
+    stored = read_any(spark, str(tmp_path / "leads"))
     assert_same(stored.select(columns), stated_result(awkward, "lead_desk").select(columns))
 
 
@@ -102,7 +105,7 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward, tmp_path):
     for part in range(2):
         write_rows(tmp_path / table / f"{part}.parquet", table, awkward_tables()[table][part::2])
     run("stream", "reservoirs", awkward, tmp_path, tmp_path / "job", "--files-per-batch", 1)
-    levels = read_table(spark, str(tmp_path / "job" / "levels"))
+    levels = read_any(spark, str(tmp_path / "job" / "levels"))
     assert_same(levels, stated_result(awkward, "reservoir_levels"))
 
 

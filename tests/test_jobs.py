@@ -167,6 +167,17 @@ def test_every_record_is_accepted_or_quarantined_whole_and_once(data, tmp_path):
     assert accepted.where("zone_key IS NULL").isEmpty()
 
 
+def test_a_mistyped_volume_is_quarantined_with_its_text(spark, awkward, tmp_path):
+    path = tmp_path / "consumo.csv"
+    path.write_text("id_toma,periodo,alcaldia,consumo_total\n1,2025-01-01,x,s/d\n2,,x,3\n")
+    data = Dataset(spark, awkward, {"consumo": str(path)})
+    _, quarantined = validate_consumption(data, str(tmp_path / "out"))
+    assert tuples(quarantined.select("id_toma", "reason", "mistyped")) == [
+        (1, "mistyped_value", '{"consumo_total":"s/d"}'),
+        (2, "no_period", None),
+    ]
+
+
 def test_lead_batches_can_be_repeated_and_set_aside_what_they_reject(spark, data, tmp_path):
     book = LeadBook(spark, str(tmp_path))
     for _ in range(2):

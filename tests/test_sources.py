@@ -7,12 +7,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caudal import schemas
+from caudal.operators.quality import type_profile, value_profile
 from caudal.session import small_table
+from caudal.sources import csv_files
 from caudal.sources.csv_files import scan_csv
 from caudal.sources.datasets import Dataset, read_source
+from caudal.sources.exports import CsvExport, export_csv
 from caudal.sources.files import Files
 from caudal.sources.keyed_tables import KeyedTable, read_table
-from caudal.sources.tables import Load, Table, export_csv
+from caudal.sources.tables import Load, Table
 from tests.helpers import assert_same, settings, tuples
 
 PAIRS = schemas.schema(key=schemas.INT, value=schemas.INT)
@@ -45,13 +48,75 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert tuples(found) == [(" Río, 1", 1.5, None), ("B", None, "x/y")]
 
 
-def test_a_large_file_without_line_breaks_can_be_split(spark, tmp_path):
-    lines = [f'{number},"a, b"' for number in range(5000)]
-    (tmp_path / "reportes.csv").write_text("\n".join(["folio,alcaldia", *lines]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        reports = Dataset(spark, str(tmp_path), multiline=False).read("reportes")
-        assert reports.select(F.spark_partition_id()).distinct().count() > 1
-        assert tuples(reports) == [(number, "a, b") for number in range(5000)]
+@pytest.mark.parametrize("text", ["a, b", 'a,\r\n"b"\n\n' * 9], ids=["plain", "line breaks"])
+def test_a_large_file_is_split_and_parsed_once(cluster, tmp_path, text):
+    lines = [f'{number},"{text.replace('"', '""')}"' for number in range(5000)]
+    (tmp_path / "reportes.csv").write_bytes("\n".join(["folio,alcaldia", *lines]).encode())
+    with settings(cluster, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        reports = Dataset(cluster, str(tmp_path)).read("reportes")
+    assert len(reports.inputFiles()) > 1 and reports.inputFiles()[0].endswith(".parquet")
+    assert tuples(reports) == [(number, text) for number in range(5000)]
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [['A,1,"open'], ['A,1,"open', 'B,2,"again'], ["A,1,234.5,x"], ["A,1"], ['A,1,"x"y']],
+    ids=["unclosed quote", "two unclosed quotes", "extra field", "short row", "text after quotes"],
+)
+def test_a_damaged_row_stops_the_read_and_names_its_file(spark, tmp_path, damaged):
+    # The damage is made up for the test.
+    lines = ["alcaldia,consumo_total,observacion", *damaged, *["B,2,fine"] * 1000]
+    (tmp_path / "consumo.csv").write_text("\n".join(lines))
+    with pytest.raises((ValueError, PySparkException), match="consumo.csv has a"):
+        Dataset(spark, str(tmp_path)).read("consumo")
+
+
+def test_an_endless_quoted_text_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
+    (tmp_path / "notes.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 9 + '3,shut"')
+    with pytest.raises(PySparkException, match="never closed"):
+        scan_csv(spark, str(tmp_path))
+
+
+def test_profiles_worked_out_by_hand(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,name,size\n1,ñu,1.5\n\n2,"",NA\n2,ñu,2.5\n')
+    rows = scan_csv(spark, str(tmp_path))
+    assert tuples(value_profile(rows)) == [
+        ("n", 3, 0, 2, None),
+        ("name", 3, 1, 1, 4),
+        ("size", 3, 1, 2, None),
+    ]
+    assert tuples(type_profile(rows)) == [
+        ("n", 1, "integer", 3, 0, 5.0),
+        ("name", 2, "text", 3, 1, None),
+        ("size", 3, "decimal", 3, 1, 4.0),
+    ]
+
+
+def test_a_plain_reader_finds_only_the_last_export(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not ours")
+    export_csv(spark.range(50).repartition(5), str(tmp_path))
+    export = export_csv(pairs(spark, (1, 2), (3, 4)), str(tmp_path))
+    with pytest.raises(PySparkException):
+        export.replace(failing(spark))
+    plain = spark.read.csv(str(tmp_path), header=True, enforceSchema=False)
+    assert plain.columns == ["key", "value"] and tuples(plain) == [("1", "2"), ("3", "4")]
+    assert tuples(export.read()) == [(1, 2), (3, 4)]
+    assert (tmp_path / "_notes.txt").exists() and not list(tmp_path.glob("_staging*"))
+
+
+def test_a_half_replaced_export_does_not_pass_for_finished(spark, tmp_path, monkeypatch):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    export = CsvExport(spark, str(tmp_path))
+    export.replace(spark.range(50).repartition(5), Load("first"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "write_text", power_cut)
+        export.replace(pairs(spark, (1, 2)), Load("second"))
+    assert export.last_load() is None
+    with pytest.raises(FileNotFoundError, match="No finished export"):
+        read_source(spark, str(tmp_path), PAIRS)
 
 
 def test_undeclared_columns_follow_the_declared_ones(spark, tmp_path):
