@@ -8,7 +8,7 @@ from caudal.operators.unions import union_all
 from caudal.plans.balance import deliveries, with_unaccounted
 from caudal.plans.faults import LEAK, current_reports
 from caudal.plans.master import ZoneRegister, zone_sizes
-from caudal.plans.meters import with_drops
+from caudal.plans.meters import with_tampering_signs
 from caudal.plans.readings import usable_readings
 from caudal.plans.zones import sum_by_zone
 from caudal.session import materialize
@@ -20,7 +20,12 @@ REPORTED_SIGNS = {
 }
 
 # Each sign, with the size of a zone that its usual number grows with.
-_EXPOSURE = {"leak_reports": "poblacion", "theft_reports": "poblacion", "meter_drops": "readings"}
+_EXPOSURE = {
+    "leak_reports": "poblacion",
+    "theft_reports": "poblacion",
+    "meter_drops": "readings",
+    "meter_stops": "readings",
+}
 
 
 def leak_or_theft(
@@ -34,13 +39,16 @@ def leak_or_theft(
 
     The loss is taken over the periods in which both supply and billing are known. Leaks show as
     reports of leaks, low pressure and muddy water. Extraction shows as reports of irregular
-    connections, and as meters whose use drops away while the water keeps flowing in.
+    connections, and as meters whose use drops or stops while the water keeps flowing in.
 
     `leak_index` and `theft_index` say how many times more of each kind of sign the zone has than
     the network would have with as many residents and meters. `prior_events` is added to both the
     seen and the expected count, so a sign or two in a small zone doesn't settle the matter.
-    `leak_share` weighs the two indices, from 0 for extraction to 1 for leaks, and decides the
-    `cause`. Many leaks are underground, so a lack of reports never counts against them.
+    Many leaks are underground, so a lack of reports never takes `leak_index` below 1.
+
+    The `cause` is theft exactly if `theft_index` is the larger, and `leak_share` is the leak index's
+    part of the two. `has_evidence` is false if the zone shows no sign of its cause, which is then
+    only the default.
     """
     zones = materialize(
         zone_sizes(register)
@@ -56,8 +64,9 @@ def leak_or_theft(
         expected = sum(F.col(_EXPOSURE[sign]) * (rates[sign] or 0.0) for sign in signs)
         return F.try_divide(sum(map(F.col, signs)) + prior_events, expected + prior_events)
 
-    leak, theft = index("leak_reports"), index("theft_reports", "meter_drops")
-    leak_share = 1 - theft / (theft + F.greatest(leak, F.lit(1)))
+    leak_sign, *theft_signs = _EXPOSURE
+    leak, theft = F.greatest(index(leak_sign), F.lit(1.0)), index(*theft_signs)
+    evidence = F.when(theft > leak, sum(map(F.col, theft_signs))).otherwise(F.col(leak_sign))
     return (
         with_unaccounted(zones)
         .where("unaccounted_m3 > 0")
@@ -70,8 +79,9 @@ def leak_or_theft(
             *_EXPOSURE,
             leak.alias("leak_index"),
             theft.alias("theft_index"),
-            leak_share.alias("leak_share"),
-            F.when(leak_share < 0.5, "theft").otherwise("leak").alias("cause"),
+            (leak / (leak + theft)).alias("leak_share"),
+            F.when(theft > leak, "theft").otherwise("leak").alias("cause"),
+            (evidence > 0).alias("has_evidence"),
         )
     )
 
@@ -87,14 +97,15 @@ def _reported_signs(reports: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _measured_flows(supply: DataFrame, consumption: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Per zone, over the periods with both sides known: volumes, readings and meter drops."""
-    readings = with_drops(usable_readings(consumption, "alcaldia"))
+    """Per zone, over the periods with both sides known: volumes, readings, drops and stops."""
+    readings = with_tampering_signs(usable_readings(consumption, "alcaldia"))
     flows = union_all(deliveries(supply, "alcaldia", "periodo"), readings)
     sums = {
         "supplied_m3": F.col("volumen_m3"),
         "billed_m3": F.col("consumo_total"),
         "readings": F.isnotnull("consumo_total").cast("int"),
         "meter_drops": F.col("drops").cast("int"),
+        "meter_stops": F.col("stops").cast("int"),
     }
     return (
         sum_by_zone(flows, aliases, sums, ["periodo"])

@@ -6,7 +6,7 @@ bounds a window however many records name the meter.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.numbers import is_positive
@@ -21,21 +21,18 @@ METER_FEATURES = {"z_size": "log_mean", "z_variation": "variation", "z_zeros": "
 
 # Fewer readings than this say too little about a meter's usual use.
 MIN_READINGS = 3
+# A meter's usual use is the median of this many readings before.
+LOOKBACK = 6
 
 
-def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = 6) -> DataFrame:
+def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = LOOKBACK) -> DataFrame:
     """The usable `readings` above `factor` times the median of the meter's last `lookback`."""
-    history = Window.partitionBy("id_toma").orderBy("periodo")
-    earlier = [F.lag("consumo_total", back).over(history) for back in range(1, lookback + 1)]
-    ranked = F.sort_array(F.array_compact("_earlier"))
-    known = F.size(ranked)
-    middle = [ranked[F.shiftright(place, 1)] / 2 for place in (known - 1, known)]
     volume, baseline = F.col("consumo_total"), F.col("baseline_m3")
     return (
-        readings.withColumn("_earlier", F.array(*earlier))
+        _with_earlier(readings, lookback)
         # Most readings are ruled out by the lowest earlier one, which needs no sorting.
         .where(volume > F.array_min("_earlier") * factor)
-        .withColumn("baseline_m3", F.when(known >= MIN_READINGS, sum(middle)))
+        .withColumn("baseline_m3", _median_of_earlier())
         .where((baseline > 0) & (volume > baseline * factor))
         .withColumn("ratio", F.try_divide(volume, baseline))
         .drop("_earlier")
@@ -77,28 +74,35 @@ def zero_runs(consumption: DataFrame, min_periods: int = 3, period_months: int =
     )
 
 
-def with_drops(readings: DataFrame, share: float = 0.25) -> DataFrame:
-    """Add the meter's mean so far, `usual_m3`, to usable readings, and whether its use `drops`.
+def with_tampering_signs(readings: DataFrame, share: float = 0.25) -> DataFrame:
+    """Add to usable readings the median of those before, `baseline_m3`, and two signs.
 
-    It drops at the first of two readings in a row that lie below `share` of that mean.
+    Use `drops` at the first reading from which on all of the meter's readings, and at least two,
+    lie above zero but below `share` of that baseline. It `stops` at the first of two zeros in a row
+    that follow real use.
     """
     history = Window.partitionBy("id_toma").orderBy("periodo")
-    volume = F.col("consumo_total")
-    usual = F.avg(volume).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    floor = usual * share
-    drops = (
-        (F.row_number().over(history) > MIN_READINGS)
-        & (F.lag(volume).over(history) >= floor)
-        & (volume < floor)
-        & (F.lead(volume).over(history) < floor)
+    from_now = history.rowsBetween(0, Window.unboundedFollowing)
+    volume, stays_low = F.col("consumo_total"), F.col("_stays_low")
+    following = F.lead(volume).over(history)
+    is_low = (F.min(volume).over(from_now) > 0) & (
+        F.max(volume).over(from_now) < F.col("baseline_m3") * share
+    )
+    stops = (F.lag(volume).over(history) > 0) & (volume == 0) & (following == 0)
+    return (
+        _with_earlier(readings, LOOKBACK)
+        .withColumn("baseline_m3", _median_of_earlier())
+        .withColumn("_stays_low", (is_low & following.isNotNull()).eqNullSafe(True))
+        .withColumn("drops", stays_low & (F.count_if(stays_low).over(history) == 1))
+        .withColumn("stops", stops.eqNullSafe(True))
+        .drop("_earlier", "_stays_low")
     )
-    return readings.withColumns({"usual_m3": usual, "drops": drops.eqNullSafe(True)})
 
 
 def meter_drops(consumption: DataFrame, share: float = 0.25) -> DataFrame:
-    """Readings at which a meter's use falls away and stays low, a sign of a partial bypass."""
-    marked = with_drops(usable_readings(consumption), share).where("drops")
-    return marked.select("id_toma", "periodo", "id_lectura", "consumo_total", "usual_m3")
+    """The reading at which a meter's use fell for good without reaching zero, as with a bypass."""
+    marked = with_tampering_signs(usable_readings(consumption), share).where("drops")
+    return marked.select("id_toma", "periodo", "id_lectura", "consumo_total", "baseline_m3")
 
 
 def meter_baselines(consumption: DataFrame, before: date) -> DataFrame:
@@ -168,3 +172,16 @@ def anomaly_cutoffs(consumption: DataFrame, contamination: float = CONTAMINATION
 
 def _meter_points(consumption: DataFrame) -> Points:
     return standardize(materialize(meter_features(consumption)), "id_toma", METER_FEATURES)
+
+
+def _with_earlier(readings: DataFrame, lookback: int) -> DataFrame:
+    history = Window.partitionBy("id_toma").orderBy("periodo")
+    earlier = [F.lag("consumo_total", back).over(history) for back in range(1, lookback + 1)]
+    return readings.withColumn("_earlier", F.array(*earlier))
+
+
+def _median_of_earlier() -> Column:
+    ranked = F.sort_array(F.array_compact("_earlier"))
+    known = F.size(ranked)
+    middle = [ranked[F.shiftright(place, 1)] / 2 for place in (known - 1, known)]
+    return F.when(known >= MIN_READINGS, sum(middle))

@@ -54,7 +54,7 @@ def meter_zero_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_drops(spark: SparkSession, folder: str, share: float = 0.25) -> DataFrame:
-    """Readings at which a meter's use falls below a share of its usual level and stays there."""
+    """Meters whose use fell below a share of its usual level and has stayed there, above zero."""
     return meters.meter_drops(Dataset(spark, folder).read("consumo"), share)
 
 
