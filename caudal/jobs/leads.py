@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caudal import schemas
+from caudal.operators.versions import latest
 from caudal.plans.leads import (
     missing_field,
     new_leads,
@@ -58,8 +59,9 @@ class LeadBook:
 
         def apply() -> DataFrame:
             valid = valid_changes(changes).select(*self.last_changes.columns)
-            self.last_changes.merge_latest(valid, ["seq"])
-            deciding = self.last_changes.matching(valid.select("id"))
+            accepted = materialize(latest(valid, ["id"], ["seq"]).join(before, "id", "left_semi"))
+            self.last_changes.merge_latest(accepted, ["seq"])
+            deciding = self.last_changes.matching(accepted.select("id"))
             after = materialize(with_status_changes(before, deciding))
             self.leads.upsert(after.where("NOT status <=> previous_status"))
             return after.select("id", "previous_status", "status", "applied_seq")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import schemas
-from caudal.functions.risk import risk_class
 from caudal.operators.versions import latest
-from caudal.plans.analyses import ANALYSIS_VERSION
+from caudal.plans.analyses import ANALYSIS_VERSION, stored_risk
 from caudal.plans.faults import REPORT_KEY, REPORT_VERSION
 from caudal.plans.readings import READING_KEY, READING_VERSION, identified
 from caudal.sources.keyed_tables import KeyedTable
@@ -60,7 +59,7 @@ class ZoneStatus:
 
     def merge(self, analyses: DataFrame) -> None:
         """Take in one or more runs. A zone that they skip keeps its row."""
-        rated = analyses.withColumn("riesgo", risk_class()).select(*self.table.columns)
+        rated = analyses.withColumn("riesgo", stored_risk(analyses)).select(*self.table.columns)
         self.table.merge_latest(rated, ANALYSIS_VERSION)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,12 @@ ANALYSIS_VERSION = ["fecha_analisis", "id"]
 _VERDICT = ["alcaldia", *ANALYSIS_VERSION, "es_anomalia", "desviacion_consumo"]
 
 
+def stored_risk(analyses: DataFrame) -> Column:
+    """The `riesgo` that was published with an analysis; derived only where there is none."""
+    is_stored = "riesgo" in analyses.columns
+    return (F.coalesce("riesgo", risk_class()) if is_stored else risk_class()).alias("riesgo")
+
+
 def net_deviation() -> Column:
     """Aggregate: the signed sum of deviations. Within one analysis they cancel by construction."""
     return total(finite("desviacion_consumo"))
@@ -26,23 +32,22 @@ def excess_volume() -> Column:
     return total(F.when(is_positive("desviacion_consumo"), F.col("desviacion_consumo")))
 
 
-def critical_alerts() -> Column:
+def critical_alerts(analyses: DataFrame) -> Column:
     """Aggregate: the rows of high risk."""
-    return F.count_if(risk_class() == HIGH)
+    return F.count_if(stored_risk(analyses) == HIGH)
 
 
 def latest_analyses(analyses: DataFrame) -> DataFrame:
-    """Each zone's most recent analysis; one without a time is the oldest."""
-    return latest(analyses.select(*_VERDICT), ["alcaldia"], ANALYSIS_VERSION)
+    """Each zone's most recent analysis with its `riesgo`; one without a time is the oldest."""
+    return latest(analyses.select(*_VERDICT, stored_risk(analyses)), ["alcaldia"], ANALYSIS_VERSION)
 
 
 def daily_analyses(analyses: DataFrame) -> DataFrame:
     """Each zone's last analysis of each `run_date`, with its `riesgo`."""
     dated = analyses.where("fecha_analisis IS NOT NULL").select(
-        *_VERDICT, F.to_date("fecha_analisis").alias("run_date")
+        *_VERDICT, F.to_date("fecha_analisis").alias("run_date"), stored_risk(analyses)
     )
-    last_of_day = latest(dated, ["alcaldia", "run_date"], ANALYSIS_VERSION)
-    return last_of_day.withColumn("riesgo", risk_class())
+    return latest(dated, ["alcaldia", "run_date"], ANALYSIS_VERSION)
 
 
 def with_report_counts(zones: DataFrame, reports: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -70,16 +75,14 @@ def audit_table(analyses: DataFrame) -> DataFrame:
         round_even("consumo_total", 1).alias("consumo_real"),
         round_even("desviacion_consumo", 2).alias("desviacion"),
         is_positive("desviacion_consumo").eqNullSafe(True).alias("exceso"),
-        risk_class().alias("riesgo"),
+        stored_risk(analyses),
     )
 
 
 def zone_ranking(analyses: DataFrame) -> DataFrame:
     """All zones by urgency: higher risk first, then the larger deviation."""
     zones = latest_analyses(analyses).select(
-        "alcaldia",
-        risk_class().alias("riesgo"),
-        finite("desviacion_consumo").alias("desviacion_consumo"),
+        "alcaldia", "riesgo", finite("desviacion_consumo").alias("desviacion_consumo")
     )
     order = [urgency("riesgo"), F.desc_nulls_last("desviacion_consumo"), "alcaldia"]
     return with_ranks(zones, order, "ranking")

@@ -25,7 +25,7 @@ def client_summary(analyses: DataFrame, tariff: float) -> DataFrame:
         at_risk.alias("dinero_riesgo"),
         (excess_volume() * tariff).alias("dinero_exceso"),
         format_money(at_risk).alias("dinero_riesgo_texto"),
-        critical_alerts().alias("alertas_criticas"),
+        critical_alerts(analyses).alias("alertas_criticas"),
     )
 
 

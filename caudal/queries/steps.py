@@ -118,7 +118,7 @@ def total_deviation(spark: SparkSession, folder: str) -> DataFrame:
 def critical_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored analyses of high risk."""
     stored = Dataset(spark, folder).read("anomalias")
-    return stored.agg(analyses.critical_alerts().alias("alertas_criticas"))
+    return stored.agg(analyses.critical_alerts(stored).alias("alertas_criticas"))
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from caudal.jobs.scoring import load_models, score_master, train_models
 from caudal.jobs.validation import validate_consumption
 from caudal.plans.master import MASTER, activity, master_table
 from caudal.plans.scoring import Settings, score_zones, zone_points
+from caudal.queries import dashboards
 from caudal.queries.leads import INTAKE_TIME
 from caudal.session import small_table
 from caudal.sources.datasets import Dataset
@@ -207,3 +208,34 @@ def test_a_late_batch_of_changes_undoes_no_later_change(spark, data, tmp_path):
         book.change_statuses(changes.where(batch))
     expected = stated_result(data.folder, "lead_status_update").select(["id", "status"])
     assert_same(book.leads.read().select("id", "status"), expected)
+
+
+def test_a_change_rejected_for_an_unknown_lead_stays_rejected(spark, tmp_path):
+    def load(name, table, **row):
+        return Dataset(spark, write_dataset(tmp_path / name, **{table: [row]})).read(table)
+
+    book = LeadBook(spark, str(tmp_path / "book"))
+    book.change_statuses(load("early", "status_changes", seq=9, id=1, nuevo_estatus="Atendido"))
+    # The contact is made up for the test.
+    book.take_in(load("form", "lead_forms", id_envio=1, id=1, nombre="A", email="a@example.org"))
+    book.change_statuses(load("late", "status_changes", seq=5, id=1, nuevo_estatus="En Seguimiento"))
+    assert tuples(book.leads.read().select("status")) == [("En Seguimiento",)]
+    assert tuples(book.rejected_changes.read().select("seq", "reason")) == [(9, "unknown_lead")]
+
+
+def test_dashboards_show_the_risk_as_it_was_published(spark, tmp_path):
+    results = small_table(
+        spark,
+        [("A", 1.0, 9.0, 60.0, 1, "Medio"), ("B", 1.0, 9.0, 900.0, -1, "Bajo")],
+        "alcaldia string, poblacion double, consumo_total double, desviacion_consumo double,"
+        " es_anomalia int, riesgo string",
+    )
+    folder, table = str(tmp_path), published_table(spark, str(tmp_path / "anomalias"))
+    publish(results, table)
+    status = ZoneStatus(spark, str(tmp_path / "status"))
+    status.merge(table.read())
+    views = dashboards.zone_ranking(spark, folder), dashboards.audit_table(spark, folder)
+    for view in (*views, status.read()):
+        assert tuples(view.select("alcaldia", "riesgo")) == [("A", "Medio"), ("B", "Bajo")]
+    assert dashboards.client_summary(spark, folder).first().alertas_criticas == 0
+    assert dashboards.analysis_history(spark, folder).first().medio == 1
