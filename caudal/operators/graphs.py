@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caudal.operators.joins import lookup_stored, salted_join
 from caudal.session import ship_with_tasks, write_out
 
 ship_with_tasks(__name__)
@@ -32,18 +33,12 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     )
     is_open = F.col("ended_in").isNull()
     for step in count(1):
-        onward = paths.select(
-            F.col("name").alias("target"), F.struct("target", "hops", "ended_in").alias("onward")
-        )
-        advanced = (
-            paths.where(is_open)
-            .join(onward, "target", "left")
-            .selectExpr(
-                "name",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                f"if(onward IS NULL OR onward.ended_in IS NOT NULL, {step}, NULL) AS ended_in",
-            )
+        onward = paths.toDF("target", "next_target", "next_hops", "next_ended_in")
+        advanced = lookup_stored(paths.where(is_open), onward, ["target"]).selectExpr(
+            "name",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            f"if(next_hops IS NULL OR next_ended_in IS NOT NULL, {step}, NULL) AS ended_in",
         )
         paths = write_out(paths.where(~is_open).unionByName(advanced))
         still_open, ended = paths.agg(
@@ -78,9 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("leader", "lot").alias("leader"))
         )
         merges.append(leaders)
+        half_led = lookup_stored(edges, leaders.toDF("a", "leader_a"), ["a"], "inner")
         edges = write_out(
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
+            lookup_stored(half_led, leaders.toDF("b", "leader_b"), ["b"], "inner", keys_like=edges)
             .where("leader_a != leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
             .distinct()
@@ -90,9 +85,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop().toDF("node", "component")
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        led = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
+        components = led.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 

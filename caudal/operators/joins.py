@@ -30,7 +30,17 @@ def lookup(
     The table is computed and measured first. It is broadcast if it is within the session's
     broadcast threshold, and joined by `salted_join` otherwise.
     """
-    table = materialize(table)
+    return lookup_stored(rows, materialize(table), on, how, keys_like)
+
+
+def lookup_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` for a table that is cheap to read twice."""
     if size_in_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how, keys_like)

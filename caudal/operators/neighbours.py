@@ -1,35 +1,93 @@
-"""Counting the events around points in space and time, and finding the nearest."""
+"""Counting the events around points in space and time, and finding the nearest or the first."""
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.grid import cell_of
 from caudal.functions.times import micros
 from caudal.operators.intervals import BUCKET_KEY, completes_window, event_buckets, window_probes
-from caudal.operators.joins import salted_join
-from caudal.session import materialize
+from caudal.operators.joins import lookup_stored, salted_join
+from caudal.operators.quadtree import Quadtree
+from caudal.session import materialize, ship_with_tasks, shuffle_partitions
 
+ship_with_tasks(__name__)
+
+# A point is joined to at most this many summaries of a square; more go into a quadtree.
+CROWD = 256
+_POINTS_PER_TASK = 4_000
+_POINTS_AT_A_TIME = 128
 _SQUARE = {"square_x": "x", "square_y": "y"}
+_MATCH = "id long, x long, y long, t long, event_x long, event_y long, event_t long, event_id long"
 
 
 def events_nearby(
-    points: DataFrame, events: DataFrame, radius: float, before: timedelta, after: timedelta
+    points: DataFrame,
+    events: DataFrame,
+    radius: float,
+    before: timedelta,
+    after: timedelta,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """The events within `radius` of each point, from `before` its time to `after` it, inclusive.
 
     Both inputs have bigint columns `id`, `x`, `y` and `t`, a time in microseconds; a row that lacks
     one matches nothing. Returns each matched point's `id`, its number of `events`, and the
-    `nearest_id`, the smallest at a tie, with its `distance`. `points` is read twice.
+    `nearest_id`, the smallest at a tie, with its `distance`. `points` is read several times.
 
     Points meet summaries of the events per place and span of time, in the squares that their circle
-    touches. A square holds a fixed number of whole places, so a point's work has a bound however
-    many events crowd around it, and the points of a crowded square are spread over many tasks.
+    touches. A square with more than a `crowd` of summaries is searched as a quadtree instead, by as
+    many tasks as its points need. So a point's work has a bound, and every match is counted.
     """
+    matches, ids = _matches(points, events, radius, before, after, [], "nearest", crowd)
+    return matches.groupBy("id").agg(
+        F.sum("events").alias("events"),
+        F.min_by("event_id", _then_by_id(_sq_distance(), radius**2, ids)).alias("nearest_id"),
+        F.sqrt(F.min(_sq_distance())).alias("distance"),
+    )
+
+
+def events_following(
+    points: DataFrame,
+    events: DataFrame,
+    radius: float,
+    within: timedelta,
+    alike: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Like `events_nearby`, for the events up to `within` after a point and equal to it in `alike`.
+
+    Returns each matched point's `id`, its number of `events`, and the `first_id`, the smallest at a
+    tie, with its `delay` in microseconds.
+    """
+    soonest, delay = -timedelta(microseconds=1), F.col("event_t") - F.col("t")
+    matches, ids = _matches(points, events, radius, soonest, within, alike, "first", crowd)
+    return matches.groupBy("id").agg(
+        F.sum("events").alias("events"),
+        F.min_by("event_id", _then_by_id(delay, micros(within), ids)).alias("first_id"),
+        F.min(delay).alias("delay"),
+    )
+
+
+def _matches(
+    points: DataFrame,
+    events: DataFrame,
+    radius: float,
+    before: timedelta,
+    after: timedelta,
+    alike: Sequence[str],
+    wanted: str,
+    crowd: int,
+) -> tuple[DataFrame, range]:
+    """Rows that each stand for some `events` of a point and name the `wanted` one; and all ids."""
     reach = math.floor(radius)
-    side, time = 2 * reach + 1, F.col("t")
+    side, time, group = 2 * reach + 1, F.col("t"), [*alike, *_SQUARE, *BUCKET_KEY]
 
     circles = points.dropna()
     for name, axis in _SQUARE.items():
@@ -37,35 +95,83 @@ def events_nearby(
         circles = circles.withColumn(name, F.explode(F.sequence(*edges)))
     probes = window_probes(circles, time - micros(before), time + micros(after), before + after)
 
-    events = materialize(events.dropna())
-    summaries = F.count("*").alias("events"), F.min("id").alias("event_id")
-    buckets = (
-        event_buckets(events, ["x", "y"], time, before + after, *summaries)
+    event_id = F.min("id") if wanted == "nearest" else F.min(F.struct("t", "id"))["id"]
+    summaries = F.count("*").alias("events"), F.min("t").alias("event_t"), event_id.alias("event_id")
+    buckets = materialize(
+        event_buckets(events.dropna(), [*alike, "x", "y"], time, before + after, *summaries)
         .withColumns({name: cell_of(axis, side) for name, axis in _SQUARE.items()})
         .withColumnsRenamed({"x": "event_x", "y": "event_y"})
+        .withColumn("crowded", F.count("*").over(Window.partitionBy(*group)) > crowd)
+    )
+    lowest, highest, any_crowded = buckets.selectExpr(
+        "coalesce(min(event_id), 0)", "coalesce(max(event_id), 0)", "any(crowded)"
+    ).first()
+
+    matches = salted_join(probes, buckets.where("NOT crowded"), group, "inner").where(
+        completes_window() & (_sq_distance() <= radius**2)
     )
+    if any_crowded:
+        searched = _in_crowds(probes, buckets.where("crowded"), group, radius, wanted)
+        matches = matches.select(searched.columns).unionByName(searched)
+    return matches, range(lowest, highest + 1)
+
 
-    sq_distance = F.expr("(x - event_x) * (x - event_x) + (y - event_y) * (y - event_y)")
-    return (
-        salted_join(probes, buckets, [*_SQUARE, *BUCKET_KEY], "inner")
-        .where(completes_window() & (sq_distance <= radius**2))
-        .groupBy("id")
-        .agg(
-            F.sum("events").alias("events"),
-            F.min_by("event_id", _nearness(events, sq_distance, radius)).alias("nearest_id"),
-            F.sqrt(F.min(sq_distance)).alias("distance"),
-        )
+def _in_crowds(
+    probes: DataFrame, buckets: DataFrame, group: list[str], radius: float, wanted: str
+) -> DataFrame:
+    """Deal each crowded group's probes to tasks that each get all of its summaries."""
+    shares = materialize(
+        probes.groupBy(*group)
+        .agg(F.ceil(F.count("*") / _POINTS_PER_TASK).alias("tasks"))
+        .join(buckets.select(*group).distinct(), group)
     )
+    dealt = lookup_stored(probes, shares, group, "inner")
+    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("id"), "tasks"))
+    copied = buckets.join(shares, group).withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
+    # The rows are small for the work that they cause, so Spark must not merge their partitions.
+    left, right = (
+        side.toDF(*side.columns)
+        .repartition(shuffle_partitions(side.sparkSession), *group, "task")
+        .groupBy(*group, "task")
+        for side in (dealt, copied)
+    )
+    search = partial(_search, radius=radius, wanted=wanted)
+    return left.cogroup(right).applyInArrow(
+        lambda probes, summaries: search(probes, summaries), f"{_MATCH}, events long"
+    )
+
+
+def _search(probes: pa.Table, summaries: pa.Table, radius: float, wanted: str) -> pa.Table:
+    def arrays(rows: pa.Table, *names: str) -> np.ndarray:
+        return np.array([rows[name].to_numpy() for name in names])
+
+    summaries = summaries.sort_by([("event_t", "ascending"), ("event_id", "ascending")])
+    tree = Quadtree(
+        arrays(summaries, "event_x", "event_y"), *arrays(summaries, "_bucket", "events", "event_id")
+    )
+    width, matches = summaries["_width"][0].as_py(), []
+    for batch in probes.sort_by([("x", "ascending"), ("y", "ascending")]).to_batches(_POINTS_AT_A_TIME):
+        first, last = arrays(batch, "_first", "_last")
+        found = tree.search(arrays(batch, "x", "y"), radius**2, first, last - width + 1)
+        hits = np.flatnonzero(found.weight)
+        own, other = batch.take(hits), summaries.take(getattr(found, wanted)[hits])
+        columns = {name: own[name] for name in ("id", "x", "y", "t")}
+        columns |= {name: other[name] for name in ("event_x", "event_y", "event_t", "event_id")}
+        matches.append(pa.table(columns | {"events": found.weight[hits]}))
+    return pa.concat_tables(matches)
+
+
+def _sq_distance() -> Column:
+    return F.expr("(x - event_x) * (x - event_x) + (y - event_y) * (y - event_y)")
 
 
-def _nearness(events: DataFrame, sq_distance: Column, radius: float) -> Column:
-    """One number that orders matches by distance and then by id.
+def _then_by_id(measure: Column, largest: float, ids: range) -> Column:
+    """One number that orders matches by a whole `measure` and then by id.
 
     With a number Spark folds each match into a hash table as it is found. With a struct it would
     have to hold and sort them all.
     """
-    lowest, highest = (edge or 0 for edge in events.agg(F.min("id"), F.max("id")).first())
-    ids = highest - lowest + 1
-    kind = "bigint" if ids * (math.ceil(radius**2) + 1) < 2**63 else "decimal(38, 0)"
-    span, first = (F.lit(str(number)).cast(kind) for number in (ids, lowest))
-    return sq_distance * span + (F.col("event_id") - first)
+    count = ids.stop - ids.start
+    kind = "bigint" if count * (math.ceil(largest) + 1) < 2**63 else "decimal(38, 0)"
+    span, first = (F.lit(str(number)).cast(kind) for number in (count, ids.start))
+    return measure * span + (F.col("event_id") - first)

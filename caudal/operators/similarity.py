@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caudal.operators.joins import salted_join
+
+# Tags of a name's forms. A positive tag is the place of a character that may be any.
+_SHORTENED, _WHOLE = -1, 0
 # A name with one character taken out, and a name without its first or its last words.
 _WITHOUT_CHARACTER = "overlay(name PLACING '' FROM place FOR 1)"
 _WITHOUT_WORDS = "array(substring(name, 1, place - 1), substring(name, place + 1))"
@@ -15,33 +19,43 @@ def near_matches(names: DataFrame, known: DataFrame) -> DataFrame:
     deleted or replaced character, or if one is the other with whole words added at one end.
 
     Each name offers signatures of itself and of its shortened forms. A signature is shared either
-    with one whole name or with the names that differ in one given place, so a join key never has
-    more than an alphabet of names on both sides.
+    with one whole name or with the names that differ in one given place, at most an alphabet of
+    them. Any number of names may have the same shortened form, such as a common first word, so that
+    side of each join is the one that is spread over tasks.
     """
-    left = _signatures(names.toDF("name"), whole_tag=0, shortened_tag=-1)
-    right = _signatures(known.toDF("name"), whole_tag=-1, shortened_tag=0)
-    # Spark's size estimates ignore the many signatures per name, and would suggest a broadcast.
+    left, right = _signatures(names.toDF("name")), _signatures(known.toDF("name"))
+    right = right.withColumnRenamed("name", "match")
+    longer_or_equal = salted_join(
+        right.where(f"tag != {_WHOLE}"), left.where(f"tag != {_SHORTENED}"), ["signature"], "inner"
+    )
+    shorter = salted_join(
+        left.where(f"tag = {_SHORTENED}"), right.where(f"tag = {_WHOLE}"), ["signature"], "inner"
+    )
     return (
-        left.join(right.withColumnRenamed("name", "match").hint("merge"), "signature")
-        .select("name", "match")
+        longer_or_equal.select("name", "match")
+        .union(shorter.select("name", "match"))
         .distinct()
         .withColumn("distance", F.levenshtein("name", "match"))
         .where(f"distance = 1 OR {_extends('name', 'match')} OR {_extends('match', 'name')}")
     )
 
 
-def _signatures(names: DataFrame, whole_tag: int, shortened_tag: int) -> DataFrame:
+def _signatures(names: DataFrame) -> DataFrame:
+    """Each `name` with its signatures and their `tag`. Shortened forms sign like whole names."""
     at_place = f"""
-        CASE WHEN place = 0 THEN array(xxhash64({whole_tag}, name))
+        CASE WHEN place = 0 THEN array(struct({_WHOLE} AS tag, name AS form))
         ELSE concat(
-            transform(array(place, {shortened_tag}), tag -> xxhash64(tag, {_WITHOUT_CHARACTER})),
+            transform(array(place, {_SHORTENED}), it -> struct(it AS tag, {_WITHOUT_CHARACTER} AS form)),
             if(substring(name, place, 1) = ' ',
-               transform({_WITHOUT_WORDS}, words -> xxhash64({shortened_tag}, words)),
+               transform({_WITHOUT_WORDS}, words -> struct({_SHORTENED} AS tag, words AS form)),
                array()))
         END
     """
-    places = names.selectExpr("name", "explode(sequence(0, length(name))) AS place")
-    return places.selectExpr("name", f"explode({at_place}) AS signature")
+    return (
+        names.selectExpr("name", "explode(sequence(0, length(name))) AS place")
+        .selectExpr("name", f"inline({at_place})")
+        .selectExpr("name", "tag", f"xxhash64(greatest(tag, {_WHOLE}), form) AS signature")
+    )
 
 
 def _extends(longer: str, shorter: str) -> str:

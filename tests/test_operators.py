@@ -11,8 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from caudal.functions.times import micros
-from caudal.operators import fill, graphs, intervals, joins, ordering, quality, quantiles
-from caudal.operators.neighbours import events_nearby
+from caudal.operators import (
+    fill,
+    graphs,
+    intervals,
+    joins,
+    ordering,
+    quality,
+    quantiles,
+    similarity,
+)
+from caudal.operators.neighbours import events_following, events_nearby
 from caudal.operators.proximity import linked_groups
 from caudal.operators.similarity import near_matches
 from caudal.operators.versions import absent_from, latest
@@ -194,7 +203,8 @@ def test_buckets_make_up_each_window_exactly(spark):
 
 
 @pytest.mark.parametrize("id_step", [1, 2**55])
-def test_nearby_events_equal_comparing_all_pairs(cluster, id_step):
+@pytest.mark.parametrize("crowd", [256, 12, 0])
+def test_nearby_events_equal_comparing_all_pairs(cluster, id_step, crowd):
     draw, hour = random.Random(7), micros(timedelta(hours=1))
 
     def scatter(ids):
@@ -212,10 +222,45 @@ def test_nearby_events_equal_comparing_all_pairs(cluster, id_step):
         if near := [match for match in squares if match[0] <= 25]:
             expected.append((key, len(near), min(near)[1], math.sqrt(min(near)[0])))
     window = timedelta(hours=30), timedelta(hours=5)
-    found = events_nearby(table([*points, (99, None, 0, 0)]), table(events), 5, *window)
+    found = events_nearby(table([*points, (99, None, 0, 0)]), table(events), 5, *window, crowd)
+    assert tuples(found) == expected
+
+    expected = []
+    for key, x, y, t in points:
+        near = [it for it in events if math.dist((x, y), it[1:3]) <= 4.5 and 0 < it[3] - t <= 50]
+        if later := [(it[3] - t, it[0]) for it in near]:
+            expected.append((key, len(later), min(later)[1], min(later)[0] * hour))
+    found = events_following(table(points), table(events), 4.5, timedelta(hours=50), crowd=crowd)
     assert tuples(found) == expected
 
 
+def test_unique_keys_get_no_salt_and_a_hot_one_as_much_as_it_needs(spark):
+    keys = spark.range(1_000_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        unique, skewed = (joins.ways_to_spread(keys, [name]) for name in keys.columns)
+    assert tuples(keys.select(unique, F.col("key") == -1, skewed).distinct()) == [
+        (1, False, 1),
+        (1, True, 32),
+    ]
+
+
+def test_names_with_a_common_first_word_stay_balanced_and_are_all_found(cluster, monkeypatch):
+    joined = []
+
+    def watched_join(*arguments):
+        joined.append(joins.salted_join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(similarity, "salted_join", watched_join)
+    known = cluster.range(9000).selectExpr("if(id % 3 = 0, 'SAN ', '') || id")
+    names = small_table(cluster, [("SAN",)], "name string")
+    with settings(cluster, {"spark.sql.shuffle.partitions": "100"}):
+        assert near_matches(names, known).count() == near_matches(known, names).count() == 3000
+        for pairs in (joined[0], joined[3]):
+            loads = tuples(pairs.groupBy(F.spark_partition_id()).count())
+            assert max(load for _, load in loads) < 1000
+
+
 def test_no_near_match_is_missed(spark):
     spellings = {"".join(chars).strip() for n in range(1, 6) for chars in product("AÑ ", repeat=n)}
     names = sorted(name for name in spellings if name and "  " not in name)
