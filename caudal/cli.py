@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.jobs.client import write_client_view, write_forecast
 from caudal.jobs.leads import LeadBook
 from caudal.jobs.loads import CurrentReadings, CurrentReports, ZoneStatus
 from caudal.jobs.master import IncrementalMaster, write_master
@@ -21,7 +22,7 @@ from caudal.jobs.validation import validate_consumption
 from caudal.plans.finance import TARIFF
 from caudal.plans.master import activity, master_table
 from caudal.plans.scoring import Settings
-from caudal.queries.catalog import all_queries
+from caudal.queries.catalog import all_queries, parameters_for
 from caudal.session import build_session, local_session
 from caudal.sources.datasets import Dataset, read_any
 from caudal.sources.exports import CsvExport, export_csv
@@ -95,6 +96,8 @@ def _parser() -> ArgumentParser:
     train = command("train", _train, "data", "models")
     rate = command("rate", _rate, "data", "models", "out")
     report = command("report", _report, "data", "out")
+    view = command("client-view", _client_view, "data", "out")
+    forecast = command("forecast", _forecast, "data", "out")
     command("validate", _validate, "data", "out")
     command("merge", _merge, "data", "table", kinds=list(STORES))
     command("leads", _leads, "data", "out")
@@ -113,9 +116,12 @@ def _parser() -> ArgumentParser:
         yearly.add_argument("--year", type=int, help="default: all years")
     for shown in (query, show):
         shown.add_argument("--out", help="write all rows here as CSV instead of showing the first")
+    for priced in (refresh, view):
+        priced.add_argument("--tariff", type=float, default=TARIFF, help="price per m³")
     update.add_argument("--load", required=True, help="a name; a load is only ever applied once")
     refresh.add_argument("--until", choices=STAGES, default=STAGES[-1])
-    refresh.add_argument("--tariff", type=float, default=TARIFF, help="price per m³")
+    forecast.add_argument("--cut-off", type=date.fromisoformat, required=True, help="first period")
+    query.add_argument("--set", action="append", metavar="NAME=VALUE", help="a query's parameter")
     report.add_argument("--only", action="append", choices=list(REPORTS))
     stream.add_argument("--year", type=int, default=date.today().year, help="for risk and alerts")
     stream.add_argument("--models", help="for risk")
@@ -176,6 +182,16 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         _announce(write_report(_dataset(spark, options), name, options.out))
 
 
+def _client_view(spark: SparkSession, options: Namespace) -> None:
+    """Write the zone ranking with the money at risk, the alerts and the unaccounted water."""
+    _announce(write_client_view(_dataset(spark, options), options.out, options.tariff))
+
+
+def _forecast(spark: SparkSession, options: Namespace) -> None:
+    """Forecast each zone's billed water for three periods, and report the errors so far."""
+    _announce(write_forecast(_dataset(spark, options), options.out, options.cut_off))
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Accept or quarantine each consumption record."""
     verdicts = validate_consumption(_dataset(spark, options), options.out)
@@ -221,7 +237,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
-    _deliver(all_queries()[options.kind](spark, options.data), options)
+    query = all_queries()[options.kind]
+    _deliver(query(spark, options.data, **parameters_for(query, options.set or [])), options)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:

@@ -87,7 +87,7 @@ def incidents(
     Two reports are linked when at most `radius_m` and `gap` apart.
     """
     reported = current_reports(reports, "este_m", "norte_m", "fecha_reporte")
-    return linked_groups(_points(reported, "folio", "fecha_reporte"), radius_m, gap).select(
+    return linked_groups(as_points(reported, "folio", "fecha_reporte"), radius_m, gap).select(
         F.col("id").alias("folio"),
         F.col("group_id").alias("incident_id"),
         F.col("group_points").alias("incident_reports"),
@@ -106,8 +106,8 @@ def spikes_near_reports(
     found = materialize(spikes(usable_readings(consumption, "este_m", "norte_m", "fecha_lectura")))
     reported = current_reports(reports, "este_m", "norte_m", "fecha_reporte")
     nearby = events_nearby(
-        _points(found, "id_lectura", "fecha_lectura"),
-        _points(reported, "folio", "fecha_reporte"),
+        as_points(found, "id_lectura", "fecha_lectura"),
+        as_points(reported, "folio", "fecha_reporte"),
         radius_m,
         before,
         after,
@@ -186,11 +186,12 @@ def map_cells(consumption: DataFrame, reports: DataFrame, cell_m: int = 1000) ->
     )
 
 
-def _points(rows: DataFrame, key: str, time: str) -> DataFrame:
+def as_points(rows: DataFrame, key: str, time: str, *columns: str) -> DataFrame:
     """The rows as points for the spatial operators; `x` is null where the place is unknown."""
     return rows.select(
         F.col(key).alias("id"),
         F.when(has_place(), F.col("este_m")).cast("long").alias("x"),
         F.col("norte_m").cast("long").alias("y"),
         epoch_micros(time).alias("t"),
+        *columns,
     )

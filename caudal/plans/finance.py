@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from caudal.functions.numbers import finite, format_money, is_positive, is_quantity, percent
 from caudal.operators.joins import salted_join
 from caudal.operators.ordering import with_running_sums
-from caudal.plans.analyses import critical_alerts, excess_volume, latest_analyses, net_deviation
+from caudal.plans.analyses import (
+    critical_alerts,
+    excess_volume,
+    latest_analyses,
+    net_deviation,
+    zone_ranking,
+)
+from caudal.plans.balance import network_efficiency
 
 # The price of a cubic metre where the caller names none.
 TARIFF = 18.0
@@ -29,6 +36,28 @@ def client_summary(analyses: DataFrame, tariff: float) -> DataFrame:
     )
 
 
+def client_view(
+    analyses: DataFrame, supply: DataFrame, consumption: DataFrame, tariff: float
+) -> DataFrame:
+    """The ranked zones with their priced deviations, and on each row the figures of the network.
+
+    Those are the money at risk and the critical alerts of the zones' latest analyses, and the
+    percentage of all water supplied that isn't billed.
+    """
+    zones = zone_ranking(analyses)
+    figures = client_summary(latest_analyses(analyses), tariff).drop("m3_totales", "m3_exceso")
+    unaccounted = network_efficiency(supply, consumption).where("category = 'unaccounted'")
+    return zones.withColumn("figures", figures.select(F.struct("*")).scalar()).select(
+        "alcaldia",
+        "ranking",
+        "riesgo",
+        "desviacion_consumo",
+        (F.col("desviacion_consumo") * tariff).alias("impacto"),
+        "figures.*",
+        unaccounted.select("share_pct").scalar().alias("anc_porcentaje"),
+    )
+
+
 def economic_impact(analyses: DataFrame, tariff: float) -> DataFrame:
     """Each zone's latest deviation at the tariff; negative where it uses less than expected."""
     volume = finite("desviacion_consumo")

@@ -27,18 +27,23 @@ LOOKBACK = 6
 
 def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = LOOKBACK) -> DataFrame:
     """The usable `readings` above `factor` times the median of the meter's last `lookback`."""
-    volume, baseline = F.col("consumo_total"), F.col("baseline_m3")
+    volume = F.col("consumo_total")
     return (
         _with_earlier(readings, lookback)
         # Most readings are ruled out by the lowest earlier one, which needs no sorting.
         .where(volume > F.array_min("_earlier") * factor)
         .withColumn("baseline_m3", _median_of_earlier())
-        .where((baseline > 0) & (volume > baseline * factor))
-        .withColumn("ratio", F.try_divide(volume, baseline))
+        .where(is_spike(factor))
+        .withColumn("ratio", F.try_divide(volume, "baseline_m3"))
         .drop("_earlier")
     )
 
 
+def is_spike(factor: float = 2.0) -> Column:
+    """Whether a reading exceeds `factor` times its `baseline_m3`, which must be above 0."""
+    return (F.col("baseline_m3") > 0) & (F.col("consumo_total") > F.col("baseline_m3") * factor)
+
+
 def meter_spikes(consumption: DataFrame, factor: float = 2.0) -> DataFrame:
     """Readings far above the meter's own recent use, the usual sign of a leak."""
     return spikes(usable_readings(consumption), factor).select(
@@ -48,6 +53,11 @@ def meter_spikes(consumption: DataFrame, factor: float = 2.0) -> DataFrame:
 
 def zero_runs(consumption: DataFrame, min_periods: int = 3, period_months: int = 2) -> DataFrame:
     """Unbroken runs of periods in which a meter billed exactly nothing, with its last real use."""
+    return runs_of_zeros(current_readings(consumption), min_periods, period_months)
+
+
+def runs_of_zeros(current: DataFrame, min_periods: int = 3, period_months: int = 2) -> DataFrame:
+    """`zero_runs` from readings that are current already."""
     history = Window.partitionBy("id_toma").orderBy("periodo")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     is_zero = F.col("consumo_total").eqNullSafe(0)
@@ -55,8 +65,7 @@ def zero_runs(consumption: DataFrame, min_periods: int = 3, period_months: int =
     continues = F.lag(F.when(is_zero, month)).over(history).eqNullSafe(month - period_months)
     real_use = F.when(is_positive("consumo_total"), F.col("consumo_total"))
     return (
-        current_readings(consumption)
-        .withColumn("start", F.when(~continues, F.col("periodo")))
+        current.withColumn("start", F.when(~continues, F.col("periodo")))
         .withColumns(
             {
                 "first_period": F.max("start").over(so_far),

@@ -34,7 +34,12 @@ def current_readings(consumption: DataFrame, *columns: str) -> DataFrame:
 
 def usable_readings(consumption: DataFrame, *columns: str) -> DataFrame:
     """Current readings with a finite volume that isn't negative. No older record stands in."""
-    return current_readings(consumption, *columns).where(is_quantity("consumo_total"))
+    return only_usable(current_readings(consumption, *columns))
+
+
+def only_usable(current: DataFrame) -> DataFrame:
+    """`usable_readings` from readings that are current already."""
+    return current.where(is_quantity("consumo_total"))
 
 
 def consumption_by_zone(consumption: DataFrame, aliases: DataFrame) -> DataFrame:

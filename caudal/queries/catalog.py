@@ -1,7 +1,10 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +31,25 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_for(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read texts like 'tariff=21.5' as arguments of a query, each in the type of its default.
+
+    Dates and times are in ISO format, spans of time in hours, and anything else is JSON.
+    """
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        known = ", ".join(defaults) or "none"
+        raise ValueError(f"{query.__name__} has no parameter {unknown[0]}; it has {known}")
+    return {name: _parsed_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _parsed_like(default: object, text: str) -> object:
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    if isinstance(default, timedelta):
+        return timedelta(hours=float(text))
+    return replace(default, **json.loads(text)) if is_dataclass(default) else json.loads(text)

@@ -1,9 +1,13 @@
 """Billed water, from single meters up to the whole network."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.jobs import validation
-from caudal.plans import meters, readings
+from caudal.jobs.client import write_forecast
+from caudal.plans import meters, readings, repairs, seasons
+from caudal.plans.tariffs import SCHEDULE, Schedule, bill_readings
 from caudal.session import work_folder
 from caudal.sources.datasets import Dataset
 
@@ -66,3 +70,30 @@ def segment_meters(spark: SparkSession, folder: str) -> DataFrame:
 def score_meters(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter's isolation score and outlier label."""
     return meters.score_meters(Dataset(spark, folder).read("consumo"))
+
+
+def block_tariff_billing(
+    spark: SparkSession, folder: str, schedule: Schedule = SCHEDULE
+) -> DataFrame:
+    """Every meter's use in each period, priced by the rising blocks of its kind of use."""
+    return bill_readings(Dataset(spark, folder).read("consumo"), schedule)
+
+
+def inspection_worklist(
+    spark: SparkSession, folder: str, schedule: Schedule = SCHEDULE
+) -> DataFrame:
+    """Per zone, the meters to visit in order, with the water and the money at stake."""
+    sources = Dataset(spark, folder).read_all("consumo", "aliases")
+    return repairs.inspection_worklist(*sources, schedule)
+
+
+def estimate_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's likely use in the periods without a usable reading."""
+    return seasons.estimate_missing_readings(Dataset(spark, folder).read("consumo"))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, folder: str, cut_off: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Each zone's billed water in the three periods from the cut-off, as forecast and as billed."""
+    return write_forecast(Dataset(spark, folder), work_folder(spark, "forecast"), cut_off).read()

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions import risk
-from caudal.plans import administration, analyses, diagnostics, faults, finance
-from caudal.session import materialize
+from caudal.jobs.client import write_client_view
+from caudal.plans import administration, analyses, diagnostics, faults, finance, repairs
+from caudal.plans.tariffs import SCHEDULE, Schedule
+from caudal.session import materialize, work_folder
 from caudal.sources.datasets import Dataset
 
 
@@ -20,6 +22,11 @@ def client_summary(spark: SparkSession, folder: str, tariff: float = finance.TAR
     return finance.client_summary(Dataset(spark, folder).read("anomalias"), tariff)
 
 
+def client_view(spark: SparkSession, folder: str, tariff: float = finance.TARIFF) -> DataFrame:
+    """The zone ranking with the money at risk, critical alerts and unaccounted water, as written."""
+    return write_client_view(Dataset(spark, folder), work_folder(spark, "view"), tariff).read()
+
+
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the key, not-null and length rules in the stored tables and the forms."""
     data = Dataset(spark, folder)
@@ -80,6 +87,17 @@ def repair_priority(spark: SparkSession, folder: str, target_pct: float = 80.0)
     return finance.repair_priority(Dataset(spark, folder).read("anomalias"), target_pct)
 
 
+def repair_payback(
+    spark: SparkSession,
+    folder: str,
+    terms: repairs.RepairTerms = repairs.RepairTerms(),
+    schedule: Schedule = SCHEDULE,
+) -> DataFrame:
+    """The cost, saving and return of repairing each zone with excess use, quickest payback first."""
+    sources = Dataset(spark, folder).read_all("anomalias", "consumo", "reportes", "aliases")
+    return repairs.repair_payback(*sources, terms, schedule)
+
+
 def analysis_history(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's figures for each analysis run."""
     return analyses.analysis_history(Dataset(spark, folder).read("anomalias"))

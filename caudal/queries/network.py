@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.jobs.reports import write_report
-from caudal.plans import balance, causes, faults, reservoirs
+from caudal.plans import balance, causes, faults, repairs, reservoirs
 from caudal.plans.master import REGISTER, ZoneRegister
 from caudal.session import work_folder
 from caudal.sources.datasets import Dataset
@@ -66,6 +66,13 @@ def repair_times(spark: SparkSession, folder: str) -> DataFrame:
     return faults.repair_times(*Dataset(spark, folder).read_all("reportes", "aliases"))
 
 
+def failed_repairs(
+    spark: SparkSession, folder: str, radius_m: float = 100, within: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Repairs that may not have held, since the same kind of fault was reported there again."""
+    return repairs.failed_repairs(Dataset(spark, folder).read("reportes"), radius_m, within)
+
+
 def report_incidents(
     spark: SparkSession, folder: str, radius_m: float = 100, gap: timedelta = timedelta(hours=72)
 ) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every spelling of a zone or of a kind of fault, with its normal form.
+-- Every spelling of a zone or of a kind of fault or use, with its normal form.
 SELECT raw_name,
        nullif(trim(regexp_replace(
            upper(replace(strip_accents(raw_name), 'ß', 'ss')), '[\s\p{Z}\x{0B}\x{85}]+', ' ', 'g'
@@ -13,4 +13,5 @@ FROM (
     UNION SELECT alcaldia FROM aliases
     UNION SELECT variante FROM aliases
     UNION SELECT tipo_falla FROM reportes
+    UNION SELECT uso FROM consumo
 )

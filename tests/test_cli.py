@@ -112,3 +112,19 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward, tmp_path):
 def test_a_failure_is_reported_by_status_and_message(spark, tmp_path, capsys):
     assert main(["refresh", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "Stage master failed: No superficie" in capsys.readouterr().err
+
+
+def test_the_client_view_is_overwritten_with_another_tariff(spark, awkward, tmp_path):
+    for tariff in (18, 2):
+        run("client-view", awkward, tmp_path, "--tariff", tariff)
+    rows, expected = csv_rows(tmp_path), stated_result(awkward, "client_view")
+    assert len(rows) == expected.num_rows and list(rows[0]) == expected.column_names
+    assert float(rows[0]["dinero_exceso"]) == pytest.approx(expected["dinero_exceso"][0].as_py() / 9)
+
+
+def test_a_query_takes_its_parameters(spark, awkward, tmp_path, capsys):
+    terms, prices = 'terms={"base_cost": 7, "cost_per_leak": 0, "tariff": 3}', "schedule={}"
+    run("query", "repair_payback", awkward, "--set", terms, "--set", prices, "--out", tmp_path)
+    assert {(row["repair_cost"], row["tariff"]) for row in csv_rows(tmp_path)} == {("7.0", "3.0")}
+    assert main(["query", "client_summary", awkward, "--set", "price=1"]) == 1
+    assert "no parameter price; it has tariff" in capsys.readouterr().err

@@ -10,7 +10,7 @@ from caudal.plans import finance
 from caudal.queries import dashboards, network
 from caudal.sources.datasets import Dataset
 from tests.awkward_data import PERIODS
-from tests.helpers import assert_same, stated_result, tuples, write_dataset
+from tests.helpers import assert_same, sample_folder, stated_result, tuples, write_dataset
 
 LOADED = {"fecha_carga": datetime(2026, 1, 1)}
 
@@ -60,6 +60,14 @@ def test_losses_agree_with_the_water_balance_on_awkward_rows(spark, awkward):
     assert found.leak_share.between(0, 1).all()
 
 
+def test_the_cause_of_a_loss_follows_from_the_returned_columns(spark):
+    found = network.leak_or_theft(spark, sample_folder("sf0.01")).toArrow().to_pandas()
+    is_theft = found.cause == "theft"
+    assert (is_theft == (found.theft_index > found.leak_index)).all()
+    signs = np.where(is_theft, found.filter(regex="theft_r|meter_").sum(axis=1), found.leak_reports)
+    assert (found.has_evidence == (signs > 0)).all() and not found.has_evidence.all()
+
+
 def test_many_scenarios_are_unfolded_pack_by_pack(spark, awkward):
     analyses, scenarios = Dataset(spark, awkward).read_all("anomalias", "scenarios")
     found = finance.savings_scenarios(analyses, scenarios, pack_size=2)
