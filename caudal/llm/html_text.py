@@ -57,7 +57,7 @@ def read_html(markup: str) -> Page:
         lines[-1].append(markup[at : tag.start()])
         at = tag.end()
         name, inside = (tag["raw"] or tag["name"] or "").lower(), tag["raw_inside"] or tag["inside"]
-        if name == "title" and page.title is None:
+        if name == "title" and tag["raw"] and page.title is None:
             page.title = _plain(tag["content"])
             lines.append([tag["content"]])
         if name in _BLOCKS:
