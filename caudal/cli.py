@@ -23,7 +23,7 @@ from caudal.plans.finance import TARIFF
 from caudal.plans.master import activity, master_table
 from caudal.plans.scoring import Settings
 from caudal.queries.catalog import all_queries, parameters_for
-from caudal.session import build_session, local_session
+from caudal.session import build_session, local_session, scratch
 from caudal.sources.datasets import Dataset, read_any
 from caudal.sources.exports import CsvExport, export_csv
 from caudal.sources.tables import Load, Table
@@ -64,7 +64,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("caudal").setLevel(logging.INFO)
     try:
-        options.run(local_session() if options.local else build_session(), options)
+        spark = local_session() if options.local else build_session()
+        with scratch(spark):
+            options.run(spark, options)
     except (OSError, ValueError, StageFailed, PySparkException) as error:
         print(f"caudal: {error}", file=sys.stderr)
         return 1
@@ -140,7 +142,7 @@ def _update_master(spark: SparkSession, options: Namespace) -> None:
     data = _dataset(spark, options)
     master = IncrementalMaster(data, options.out)
     master.apply(activity(*data.read_all("consumo", "reportes")), Load(options.load))
-    _announce(master.master)
+    _announce(master.master.log)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:

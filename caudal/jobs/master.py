@@ -1,27 +1,36 @@
 """Writing the master table, from scratch or load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caudal import schemas
-from caudal.operators.fill import fill_with_zero
 from caudal.operators.unions import union_all
 from caudal.plans.master import (
     MASTER,
+    MEASURES,
     REGISTER,
     TOTALS,
+    ZERO_FILLED,
     ZoneRegister,
     combine_sources,
-    fill_gaps,
     master_table,
     totals_by_spelling,
     with_ratios,
 )
+from caudal.plans.zones import sum_by_zone
+from caudal.session import materialize
 from caudal.sources.datasets import Dataset, read_source
 from caudal.sources.exports import CsvExport, export_csv
+from caudal.sources.keyed_tables import KeyedTable
 from caudal.sources.tables import Load, Table
 
 _NEW_ROWS = schemas.schema(new_consumo_rows=schemas.LONG, new_report_rows=schemas.LONG)
+_AMOUNTS = StructType([*TOTALS, *_NEW_ROWS])
+_MARKS = schemas.schema(changed_in=schemas.LONG, follows_means=schemas.FLAG)
+_MEAN_FILLED = [name for name in MEASURES if name not in ZERO_FILLED]
 _UNUSED_BY_MODELS = ("vocacion_principal", "superficie_km2")
 
 
@@ -42,30 +51,104 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 class IncrementalMaster:
     """A stored master that takes in new consumption and reports without reading earlier ones.
 
-    Beside the master lie the running totals per spelling, which are never filled. The master is
-    derived from them after each load, so its means follow the totals, and a new alias or zone also
-    applies to what came before. `data` gives the areas, the census and the aliases.
+    The table `master` holds the zones with their gaps, and a load writes only the zones that it
+    names. Each commit notes the running sums of the measures, whose means fill the gaps on reading.
+
+    The table `totals` keeps the amounts per spelling. Every `fold_every` loads, and whenever the
+    areas, census or aliases of `data` have changed, the master is derived from them anew, so a new
+    alias or zone also applies to what came before.
     """
 
-    def __init__(self, data: Dataset, folder: str):
+    def __init__(self, data: Dataset, folder: str, fold_every: int = 24):
+        zone = StructType([*MASTER, *_NEW_ROWS, *_MARKS])
+        self.fold_every = fold_every
         self.register = ZoneRegister(*data.read_all(*REGISTER))
-        self.totals = Table(data.spark, f"{folder}/totals", StructType([*TOTALS, *_NEW_ROWS]))
-        self.master = Table(data.spark, f"{folder}/master", StructType([*MASTER, *_NEW_ROWS]))
+        self.totals = Table(data.spark, f"{folder}/totals", _AMOUNTS)
+        self.master = KeyedTable(data.spark, f"{folder}/master", zone, ["alcaldia"], None, fold_every)
 
     def apply(self, activity: DataFrame, load: Load) -> None:
         """Add a load's `activity`, unless it has been added. A stopped load is completed."""
         if not self.totals.has(load):
-            new = activity.selectExpr(
-                "* EXCEPT (consumo_rows)",
-                "consumo_rows AS new_consumo_rows",
-                "total_reportes AS new_report_rows",
-            )
-            earlier = self.totals.read().drop(*_NEW_ROWS.names)
-            self.totals.replace(totals_by_spelling(union_all(earlier, new)), load)
-        if not self.master.has(load):
-            master = fill_gaps(with_ratios(combine_sources(self.register, self.totals.read())))
-            self.master.replace(fill_with_zero(master, _NEW_ROWS.names), load)
+            self._add_to_totals(activity, load)
+        totals, notes = self.totals.head(), self.master.log.head().notes
+        behind = totals.version - notes.get("totals", 0)
+        if behind == 1 and not totals.is_whole and notes["register"] == self._register_digest:
+            self._update_zones(totals.version, notes["sums"])
+        elif behind:
+            self._derive_zones(totals.version)
 
     def read(self) -> DataFrame:
         """The master, with each zone's consumption and report rows in the last load."""
-        return self.master.read()
+        is_new = self._changed_last()
+        new_rows = [F.when(is_new, F.col(name)).otherwise(0).alias(name) for name in _NEW_ROWS.names]
+        return self.master.read().select(*MASTER.names, *new_rows)
+
+    def read_moved(self) -> DataFrame:
+        """The zones that the last load changed, or whose gaps it may have filled differently."""
+        return self.master.read().where(self._changed_last() | F.col("follows_means"))
+
+    def was_derived_anew(self) -> bool:
+        """Whether the last load wrote all zones, so that some may have gone."""
+        return self.master.log.head().is_whole
+
+    def _changed_last(self) -> Column:
+        return F.col("changed_in") == self.master.log.head().notes.get("totals", 0)
+
+    def _add_to_totals(self, activity: DataFrame, load: Load) -> None:
+        new = activity.selectExpr(
+            "* EXCEPT (consumo_rows)",
+            "consumo_rows AS new_consumo_rows",
+            "total_reportes AS new_report_rows",
+        )
+        if len(self.totals.folders()) < self.fold_every:
+            self.totals.append(totals_by_spelling(new), load)
+        else:
+            self.totals.expire()
+            earlier = self.totals.read().select(*TOTALS.names)
+            self.totals.replace(totals_by_spelling(union_all(earlier, new)), load)
+
+    def _derive_zones(self, version: int) -> None:
+        last_rows = self.totals.read_last_change().select("alcaldia", *_NEW_ROWS.names)
+        amounts = union_all(self.totals.read().select(*TOTALS.names), last_rows)
+        zones = materialize(_marked(combine_sources(self.register, amounts), version))
+        self.master.replace(zones, notes=self._notes(version, zones.withColumn("sign", F.lit(1)), {}))
+
+    def _update_zones(self, version: int, sums: dict) -> None:
+        amounts = _AMOUNTS.names[1:]
+        gains = {f"more_{name}": F.col(name) for name in amounts}
+        gained = materialize(sum_by_zone(self.totals.read_last_change(), self.register.aliases, gains))
+        before = materialize(self.master.matching(gained.select("alcaldia")).join(gained, "alcaldia"))
+        after = {name: F.col(f"more_{name}") for name in amounts}
+        for name in TOTALS.names[1:]:
+            after[name] = F.coalesce(after[name] + F.col(name), after[name], name)
+        zones = _marked(before.withColumns(after), version)
+        signed = union_all(zones.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1)))
+        self.master.upsert(zones, notes=self._notes(version, signed, sums))
+
+    def _notes(self, version: int, signed: DataFrame, sums: dict) -> dict:
+        """A commit's notes, once zones have been added to the `sums` or taken out by their `sign`."""
+        changes = signed.selectExpr(
+            *[f"array(sum(nvl2({name}, sign, 0)), sum(sign * {name}))" for name in _MEAN_FILLED]
+        ).first()
+        sums = {
+            name: [earlier + (more or 0.0) for earlier, more in zip(sums.get(name, (0, 0)), change)]
+            for name, change in zip(_MEAN_FILLED, changes)
+        }
+        means = {name: total / count if count else 0.0 for name, (count, total) in sums.items()}
+        return {
+            "totals": version,
+            "register": self._register_digest,
+            "sums": sums,
+            "defaults": means | dict.fromkeys([*ZERO_FILLED, *_NEW_ROWS.names], 0),
+        }
+
+    @cached_property
+    def _register_digest(self) -> str:
+        hashes = [table.selectExpr("cast(xxhash64(*) AS decimal(20)) AS hash") for table in self.register]
+        return str(union_all(*hashes).agg(F.sum("hash")).first()[0])
+
+
+def _marked(zones: DataFrame, version: int) -> DataFrame:
+    """Add the ratios and marks. Of the means that fill gaps, loads move only those of consumption."""
+    marks = {"changed_in": F.lit(version), "follows_means": F.isnull("consumo_per_capita")}
+    return with_ratios(zones).withColumns(marks)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caudal.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch folders")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -95,7 +99,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _SCRATCH_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that a `with` block makes when it ends, and no others.
+
+    DataFrames from the block may rest on them, so write out inside it what is to be kept.
+    """
+    made = []
+    outer = _SCRATCH_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(outer)
+        for folder in made:
+            Files(spark).discard(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -133,7 +155,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -19,8 +19,8 @@ _BASE = 0
 class KeyedTable:
     """A base of rows plus later changes to them; a key's last change is its current row.
 
-    Every `fold_every` commits the changes are folded into the base, which keeps reads cheap.
-    Keys are never null, and `partition_by` is one of the key's columns.
+    A partition that has taken `fold_every` writes is folded into a new base, which keeps reads
+    cheap. Keys are never null, and `partition_by` is one of the key's columns.
     """
 
     def __init__(
@@ -48,25 +48,41 @@ class KeyedTable:
         return self.log.has(load)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        log = self.log.read()
-        return self._fold(log) if self.log.head().version > 1 else log.drop(_CHANGE, _LIVE)
+        """The current rows. If the last writer noted `defaults` for columns, they fill the gaps."""
+        head, log = self.log.head(), self.log.read()
+        current = self._fold(log) if head.version > 1 else log.drop(_CHANGE, _LIVE)
+        return current.fillna(head.notes["defaults"]) if "defaults" in head.notes else current
 
     def read_last_change(self) -> DataFrame:
         """The rows that the latest change inserted or updated."""
         return self.log.read_last_change().where(_LIVE).drop(_CHANGE, _LIVE)
 
-    def changed_keys(self) -> DataFrame:
-        """The keys that the latest change inserted, updated or removed."""
-        return self.log.read_last_change().select(*self.key)
+    def matching(self, keys: DataFrame, among: Column | bool = True) -> DataFrame:
+        """The current rows, as stored, that agree with a row of `keys` in some of the key columns.
+
+        `among` is a further condition on key columns. `keys` are read twice.
+        """
+        history = self._history(keys).where(F.lit(among))
+        return latest(history, self.key, [_CHANGE]).where(_LIVE).drop(_CHANGE, _LIVE)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`, which has some of the key columns."""
-        return latest(self._history(keys), self.key, [_CHANGE]).where(_LIVE).drop(_CHANGE, _LIVE)
+    def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
+        """Make `rows`, one per key, the whole table."""
+        self.log.expire()
+        self.log.replace(self._as_base(rows), load, notes)
 
-    def upsert(self, rows: DataFrame, load: Load | None = None, keep: Column | bool = True) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        keep: Column | bool = True,
+        notes: dict | None = None,
+    ) -> None:
         """Insert or replace `rows`, one per key. A row that fails `keep` removes its key."""
-        self._record(rows.withColumn(_LIVE, F.lit(keep).eqNullSafe(True)), load)
+        self._record(rows.withColumn(_LIVE, F.lit(keep).eqNullSafe(True)), load, notes)
+
+    def follow(self, other: "KeyedTable", condition: Column, load: Load | None = None) -> None:
+        """Repeat the latest change of another table, for the rows that meet `condition`."""
+        self._record(other.log.read_last_change().where(condition), load)
 
     def merge_latest(self, rows: DataFrame, order: Sequence[str], load: Load | None = None) -> None:
         """Upsert each key's row with the highest `order`, unless the stored one is as high.
@@ -77,7 +93,7 @@ class KeyedTable:
         values = [*order, *(name for name in rows.columns if name not in (*self.key, *order))]
         version, is_stored = F.struct(*values), F.isnotnull(_CHANGE)
         stored = F.max(F.when(is_stored, F.struct(_CHANGE, _LIVE, version.alias("version"))))
-        history = self._history(rows.select(*self.key)).where(self._spanned_by(rows))
+        history = self._history(rows.select(*self.key))
         contest = (
             union_all(rows, history)
             .groupBy(*self.key)
@@ -89,35 +105,26 @@ class KeyedTable:
         winners = contest.where("replaced IS NULL OR offered > replaced")
         self.upsert(winners.select(*self.key, "offered.*", "replaced"), load)
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame, load: Load | None = None) -> None:
-        """Make `rows` the only rows that match `keys`; the others that did are removed."""
-        removals = self.matching(keys).select(*self.key, F.lit(False).alias(_LIVE))
-        kept = rows.select(*self.columns, F.lit(True).alias(_LIVE))
-        self._record(latest(union_all(kept, removals), self.key, [_LIVE]), load)
-
     def _history(self, keys: DataFrame) -> DataFrame:
         log = self.log.read()
         if not self.exists():
             return log
-        return log.where(self.log.touched_by(keys)).join(keys.distinct(), keys.columns, "left_semi")
-
-    def _spanned_by(self, rows: DataFrame) -> Column:
-        """The range of a serial key in `rows`, by which Parquet skips the older files."""
-        if len(self.key) > 1 or dict(rows.dtypes)[self.key[0]] != "bigint" or not self.exists():
-            return F.lit(True)
-        serial = F.col(self.key[0])
-        return serial.between(*rows.agg(F.min(serial), F.max(serial)).first())
+        return log.where(self.log.around(keys)).join(keys.distinct(), keys.columns, "left_semi")
 
-    def _record(self, changes: DataFrame, load: Load | None) -> None:
+    def _record(self, changes: DataFrame, load: Load | None, notes: dict | None = None) -> None:
+        self.log.compact(lambda log: self._as_base(self._fold(log)), self.fold_every)
         version = self.log.head().version
-        if version and version % self.fold_every == 0:
-            log = self.log.read()
-            changed = log.where(self.log.touched_by(log.where(F.col(_CHANGE) > _BASE)))
-            base = self._fold(changed).withColumns({_CHANGE: F.lit(_BASE), _LIVE: F.lit(True)})
-            self.log.replace_partitions(base)
         if version == _BASE:
             changes = changes.where(_LIVE)
-        self.log.append(changes.withColumn(_CHANGE, F.lit(version)), load)
+        self.log.append(self._in_key_order(changes.withColumn(_CHANGE, F.lit(version))), load, notes)
+
+    def _as_base(self, rows: DataFrame) -> DataFrame:
+        return self._in_key_order(rows.withColumns({_CHANGE: F.lit(_BASE), _LIVE: F.lit(True)}))
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let a search for a range of keys skip most of their pages."""
+        partition_first = sorted(self.key, key=lambda name: name != self.log.partition_by)
+        return rows.sortWithinPartitions(*partition_first)
 
     def _fold(self, log: DataFrame) -> DataFrame:
         changes = log.where(F.col(_CHANGE) > _BASE)

@@ -2,12 +2,13 @@
 
 Spark writes each change to a new folder under the table's path. A small numbered commit file,
 created last, then names the folders that make up the table. A write that fails leaves no commit,
-so readers go on seeing the earlier rows. No file is ever changed or removed.
+so readers go on seeing the earlier rows. No file is ever changed.
 """
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, fields
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """What a table consists of after a change. Version 0 is a table never written."""
+    """What a table consists of after a change, with its writer's `notes`. Version 0 is unwritten."""
 
     version: int = 0
     schema: dict | None = None
@@ -40,6 +41,12 @@ class Commit:
     added: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     last_load: str | None = None
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether this change wrote all of the table's rows."""
+        return self.added == self.folders
 
 
 class Table:
@@ -61,6 +68,7 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self._files = Files(spark)
+        self._written: set[str] = set()
 
     def head(self) -> Commit:
         """The latest commit, found by bisection so that a long history is never listed."""
@@ -98,6 +106,12 @@ class Table:
         unused = sorted(set(self._files.names(f"{self.path}/write=*")) - in_use)
         return [f"{self.path}/{name}" for name in unused if name < f"write={head.version + 1:08d}"]
 
+    def expire(self) -> None:
+        """Remove the superseded folders that this object wrote. Those of other runs stay."""
+        for folder in self._written.intersection(self.superseded()):
+            self._files.discard(folder)
+            self._written.remove(folder)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later changes to the table don't affect the DataFrame."""
         head = self.head()
@@ -116,22 +130,47 @@ class Table:
         values = [row[0] for row in rows.select(partition).distinct().collect()]
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def around(self, keys: DataFrame) -> Column:
+        """`touched_by` for keys without nulls, narrowed to their ranges so that Parquet skips more."""
+        ranged = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
+        ranges = [F.array(F.min(name), F.max(name)) for name in ranged]
+        is_partitioned = self.partition_by in keys.columns
+        partitions = F.collect_set(self.partition_by if is_partitioned else F.lit(0))
+        values, *bounds = keys.agg(partitions, *ranges).first()
+        inside = F.col(self.partition_by).isin(values) if is_partitioned else F.lit(bool(values))
+        for name, (lowest, highest) in zip(ranged, bounds):
+            inside &= F.col(name).between(lowest, highest)
+        return inside
+
+    def replace(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Make `rows` the whole table."""
         head = self.head()
-        self._commit(head, [], *self._write(head, rows), load)
+        self._commit(head, [], *self._write(head, rows), load, notes)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, notes: dict | None = None) -> None:
         """Add `rows` to the table."""
         head = self.head()
-        self._commit(head, head.folders, *self._write(head, rows), load)
+        self._commit(head, head.folders, *self._write(head, rows), load, notes)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame], writes: int) -> None:
+        """Replace each partition that consists of `writes` or more by `combine` of its rows.
+
+        What the compaction before superseded is expired first, so its readers have had time.
+        """
+        head = self.head()
+        counts = Counter(map(_partition_of, head.folders))
+        due = [folder for folder in head.folders if counts[_partition_of(folder)] >= writes]
+        if due:
+            self.expire()
+            kept = [folder for folder in head.folders if folder not in due]
+            self._commit(head, kept, *self._write(head, combine(self._scan(head, due))), None)
 
     def replace_partitions(self, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the partitions that `rows` fall in and leave the others as they are stored."""
         head = self.head()
         added, schema = self._write(head, rows)
-        replaced = {folder.partition("/")[2] for folder in added}
-        kept = [folder for folder in head.folders if folder.partition("/")[2] not in replaced]
+        replaced = set(map(_partition_of, added))
+        kept = [folder for folder in head.folders if _partition_of(folder) not in replaced]
         self._commit(head, kept, added, schema, load)
 
     def _scan(self, head: Commit, folders: Sequence[str]) -> DataFrame:
@@ -150,6 +189,7 @@ class Table:
         folder = f"write={head.version + 1:08d}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         added = [folder]
+        self._written.add(target)
         rows.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by:
             partitions = self._files.names(f"{target}/{self.partition_by}=*")
@@ -157,7 +197,13 @@ class Table:
         return added, self.schema or rows.schema
 
     def _commit(
-        self, head: Commit, kept: list[str], added: list[str], schema: StructType, load: Load | None
+        self,
+        head: Commit,
+        kept: list[str],
+        added: list[str],
+        schema: StructType,
+        load: Load | None,
+        notes: dict | None = None,
     ) -> None:
         commit = Commit(
             version=head.version + 1,
@@ -166,8 +212,13 @@ class Table:
             added=added,
             loads={**head.loads, load.name: load.number} if load else head.loads,
             last_load=load.name if load else None,
+            notes=notes or head.notes,
         )
         self._files.create_json(self._commit_path(commit.version), asdict(commit))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

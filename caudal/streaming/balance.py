@@ -39,7 +39,8 @@ _SUMS = schema(records=LONG, exact_m3=DecimalType(38, 12), outsized_m3=DOUBLE)
 class RunningTotals:
     """The tables `ledger` and `totals`. Each takes a load in once, and the ledger does so first.
 
-    A batch appends its differences to the totals. Every `fold_every` batches they are summed in.
+    Both are stored by period. A batch appends its differences to the totals, and a period that has
+    taken `fold_every` of them is summed up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold_every: int = 24):
@@ -48,10 +49,10 @@ class RunningTotals:
         self.ledger = KeyedTable(
             spark, f"{folder}/ledger", ledger, _RECORD_KEY.names, "periodo", fold_every
         )
-        self.totals = Table(spark, f"{folder}/totals", StructType([*_GROUP, *_SUMS]))
+        self.totals = Table(spark, f"{folder}/totals", StructType([*_GROUP, *_SUMS]), "periodo")
 
     def take_in(self, records: DataFrame, load: Load) -> DataFrame:
-        """Merge a batch, reading only the periods of the ledger that it names.
+        """Merge a batch, reading only the periods and the ranges of meters and zones that it names.
 
         Returns the zones and periods that it changed, with their `meters`, `billed_m3` and
         `supplied_m3`. A side without records has a null volume.
@@ -60,11 +61,11 @@ class RunningTotals:
             incoming = materialize(records.select(*_RECORD_KEY.names, *_RECORD.names))
             self.ledger.merge_latest(incoming, READING_VERSION, load)
         if not self.totals.has(load):
-            if len(self.totals.folders()) >= self.fold_every:
-                self.totals.replace(_summed(self.totals.read()).where("records > 0"))
+            self.totals.compact(lambda rows: _summed(rows).where("records > 0"), self.fold_every)
             self.totals.append(_summed(_signed_entries(self.ledger.read_last_change())), load)
-        changed = self.totals.read_last_change()
-        return _sides(self.totals.read().join(changed, _ZONE_PERIOD, "left_semi"))
+        changed = self.totals.read_last_change().select(*_ZONE_PERIOD)
+        near = self.totals.read().where(self.totals.around(changed))
+        return _sides(near.join(changed, _ZONE_PERIOD, "left_semi"))
 
 
 class LiveBilling:
@@ -76,7 +77,9 @@ class LiveBilling:
         self.data = data
         self.folder = folder
         self.running = RunningTotals(data.spark, folder)
-        self.billing = KeyedTable(data.spark, f"{folder}/billing", _BILLING, _ZONE_PERIOD)
+        self.billing = KeyedTable(
+            data.spark, f"{folder}/billing", _BILLING, _ZONE_PERIOD, "periodo"
+        )
 
     def writer(self, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream."""
@@ -101,7 +104,7 @@ class LiveLosses:
         self.folder = folder
         self.limit_pct = limit_pct
         self.running = RunningTotals(data.spark, folder)
-        self.losses = KeyedTable(data.spark, f"{folder}/losses", _LOSS, _ZONE_PERIOD)
+        self.losses = KeyedTable(data.spark, f"{folder}/losses", _LOSS, _ZONE_PERIOD, "periodo")
 
     def writer(self, supply: DataFrame, consumption: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the two streams. Either side may arrive first."""
@@ -151,7 +154,8 @@ def _signed_entries(changes: DataFrame) -> DataFrame:
 
 
 def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_GROUP.names).agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+    sums = [F.sum(name).alias(name) for name in _SUMS.names]
+    return entries.groupBy(*_GROUP.names).agg(*sums).sortWithinPartitions("periodo", "alcaldia")
 
 
 def _sides(totals: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.grid import cell_of
 from caudal.functions.times import epoch_micros, micros
+from caudal.operators.unions import union_all
 from caudal.plans.zones import key_every_row
 from caudal.schemas import DATE, LONG, TEXT, TIME, schema
+from caudal.session import materialize
 from caudal.sources.datasets import Dataset
 from caudal.sources.keyed_tables import KeyedTable
 from caudal.sources.tables import Load
@@ -22,11 +24,13 @@ class DailyReports:
     FEEDS = ("reportes",)
 
     def __init__(self, data: Dataset, folder: str, grace: timedelta = timedelta(hours=168)):
-        day = schema(alcaldia=TEXT, report_date=DATE, reports=LONG, late_reports=LONG)
+        day = schema(alcaldia=TEXT, report_date=DATE, reports=LONG, late_reports=LONG, month=DATE)
         self.data = data
         self.folder = folder
         self.grace = grace
-        self.days = KeyedTable(data.spark, f"{folder}/days", day, ["alcaldia", "report_date"])
+        self.days = KeyedTable(
+            data.spark, f"{folder}/days", day, ["alcaldia", "report_date", "month"], "month"
+        )
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream.
@@ -46,21 +50,24 @@ class DailyReports:
                 F.explode(marks).alias("mark"),
             )
             .transform(first_seen)
-            .groupBy(*self.days.key)
+            .groupBy("alcaldia", "report_date")
             .agg(seen.alias("reports"), (seen - punctual).alias("late_reports"))
+            .withColumn("month", _month(F.col("report_date")))
         )
         return for_each_load(counts, self.folder, self.days.upsert)
 
     def read(self) -> DataFrame:
         """The counts as of the last batch."""
-        return self.days.read()
+        return self.days.read().drop("month")
 
 
 class ReportBursts:
     """Runs of at least `min_reports` reports in a zone, each within `gap` of the one before.
 
-    Reports are summed into slots as long as the gap, within which they all belong together. Bursts
-    are then strung from slots, so the busiest zone has no more to string than the calendar allows.
+    The table `runs` holds all runs, however short, by the month in which they end. A batch's reports
+    are summed into slots as long as the gap and strung together with the runs that they can reach,
+    so the busiest zone has no more to string than the calendar allows. Only the runs that gain a
+    report are written, and `bursts` follows the long ones.
     """
 
     FEEDS = ("reportes",)
@@ -68,58 +75,67 @@ class ReportBursts:
     def __init__(
         self, data: Dataset, folder: str, gap: timedelta = timedelta(hours=24), min_reports: int = 3
     ):
-        span = {"first_report": TIME, "last_report": TIME, "reports": LONG}
-        slot, burst = schema(alcaldia=TEXT, slot=LONG, **span), schema(alcaldia=TEXT, **span)
+        run = schema(alcaldia=TEXT, first_report=TIME, last_report=TIME, reports=LONG, month=DATE)
+        key = ["alcaldia", "last_report", "month"]
         self.data = data
         self.folder = folder
         self.gap = gap
         self.min_reports = min_reports
-        self.slots = KeyedTable(data.spark, f"{folder}/slots", slot, ["alcaldia", "slot"])
-        self.bursts = KeyedTable(
-            data.spark, f"{folder}/bursts", burst, ["alcaldia", "first_report"]
-        )
+        self.runs = KeyedTable(data.spark, f"{folder}/runs", run, key, "month")
+        self.bursts = KeyedTable(data.spark, f"{folder}/bursts", run, key, "month")
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the stream."""
+        placed = _placed_in_zone_and_time(reports, self.data.read("aliases"))
+        events = first_seen(placed.select("alcaldia", "folio", "fecha_reporte"))
+        return for_each_load(events, self.folder, self._take_in)
+
+    def read(self) -> DataFrame:
+        """The bursts as of the last batch, open ones included."""
+        return self.bursts.read().drop("month")
+
+    def _take_in(self, events: DataFrame, load: Load) -> None:
         slot = cell_of(epoch_micros("fecha_reporte"), micros(self.gap) + 1)
-        slots = (
-            _placed_in_zone_and_time(reports, self.data.read("aliases"))
-            .select("alcaldia", "folio", "fecha_reporte")
-            .transform(first_seen)
-            .groupBy("alcaldia", slot.alias("slot"))
-            .agg(
+        slots = materialize(
+            events.groupBy("alcaldia", slot.alias("slot")).agg(
                 F.min("fecha_reporte").alias("first_report"),
                 F.max("fecha_reporte").alias("last_report"),
                 F.count("*").alias("reports"),
             )
         )
-        return for_each_load(slots, self.folder, self._take_in)
-
-    def read(self) -> DataFrame:
-        """The bursts as of the last batch, open ones included."""
-        return self.bursts.read()
-
-    def _take_in(self, slots: DataFrame, load: Load) -> None:
-        self.slots.upsert(slots, load)
-        zones = self.slots.changed_keys().select("alcaldia")
-        self.bursts.replace_matching(zones, self._strung(self.slots.matching(zones)), load)
-
-    def _strung(self, slots: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("alcaldia").orderBy("slot")
-        pause = F.col("first_report") - F.lag("last_report").over(in_order)
+        if not self.runs.has(load):
+            (since,) = slots.agg(_month(F.min("first_report") - F.lit(self.gap))).first()
+            reachable = self.runs.matching(slots.select("alcaldia"), F.col("month") >= F.lit(since))
+            self.runs.upsert(self._strung(union_all(slots, reachable)), load, keep=F.col("stays"))
+        self.bursts.follow(self.runs, F.col("reports") >= self.min_reports, load)
+
+    def _strung(self, spans: DataFrame) -> DataFrame:
+        """The runs that hold a new slot, and the stored runs that they absorb."""
+        in_order = Window.partitionBy("alcaldia").orderBy("first_report")
+        reached = F.max("last_report").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        as_run = "struct(first_report, last_report, reports, {} AS stays)".format
+        absorbed = "filter(stored, run -> run.last_report < last_report)"
         return (
-            slots.withColumn("starts_anew", pause > F.lit(self.gap))
-            .withColumn("burst", F.count_if("starts_anew").over(in_order))
-            .groupBy("alcaldia", "burst")
+            spans.withColumn("starts_anew", F.col("first_report") - reached > F.lit(self.gap))
+            .withColumn("number", F.count_if("starts_anew").over(in_order))
+            .groupBy("alcaldia", "number")
             .agg(
                 F.min("first_report").alias("first_report"),
                 F.max("last_report").alias("last_report"),
                 F.sum("reports").alias("reports"),
+                F.count("slot").alias("new_slots"),
+                F.collect_list(F.when(F.isnull("slot"), F.expr(as_run(False)))).alias("stored"),
             )
-            .where(F.col("reports") >= self.min_reports)
+            .where("new_slots > 0")
+            .selectExpr("alcaldia", f"inline(array_append({absorbed}, {as_run(True)}))")
+            .withColumn("month", _month(F.col("last_report")))
         )
 
 
+def _month(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")
+
+
 def _placed_in_zone_and_time(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     keyed = key_every_row(reports.where("fecha_reporte IS NOT NULL"), aliases)
     return keyed.where("zone_key IS NOT NULL").withColumn("alcaldia", F.col("zone_key"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from caudal import schemas
+from caudal.session import scratch
 from caudal.sources.tables import Load
 
 
@@ -45,10 +46,14 @@ def for_each_load(
 ) -> DataStreamWriter:
     """A writer that hands each batch's new or changed rows to `take_in`.
 
-    A batch that is run again after a stop comes as the same load.
+    A batch that is run again after a stop comes as the same load. Its work folders end with it.
     """
-    writer = checkpointed(stream, folder).outputMode("update")
-    return writer.foreachBatch(lambda batch, number: take_in(batch, Load("stream", number)))
+
+    def run(batch: DataFrame, number: int) -> None:
+        with scratch(batch.sparkSession):
+            take_in(batch, Load("stream", number))
+
+    return checkpointed(stream, folder).outputMode("update").foreachBatch(run)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

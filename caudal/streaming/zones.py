@@ -6,13 +6,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.jobs.master import IncrementalMaster
 from caudal.jobs.scoring import load_models
 from caudal.plans.master import MASTER, activity
+from caudal.schemas import DOUBLE, INT, LONG, TEXT, schema
 from caudal.sources.datasets import Dataset
-from caudal.sources.tables import Load, Table
+from caudal.sources.keyed_tables import KeyedTable
+from caudal.sources.tables import Load
 from caudal.streaming.feeds import for_each_load
 
+_RATING = schema(
+    alcaldia=TEXT,
+    consumo_total=DOUBLE,
+    total_reportes=LONG,
+    anomaly_score=DOUBLE,
+    cutoff=DOUBLE,
+    es_anomalia=INT,
+    desviacion_consumo=DOUBLE,
+    riesgo=TEXT,
+)
+
 
 class LiveMaster:
-    """The master table. A batch costs its own rows plus one row per zone, whatever came before."""
+    """The master table. A batch writes only the zones that it names."""
 
     FEEDS = ("consumo", "reportes")
 
@@ -32,7 +45,7 @@ class LiveMaster:
 class LiveRisk:
     """Every zone's rating for one year, from saved models that are never refitted.
 
-    A batch moves the means that fill other zones' gaps, so all zones are rated again each time.
+    A batch moves the means that fill other zones' gaps, so those zones are rated again with its own.
     """
 
     FEEDS = ("consumo", "reportes")
@@ -42,7 +55,7 @@ class LiveRisk:
         self.year = year
         self.models = load_models(data.spark, models_path)
         self.master = IncrementalMaster(data, folder)
-        self.ratings = Table(data.spark, f"{folder}/ratings")
+        self.ratings = KeyedTable(data.spark, f"{folder}/ratings", _RATING, ["alcaldia"])
 
     def writer(self, consumption: DataFrame, reports: DataFrame) -> DataStreamWriter:
         """The job, ready to start on the two streams."""
@@ -54,14 +67,5 @@ class LiveRisk:
 
     def _take_in(self, batch: DataFrame, load: Load) -> None:
         self.master.apply(batch, load)
-        ratings = self.models.rate(self.master.read()).select(
-            "alcaldia",
-            "consumo_total",
-            "total_reportes",
-            "anomaly_score",
-            "cutoff",
-            "es_anomalia",
-            "desviacion_consumo",
-            "riesgo",
-        )
-        self.ratings.replace(ratings, load)
+        write = self.ratings.replace if self.master.was_derived_anew() else self.ratings.upsert
+        write(self.models.rate(self.master.read_moved()), load)

@@ -130,13 +130,25 @@ def test_an_incremental_master_counts_a_load_once(data, awkward, tmp_path, monke
     earlier, later = load("fecha_carga < '2025-07-01'"), load("fecha_carga >= '2025-07-01'")
     master.apply(earlier, Load("earlier"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(master.master, "replace", power_cut)
+        patch.setattr(master.master, "upsert", power_cut)
         master.apply(later, Load("later"))
     for rows, name in [(later, "later"), (earlier, "earlier"), (later, "later")]:
         IncrementalMaster(data, str(tmp_path)).apply(rows, Load(name))
     assert_same(master.read(), stated_result(awkward, "incremental_master"))
 
 
+def test_an_incremental_master_applies_a_new_alias_to_earlier_loads(spark, tmp_path):
+    billed = [{"alcaldia": "a", "consumo_total": 1}, {"alcaldia": "old a", "consumo_total": 10}]
+    tables = {"superficie": [{"alcaldia": "A"}, {"alcaldia": "B"}], "consumo": billed}
+    renaming, totals = [{"variante": "old a", "alcaldia": "a"}], []
+    for number, aliases in enumerate([[], [], renaming, renaming, renaming]):
+        data = Dataset(spark, write_dataset(tmp_path / str(number), **tables, aliases=aliases))
+        master = IncrementalMaster(data, str(tmp_path / "stored"), fold_every=3)
+        master.apply(activity(*data.read_all("consumo", "reportes")), Load("daily", number))
+        totals += [[total for _, total in tuples(master.read().select("alcaldia", "consumo_total"))]]
+    assert totals == [[1, 1], [2, 2], [33, 33], [44, 44], [55, 55]]
+
+
 @pytest.mark.parametrize(
     ("store", "table", "query"),
     [

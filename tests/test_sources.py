@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caudal import schemas
 from caudal.operators.quality import type_profile, value_profile
-from caudal.session import small_table
+from caudal.session import concurrently, scratch, small_table, write_out
 from caudal.sources import csv_files
 from caudal.sources.csv_files import scan_csv
 from caudal.sources.datasets import Dataset, read_source
@@ -224,3 +224,23 @@ def test_a_merge_writes_only_what_is_newer(spark, tmp_path):
     table.merge_latest(pairs(spark, (1, 4), (2, 5), (3, 6), (3, 1), (4, None)), ["value"])
     assert tuples(table.read_last_change()) == [(3, 6), (4, None)]
     assert tuples(table.read()) == [(1, 5), (2, 5), (3, 6), (4, None)]
+
+
+def test_a_writer_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    Table(spark, str(tmp_path), PAIRS).replace(pairs(spark, (0, 0)))
+    table = Table(spark, str(tmp_path), PAIRS)
+    of_an_earlier_run = table.folders()
+    for number in (1, 2):
+        table.replace(pairs(spark, (number, number)))
+    table.expire()
+    assert table.superseded() == of_an_earlier_run
+    assert tuples(table.read()) == [(2, 2)]
+
+
+def test_a_scratch_block_removes_only_its_own_work_folders(spark):
+    kept = write_out(pairs(spark, (1, 1)))
+    with scratch(spark):
+        (passing,) = concurrently(spark, lambda: write_out(pairs(spark, (2, 2))).inputFiles()[0])
+        assert Files(spark).exists(passing)
+    assert not Files(spark).exists(passing)
+    assert tuples(kept) == [(1, 1)]

@@ -20,7 +20,7 @@ from caudal.streaming.meters import MeterAlerts
 from caudal.streaming.reservoirs import ReservoirLevels
 from caudal.streaming.zones import LiveMaster, LiveRisk
 from tests.awkward_data import awkward_tables
-from tests.helpers import assert_same, stated_result, tuples, write_rows
+from tests.helpers import assert_same, plan_of, settings, stated_result, tuples, write_dataset, write_rows
 
 JOBS = {
     "build_master": LiveMaster,
@@ -88,7 +88,8 @@ def test_shuffled_deliveries_give_the_batch_answer(cluster, awkward, tmp_path, n
         ("build_master", "totals"),
         ("heavy_losses", "ledger"),
         ("heavy_losses", "totals"),
-        ("report_bursts", "slots"),
+        ("build_master", "master"),
+        ("report_bursts", "runs"),
         ("lead_desk", "leads"),
     ],
 )
@@ -117,8 +118,10 @@ def test_live_ratings_equal_those_of_the_saved_models(spark, awkward, tmp_path):
     train_models(master_table(Dataset(spark, awkward), 2024), models)
     inbox = Inbox(spark, tmp_path, partial(LiveRisk, models_path=models, year=2025), awkward)
     for delivery in shuffled_thirds():
-        ratings = inbox.deliver(**delivery).drop("consumo_total", "total_reportes")
-    assert_same(ratings, score_with_saved_models(spark, awkward).select(*ratings.columns))
+        ratings = inbox.deliver(**delivery)
+    master = master_table(Dataset(spark, awkward), 2025)
+    expected = score_with_saved_models(spark, awkward).join(master, "alcaldia")
+    assert_same(ratings, expected.select(*ratings.columns))
 
 
 def test_a_correction_takes_back_exactly_what_it_replaces(spark, empty, tmp_path):
@@ -147,3 +150,47 @@ def test_a_late_report_unites_two_bursts(spark, empty, tmp_path):
     assert inbox.deliver(reportes=reports(1, 2, 3, 5, 6, 7, 9)).count() == 2
     united = inbox.deliver(reportes=reports(4, 7))
     assert tuples(united) == [("A", datetime(2025, 1, 1), datetime(2025, 1, 7), 7)]
+
+
+def test_one_reading_writes_its_zone_and_rerates_only_that_and_the_gaps(spark, awkward, tmp_path):
+    zones = [{"alcaldia": zone, "superficie_km2": 1, "poblacion": 2} for zone in "ABCD"]
+    folder, models = write_dataset(tmp_path, superficie=zones, demografico=zones), f"{tmp_path}/models"
+    train_models(master_table(Dataset(spark, awkward)), models)
+    inbox = Inbox(spark, tmp_path / "inbox", partial(LiveRisk, models_path=models, year=2025), folder)
+    inbox.deliver(consumo=[reading(n, zone, 10.0) for n, zone in enumerate("abc")])
+    ratings = inbox.deliver(consumo=[reading(9, "b", 30.0)])
+    assert [row[1] for row in tuples(ratings)] == [10, 40, 10, 20]
+    assert [row[0] for row in tuples(inbox.job.master.master.read_last_change())] == ["B"]
+    assert [row[0] for row in tuples(inbox.job.ratings.read_last_change())] == ["B", "D"]
+
+
+def test_one_late_reading_needs_only_its_own_period_and_meter(spark, empty, tmp_path):
+    inbox, later = Inbox(spark, tmp_path, LiveBilling, empty), {"periodo": date(2025, 3, 1)}
+    inbox.deliver(consumo=[reading(1, "a", 1.0), reading(2, "b", 2.0, 2), reading(3, "a", 4.0) | later])
+    spoil(tmp_path / "job", "periodo=2025-03-01")
+    inbox.deliver(consumo=[reading(4, "a", 8.0)])
+    assert tuples(inbox.job.billing.read_last_change()) == [("A", PERIOD, 1, 8.0)]
+    ledger = inbox.job.running.ledger
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(ledger.matching(ledger.read_last_change().select(*ledger.key)))
+    assert "LessThanOrEqual(record,1)" in plan
+
+
+def test_one_report_needs_no_earlier_month_and_writes_only_its_burst(spark, empty, tmp_path):
+    def reports(month, *days):
+        return [{"folio": n, "alcaldia": "a", "fecha_reporte": datetime(2025, month, n)} for n in days]
+
+    inbox = Inbox(spark, tmp_path, ReportBursts, empty)
+    inbox.deliver(reportes=reports(1, 1, 2, 3) + reports(2, 1, 2, 3, 26, 27, 28))
+    spoil(tmp_path / "job", "month=2025-01-01")
+    inbox.deliver(reportes=reports(3, 1))
+    written = inbox.job.bursts.log.read_last_change().select("last_report", "reports", "_live")
+    assert tuples(written) == [(datetime(2025, 2, 28), 3, False), (datetime(2025, 3, 1), 4, True)]
+
+
+def spoil(folder, partition):
+    """Make a partition of every table unreadable, to show that nothing reads it."""
+    files = list(folder.glob(f"*/write=*/{partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("spoilt for the test")
