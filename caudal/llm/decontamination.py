@@ -28,7 +28,7 @@ from caudal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ENTRY_WORDS = 64
+ENTRY_WORDS = 32
 SHARD_BYTES = 16 * 2**20
 _ASCII_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # In UTF-8: the signs and spaces of Latin-1, general punctuation, and CJK punctuation.
@@ -42,13 +42,15 @@ class Matching:
     A passage retrieves the entries of whose BM25 weight it holds `min_score`. The question or the
     answer has leaked if `min_overlap` of its words lie in runs of `run_words` that the document
     shares with the item. The leaked parts must share `min_words` words, or be the whole item, so
-    that a short answer alone proves nothing.
+    that a short answer alone proves nothing. A fragment of `fragment_words` in a row is a leak by
+    itself, since earlier cleaning may have removed the rest.
     """
 
     min_score: float = 0.4
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
+    fragment_words: int = 13
 
 
 @keeps_other_columns("text")
@@ -175,6 +177,8 @@ def _verified(
             shared[start : start + size] = [True] * size
     parts = shared[: len(question)], shared[len(question) :]
     leaked = sum(sum(part) for part in parts if sum(part) >= matching.min_overlap * len(part))
-    if leaked < min(matching.min_words, len(words)):
+    fragments = _runs(words, matching.fragment_words) if sum(shared) >= matching.fragment_words else ()
+    has_fragment = any(run in runs_of_text(matching.fragment_words) for run in fragments)
+    if leaked < min(matching.min_words, len(words)) and not has_fragment:
         return []
     return [sum(part) / len(part) if part else None for part in parts]

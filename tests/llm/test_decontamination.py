@@ -97,6 +97,11 @@ def test_verification_tells_questions_from_answers_and_from_loose_words(spark):
     assert clean == [[], [], []]
 
 
+def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
+    words = whole(2).split()
+    assert ids(leaks(spark, [" ".join(words[:13]), " ".join(words[:12])])) == [[2], []]
+
+
 def test_shards_find_the_same_items(spark):
     texts = [f"{whole(1)} {whole(19)} {whole(8)}", prose(200, 1), whole(0)]
     assert ids(leaks(spark, texts, shard_bytes=5000)) == [[1, 8, 19], [], [0]]
