@@ -64,7 +64,9 @@ class IncrementalMaster:
         self.fold_every = fold_every
         self.register = ZoneRegister(*data.read_all(*REGISTER))
         self.totals = Table(data.spark, f"{folder}/totals", _AMOUNTS)
-        self.master = KeyedTable(data.spark, f"{folder}/master", zone, ["alcaldia"], None, fold_every)
+        self.master = KeyedTable(
+            data.spark, f"{folder}/master", zone, ["alcaldia"], fold_every=fold_every
+        )
 
     def apply(self, activity: DataFrame, load: Load) -> None:
         """Add a load's `activity`, unless it has been added. A stopped load is completed."""
@@ -80,7 +82,7 @@ class IncrementalMaster:
     def read(self) -> DataFrame:
         """The master, with each zone's consumption and report rows in the last load."""
         is_new = self._changed_last()
-        new_rows = [F.when(is_new, F.col(name)).otherwise(0).alias(name) for name in _NEW_ROWS.names]
+        new_rows = [F.when(is_new, F.col(it)).otherwise(0).alias(it) for it in _NEW_ROWS.names]
         return self.master.read().select(*MASTER.names, *new_rows)
 
     def read_moved(self) -> DataFrame:
@@ -111,13 +113,16 @@ class IncrementalMaster:
         last_rows = self.totals.read_last_change().select("alcaldia", *_NEW_ROWS.names)
         amounts = union_all(self.totals.read().select(*TOTALS.names), last_rows)
         zones = materialize(_marked(combine_sources(self.register, amounts), version))
-        self.master.replace(zones, notes=self._notes(version, zones.withColumn("sign", F.lit(1)), {}))
+        signed = zones.withColumn("sign", F.lit(1))
+        self.master.replace(zones, notes=self._notes(version, signed, {}))
 
     def _update_zones(self, version: int, sums: dict) -> None:
         amounts = _AMOUNTS.names[1:]
         gains = {f"more_{name}": F.col(name) for name in amounts}
-        gained = materialize(sum_by_zone(self.totals.read_last_change(), self.register.aliases, gains))
-        before = materialize(self.master.matching(gained.select("alcaldia")).join(gained, "alcaldia"))
+        spelt = self.totals.read_last_change()
+        gained = materialize(sum_by_zone(spelt, self.register.aliases, gains))
+        stored = self.master.matching(gained.select("alcaldia"))
+        before = materialize(stored.join(gained, "alcaldia"))
         after = {name: F.col(f"more_{name}") for name in amounts}
         for name in TOTALS.names[1:]:
             after[name] = F.coalesce(after[name] + F.col(name), after[name], name)
@@ -126,7 +131,7 @@ class IncrementalMaster:
         self.master.upsert(zones, notes=self._notes(version, signed, sums))
 
     def _notes(self, version: int, signed: DataFrame, sums: dict) -> dict:
-        """A commit's notes, once zones have been added to the `sums` or taken out by their `sign`."""
+        """A commit's notes, with zones added to the `sums` or taken out by their `sign`."""
         changes = signed.selectExpr(
             *[f"array(sum(nvl2({name}, sign, 0)), sum(sign * {name}))" for name in _MEAN_FILLED]
         ).first()
@@ -144,11 +149,12 @@ class IncrementalMaster:
 
     @cached_property
     def _register_digest(self) -> str:
-        hashes = [table.selectExpr("cast(xxhash64(*) AS decimal(20)) AS hash") for table in self.register]
+        row_hash = "cast(xxhash64(*) AS decimal(20)) AS hash"
+        hashes = [table.selectExpr(row_hash) for table in self.register]
         return str(union_all(*hashes).agg(F.sum("hash")).first()[0])
 
 
 def _marked(zones: DataFrame, version: int) -> DataFrame:
-    """Add the ratios and marks. Of the means that fill gaps, loads move only those of consumption."""
+    """Add the ratios and marks. Loads move only the means that fill gaps in consumption."""
     marks = {"changed_in": F.lit(version), "follows_means": F.isnull("consumo_per_capita")}
     return with_ratios(zones).withColumns(marks)

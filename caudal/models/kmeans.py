@@ -40,7 +40,7 @@ Centres = list[list[float]]
 
 
 class _Tally(NamedTuple):
-    """The points nearest to one centre: their number, summed offsets and squares, and the farthest."""
+    """The points nearest to a centre: their number, summed offsets and squares, the farthest."""
 
     run: int
     segment: int

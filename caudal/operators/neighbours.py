@@ -96,7 +96,11 @@ def _matches(
     probes = window_probes(circles, time - micros(before), time + micros(after), before + after)
 
     event_id = F.min("id") if wanted == "nearest" else F.min(F.struct("t", "id"))["id"]
-    summaries = F.count("*").alias("events"), F.min("t").alias("event_t"), event_id.alias("event_id")
+    summaries = (
+        F.count("*").alias("events"),
+        F.min("t").alias("event_t"),
+        event_id.alias("event_id"),
+    )
     buckets = materialize(
         event_buckets(events.dropna(), [*alike, "x", "y"], time, before + after, *summaries)
         .withColumns({name: cell_of(axis, side) for name, axis in _SQUARE.items()})
@@ -127,7 +131,8 @@ def _in_crowds(
     )
     dealt = lookup_stored(probes, shares, group, "inner")
     dealt = dealt.withColumn("task", F.pmod(F.xxhash64("id"), "tasks"))
-    copied = buckets.join(shares, group).withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
+    every_task = F.expr("explode(sequence(0, tasks - 1))")
+    copied = buckets.join(shares, group).withColumn("task", every_task)
     # The rows are small for the work that they cause, so Spark must not merge their partitions.
     left, right = (
         side.toDF(*side.columns)
@@ -150,7 +155,8 @@ def _search(probes: pa.Table, summaries: pa.Table, radius: float, wanted: str) -
         arrays(summaries, "event_x", "event_y"), *arrays(summaries, "_bucket", "events", "event_id")
     )
     width, matches = summaries["_width"][0].as_py(), []
-    for batch in probes.sort_by([("x", "ascending"), ("y", "ascending")]).to_batches(_POINTS_AT_A_TIME):
+    by_place = probes.sort_by([("x", "ascending"), ("y", "ascending")])
+    for batch in by_place.to_batches(_POINTS_AT_A_TIME):
         first, last = arrays(batch, "_first", "_last")
         found = tree.search(arrays(batch, "x", "y"), radius**2, first, last - width + 1)
         hits = np.flatnonzero(found.weight)

@@ -19,7 +19,7 @@ _NONE = np.iinfo(np.int64).max
 
 
 class Found(NamedTuple):
-    """Per circle: the total weight, and the rows of its first and its nearest event, if it has any."""
+    """Per circle: the total weight, and the rows of its first and nearest event, if it has any."""
 
     weight: np.ndarray
     first: np.ndarray
@@ -41,12 +41,13 @@ class Quadtree:
     def search(
         self, centres: np.ndarray, sq_radius: float, first: np.ndarray, last: np.ndarray
     ) -> Found:
-        """Look around each centre from its `first` to its `last` time. Of equals, the least id wins."""
+        """Look around each centre from its `first` to its `last` time; ties go to the least id."""
         centres, count, rows = centres - self.origin, centres.shape[1], len(self.times)
         window = np.array([self.times.searchsorted(first), self.times.searchsorted(last, "right")])
         found = Found(np.zeros(count, np.int64), np.full(count, _NONE), np.full(count, _NONE))
         sure_within = np.full(count, int(sq_radius))
-        circle, cell, taken = np.arange(count), np.zeros((2, count), np.int64), np.zeros(count, bool)
+        circle, cell = np.arange(count), np.zeros((2, count), np.int64)
+        taken = np.zeros(count, bool)
         for shift, (keys, totals) in reversed(list(enumerate(self.levels))):
             circle, taken = circle.repeat(4), taken.repeat(4)
             cell = (2 * cell[:, :, None] + _QUARTERS[:, None]).reshape(2, -1)

@@ -45,7 +45,8 @@ def _signatures(names: DataFrame) -> DataFrame:
     at_place = f"""
         CASE WHEN place = 0 THEN array(struct({_WHOLE} AS tag, name AS form))
         ELSE concat(
-            transform(array(place, {_SHORTENED}), it -> struct(it AS tag, {_WITHOUT_CHARACTER} AS form)),
+            transform(array(place, {_SHORTENED}),
+                      it -> struct(it AS tag, {_WITHOUT_CHARACTER} AS form)),
             if(substring(name, place, 1) = ' ',
                transform({_WITHOUT_WORDS}, words -> struct({_SHORTENED} AS tag, words AS form)),
                array()))

@@ -46,7 +46,7 @@ def leak_or_theft(
     seen and the expected count, so a sign or two in a small zone doesn't settle the matter.
     Many leaks are underground, so a lack of reports never takes `leak_index` below 1.
 
-    The `cause` is theft exactly if `theft_index` is the larger, and `leak_share` is the leak index's
+    The `cause` is theft exactly if `theft_index` is the larger; `leak_share` is the leak index's
     part of the two. `has_evidence` is false if the zone shows no sign of its cause, which is then
     only the default.
     """

@@ -86,7 +86,7 @@ def inspection_worklist(
 ) -> DataFrame:
     """The meters whose last usable reading still looks stopped, bypassed or leaking.
 
-    The `sign` is the first that applies of 'stopped' (it ends a run of zeros after real use), 'drop'
+    The `sign` is the first that applies of 'stopped' (ending a run of zeros after real use), 'drop'
     and 'spike'. Within each zone key, `visit_order` puts the most water at stake first.
     """
     current = write_out(current_readings(consumption, "alcaldia", "uso"))
@@ -97,6 +97,7 @@ def inspection_worklist(
         "drop": F.col("dropped_from"),
         "spike": F.when(meters.is_spike(), baseline),
     }
+    signs = [F.when(use.isNotNull(), sign) for sign, use in usual_use.items()]
     runs = meters.runs_of_zeros(current).withColumnRenamed("last_period", "periodo")
     suspects = materialize(
         meters.with_tampering_signs(only_usable(current))
@@ -108,7 +109,7 @@ def inspection_worklist(
             "id_toma",
             "alcaldia",
             "periodo",
-            F.coalesce(*[F.when(it.isNotNull(), sign) for sign, it in usual_use.items()]).alias("sign"),
+            F.coalesce(*signs).alias("sign"),
             volume,
             F.coalesce(*usual_use.values()).alias("usual_m3"),
             normalize_name("uso").alias("uso"),

@@ -25,8 +25,10 @@ def estimate_missing_readings(consumption: DataFrame) -> DataFrame:
     """
     usable = F.when(is_quantity("consumo_total"), F.col("consumo_total")).alias("usable_m3")
     readings = write_out(current_readings(consumption).select("id_toma", "periodo", usable))
-    levels = materialize(readings.dropna().groupBy("periodo").agg(F.avg("usable_m3").alias("level")))
+    level = F.avg("usable_m3").alias("level")
+    levels = materialize(readings.dropna().groupBy("periodo").agg(level))
     is_usable = F.isnotnull("usable_m3")
+    measured_level = F.when(is_usable, F.col("level"))
     # The calendar bounds every list here, since there is one current reading per period.
     histories = (
         lookup_stored(readings, levels, ["periodo"])
@@ -34,12 +36,13 @@ def estimate_missing_readings(consumption: DataFrame) -> DataFrame:
         .agg(
             F.collect_list("periodo").alias("read"),
             F.collect_list(F.when(is_usable, F.col("periodo"))).alias("measured"),
-            F.try_divide(F.sum("usable_m3"), F.sum(F.when(is_usable, F.col("level")))).alias("scale"),
+            F.try_divide(F.sum("usable_m3"), F.sum(measured_level)).alias("scale"),
         )
         .withColumn("calendar", levels.agg(F.collect_list(F.struct("periodo", "level"))).scalar())
     )
     gaps = """
-        filter(calendar, it -> it.periodo >= array_min(read) AND NOT array_contains(measured, it.periodo))
+        filter(calendar,
+               it -> it.periodo >= array_min(read) AND NOT array_contains(measured, it.periodo))
     """
     return histories.selectExpr("*", f"inline({gaps})").selectExpr(
         "id_toma",
@@ -51,7 +54,11 @@ def estimate_missing_readings(consumption: DataFrame) -> DataFrame:
 
 
 def forecast_zone_demand(
-    consumption: DataFrame, aliases: DataFrame, cut_off: date, periods: int = 3, period_months: int = 2
+    consumption: DataFrame,
+    aliases: DataFrame,
+    cut_off: date,
+    periods: int = 3,
+    period_months: int = 2,
 ) -> DataFrame:
     """Each zone's billed water in the `periods` from `cut_off` on, as forecast and as then billed.
 
@@ -60,7 +67,8 @@ def forecast_zone_demand(
     totals without their seasons, so a mistyped reading hardly moves it.
     """
     readings, billed = usable_readings(consumption, "alcaldia"), F.col("actual_m3")
-    totals = write_out(sum_by_zone(readings, aliases, {"actual_m3": F.col("consumo_total")}, ["periodo"]))
+    sums = {"actual_m3": F.col("consumo_total")}
+    totals = write_out(sum_by_zone(readings, aliases, sums, ["periodo"]))
     history = totals.where(F.col("periodo") < cut_off)
 
     usual = F.percentile(billed, 0.5).over(Window.partitionBy("alcaldia"))
@@ -91,7 +99,7 @@ def forecast_zone_demand(
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """One row: the mean absolute errors of the forecast and of the plain mean, where both are known."""
+    """One row: the mean absolute errors of the forecast and of the plain mean, where billed."""
     return forecast.selectExpr(
         "count(actual_m3) AS periods_compared",
         "avg(abs(forecast_m3 - actual_m3)) AS forecast_mae",

@@ -42,10 +42,12 @@ def top_block(volume: ColumnOrName, schedule: Schedule = SCHEDULE) -> Column:
     return number
 
 
-def bill_readings(consumption: DataFrame, schedule: Schedule = SCHEDULE, *columns: str) -> DataFrame:
+def bill_readings(
+    consumption: DataFrame, schedule: Schedule = SCHEDULE, *columns: str
+) -> DataFrame:
     """Every usable current reading with its normalized `uso`, its price and further `columns`."""
-    readings = usable_readings(consumption, "uso", *columns).withColumn("uso", normalize_name("uso"))
-    return readings.select(
+    readings = usable_readings(consumption, "uso", *columns)
+    return readings.withColumn("uso", normalize_name("uso")).select(
         "id_toma",
         "periodo",
         "id_lectura",

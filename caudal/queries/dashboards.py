@@ -23,7 +23,7 @@ def client_summary(spark: SparkSession, folder: str, tariff: float = finance.TAR
 
 
 def client_view(spark: SparkSession, folder: str, tariff: float = finance.TARIFF) -> DataFrame:
-    """The zone ranking with the money at risk, critical alerts and unaccounted water, as written."""
+    """The zone ranking with the money at risk, critical alerts and unaccounted water."""
     return write_client_view(Dataset(spark, folder), work_folder(spark, "view"), tariff).read()
 
 
@@ -93,7 +93,7 @@ def repair_payback(
     terms: repairs.RepairTerms = repairs.RepairTerms(),
     schedule: Schedule = SCHEDULE,
 ) -> DataFrame:
-    """The cost, saving and return of repairing each zone with excess use, quickest payback first."""
+    """The cost, saving and return of repairing each zone in excess, quickest payback first."""
     sources = Dataset(spark, folder).read_all("anomalias", "consumo", "reportes", "aliases")
     return repairs.repair_payback(*sources, terms, schedule)
 

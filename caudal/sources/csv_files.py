@@ -45,7 +45,7 @@ def csv_writer(rows: DataFrame, missing: str = "") -> DataFrameWriter:
 
 
 def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read files of `csv_writer` whose columns are those of `schema`; a malformed row is an error."""
+    """Read files of `csv_writer` with the columns of `schema`; a malformed row is an error."""
     reader = spark.read.schema(schema).options(**_READING)
     return reader.csv(list(paths), multiLine=True, mode="FAILFAST")
 
@@ -100,7 +100,7 @@ def scan_csv(spark: SparkSession, path: str, missing: Sequence[str] = MISSING) -
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's `file`, `block`, rising `line` number, `value`, and whether its quotes are `odd`."""
+    """Each line's `file`, `block`, rising `line` number, `value`, and 1 if its quotes are `odd`."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",

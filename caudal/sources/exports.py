@@ -21,7 +21,7 @@ _PARTS = f"rows-{'[0-9]' * 6}.csv"
 
 
 class CsvExport:
-    """A folder of headered CSV files, with a marker that gives their types once they are complete."""
+    """A folder of headered CSV files, with a marker that gives their types once all are there."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

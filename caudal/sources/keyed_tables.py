@@ -116,7 +116,8 @@ class KeyedTable:
         version = self.log.head().version
         if version == _BASE:
             changes = changes.where(_LIVE)
-        self.log.append(self._in_key_order(changes.withColumn(_CHANGE, F.lit(version))), load, notes)
+        numbered = changes.withColumn(_CHANGE, F.lit(version))
+        self.log.append(self._in_key_order(numbered), load, notes)
 
     def _as_base(self, rows: DataFrame) -> DataFrame:
         return self._in_key_order(rows.withColumns({_CHANGE: F.lit(_BASE), _LIVE: F.lit(True)}))

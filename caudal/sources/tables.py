@@ -33,7 +33,7 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """What a table consists of after a change, with its writer's `notes`. Version 0 is unwritten."""
+    """What a table consists of after a change, and its writer's `notes`. Version 0 is unwritten."""
 
     version: int = 0
     schema: dict | None = None
@@ -81,7 +81,8 @@ class Table:
             bound *= 2
         version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_absent) - 1
         saved = self._files.read_json(self._commit_path(version)) if version else {}
-        return Commit(**{each.name: saved[each.name] for each in fields(Commit) if each.name in saved})
+        known = saved.keys() & {each.name for each in fields(Commit)}
+        return Commit(**{name: saved[name] for name in known})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -131,7 +132,7 @@ class Table:
         return partition.isin(values) | (partition.isNull() & F.lit(None in values))
 
     def around(self, keys: DataFrame) -> Column:
-        """`touched_by` for keys without nulls, narrowed to their ranges so that Parquet skips more."""
+        """`touched_by` for keys without nulls, narrowed to their ranges, by which Parquet skips."""
         ranged = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
         ranges = [F.array(F.min(name), F.max(name)) for name in ranged]
         is_partitioned = self.partition_by in keys.columns

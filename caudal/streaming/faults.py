@@ -64,7 +64,7 @@ class DailyReports:
 class ReportBursts:
     """Runs of at least `min_reports` reports in a zone, each within `gap` of the one before.
 
-    The table `runs` holds all runs, however short, by the month in which they end. A batch's reports
+    The table `runs` holds all runs, however short, by the month that they end in. A batch's reports
     are summed into slots as long as the gap and strung together with the runs that they can reach,
     so the busiest zone has no more to string than the calendar allows. Only the runs that gain a
     report are written, and `bursts` follows the long ones.

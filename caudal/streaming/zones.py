@@ -45,7 +45,7 @@ class LiveMaster:
 class LiveRisk:
     """Every zone's rating for one year, from saved models that are never refitted.
 
-    A batch moves the means that fill other zones' gaps, so those zones are rated again with its own.
+    A batch moves the means that fill other zones' gaps, so those are rated again with its own.
     """
 
     FEEDS = ("consumo", "reportes")

@@ -106,7 +106,8 @@ def test_each_block_has_its_own_price(spark, tmp_path):
     folder = write_dataset(tmp_path, consumo=rows)
 
     def billed(*schedule):
-        return [row[-2:] for row in tuples(consumption.block_tariff_billing(spark, folder, *schedule))]
+        bills = consumption.block_tariff_billing(spark, folder, *schedule)
+        return [row[-2:] for row in tuples(bills)]
 
     assert billed() == [(1, 0), (1, 180), (2, 330), (4, 5830), (None, None)]
     assert billed({"X": [(2, 0), (None, 1.5)]})[-1] == (2, 4.5)
@@ -119,7 +120,10 @@ def test_the_client_view_counts_only_each_zones_latest_analysis(spark, tmp_path)
     flows = {"consumo": readings([[60]]), "suministro": [delivery(1, 80)]}
     found = dashboards.client_view(spark, write_dataset(tmp_path, anomalias=analyses, **flows), 2)
     figures = (1100, 1200, "1,100.00", 1, 25)
-    assert tuples(found) == [("A", 2, "Bajo", -50, -100, *figures), ("B", 1, "Alto", 600, 1200, *figures)]
+    assert tuples(found) == [
+        ("A", 2, "Bajo", -50, -100, *figures),
+        ("B", 1, "Alto", 600, 1200, *figures),
+    ]
 
 
 def test_repairs_are_ordered_by_their_payback(spark, tmp_path):
@@ -139,7 +143,8 @@ def test_repairs_are_ordered_by_their_payback(spark, tmp_path):
 def test_crews_visit_the_meters_that_still_look_wrong(spark, tmp_path):
     stopped, dropped, spiking = [20, 0, 0, 0], [40, 40, 40, 5, 4], [10, 10, 10, 25, None]
     mended, never_used = [10, 10, 10, 90, 10], [0, 0, 0]
-    folder = write_dataset(tmp_path, consumo=readings([stopped, dropped, spiking, mended, never_used]))
+    meters = readings([stopped, dropped, spiking, mended, never_used])
+    folder = write_dataset(tmp_path, consumo=meters)
     assert tuples(consumption.inspection_worklist(spark, folder).drop("alcaldia", "periodo")) == [
         (1, "stopped", 0, 20, 20, 120, 2),
         (2, "drop", 4, 40, 36, 306, 1),

@@ -119,7 +119,8 @@ def test_the_client_view_is_overwritten_with_another_tariff(spark, awkward, tmp_
         run("client-view", awkward, tmp_path, "--tariff", tariff)
     rows, expected = csv_rows(tmp_path), stated_result(awkward, "client_view")
     assert len(rows) == expected.num_rows and list(rows[0]) == expected.column_names
-    assert float(rows[0]["dinero_exceso"]) == pytest.approx(expected["dinero_exceso"][0].as_py() / 9)
+    at_eighteen = expected["dinero_exceso"][0].as_py()
+    assert float(rows[0]["dinero_exceso"]) == pytest.approx(at_eighteen / 9)
 
 
 def test_a_query_takes_its_parameters(spark, awkward, tmp_path, capsys):

@@ -145,7 +145,7 @@ def test_an_incremental_master_applies_a_new_alias_to_earlier_loads(spark, tmp_p
         data = Dataset(spark, write_dataset(tmp_path / str(number), **tables, aliases=aliases))
         master = IncrementalMaster(data, str(tmp_path / "stored"), fold_every=3)
         master.apply(activity(*data.read_all("consumo", "reportes")), Load("daily", number))
-        totals += [[total for _, total in tuples(master.read().select("alcaldia", "consumo_total"))]]
+        totals.append([zone.consumo_total for zone in master.read().orderBy("alcaldia").collect()])
     assert totals == [[1, 1], [2, 2], [33, 33], [44, 44], [55, 55]]
 
 
@@ -230,7 +230,8 @@ def test_a_change_rejected_for_an_unknown_lead_stays_rejected(spark, tmp_path):
     book.change_statuses(load("early", "status_changes", seq=9, id=1, nuevo_estatus="Atendido"))
     # The contact is made up for the test.
     book.take_in(load("form", "lead_forms", id_envio=1, id=1, nombre="A", email="a@example.org"))
-    book.change_statuses(load("late", "status_changes", seq=5, id=1, nuevo_estatus="En Seguimiento"))
+    late = load("late", "status_changes", seq=5, id=1, nuevo_estatus="En Seguimiento")
+    book.change_statuses(late)
     assert tuples(book.leads.read().select("status")) == [("En Seguimiento",)]
     assert tuples(book.rejected_changes.read().select("seq", "reason")) == [(9, "unknown_lead")]
 

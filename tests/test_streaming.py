@@ -20,7 +20,15 @@ from caudal.streaming.meters import MeterAlerts
 from caudal.streaming.reservoirs import ReservoirLevels
 from caudal.streaming.zones import LiveMaster, LiveRisk
 from tests.awkward_data import awkward_tables
-from tests.helpers import assert_same, plan_of, settings, stated_result, tuples, write_dataset, write_rows
+from tests.helpers import (
+    assert_same,
+    plan_of,
+    settings,
+    stated_result,
+    tuples,
+    write_dataset,
+    write_rows,
+)
 
 JOBS = {
     "build_master": LiveMaster,
@@ -154,9 +162,10 @@ def test_a_late_report_unites_two_bursts(spark, empty, tmp_path):
 
 def test_one_reading_writes_its_zone_and_rerates_only_that_and_the_gaps(spark, awkward, tmp_path):
     zones = [{"alcaldia": zone, "superficie_km2": 1, "poblacion": 2} for zone in "ABCD"]
-    folder, models = write_dataset(tmp_path, superficie=zones, demografico=zones), f"{tmp_path}/models"
+    folder = write_dataset(tmp_path / "data", superficie=zones, demografico=zones)
+    models = str(tmp_path / "models")
     train_models(master_table(Dataset(spark, awkward)), models)
-    inbox = Inbox(spark, tmp_path / "inbox", partial(LiveRisk, models_path=models, year=2025), folder)
+    inbox = Inbox(spark, tmp_path, partial(LiveRisk, models_path=models, year=2025), folder)
     inbox.deliver(consumo=[reading(n, zone, 10.0) for n, zone in enumerate("abc")])
     ratings = inbox.deliver(consumo=[reading(9, "b", 30.0)])
     assert [row[1] for row in tuples(ratings)] == [10, 40, 10, 20]
@@ -166,7 +175,8 @@ def test_one_reading_writes_its_zone_and_rerates_only_that_and_the_gaps(spark, a
 
 def test_one_late_reading_needs_only_its_own_period_and_meter(spark, empty, tmp_path):
     inbox, later = Inbox(spark, tmp_path, LiveBilling, empty), {"periodo": date(2025, 3, 1)}
-    inbox.deliver(consumo=[reading(1, "a", 1.0), reading(2, "b", 2.0, 2), reading(3, "a", 4.0) | later])
+    first = [reading(1, "a", 1.0), reading(2, "b", 2.0, meter=2), reading(3, "a", 4.0) | later]
+    inbox.deliver(consumo=first)
     spoil(tmp_path / "job", "periodo=2025-03-01")
     inbox.deliver(consumo=[reading(4, "a", 8.0)])
     assert tuples(inbox.job.billing.read_last_change()) == [("A", PERIOD, 1, 8.0)]
@@ -178,7 +188,9 @@ def test_one_late_reading_needs_only_its_own_period_and_meter(spark, empty, tmp_
 
 def test_one_report_needs_no_earlier_month_and_writes_only_its_burst(spark, empty, tmp_path):
     def reports(month, *days):
-        return [{"folio": n, "alcaldia": "a", "fecha_reporte": datetime(2025, month, n)} for n in days]
+        return [
+            {"folio": n, "alcaldia": "a", "fecha_reporte": datetime(2025, month, n)} for n in days
+        ]
 
     inbox = Inbox(spark, tmp_path, ReportBursts, empty)
     inbox.deliver(reportes=reports(1, 1, 2, 3) + reports(2, 1, 2, 3, 26, 27, 28))
