@@ -63,7 +63,8 @@ class TwiceSeen:
             met = probes.join(F.broadcast(self.segments), "segment")
         else:
             met = salted_join(probes, self.segments, ["segment"], "inner")
-        return met.where(F.col("words")[_slot()].bitwiseAND(_bits()) == _bits()).select(rows.columns)
+        all_bits_set = F.col("words")[_slot()].bitwiseAND(_bits()) == _bits()
+        return met.where(all_bits_set).select(rows.columns)
 
 
 def _segment(size: int) -> Column:

@@ -2,7 +2,7 @@
 
 Each feature is cut into quantile bins. A tree grows level by level from histograms of the logistic
 loss's gradients per node and bin (Chen and Guestrin, "XGBoost", 2016). All trees are complete and
-laid out as heaps, with the children of node i at 2i + 1 and 2i + 2, so that a batch of rows descends
+laid out as heaps, with the children of node i at 2i + 1 and 2i + 2, so a batch of rows descends
 through all of them in a few array operations.
 """
 
@@ -30,7 +30,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Per tree: the `feature` and `threshold` of each inner node, and the log-odds of each `leaf`."""
+    """Per tree: each inner node's `feature` and `threshold`, and the log-odds of each `leaf`."""
 
     bias: float
     feature: np.ndarray
@@ -89,7 +89,8 @@ def fit_trees(
                 model.threshold[tree, nodes - 1 + number] = threshold
                 goes_right |= inside & (rows[:, feature] > threshold)
             node = 2 * node + goes_right
-        step = np.bincount(node, gradient, leaves) / (np.bincount(node, hessian, leaves) + boosting.l2)
+        pull, stiffness = (np.bincount(node, each, leaves) for each in (gradient, hessian))
+        step = pull / (stiffness + boosting.l2)
         model.leaf[tree] = boosting.learning_rate * step
         log_odds += model.leaf[tree, node]
     return model
@@ -126,7 +127,7 @@ def _split_gains(
 def _best_split(
     gains: np.ndarray, rows: np.ndarray, binned: np.ndarray, inside: np.ndarray
 ) -> tuple[int, float]:
-    """The feature and threshold with the most gain; of equals, the one that leaves the widest gap."""
+    """The feature and threshold with the most gain; of equals, that with the widest gap."""
     splits = []
     for feature, last_bin in np.argwhere(np.isclose(gains, gains.max())):
         values, left = rows[inside, feature], binned[feature, inside] <= last_bin

@@ -78,7 +78,7 @@ def _plain(text: str) -> str:
 
 
 def _unescaped(text: str) -> str:
-    return unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(inside: str) -> dict[str, str]:

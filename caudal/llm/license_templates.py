@@ -63,5 +63,7 @@ TEMPLATES = (
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense", "This is free and unencumbered software released into the public domain."
+    ),
 )

@@ -173,7 +173,7 @@ def _memberships(docs: DataFrame, model: DomainModel, evidence: float) -> DataFr
 
 
 def fit_rates(members: DataFrame, shares: Sequence[float], mixing: Mixing = Mixing()) -> DataFrame:
-    """Add a `rate` to rows of `repeats`, `n_tokens` and `posterior`, to meet `shares` of the tokens.
+    """Add a `rate` to rows of `repeats`, `n_tokens` and `posterior`, to meet token `shares`.
 
     The loss is the sum over domains of (expected - target)² / available tokens. With each rate's
     gradient divided by its document's tokens, the curvature is at most 1, so a whole step is safe:

@@ -56,7 +56,7 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _boundaries(events: DataFrame, slices: int) -> list[bytes]:
-    """Keys that cut the events into about `slices` equal parts. Any keys would give the same join."""
+    """Keys that cut the events into about `slices` equal parts. Any would give the same join."""
     share = min(slices * _SAMPLES_PER_SLICE / max(events.count(), 1), 1.0)
     sample = events.select(F.substring("key", 1, _BOUNDARY_BYTES)).sample(share, seed=0)
     keys = sorted(sample.toArrow().column(0).to_pylist())

@@ -37,7 +37,9 @@ _CHARACTERS = {
     "exclamations": "!?",
     "symbols": "#$%&*+/<=>@[\\]^_`{|}~",
 }
-_KINDS = np.array([[chr(code) in kind for kind in _CHARACTERS.values()] for code in range(256)], float)
+_KINDS = np.array(
+    [[chr(code) in kind for kind in _CHARACTERS.values()] for code in range(256)], float
+)
 STATISTICS = (
     *_CHARACTERS,
     "not_prose",
@@ -110,7 +112,7 @@ def quality_score(text: ColumnOrName, model: BoostedTrees) -> Column:
 
 
 def statistics(text: bytes) -> list[float]:
-    """The `STATISTICS` of a text in UTF-8. They depend on no language, and are 0 for an empty one."""
+    """The `STATISTICS` of a text in UTF-8. They need no word list, and are 0 for an empty text."""
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KINDS / max(len(text), 1)
     words, lines = text.split(), text.splitlines()
     counts = Counter(words)

@@ -38,7 +38,7 @@ from caudal.session import ship_with_tasks, shuffle_partitions
 ship_with_tasks(__name__)
 
 WINDOW = 50
-# An anchor with more occurrences than this is crowded; a shard takes about as many copies of a text.
+# An anchor with more occurrences is crowded, and a shard takes about as many copies of a text.
 CROWD = 64
 # How many neighbouring windows of a document may share a home, at first and among crowded anchors.
 _HOME_SIZE = 512
@@ -153,7 +153,8 @@ def _recurring_pieces(
         .agg(F.collect_list(mark).alias("marks"))
     )
     cut = batched_udf(
-        partial(_cut, window=window), "array<struct<offset: int, text: binary, home: long, shard: int>>"
+        partial(_cut, window=window),
+        "array<struct<offset: int, text: binary, home: long, shard: int>>",
     )
     return stored(
         texts.join(marks.hint("shuffle_hash"), ["row", "start"])
@@ -232,7 +233,8 @@ def _whole_passages(variants: list[dict], window: int) -> dict[bytes, list[dict]
     for words in texts:
         packed = np.fromiter(map(word_numbers.__getitem__, words), np.int32).tobytes()
         size = 4 * window
-        windows += [window_numbers[packed[at - size : at]] for at in range(size, len(packed) + 1, 4)]
+        ends = range(size, len(packed) + 1, 4)
+        windows += [window_numbers[packed[end - size : end]] for end in ends]
         windows.append(0)
 
     before, after = np.array(windows[:-1]), np.array(windows[1:])

@@ -153,7 +153,7 @@ def _shared_variants(members: DataFrame, free_masks: list[int], segments: int) -
 
 
 def _layout(free: int, segments: int) -> str:
-    """For each `free` bit as the wildcard: masks of its segment's other bits, of it, of the rest."""
+    """For each `free` bit as the wildcard: masks of its segment's other bits, it, and the rest."""
 
     def literal(mask: int) -> str:
         return f"{(mask + 2**63) % 2**64 - 2**63}L"

@@ -4,7 +4,7 @@ A sketch is the sorted array of the `k` smallest distinct hashes of a text's wor
 uniform sample of the shingles that every text draws alike, so sketches can be merged, and they
 estimate how much texts share (Broder, "On the resemblance and containment of documents", 1997) and
 how many distinct shingles they have (Beyer and others, "On synopses for distinct-value estimation
-under multiset operations", 2007). Below `k` shingles a sketch is complete and its figures are exact;
+under multiset operations", 2007). Below `k` shingles a sketch is complete and its figures exact;
 beyond, their standard error is about 1 / sqrt(k) at most.
 
 Sketches that meet must have been made with the same `k` and shingle length. A null sketch counts as
@@ -47,7 +47,8 @@ def sketch(text: ColumnOrName, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
             return merge(so_far, F.transform(starts, shingle_hash), k)
 
         parts = F.sequence(F.lit(0), last, F.lit(_PART_SHINGLES))
-        return F.when(F.size(words) > 0, F.aggregate(parts, _empty(), with_part)).otherwise(_empty())
+        merged = F.aggregate(parts, _empty(), with_part)
+        return F.when(F.size(words) > 0, merged).otherwise(_empty())
 
     return let(words_of(ascii_lower(text)), of_words)
 
@@ -78,7 +79,7 @@ def merge_by(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> Dat
 
 
 def resemblance(a: ColumnOrName, b: ColumnOrName, k: int = SKETCH_SIZE) -> Column:
-    """The estimated share of all their shingles that two texts have in common; 1 if both have none."""
+    """The estimated share of their shingles that two texts have in common; 1 if both have none."""
     return _share(merge(a, b, k), F.array_intersect(_hashes(a), _hashes(b)), of_nothing=F.lit(1.0))
 
 

@@ -74,7 +74,7 @@ def parse_record(data: bytes) -> Message:
 
 
 def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
-    """A record of the fields that have a value, without the `RECORD_END` that follows it in files."""
+    """A record of the fields that have a value, without the `RECORD_END` that follows in files."""
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields if value)]
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
@@ -85,12 +85,12 @@ def digest(data: bytes) -> str:
 
 
 def digest_matches(labelled: str | None, data: bytes) -> bool | None:
-    """Whether a digest in base 32 or hex is that of `data`; None if absent or of an unknown kind."""
+    """Whether a digest in base 32 or hex is that of `data`; None if absent or of unknown kind."""
     algorithm, _, value = (labelled or "").lower().replace("-", "").partition(":")
     if algorithm not in _DIGESTS:
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (actual.hex(), b32encode(actual).decode().lower().rstrip("="))
 
 
 def decoded_text(response: Message) -> str:
@@ -109,7 +109,7 @@ def decoded_text(response: Message) -> str:
         text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\ufeff")
 
 
 def _unchunked(body: bytes) -> bytes:

@@ -68,7 +68,7 @@ def test_block_max_wand_finds_what_scoring_every_entry_finds(block_entries, thre
         if (score := bm25(query, entry) / bm25(entry, entry)) >= threshold
     }
     index = Bm25Index(entries, block_entries=block_entries)
-    pairs = [(q, index.terms[word]) for q, query in enumerate(asked) for word in query & set(holders)]
+    pairs = [(q, index.terms[it]) for q, query in enumerate(asked) for it in query & set(holders)]
     found = {(q, e): score for q, e, score in index.search(*np.array(pairs).T, threshold)}
     assert expected and found == pytest.approx(expected)
 

@@ -23,7 +23,8 @@ def plain_base(doc_id, text):
         if words[at : at + len(phrase.split())] == phrase.split()
     ]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+    first, last = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def spans(spark, text, **settings):
@@ -55,7 +56,7 @@ def test_copies_in_a_row_are_separate_spans(spark):
 
 
 def test_votes_out_of_order_or_for_half_a_template_fail_verification(spark):
-    swapped = [word for at in range(0, 96, 12) for word in GRANT[at + 6 : at + 12] + GRANT[at : at + 6]]
+    swapped = sum((GRANT[at + 6 : at + 12] + GRANT[at : at + 6] for at in range(0, 96, 12)), [])
     assert spans(spark, " ".join(swapped)) == []
     assert spans(spark, " ".join(GRANT[:50])) == []
     assert len(spans(spark, " ".join(GRANT[:50]), min_score=0.5)) == 1

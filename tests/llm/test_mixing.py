@@ -29,9 +29,11 @@ def examples(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(text(n, **{name: 200}, any=50), name) for n, name in enumerate(["law", "code", "ads"] * 5)]
+    domains = ["law", "code", "ads"] * 5
+    rows = [(text(n, **{name: 200}, any=50), name) for n, name in enumerate(domains)]
     odd = [(None, "law"), ("", "code"), (text(0, law=99), None)]
-    return fit_domains(with_clashing_columns(examples(spark, rows + odd)), ["law", "code", "poetry"])
+    labelled = with_clashing_columns(examples(spark, rows + odd))
+    return fit_domains(labelled, ["law", "code", "poetry"])
 
 
 def expected_tokens(rows, domain):
@@ -40,7 +42,7 @@ def expected_tokens(rows, domain):
 
 def fitted(spark, tokens, posteriors, shares, mixing):
     rows = [(n, 1, int(size), list(of)) for n, (size, of) in enumerate(zip(tokens, posteriors))]
-    members = small_table(spark, rows, "n int, repeats long, n_tokens long, posterior array<double>")
+    members = small_table(spark, rows, "n int, repeats int, n_tokens int, posterior array<double>")
     rated = fit_rates(members.repartition(3), shares, mixing)
     return np.array([rate for _, rate in tuples(rated.select("n", "rate"))])
 
@@ -50,7 +52,8 @@ def test_rates_meet_targets_that_only_some_documents_can_serve(spark):
     tokens, posteriors = draw.integers(1, 900, 400), draw.dirichlet([1.2, 0.4, 0.4], 400)
     rates = fitted(spark, tokens, posteriors, [0.25, 0.5, 0.25], Mixing())
     assert 0 <= rates.min() < 1e-3 and rates.max() <= 10
-    assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.25, 0.5, 0.25], abs=1e-3)
+    shares = (rates * tokens) @ posteriors / tokens.sum()
+    assert shares == pytest.approx([0.25, 0.5, 0.25], abs=1e-3)
 
 
 def test_targets_out_of_reach_end_at_the_least_squares_optimum(spark):
@@ -58,7 +61,8 @@ def test_targets_out_of_reach_end_at_the_least_squares_optimum(spark):
     rates = fitted(spark, tokens, posteriors, [0.2, 0.8], Mixing(max_rate=2))
 
     def loss(rates):
-        return (((rates * tokens) @ posteriors - [80, 320]) ** 2 / (tokens @ posteriors)).sum(axis=-1)
+        misses = (rates * tokens) @ posteriors - [80, 320]
+        return (misses**2 / (tokens @ posteriors)).sum(axis=-1)
 
     grid = np.stack(np.meshgrid(*[np.linspace(0, 2, 201)] * 2), axis=-1)
     assert rates[1] == 2 and loss(rates) <= loss(grid).min() + 1e-6
@@ -66,7 +70,8 @@ def test_targets_out_of_reach_end_at_the_least_squares_optimum(spark):
 
 def test_a_mixed_text_has_soft_posteriors(spark, model):
     rows = [(1, text(1, law=80)), (2, text(2, code=80)), (3, text(3, law=500, code=500))]
-    pure, other, mixed = mixing_rates(documents(spark, rows), model, EVEN).orderBy("doc_id").collect()
+    rated = mixing_rates(documents(spark, rows), model, EVEN)
+    pure, other, mixed = rated.orderBy("doc_id").collect()
     assert pure.posteriors["law"] > 0.999 and other.posteriors["code"] > 0.999
     assert mixed.posteriors == pytest.approx({"law": 0.5, "code": 0.5}, abs=0.1)
 

@@ -91,7 +91,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 def test_odd_labels_and_partitioning_change_no_model(spark, model):
     docs, marks = labelled(spark, partitions=7)
     odd = labels(spark, [*marks, *marks, (None, 0), (3, None), (5, 7), (999, 0)])
-    again = fit_quality(with_clashing_columns(docs.union(docs), "quality"), with_clashing_columns(odd))
+    twice = with_clashing_columns(docs.union(docs), "quality")
+    again = fit_quality(twice, with_clashing_columns(odd))
     assert again.to_json() == model.to_json()
 
 

@@ -30,7 +30,9 @@ def brute_force(rows):
     results = Counter()
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [it for it in lines if doc_id is None or len(key(it)) < 10 or first[key(it)] == doc_id]
+        kept = [
+            it for it in lines if doc_id is None or len(key(it)) < 10 or first[key(it)] == doc_id
+        ]
         results[doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
     return results
 

@@ -44,7 +44,8 @@ def test_no_close_pair_is_lost_however_crowded_the_buckets(cluster, distance, bu
         for _ in range(70):
             values.add(centre ^ sum({1 << bit for bit in draw.sample(weak, draw.randint(0, 4))}))
     signed = sorted((value + 2**63) % 2**64 - 2**63 for value in values)
-    expected = {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    pairs = combinations(signed, 2)
+    expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     table = small_table(cluster, [(value,) for value in signed], "fingerprint long")
     assert set(tuples(close_pairs(table, distance, bucket_size).distinct())) == expected
 

@@ -28,7 +28,7 @@ def compared(spark, pairs, k=sketches.SKETCH_SIZE):
 
 def test_figures_are_exact_for_short_null_and_empty_texts(spark):
     pairs = [(prose(40, 1), f"{prose(25, 1)} {prose(20, 2)}"), ("A b", "a\n\tB "), ("a b", "a b c")]
-    pairs += [(None, ""), (" ", "word"), ("word", None), ("la " * 5000, "la " * 7), ("ab c", "a bc")]
+    pairs += [(None, ""), (" ", "a"), ("a", None), ("la " * 5000, "la " * 7), ("ab c", "a bc")]
     found = compared(spark, pairs + pairs)
     assert list(map(tuple, found.collect())) == [true_figures(*pair) for pair in pairs + pairs]
     assert "Python" not in plan_of(found)
@@ -67,6 +67,7 @@ def test_parts_merge_into_the_sketch_of_the_whole(cluster):
 
 
 def test_a_sketch_survives_as_text(spark):
-    rows = documents(spark, [(1, prose(500, 1)), (2, None)]).select(sketches.sketch("text").alias("s"))
+    docs = documents(spark, [(1, prose(500, 1)), (2, None)])
+    rows = docs.select(sketches.sketch("text").alias("s"))
     for own, back in rows.select("s", sketches.from_hex(sketches.to_hex("s"))).collect():
         assert own == back

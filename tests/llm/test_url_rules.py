@@ -44,14 +44,14 @@ def test_nested_rules_over_many_slices_equal_brute_force(cluster):
 
 def test_odd_urls(spark):
     urls = [None, None, "", "example.net/en/", "://", "http://example.net", "http://a.net?/en/"]
-    urls += ["HTTP://Sub.EXAMPLE.net/en/x#/de", "http://badexample.net/en/", "http://example.net/EN/"]
+    urls += ["HTTP://Sub.EXAMPLE.net/en/x#/de", "http://badexample.net/en/", "a://example.net/EN/"]
     urls += ["x?u=http://org/fr/\n://net/", "http://internet/", "http://a.net/" + "x" * 500_000]
     found = tuples(judge_urls(*tables(spark, urls, queries.URL_RULES)))
     assert Counter(found) == Counter(plain_verdict(url, queries.URL_RULES) for url in urls)
 
 
 def test_odd_rules_a_default_and_bare_hosts(spark):
-    rules = [("A.org", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("b.org", "/", None)]
+    rules = [("A.org", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("b.org", "", None)]
     urls = ["http://a.org", "http://b.org/", "http://me@a.org.:80/x"]
     for bare_hosts, last in [(False, "block"), (True, "allow")]:
         judged = judge_urls(*tables(spark, urls, rules), default="block", bare_hosts=bare_hosts)
@@ -61,7 +61,8 @@ def test_odd_rules_a_default_and_bare_hosts(spark):
 def test_no_rows_and_clashing_columns(spark):
     assert judge_urls(*tables(spark, [], queries.URL_RULES)).collect() == []
     pages, rules = tables(spark, ["http://a.net/"], [])
-    judged = judge_urls(with_clashing_columns(pages, "host", "verdict"), with_clashing_columns(rules))
+    pages = with_clashing_columns(pages, "host", "verdict")
+    judged = judge_urls(pages, with_clashing_columns(rules))
     assert_clashing_columns_kept(judged)
     assert tuples(judged.select("host", "rule", "verdict")) == [("a.net", None, "allow")]
 

@@ -72,7 +72,10 @@ def test_both_derivatives_refer_to_the_response_and_keep_what_it_said(spark):
     assert http["Headers"] == [["Content-Type", "text/html"], ["Vary", "a"], ["Vary", "b, c"]]
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Agua & río", "Metas": [{"name": "lang", "content": "es"}]},
-        "Links": [{"path": "SCRIPT@/src", "url": "/a.js"}, {"path": "A@/href", "url": "/x?a=1&b=2"}],
+        "Links": [
+            {"path": "SCRIPT@/src", "url": "/a.js"},
+            {"path": "A@/href", "url": "/x?a=1&b=2"},
+        ],
     }
     assert "Exchange" not in plan_of(derived)
 
@@ -94,7 +97,7 @@ def test_odd_and_damaged_records_have_defined_results(spark):
     good = response(b"<p>fine")
     records = [None, b"", good[:-1], good + b"extra", record(b"GET /", "request"), response(b"")]
     records += [response(b"\x89PNG", "Content-Type: image/png\r\n"), record(b"no http")]
-    records += [response(b"not packed", "Content-Encoding: gzip\r\n"), good.replace(b"fine", b"fake")]
+    records += [response(b"plain", "Content-Encoding: gzip\r\n"), good.replace(b"fine", b"fake")]
     derived = derive_records(table(spark, records))
     assert tuples(derived.select("n", "warc_type", "digests_match", "problem")) == [
         (0, None, None, "no WARC header"),
@@ -113,7 +116,8 @@ def test_odd_and_damaged_records_have_defined_results(spark):
 
 def test_repeats_a_very_long_page_no_rows_and_clashing_columns(spark):
     long = response(b"<p>many words</p>" * 200_000)
-    derived = derive_records(with_clashing_columns(table(spark, [long, long]), "problem", "derived"))
+    records = with_clashing_columns(table(spark, [long, long]), "problem", "derived")
+    derived = derive_records(records)
     first, second = derived.where("warc_type = 'conversion' AND problem IS NULL").collect()
     assert first.record == second.record and first.record.count(b"many words") == 200_000
     assert_clashing_columns_kept(derived)
@@ -123,7 +127,7 @@ def test_repeats_a_very_long_page_no_rows_and_clashing_columns(spark):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression):
     inner = response(b"inner") + b"\r\n\r\n"
-    records = [response(bytes(range(256))), response(inner * 3), response(b""), response(b"end\r\n")]
+    records = [response(body) for body in (bytes(range(256)), inner * 3, b"", b"end\r\n")]
     write_warc(table(spark, [*records, None]), str(tmp_path / "out"), compression)
     (part,) = (tmp_path / "out").glob("part-*")
     data = gzip.decompress(part.read_bytes()) if compression == "gzip" else part.read_bytes()
