@@ -24,9 +24,9 @@ from caudal.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SEEDING_ROUNDS = 3
-# A round draws this many candidates for each start, or twice the largest k if that is more.
-DRAWS_PER_ROUND = 100
+SEEDING_PASSES = 3
+# A seeding pass draws this many candidates for each start, or twice the largest k if that is more.
+DRAWS_PER_PASS = 100
 ESCAPE_ATTEMPTS = 2
 MAX_PASSES = 300
 # Converged when moving the centres to their means would save less than this share of the inertia.
@@ -127,7 +127,7 @@ def fit_segment_range(
 
     narrow = points.rows.select(F.xxhash64(points.key, F.lit(seed)).alias("_lot"), *points.features)
     points = replace(points, rows=materialize(narrow), key="_lot")
-    candidates = _candidates(points, starts, max(DRAWS_PER_ROUND, 2 * ks[-1]))
+    candidates = _candidates(points, starts, max(DRAWS_PER_PASS, 2 * ks[-1]))
     runs = [
         (k, _starting_centres(of_start, k, np.random.default_rng([seed, k, start])))
         for k in ks
@@ -142,13 +142,13 @@ def fit_segment_range(
 
 
 def _candidates(points: Points, starts: int, draws: int) -> list[Segments]:
-    """For each start, all rows split among candidates that were drawn in a few rounds.
+    """For each start, all rows split among candidates that were drawn in a few passes.
 
-    A round draws rows with odds in proportion to their squared distance from the candidates so far.
+    A pass draws rows with odds in proportion to their squared distance from the candidates so far.
     """
     drawn = [[] for _ in range(starts)]
     place = F.row_number().over(Window.partitionBy("start").orderBy("wait", "point"))
-    for number in range(SEEDING_ROUNDS):
+    for number in range(SEEDING_PASSES):
         lots = [uniform_draw(points.key, F.lit(number), F.lit(start)) for start in range(starts)]
         waits = [(-F.log(lot)).alias(f"_wait_{start}") for start, lot in enumerate(lots)]
         winners = (

@@ -59,7 +59,8 @@ def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSI
     """
     if not Files(spark).matches(path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    lines = _lines(spark, path)
+    # Spark may cut the files differently each time that it reads them, so it reads them once.
+    lines = write_out(_lines(spark, path))
     blocks = materialize(_blocks(lines))
     files = _checked_files(blocks)
     layouts = defaultdict(list)
