@@ -150,7 +150,7 @@ def _recurring_pieces(
     marks = (
         salted_join(stretches, recurring, ["anchor"], "inner")
         .groupBy("row", "start")
-        .agg(F.collect_list(mark).alias("marks"))
+        .agg(F.collect_set(mark).alias("marks"))
     )
     cut = batched_udf(
         partial(_cut, window=window),
@@ -188,7 +188,7 @@ def _over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 def _cut(text: bytes, marks: list[list], window: int) -> list[tuple]:
     """One piece for each run of marked windows with the same home."""
     runs = []
-    for offset, windows, home, shard in sorted(set(map(tuple, marks)), key=itemgetter(0)):
+    for offset, windows, home, shard in sorted(marks, key=itemgetter(0)):
         if runs and runs[-1]["end"] == offset and runs[-1]["home"] == home:
             runs[-1]["end"] += windows
         else:

@@ -70,3 +70,12 @@ def test_empty_tables_give_an_empty_mix(spark, folder, tmp_path):
         schema = pq.read_schema(f"{folder}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist([], schema), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("report", [queries.substring_dedup, queries.simhash_groups])
+def test_a_report_survives_the_loss_of_all_shuffle_files(cluster, report):
+    result = report(cluster, sample_folder("sf0.001"))
+    before = tuples(result)
+    executor = cluster.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert tuples(result) == before
