@@ -5,6 +5,9 @@ Each stage takes a session, the documents that the stage before kept, and the co
 and nulls in any column, and passes further columns on unchanged.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from caudal.llm.mixing import mix
 from caudal.llm.quality import drop_low_quality
 from caudal.llm.repeated_lines import drop_repeated_lines
 from caudal.llm.simhash import drop_near_duplicates
+from caudal.session import build_session, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +72,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the mix of a corpus folder as Parquet, and clear the tables between the stages."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="a new folder for the mixed corpus")
+    options, spark = parser.parse_args(arguments), build_session()
+    with scratch(spark):
+        run(spark, options.folder).write.parquet(options.out)
+
+
 @keeps_other_columns("doc_id", "text", "n_chars")
 def _without_repeated_lines(docs: DataFrame) -> DataFrame:
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return drop_repeated_lines(docs).withColumn("n_chars", n_chars).select(docs.columns)
+
+
+if __name__ == "__main__":
+    main()
