@@ -47,8 +47,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, good
     assert tuples(docs) == tuples(table(spark, [(0, texts[0]), (1, good[1])]))
 
 
-def test_the_run_ends_near_the_target_weights(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).collect()
+def test_the_run_ends_near_the_target_weights(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "mix")])
+    rows = spark.read.parquet(str(tmp_path / "mix")).collect()
     assert len({(row.doc_id, row.copy) for row in rows}) == len(rows)
     size = sum(len(row.text.split()) for row in rows)
     for language, weight in queries.LANGUAGE_WEIGHTS.items():
