@@ -1,7 +1,7 @@
 """Calling small Python helpers inside tasks, with rows moving through Arrow in batches."""
 
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,18 +15,24 @@ ship_with_tasks(__name__)
 
 # So few rows are Python objects at a time that the size of Spark's batches hardly affects memory.
 _ROWS_AT_A_TIME = 256
+_BYTES_AT_A_TIME = 2**21
 
 
 def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that calls `function` on each row's values."""
+    return list_udf(lambda *columns: list(map(function, *columns)), returns)
+
+
+def list_udf(function: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
+    """A column function that calls `function` on lists of a few rows' values, for a result each."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), _ROWS_AT_A_TIME):
-            arguments = [values.slice(start, _ROWS_AT_A_TIME).to_pylist() for values in columns]
-            results.append(pa.array(list(map(function, *arguments)), arrow_type))
+        for few in _portions(pa.record_batch(list(columns), list(map(str, range(len(columns)))))):
+            arguments = [values.to_pylist() for values in few.columns]
+            results.append(pa.array(function(*arguments), arrow_type))
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, spark_type)
@@ -40,13 +46,19 @@ def map_rows(
     row_type = to_arrow_type(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (
-            row
-            for batch in batches
-            for start in range(0, batch.num_rows, _ROWS_AT_A_TIME)
-            for row in batch.slice(start, _ROWS_AT_A_TIME).to_pylist()
-        )
+        portions = chain.from_iterable(map(_portions, batches))
+        incoming = chain.from_iterable(few.to_pylist() for few in portions)
         for outgoing in batched(function(incoming), _ROWS_AT_A_TIME):
             yield pa.RecordBatch.from_struct_array(pa.array(outgoing, row_type))
 
     return rows.mapInArrow(apply, schema)
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in order, halved until each part is small or a single row."""
+    half = batch.num_rows // 2
+    if half and (batch.num_rows > _ROWS_AT_A_TIME or batch.nbytes > _BYTES_AT_A_TIME):
+        yield from _portions(batch.slice(0, half))
+        yield from _portions(batch.slice(half))
+    else:
+        yield batch

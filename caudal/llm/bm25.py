@@ -6,14 +6,14 @@ entry that a query holds, with rare words counting most, and one threshold suits
 Entries lie in blocks of consecutive numbers, and each term knows its largest weight per block (Ding
 and Suel, "Faster top-k document retrieval using block-max indexes", 2011). Since the blocks of all
 terms are aligned, the bounds of many queries are summed at once; blocks below the threshold are
-skipped. In the others, WAND moves its cursors from pivot to pivot by the same maxima. No entry that
-reaches the threshold is missed.
+skipped. In the others, all in step, WAND moves its cursors from pivot to pivot by the same maxima.
+No entry that reaches the threshold is missed.
 """
 
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, repeat
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 
@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 BLOCK_ENTRIES = 4
 _BOUNDS_AT_A_TIME = 2**16
 _ROUNDING = 1e-9
+_NO_ENTRY = 2**62
 
 
 class Bm25Index:
@@ -51,7 +52,8 @@ class Bm25Index:
         self.weight = weight / np.bincount(self.entry, weight)[self.entry]
 
         self.blocks = len(entries) // block_entries + 1
-        runs, starts = np.unique(term * self.blocks + self.entry // block_entries, return_index=True)
+        run_of_posting = term * self.blocks + self.entry // block_entries
+        runs, starts = np.unique(run_of_posting, return_index=True)
         self.run_block = runs % self.blocks
         self.run_max = np.maximum.reduceat(self.weight, starts)
         self.run_start = np.r_[starts, len(term)]
@@ -64,7 +66,7 @@ class Bm25Index:
     def search(
         self, query: np.ndarray, term: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
-        """Each (query, entry, score) from `threshold` on, for queries given as (query, term) pairs."""
+        """Each (query, entry, score) from `threshold` on; queries come as (query, term) pairs."""
         if not len(query):
             return
         pairs = np.sort(query << 32 | term)
@@ -73,45 +75,50 @@ class Bm25Index:
         for first in range(0, (pairs[-1] >> 32) + 1, at_a_time):
             low, high = np.searchsorted(pairs, [first << 32, (first + at_a_time) << 32])
             some, terms = (pairs[low:high] >> 32) - first, pairs[low:high] & 0xFFFFFFFF
-            for number, runs in self._live_blocks(some, terms, threshold - _ROUNDING):
-                for entry, score in self._wand(runs, threshold - _ROUNDING):
-                    yield first + number, entry, min(score, 1.0)
+            cells, runs = self._live_blocks(some, terms, threshold - _ROUNDING)
+            for cell, entry, score in self._wand(cells, runs, threshold - _ROUNDING):
+                yield first + cell // self.blocks, entry, min(score, 1.0)
 
     def _live_blocks(
         self, query: np.ndarray, term: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each block whose maxima add up to the threshold: the query, and its terms' runs."""
-        counts = self.first_run[term + 1] - self.first_run[term]
-        runs = np.arange(counts.sum()) + np.repeat(self.first_run[term + 1] - counts.cumsum(), counts)
-        asking = np.repeat(query, counts)
-        cells = asking * self.blocks + self.run_block[runs]
-        for cell in np.flatnonzero(np.bincount(cells, self.run_max[runs]) >= threshold).tolist():
-            number = cell // self.blocks
-            low, high = np.searchsorted(asking, [number, number + 1])
-            yield number, runs[low:high][cells[low:high] == cell]
-
-    def _wand(self, runs: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Score the entries of one block that its runs' maxima can lift to the threshold."""
-        starts, ends = self.run_start[runs], self.run_start[runs + 1]
-        columns = (self.entry[starts], starts, ends, self.run_max[runs])
-        cursors = sorted(zip(*(values.tolist() for values in columns)))
-        while True:
-            pivot = bisect_left(list(accumulate(cursor[3] for cursor in cursors)), threshold)
-            if pivot == len(cursors):
-                return
-            target = cursors[pivot][0]
-            if cursors[0][0] == target:
-                score = self.weight[[at for entry, at, _, _ in cursors if entry == target]].sum()
-                if score >= threshold:
-                    yield target, float(score)
-                target += 1
-            cursors = sorted(self._advanced(cursors, target))
-
-    def _advanced(self, cursors: list[tuple], target: int) -> Iterator[tuple]:
-        """The cursors (entry, posting, end, maximum) at `target` or beyond, but the exhausted."""
-        for cursor in cursors:
-            entry, at, end, most = cursor
-            if entry >= target:
-                yield cursor
-            elif (at := bisect_left(self.entry, target, at + 1, end)) < end:
-                yield self.entry.item(at), at, end, most
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of each *cell*, a query in one block, whose maxima add up to the threshold."""
+        ends = self.first_run[term + 1]
+        counts = ends - self.first_run[term]
+        runs = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+        cells = np.repeat(query * self.blocks, counts) + self.run_block[runs]
+        is_live = np.bincount(cells, self.run_max[runs]) >= threshold
+        kept = np.flatnonzero(is_live[cells])
+        return cells[kept], runs[kept]
+
+    def _wand(
+        self, cells: np.ndarray, runs: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """Give each run a cursor, and score only the entries that its cell's maxima allow."""
+        cursors = np.stack([cells, runs, self.run_start[runs]])
+        while cursors.size:
+            cursors = cursors[:, np.lexsort((self.entry[cursors[2]], cursors[0]))]
+            cells, runs, postings = cursors
+            entries, maxima = self.entry[postings], self.run_max[runs]
+            edges = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+            starts, ends, sizes = edges[:-1], edges[1:], np.diff(edges)
+
+            # No entry before the pivot's can reach the threshold, and none at all without a pivot.
+            bounds = maxima.cumsum()
+            pivots = bounds.searchsorted(bounds[starts] - maxima[starts] + threshold)
+            targets = np.where(pivots < ends, entries[pivots.clip(starts, ends - 1)], _NO_ENTRY)
+            aligned = entries[starts] == targets
+            on_target = entries == np.where(aligned, targets, _NO_ENTRY).repeat(sizes)
+            scores = np.add.reduceat(self.weight[postings] * on_target, starts)
+            hits = aligned & (scores >= threshold)
+            yield from zip(*(values[hits].tolist() for values in (cells[starts], targets, scores)))
+            cursors = self._advanced(cursors, (targets + aligned).repeat(sizes))
+
+    def _advanced(self, cursors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The cursors (cell, run, posting) at their target entries or beyond, but the exhausted."""
+        cursors, targets = cursors[:, targets < _NO_ENTRY], targets[targets < _NO_ENTRY]
+        postings, ends = cursors[2], self.run_start[cursors[1] + 1]
+        entry_of = partial(self.entry.take, mode="clip")
+        while (behind := (postings < ends) & (entry_of(postings) < targets)).any():
+            postings += behind
+        return cursors[:, postings < ends]

@@ -3,23 +3,23 @@
 The items are indexed in entries of at most `ENTRY_WORDS` words. Every document is cut into passages
 of twice that length, overlapping by half, so a copied entry lies whole in one of them. Each passage
 queries the index for all entries above a score. Scores ignore word order, so every retrieved item
-is verified: how much of its question, and of its answer, does the document have in runs of words?
+is verified: how much of its question, and of its answer, stands there in runs of words?
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 The index goes to the documents in shards of a checked size, and no text is shuffled.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.batches import batched_udf
+from caudal.llm.batches import list_udf
 from caudal.llm.bm25 import Bm25Index
 from caudal.llm.frames import keeps_other_columns, only, stored
 from caudal.llm.texts import utf8, words_of
@@ -29,7 +29,7 @@ from caudal.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ENTRY_WORDS = 32
-SHARD_BYTES = 16 * 2**20
+SHARD_BYTES = 8 * 2**20
 _ASCII_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # In UTF-8: the signs and spaces of Latin-1, general punctuation, and CJK punctuation.
 _OTHER_SEPARATORS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]")
@@ -77,7 +77,7 @@ def find_contamination(
     )
     docs = docs.withColumn("leaks", F.array().cast(returns))
     for number, shard in enumerate(_shards(items, shard_bytes)):
-        search = batched_udf(partial(_ItemShard(shard).leaks, matching=matching), returns)
+        search = list_udf(partial(_ItemShard(shard).leaks, matching=matching), returns)
         # Storing the findings so far lets go of the shard before, so a task holds one at a time.
         docs = stored(docs) if number else docs
         docs = docs.withColumn("leaks", F.concat("leaks", search(utf8("text"))))
@@ -108,7 +108,7 @@ def completion_items(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataF
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items, in hash-drawn lists of about `shard_bytes` at most, one list at a time."""
+    """The distinct items, in hash-drawn lists of about `shard_bytes` at most, one at a time."""
     items = items.select(
         "item_id", utf8("question").alias("question"), utf8("answer").alias("answer")
     ).distinct()
@@ -142,43 +142,60 @@ class _ItemShard:
             self.item_of_entry += [number] * parts
         self.index = Bm25Index(entries)
 
-    def leaks(self, text: bytes, matching: Matching) -> list[tuple]:
-        """Retrieve items with each passage of `text`, and keep those that verification confirms."""
-        words = _words(text)
-        terms = self.index.term_numbers(words)
-        places = np.flatnonzero(terms >= 0)
-        passage = places // ENTRY_WORDS
-        passages = np.concatenate([passage, np.maximum(passage - 1, 0)])
-        best = {}
-        for _, entry, score in self.index.search(
-            passages, np.tile(terms[places], 2), matching.min_score
-        ):
-            number = self.item_of_entry[entry]
-            best[number] = max(best.get(number, 0), score)
-
-        runs_of_text = cache(lambda size: set(_runs(words, size)))
-        leaks = []
-        for number, score in best.items():
-            item_id, question, answer = self.items[number]
-            if overlaps := _verified(_words(question), _words(answer), runs_of_text, matching):
-                leaks.append((item_id, score, *overlaps))
-        return leaks
+    def leaks(self, texts: list[bytes], matching: Matching) -> list[list[tuple]]:
+        """Retrieve items with each passage of the texts, and keep what verification confirms."""
+        terms = [self.index.term_numbers(_words(text)) for text in texts]
+        # Every text starts a new half passage, with an empty one between it and the text before.
+        halves = np.cumsum([0, *(ceil(len(of_text) / ENTRY_WORDS) + 1 for of_text in terms)])
+        laid_out = np.full(halves[-1] * ENTRY_WORDS, -1)
+        for start, of_text in zip(halves * ENTRY_WORDS, terms):
+            laid_out[start : start + len(of_text)] = of_text
+        places = np.flatnonzero(laid_out >= 0)
+        half = places // ENTRY_WORDS
+        is_later = ~np.isin(half, halves)
+        passages = np.concatenate([half, half[is_later] - 1])
+        asked = laid_out[np.concatenate([places, places[is_later]])]
+
+        retrieved = [[] for _ in texts]
+        for passage, entry, score in self.index.search(passages, asked, matching.min_score):
+            of = halves.searchsorted(passage, "right") - 1
+            start = int(passage - halves[of]) * ENTRY_WORDS
+            retrieved[of].append((self.item_of_entry[entry], start, score))
+        return [
+            self._confirmed(text, hits, matching) if hits else []
+            for text, hits in zip(texts, retrieved)
+        ]
+
+    def _confirmed(self, text: bytes, hits: list[tuple], matching: Matching) -> list[tuple]:
+        """Verify each hit on the words around its passage, and keep the best of each item."""
+        words, best = _words(text), {}
+        for number, start, score in hits:
+            question, answer = map(_words, self.items[number][1:])
+            reach = len(question) + len(answer)
+            around = words[max(start - reach, 0) : start + 2 * ENTRY_WORDS + reach]
+            if overlaps := _verified(question, answer, around, matching):
+                best[number] = max(best.get(number, ()), (overlaps, score))
+        return [(self.items[at][0], score, *overlaps) for at, (overlaps, score) in best.items()]
 
 
 def _verified(
-    question: list[bytes], answer: list[bytes], runs_of_text: Callable, matching: Matching
+    question: list[bytes], answer: list[bytes], around: list[bytes], matching: Matching
 ) -> list[float | None]:
     """The overlaps of the question and the answer if they amount to a leak, else nothing."""
-    words = question + answer
-    size = min(matching.run_words, len(words))
-    shared = [False] * len(words)
-    for start, run in enumerate(_runs(words, size)):
-        if run in runs_of_text(size):
-            shared[start : start + size] = [True] * size
+    item = question + answer
+    shared = _covered(item, around, min(matching.run_words, len(item)))
     parts = shared[: len(question)], shared[len(question) :]
     leaked = sum(sum(part) for part in parts if sum(part) >= matching.min_overlap * len(part))
-    fragments = _runs(words, matching.fragment_words) if sum(shared) >= matching.fragment_words else ()
-    has_fragment = any(run in runs_of_text(matching.fragment_words) for run in fragments)
-    if leaked < min(matching.min_words, len(words)) and not has_fragment:
+    has_fragment = any(shared) and any(_covered(item, around, matching.fragment_words))
+    if leaked < min(matching.min_words, len(item)) and not has_fragment:
         return []
     return [sum(part) / len(part) if part else None for part in parts]
+
+
+def _covered(item: list[bytes], around: list[bytes], size: int) -> list[bool]:
+    """For each word of the item, whether it lies in a run of `size` words that `around` has too."""
+    theirs, covered = set(_runs(around, size)), [False] * len(item)
+    for start, run in enumerate(_runs(item, size)):
+        if run in theirs:
+            covered[start : start + size] = [True] * size
+    return covered
