@@ -39,7 +39,7 @@ class CsvExport:
             parts = [f"rows-{number:06d}.csv" for number in range(len(written))]
             for source, part in zip(written, parts):
                 self._files.move_over(f"{staging}/{source}", f"{self.path}/{part}")
-            for part in set(self._files.names(f"{self.path}/{_PARTS}")) - set(parts):
+            for part in set(self._parts()) - set(parts):
                 self._files.write_text(f"{self.path}/{part}", _header(rows))
         finally:
             self._files.discard(staging)
@@ -51,12 +51,15 @@ class CsvExport:
         if not (marker := self._finished()):
             raise FileNotFoundError(f"No finished export at {self.path}")
         schema = StructType.fromJson(marker["schema"])
-        return read_written_csv(self.spark, [f"{self.path}/{_PARTS}"], schema)
+        return read_written_csv(self.spark, [f"{self.path}/{it}" for it in self._parts()], schema)
 
     def last_load(self) -> str | None:
         """The name of the load that the finished export was made from."""
         return self._finished().get("load")
 
+    def _parts(self) -> list[str]:
+        return self._files.names(f"{self.path}/{_PARTS}")
+
     def _finished(self) -> dict:
         return self._files.read_json(self._marker) if self._files.exists(self._marker) else {}
 
