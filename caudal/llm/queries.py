@@ -99,9 +99,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that the corpus has the `LANGUAGE_WEIGHTS`."""
+    """Each document's posterior per language, and how often the `LANGUAGE_WEIGHTS` need it."""
     docs = read(spark, folder, "documents")
-    return mixing_rates(docs, language_model(spark, folder), LANGUAGE_WEIGHTS)
+    rated = mixing_rates(docs, language_model(spark, folder), LANGUAGE_WEIGHTS)
+    posteriors = [F.col("posteriors")[name].alias(f"p_{name}") for name in LANGUAGE_WEIGHTS]
+    return rated.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

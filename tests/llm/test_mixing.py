@@ -37,7 +37,7 @@ def model(spark):
 
 
 def expected_tokens(rows, domain):
-    return sum(row.rate * row.n_tokens * row.posteriors[domain] for row in rows)
+    return sum(row.rate * row.n_tokens * row[f"p_{domain}"] for row in rows)
 
 
 def fitted(spark, tokens, posteriors, shares, mixing):
@@ -114,7 +114,7 @@ def test_the_report_recognizes_unlabelled_languages_and_meets_the_weights(spark)
     languages = {row["doc_id"]: row["lang"] for row in rows_of(folder, "documents")}
     labelled = {row["doc_id"] for row in rows_of(folder, "labels")}
     rows = queries.mixture_rates(spark, folder).collect()
-    unseen = [row.posteriors[languages[row.doc_id]] for row in rows if row.doc_id not in labelled]
+    unseen = [row[f"p_{languages[row.doc_id]}"] for row in rows if row.doc_id not in labelled]
     assert np.mean(np.array(unseen) > 0.5) > 0.95
     size = sum(row.n_tokens for row in rows)
     shares = {name: expected_tokens(rows, name) / size for name in queries.LANGUAGE_WEIGHTS}
