@@ -59,11 +59,13 @@ def drop_near_duplicates(
 
     A tie between different texts is decided by their hashes; of repeated rows, one stays.
     """
-    leaders = _grouped(docs, shingle_words, max_distance).where("row = leader").select("row")
+    grouped = _grouped(docs, shingle_words, max_distance)
+    leaders = stored(grouped.where("row = leader").select("row").distinct())
+    # With exactly the stored type of key, the join reuses the shuffle that drops repeated rows.
     return (
-        docs.select("*", row_key())
+        docs.withColumn("row", row_key().cast(leaders.schema["row"].dataType))
         .dropDuplicates(["row"])
-        .join(stored(leaders.distinct()).hint("shuffle_hash"), "row", "left_semi")
+        .join(leaders.hint("shuffle_hash"), "row", "left_semi")
         .drop("row")
     )
 

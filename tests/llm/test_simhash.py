@@ -8,7 +8,7 @@ from xxhash import xxh64
 from caudal.llm import queries
 from caudal.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
 from caudal.session import small_table
-from tests.helpers import sample_folder, tuples
+from tests.helpers import plan_of, sample_folder, tuples
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
@@ -86,6 +86,7 @@ def test_no_rows_and_clashing_columns(spark):
     assert [row.component_id for row in near_duplicate_groups(docs).collect()] == [1, 1]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
     assert_clashing_columns_kept(kept)
 
 
