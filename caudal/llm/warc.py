@@ -7,6 +7,7 @@ the conversion. Their ids are derived from the response, so a retried task write
 There is no shuffle: records stream through the tasks that read them.
 """
 
+import gzip
 import json
 import uuid
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ from caudal.llm.warc_format import (
     parse_record,
 )
 from caudal.session import ship_with_tasks
+from caudal.sources.files import Files
 
 ship_with_tasks(__name__)
 
@@ -41,6 +43,7 @@ _DERIVED = """warc_type: string, record_id: string, refers_to: string, target_ur
     source_payload_digest: string, digests_match: boolean, problem: string, derived: binary"""
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _VERSION = "WARC/1."
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 
 
 @keeps_other_columns("record")
@@ -75,9 +78,32 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null `record`s to a new folder, as one WARC file for each partition."""
-    texts = only(records, "record").dropna().select(F.col("record").cast("string"))
-    texts.write.text(path, compression=compression, lineSep=RECORD_END)
+    """Write the non-null `record`s to a new folder, as one WARC file for each partition.
+
+    With "gzip", each record is a gzip member of its own, as archive tools expect, so it can be read
+    from its offset alone. With "none", the files are plain.
+    """
+    if compression not in _SUFFIXES:
+        raise ValueError(f"compression must be one of {tuple(_SUFFIXES)}")
+    content, end = F.col("record").cast("binary"), RECORD_END
+    if compression == "gzip":
+        content, end = batched_udf(_packed_up_to_last_zero, "binary")(content), "\0"
+    texts = only(records, "record").dropna().select(content.cast("string"))
+    texts.write.text(path, compression="none", lineSep=end)
+
+    files = Files(records.sparkSession)
+    for name in files.names(f"{path}/part-*.txt"):
+        stem = f"{path}/{name.removesuffix('.txt')}"
+        files.move_over(f"{stem}.txt", stem + _SUFFIXES[compression])
+
+
+def _packed_up_to_last_zero(record: bytes) -> bytes:
+    """A record in gzip, less the zero byte that Spark's writer adds as the end of the row.
+
+    A member ends in the high byte of its length. Where that isn't zero, an empty member follows.
+    """
+    packed = gzip.compress(record + RECORD_END.encode(), compresslevel=6, mtime=0)
+    return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
 
 
 def _whole_records(pieces: Iterator[dict]) -> Iterator[tuple[str, bytes]]:

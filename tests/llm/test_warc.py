@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -135,6 +136,26 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression
     assert [row.record for row in read_warc(spark, str(tmp_path / "out")).collect()] == records
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(b"first"), record(b"x" * 2**24), response(b"last")]
+    write_warc(table(spark, records), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = part.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [each + b"\r\n\r\n" for each in records]
+    assert [row.record for row in read_warc(spark, str(part)).collect()] == records
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_an_archive_without_records_is_read_back(spark, tmp_path, compression):
+    write_warc(table(spark, [None]), str(tmp_path / "out"), compression)
+    assert read_warc(spark, str(tmp_path / "out")).collect() == []
+
+
 def test_a_file_gzipped_record_by_record_is_read(spark, tmp_path):
     records = [record(b"crawler: test", "warcinfo"), response(PAGE.encode())]
     members = [gzip.compress(each + b"\r\n\r\n") for each in records]
