@@ -6,13 +6,14 @@ queries the index for all entries above a score. Scores ignore word order, so ev
 is verified: how much of its question, and of its answer, stands there in runs of words?
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
-The index goes to the documents in shards of a checked size, and no text is shuffled.
+The index goes to the documents in shards of a checked size. The texts are read once for each shard,
+and only what it finds is stored.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -23,7 +24,7 @@ from caudal.llm.batches import list_udf
 from caudal.llm.bm25 import Bm25Index
 from caudal.llm.frames import keeps_other_columns, only, stored
 from caudal.llm.texts import utf8, words_of
-from caudal.operators.joins import size_in_bytes
+from caudal.operators.joins import broadcast_limit, salted_join, size_in_bytes
 from caudal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,18 +71,14 @@ def find_contamination(
     Every row is returned and judged by its text alone; a null or empty text is clean. Items without
     words match nothing, and a repeated item counts once.
     """
-    items = only(items, "item_id", "question", "answer")
-    returns = (
-        f"array<struct<item_id: {dict(items.dtypes)['item_id']}, score: double,"
-        " question_overlap: double, answer_overlap: double>>"
-    )
-    docs = docs.withColumn("leaks", F.array().cast(returns))
-    for number, shard in enumerate(_shards(items, shard_bytes)):
-        search = list_udf(partial(_ItemShard(shard).leaks, matching=matching), returns)
-        # Storing the findings so far lets go of the shard before, so a task holds one at a time.
-        docs = stored(docs) if number else docs
-        docs = docs.withColumn("leaks", F.concat("leaks", search(utf8("text"))))
-    return docs.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    shards = _shards(only(items, "item_id", "question", "answer"), shard_bytes)
+    searches = (_search(shard, matching) for shard in shards)
+    if len(shards) == 1:
+        docs = docs.withColumn("leaks", next(searches))
+    else:
+        docs = _with_leaks_of_all(docs, searches)
+    leaks = F.sort_array(F.array_distinct("leaks"))
+    return docs.withColumns({"leaks": leaks, "contaminated": F.size("leaks") > 0})
 
 
 @keeps_other_columns("text")
@@ -107,15 +104,39 @@ def completion_items(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataF
     )
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items, in hash-drawn lists of about `shard_bytes` at most, one at a time."""
+def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The distinct items, drawn by hash into one or more parts of about `shard_bytes` at most."""
     items = items.select(
         "item_id", utf8("question").alias("question"), utf8("answer").alias("answer")
     ).distinct()
-    shards = ceil(size_in_bytes(items) / shard_bytes)
-    for number in range(shards):
-        shard = items.where(F.pmod(F.xxhash64(*items.columns), shards) == number)
-        yield sorted(map(tuple, shard.collect()), key=lambda item: item[1:])
+    shards = max(ceil(size_in_bytes(items) / shard_bytes), 1)
+    lot = F.pmod(F.xxhash64(*items.columns), shards)
+    return [items.where(lot == number) for number in range(shards)]
+
+
+def _search(shard: DataFrame, matching: Matching) -> Column:
+    """The leaks of a shard's items in `text`. The column carries the shard's index."""
+    indexed = _ItemShard(sorted(map(tuple, shard.collect()), key=lambda item: item[1:]))
+    returns = (
+        f"array<struct<item_id: {dict(shard.dtypes)['item_id']}, score: double,"
+        " question_overlap: double, answer_overlap: double>>"
+    )
+    return list_udf(partial(indexed.leaks, matching=matching), returns)(utf8("text"))
+
+
+def _with_leaks_of_all(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run the searches in turn, so a task holds one index, and join their `leaks` to the texts."""
+    docs = docs.withColumn("digest", F.unhex(F.sha2(utf8("text"), 256)))
+    findings = [stored(docs.select("digest", F.inline(search)).distinct()) for search in searches]
+    found = reduce(DataFrame.unionByName, findings)
+    by_text = found.groupBy("digest").agg(
+        F.collect_list(F.struct(*found.drop("digest").columns)).alias("leaks")
+    )
+    if size_in_bytes(found) <= broadcast_limit(docs.sparkSession):
+        joined = docs.join(F.broadcast(by_text), "digest", "left")
+    else:
+        joined = salted_join(docs, by_text, ["digest"], "left")
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array())).drop("digest")
 
 
 def _words(text: bytes) -> list[bytes]:

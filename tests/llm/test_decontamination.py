@@ -2,15 +2,17 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from caudal.llm import queries
 from caudal.llm.bm25 import Bm25Index
 from caudal.llm.decontamination import completion_items, drop_contaminated, find_contamination
-from caudal.session import small_table
-from tests.helpers import plan_of, sample_folder, tuples
+from caudal.session import shared_folder, small_table
+from tests.helpers import plan_of, sample_folder, settings, tuples
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
@@ -107,6 +109,21 @@ def test_shards_find_the_same_items(spark):
     assert ids(leaks(spark, texts, shard_bytes=5000)) == [[1, 8, 19], [], [0]]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_shards_keep_every_row_and_store_no_text(spark, broadcast_limit):
+    texts = [None, "", prose(100_000, "long"), f"{whole(7)} {whole(2)}", *[whole(3)] * 300]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "digest")
+    folder = Path(shared_folder(spark))
+    before = set(folder.rglob("*.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = find_contamination(docs, items(spark), shard_bytes=8000)
+        counted = Counter(map(tuple, ids(row.leaks for row in found.collect())))
+        assert_clashing_columns_kept(found)
+    assert counted == {(): 3, (2, 7): 1, (3,): 300}
+    written = set(folder.rglob("*.parquet")) - before
+    assert written and not any("text" in pq.read_schema(file).names for file in written)
+
+
 def test_odd_documents_and_items(spark):
     rows = [ITEMS[2], ITEMS[2], (None, whole(3), None), (30, None, None), (31, "", "?!")]
     texts = [None, "", f"{prose(300_000, 'long')} {whole(2)}", whole(3), whole(3)]
