@@ -4,9 +4,14 @@ An entry's weights are divided by its score against its own words, so a score is
 entry that a query holds, with rare words counting most, and one threshold suits all entries.
 
 Entries lie in blocks of consecutive numbers, and each term knows its largest weight per block (Ding
-and Suel, "Faster top-k document retrieval using block-max indexes", 2011). Since the blocks of all
-terms are aligned, the bounds of many queries are summed at once; blocks below the threshold are
-skipped. In the others, all in step, WAND moves its cursors from pivot to pivot by the same maxima.
+and Suel, "Faster top-k document retrieval using block-max indexes", 2011). The blocks of all terms
+are aligned, so many queries are searched at once, in three steps:
+
+1. An entry's commonest words weigh too little to reach the threshold without others. Only those
+   others *lead* a query to a block, so the long postings of common words are never walked.
+2. In such a block all words of the query are looked up; it is skipped if their maxima fall short.
+3. In the blocks left, all in step, WAND moves its cursors from pivot to pivot by the same maxima.
+
 No entry that reaches the threshold is missed.
 """
 
@@ -22,8 +27,12 @@ from caudal.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_ENTRIES = 4
+# The part of the threshold up to which an entry's commonest words are presumed to be in a query.
+_PRESUMED = 0.5
 _BOUNDS_AT_A_TIME = 2**16
+_CELLS_AT_A_TIME = 2**10
 _ROUNDING = 1e-9
+_LONG_SUM_ROUNDING = 1e-6
 _NO_ENTRY = 2**62
 
 
@@ -53,11 +62,17 @@ class Bm25Index:
 
         self.blocks = len(entries) // block_entries + 1
         run_of_posting = term * self.blocks + self.entry // block_entries
-        runs, starts = np.unique(run_of_posting, return_index=True)
-        self.run_block = runs % self.blocks
+        self.runs, starts = np.unique(run_of_posting, return_index=True)
         self.run_max = np.maximum.reduceat(self.weight, starts)
         self.run_start = np.r_[starts, len(term)]
-        self.first_run = np.searchsorted(runs // self.blocks, np.arange(len(self.terms) + 1))
+
+        # What each posting weighs together with those of the commoner words of its entry.
+        commonest_first = np.lexsort((-holders, self.entry))
+        so_far = self.weight[commonest_first].cumsum()
+        entries_before = (np.diff(self.entry[commonest_first], prepend=-1) > 0).cumsum() - 1
+        self.with_commoner = np.empty(len(term))
+        self.with_commoner[commonest_first] = so_far - entries_before + _LONG_SUM_ROUNDING
+        self._leads: dict[float, tuple] = {}
 
     def term_numbers(self, words: Sequence[bytes]) -> np.ndarray:
         """The number of each word in the index, or -1."""
@@ -71,25 +86,54 @@ class Bm25Index:
             return
         pairs = np.sort(query << 32 | term)
         pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]]]
-        at_a_time = max(_BOUNDS_AT_A_TIME // self.blocks, 1)
-        for first in range(0, (pairs[-1] >> 32) + 1, at_a_time):
-            low, high = np.searchsorted(pairs, [first << 32, (first + at_a_time) << 32])
-            some, terms = (pairs[low:high] >> 32) - first, pairs[low:high] & 0xFFFFFFFF
-            cells, runs = self._live_blocks(some, terms, threshold - _ROUNDING)
-            for cell, entry, score in self._wand(cells, runs, threshold - _ROUNDING):
-                yield first + cell // self.blocks, entry, min(score, 1.0)
-
-    def _live_blocks(
+        query, term, least = pairs >> 32, pairs & 0xFFFFFFFF, threshold - _ROUNDING
+        first_pair = query.searchsorted(np.arange(query[-1] + 2))
+        for cells in self._led_cells(query, term, least):
+            asked, counts = _slices(first_pair, cells // self.blocks)
+            live = self._live_runs(cells.repeat(counts), term[asked], least)
+            for cell, entry, score in self._wand(*live, least):
+                yield cell // self.blocks, entry, min(score, 1.0)
+
+    def _led_cells(
         self, query: np.ndarray, term: np.ndarray, threshold: float
+    ) -> Iterator[np.ndarray]:
+        """In portions, each *cell*, a query in one block, whose leading words may be enough."""
+        presumed = _PRESUMED * max(threshold, 0)
+        first_lead, block, maximum = self._leading_runs(presumed)
+        at_a_time = max(_BOUNDS_AT_A_TIME // self.blocks, 1)
+        waiting = np.empty(0, np.int64)
+        for first in range(0, query[-1] + 1, at_a_time):
+            some = slice(*query.searchsorted([first, first + at_a_time]))
+            leads, counts = _slices(first_lead, term[some])
+            cells = ((query[some] - first) * self.blocks).repeat(counts) + block[leads]
+            led = np.flatnonzero(np.bincount(cells, maximum[leads]) >= threshold - presumed)
+            waiting = np.concatenate([waiting, first * self.blocks + led])
+            while len(waiting) > _CELLS_AT_A_TIME:
+                yield waiting[:_CELLS_AT_A_TIME]
+                waiting = waiting[_CELLS_AT_A_TIME:]
+        yield waiting
+
+    def _leading_runs(self, presumed: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each term's runs of leading postings start, and each run's block and maximum."""
+        if presumed not in self._leads:
+            weights = self.weight * (self.with_commoner > presumed)
+            maxima = np.maximum.reduceat(weights, self.run_start[:-1])
+            term, block = np.divmod(self.runs[maxima > 0], self.blocks)
+            first_lead = term.searchsorted(np.arange(len(self.terms) + 1))
+            self._leads[presumed] = first_lead, block, maxima[maxima > 0]
+        return self._leads[presumed]
+
+    def _live_runs(
+        self, cells: np.ndarray, term: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The runs of each *cell*, a query in one block, whose maxima add up to the threshold."""
-        ends = self.first_run[term + 1]
-        counts = ends - self.first_run[term]
-        runs = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
-        cells = np.repeat(query * self.blocks, counts) + self.run_block[runs]
-        is_live = np.bincount(cells, self.run_max[runs]) >= threshold
-        kept = np.flatnonzero(is_live[cells])
-        return cells[kept], runs[kept]
+        """The runs of these terms in their cells, where a cell's maxima add up to the threshold."""
+        wanted = term * self.blocks + cells % self.blocks
+        runs = self.runs.searchsorted(wanted)
+        exists = self.runs.take(runs, mode="clip") == wanted
+        cells, runs = cells[exists], runs[exists]
+        number = (np.diff(cells, prepend=-1) > 0).cumsum()
+        is_live = (np.bincount(number, self.run_max[runs]) >= threshold)[number]
+        return cells[is_live], runs[is_live]
 
     def _wand(
         self, cells: np.ndarray, runs: np.ndarray, threshold: float
@@ -122,3 +166,10 @@ class Bm25Index:
         while (behind := (postings < ends) & (entry_of(postings) < targets)).any():
             postings += behind
         return cursors[:, postings < ends]
+
+
+def _slices(firsts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places from each group's first up to the next group's, end to end, and their numbers."""
+    ends = firsts[groups + 1]
+    counts = ends - firsts[groups]
+    return np.arange(counts.sum()) + (ends - counts.cumsum()).repeat(counts), counts
