@@ -11,6 +11,7 @@ and only what it finds is stored.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -154,12 +155,13 @@ class _ItemShard:
     """Some items (id, question, answer) and their index."""
 
     def __init__(self, items: Sequence[tuple]):
-        self.items, self.item_of_entry, entries = items, [], []
+        self.items, self.item_words, self.item_of_entry, entries = items, [], [], []
         for number, (_, question, answer) in enumerate(items):
             words = _words(question) + _words(answer)
             parts = ceil(len(words) / ENTRY_WORDS)
             cuts = [len(words) * part // max(parts, 1) for part in range(parts + 1)]
             entries += [words[start:end] for start, end in zip(cuts, cuts[1:])]
+            self.item_words.append(len(words))
             self.item_of_entry += [number] * parts
         self.index = Bm25Index(entries)
 
@@ -188,14 +190,21 @@ class _ItemShard:
         ]
 
     def _confirmed(self, text: bytes, hits: list[tuple], matching: Matching) -> list[tuple]:
-        """Verify each hit on the words around its passage, and keep the best of each item."""
-        words, best = _words(text), {}
+        """Verify the hits on the words around their passages, and keep the best of each item.
+
+        An item's hits within one stretch of its own length are verified together, so the work is in
+        proportion to the text however long the item is.
+        """
+        stretches = defaultdict(list)
         for number, start, score in hits:
+            stretches[number, start // self.item_words[number]].append((start, score))
+        words, best = _words(text), {}
+        for (number, _), together in stretches.items():
             question, answer = map(_words, self.items[number][1:])
-            reach = len(question) + len(answer)
-            around = words[max(start - reach, 0) : start + 2 * ENTRY_WORDS + reach]
+            (starts, scores), reach = zip(*together), self.item_words[number]
+            around = words[max(min(starts) - reach, 0) : max(starts) + 2 * ENTRY_WORDS + reach]
             if overlaps := _verified(question, answer, around, matching):
-                best[number] = max(best.get(number, ()), (overlaps, score))
+                best[number] = max(best.get(number, ()), (overlaps, max(scores)))
         return [(self.items[at][0], score, *overlaps) for at, (overlaps, score) in best.items()]
 
 
@@ -207,10 +216,11 @@ def _verified(
     shared = _covered(item, around, min(matching.run_words, len(item)))
     parts = shared[: len(question)], shared[len(question) :]
     leaked = sum(sum(part) for part in parts if sum(part) >= matching.min_overlap * len(part))
-    has_fragment = any(shared) and any(_covered(item, around, matching.fragment_words))
-    if leaked < min(matching.min_words, len(item)) and not has_fragment:
-        return []
-    return [sum(part) / len(part) if part else None for part in parts]
+    is_leak = leaked >= min(matching.min_words, len(item)) or (
+        sum(shared) >= matching.fragment_words
+        and any(_covered(item, around, matching.fragment_words))
+    )
+    return [sum(part) / len(part) if part else None for part in parts] if is_leak else []
 
 
 def _covered(item: list[bytes], around: list[bytes], size: int) -> list[bool]:

@@ -104,6 +104,13 @@ def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
     assert ids(leaks(spark, [" ".join(words[:13]), " ".join(words[:12])])) == [[2], []]
 
 
+def test_an_item_as_long_as_a_book_is_found_whole_and_in_part(spark):
+    book = (1, prose(40_000, "book"), prose(20_000, "ending"))
+    found = leaks(spark, [f"{book[1]} {book[2]}", f"{prose(70, 1)} {book[2]}"], [book])
+    assert ids(found) == [[1], [1]]
+    assert [of_text[0][2:] for of_text in found] == [(1, 1), pytest.approx((0, 1), abs=0.01)]
+
+
 def test_shards_find_the_same_items(spark):
     texts = [f"{whole(1)} {whole(19)} {whole(8)}", prose(200, 1), whole(0)]
     assert ids(leaks(spark, texts, shard_bytes=5000)) == [[1, 8, 19], [], [0]]
