@@ -23,6 +23,8 @@ METER_FEATURES = {"z_size": "log_mean", "z_variation": "variation", "z_zeros": "
 MIN_READINGS = 3
 # A meter's usual use is the median of this many readings before.
 LOOKBACK = 6
+# A meter counts as stopped after billing nothing in this many periods in a row.
+MIN_ZEROS = 3
 
 
 def spikes(readings: DataFrame, factor: float = 2.0, lookback: int = LOOKBACK) -> DataFrame:
@@ -51,35 +53,45 @@ def meter_spikes(consumption: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
-def zero_runs(consumption: DataFrame, min_periods: int = 3, period_months: int = 2) -> DataFrame:
+def zero_runs(
+    consumption: DataFrame, min_periods: int = MIN_ZEROS, period_months: int = 2
+) -> DataFrame:
     """Unbroken runs of periods in which a meter billed exactly nothing, with its last real use."""
-    return runs_of_zeros(current_readings(consumption), min_periods, period_months)
+    return (
+        with_zero_runs(current_readings(consumption), period_months)
+        .where("zeros > 0")
+        .groupBy("id_toma", "first_period")
+        .agg(
+            F.max("periodo").alias("last_period"),
+            F.count("*").alias("periods"),
+            F.max("previous_m3").alias("previous_m3"),
+        )
+        .where(F.col("periods") >= min_periods)
+    )
 
 
-def runs_of_zeros(current: DataFrame, min_periods: int = 3, period_months: int = 2) -> DataFrame:
-    """`zero_runs` from readings that are current already."""
+def with_zero_runs(current: DataFrame, period_months: int = 2) -> DataFrame:
+    """Add to current readings the unbroken run of `zeros` up to each, 0 for any other volume.
+
+    A run began in `first_period`, and `previous_m3` is the last real use before it.
+    """
     history = Window.partitionBy("id_toma").orderBy("periodo")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     is_zero = F.col("consumo_total").eqNullSafe(0)
-    month = F.year("periodo") * 12 + F.month("periodo")
+    month, first_month = (F.year(day) * 12 + F.month(day) for day in ("periodo", "first_period"))
     continues = F.lag(F.when(is_zero, month)).over(history).eqNullSafe(month - period_months)
     real_use = F.when(is_positive("consumo_total"), F.col("consumo_total"))
+    length = F.floor((month - first_month) / period_months) + 1
     return (
-        current.withColumn("start", F.when(~continues, F.col("periodo")))
+        current.withColumn("_start", F.when(~continues, F.col("periodo")))
         .withColumns(
             {
-                "first_period": F.max("start").over(so_far),
+                "first_period": F.max("_start").over(so_far),
                 "previous_m3": F.last(real_use, ignorenulls=True).over(so_far),
             }
         )
-        .where(is_zero)
-        .groupBy("id_toma", "first_period")
-        .agg(
-            F.max("periodo").alias("last_period"),
-            F.count("*").alias("periods"),
-            F.max("previous_m3").alias("previous_m3"),
-        )
-        .where(F.col("periods") >= min_periods)
+        .withColumn("zeros", F.when(is_zero, length).otherwise(0))
+        .drop("_start")
     )
 
 

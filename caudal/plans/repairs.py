@@ -89,22 +89,20 @@ def inspection_worklist(
     The `sign` is the first that applies of 'stopped' (ending a run of zeros after real use), 'drop'
     and 'spike'. Within each zone key, `visit_order` puts the most water at stake first.
     """
-    current = write_out(current_readings(consumption, "alcaldia", "uso"))
+    current = meters.with_zero_runs(current_readings(consumption, "alcaldia", "uso"))
     history = Window.partitionBy("id_toma").orderBy("periodo")
     volume, baseline, usual = map(F.col, ["consumo_total", "baseline_m3", "usual_m3"])
     usual_use = {
-        "stopped": F.col("previous_m3"),
+        "stopped": F.when(F.col("zeros") >= meters.MIN_ZEROS, F.col("previous_m3")),
         "drop": F.col("dropped_from"),
         "spike": F.when(meters.is_spike(), baseline),
     }
     signs = [F.when(use.isNotNull(), sign) for sign, use in usual_use.items()]
-    runs = meters.runs_of_zeros(current).withColumnRenamed("last_period", "periodo")
     suspects = materialize(
         meters.with_tampering_signs(only_usable(current))
         .withColumn("dropped_from", F.max(F.when(F.col("drops"), baseline)).over(history))
         .withColumn("is_last", F.lead("periodo").over(history).isNull())
         .where("is_last")
-        .join(runs, ["id_toma", "periodo"], "left")
         .select(
             "id_toma",
             "alcaldia",
