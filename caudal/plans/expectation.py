@@ -9,7 +9,7 @@ from caudal.operators.joins import lookup
 from caudal.plans.master import ZoneRegister, zone_sizes
 from caudal.plans.readings import usable_readings
 from caudal.plans.zones import sum_by_zone
-from caudal.session import materialize
+from caudal.session import materialize, write_out
 
 TARGET = "consumo_total"
 INPUTS = ["poblacion", "densidad_poblacional"]
@@ -100,8 +100,9 @@ def deviation_by_period(zones: ZoneRegister, consumption: DataFrame) -> DataFram
 
 def trimmed_expectation(master: DataFrame, keep_share: float = 0.8, refits: int = 10) -> DataFrame:
     """Deviations from a fit without the worst-fitting zones, so leaks don't raise the baseline."""
-    line, kept = fit_trimmed_line(master, TARGET, INPUTS, "alcaldia", keep_share, refits)
-    estimated = with_deviation(master, line.prediction())
+    zones = write_out(master.select("alcaldia", TARGET, *INPUTS))
+    line, kept = fit_trimmed_line(zones, TARGET, INPUTS, "alcaldia", keep_share, refits)
+    estimated = with_deviation(zones, line.prediction())
     return estimated.select("alcaldia", kept.alias("kept"), *ESTIMATES)
 
 
