@@ -1,7 +1,8 @@
 """A BM25 inverted index that returns every entry above a score, by block-max WAND.
 
-An entry's weights are divided by its score against its own words, so a score is the share of the
-entry that a query holds, with rare words counting most, and one threshold suits all entries.
+Spark weighs the postings from the statistics of all entries, so an index over any part of them
+scores alike. An entry's weights are divided by its score against its own words, so a score is the
+share of the entry that a query holds, with rare words counting most, and one threshold suits all.
 
 Entries lie in blocks of consecutive numbers, and each term knows its largest weight per block (Ding
 and Suel, "Faster top-k document retrieval using block-max indexes", 2011). The blocks of all terms
@@ -15,13 +16,17 @@ are aligned, so many queries are searched at once, in three steps:
 No entry that reaches the threshold is missed.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from caudal.llm.frames import stored
+from caudal.operators.joins import lookup_stored
 from caudal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,46 +37,61 @@ _PRESUMED = 0.5
 _BOUNDS_AT_A_TIME = 2**16
 _CELLS_AT_A_TIME = 2**10
 _ROUNDING = 1e-9
-_LONG_SUM_ROUNDING = 1e-6
 _NO_ENTRY = 2**62
 
 
+def weigh_entries(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The `postings` of each `entry`, a unique key, from its `words`; those are read several times.
+
+    A posting has a `word`, its `weight`, and `with_commoner`: what it weighs together with the
+    entry's commoner words. An entry without words gives no row.
+    """
+    length, count, holders, weight = map(F.col, ("length", "count", "holders", "weight"))
+    entries = entries.select("entry", "words", F.size("words").alias("length"))
+    size, mean_length = entries.agg(F.count("*"), F.avg(length)).first()
+    counts = (
+        entries.select("entry", length, F.explode("words").alias("word"))
+        .groupBy("entry", length, "word")
+        .count()
+    )
+    vocabulary = stored(counts.groupBy("word").agg(F.count("*").alias("holders")))
+
+    rarity = F.log1p((size - holders + 0.5) / (holders + 0.5))
+    frequency = count * (k1 + 1) / (count + k1 * (1 - b + b * length / (mean_length or 1)))
+    of_entry = Window.partitionBy("entry")
+    commonest_first = of_entry.orderBy(holders.desc(), "word")
+    posting = F.struct("word", "weight", "with_commoner")
+    return (
+        lookup_stored(counts, vocabulary, ["word"], "inner")
+        .withColumn("weight", rarity * frequency)
+        .withColumn("weight", weight / F.sum(weight).over(of_entry))
+        .withColumn("with_commoner", F.sum(weight).over(commonest_first))
+        .groupBy("entry")
+        .agg(F.sort_array(F.collect_list(posting)).alias("postings"))
+    )
+
+
 class Bm25Index:
-    """Postings sorted by term and entry. A *run* is the postings of one term in one block."""
-
-    def __init__(
-        self,
-        entries: Sequence[Sequence[bytes]],
-        k1: float = 1.2,
-        b: float = 0.75,
-        block_entries: int = BLOCK_ENTRIES,
-    ):
-        self.terms: dict[bytes, int] = {}
-        postings = sorted(
-            (self.terms.setdefault(word, len(self.terms)), number, count)
-            for number, words in enumerate(entries)
-            for word, count in Counter(words).items()
-        )
-        term, self.entry, count = np.array(postings, np.int64).reshape(-1, 3).T.copy()
-        lengths = np.array([len(words) for words in entries])
-        relative_length = lengths[self.entry] * len(entries) / max(lengths.sum(), 1)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-        weight = rarity * count * (k1 + 1) / (count + k1 * (1 - b + b * relative_length))
-        self.weight = weight / np.bincount(self.entry, weight)[self.entry]
+    """Postings sorted by term and entry. A *run* is the postings of one term in one block.
+
+    `entries` are some of the `postings` from `weigh_entries`, and are numbered as they come.
+    """
+
+    def __init__(self, entries: pa.ListArray, block_entries: int = BLOCK_ENTRIES):
+        postings = entries.flatten()
+        words = postings.field("word").dictionary_encode()
+        self.terms = {word: number for number, word in enumerate(words.dictionary.to_pylist())}
+        term = words.indices.to_numpy().astype(np.int64)
+        by_term = np.argsort(term, kind="stable")
+        self.entry = entries.value_parent_indices().to_numpy()[by_term]
+        self.weight = postings.field("weight").to_numpy()[by_term]
+        self.with_commoner = postings.field("with_commoner").to_numpy()[by_term] + _ROUNDING
 
         self.blocks = len(entries) // block_entries + 1
-        run_of_posting = term * self.blocks + self.entry // block_entries
+        run_of_posting = term[by_term] * self.blocks + self.entry // block_entries
         self.runs, starts = np.unique(run_of_posting, return_index=True)
         self.run_max = np.maximum.reduceat(self.weight, starts)
         self.run_start = np.r_[starts, len(term)]
-
-        # What each posting weighs together with those of the commoner words of its entry.
-        commonest_first = np.lexsort((-holders, self.entry))
-        so_far = self.weight[commonest_first].cumsum()
-        entries_before = (np.diff(self.entry[commonest_first], prepend=-1) > 0).cumsum() - 1
-        self.with_commoner = np.empty(len(term))
-        self.with_commoner[commonest_first] = so_far - entries_before + _LONG_SUM_ROUNDING
         self._leads: dict[float, tuple] = {}
 
     def term_numbers(self, words: Sequence[bytes]) -> np.ndarray:

@@ -6,8 +6,8 @@ queries the index for all entries above a score. Scores ignore word order, so ev
 is verified: how much of its question, and of its answer, stands there in runs of words?
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
-The index goes to the documents in shards of a checked size. The texts are read once for each shard,
-and only what it finds is stored.
+The index is weighed as one table, and goes to the documents in shards of a checked size. The texts
+are read once for each shard, and only what it finds is stored.
 """
 
 import re
@@ -18,11 +18,12 @@ from functools import partial, reduce
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.batches import list_udf
-from caudal.llm.bm25 import Bm25Index
+from caudal.llm.batches import batched_udf, list_udf
+from caudal.llm.bm25 import Bm25Index, weigh_entries
 from caudal.llm.frames import keeps_other_columns, only, stored
 from caudal.llm.texts import utf8, words_of
 from caudal.operators.joins import broadcast_limit, salted_join, size_in_bytes
@@ -66,13 +67,12 @@ def find_contamination(
 
     `items` has `item_id`, `question` and `answer`. A leak has the `item_id`, the best passage's
     `score`, the `question_overlap` and the `answer_overlap` (null for a part without words). Items
-    of more than `shard_bytes` in all are searched shard after shard; a word's rarity is that within
-    its shard.
+    of more than `shard_bytes` in all are searched shard after shard, with the same result.
 
     Every row is returned and judged by its text alone; a null or empty text is clean. Items without
     words match nothing, and a repeated item counts once.
     """
-    shards = _shards(only(items, "item_id", "question", "answer"), shard_bytes)
+    shards = _shards(_indexed(only(items, "item_id", "question", "answer")), shard_bytes)
     searches = (_search(shard, matching) for shard in shards)
     if len(shards) == 1:
         docs = docs.withColumn("leaks", next(searches))
@@ -105,19 +105,36 @@ def completion_items(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataF
     )
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The distinct items, drawn by hash into one or more parts of about `shard_bytes` at most."""
-    items = items.select(
-        "item_id", utf8("question").alias("question"), utf8("answer").alias("answer")
-    ).distinct()
+def _indexed(items: DataFrame) -> DataFrame:
+    """The distinct items, each with the weighted postings of its `entries`."""
+    cut = batched_udf(_entry_words, "array<array<binary>>")
+    items = stored(
+        items.select("item_id", utf8("question").alias("question"), utf8("answer").alias("answer"))
+        .distinct()
+        .withColumn("item", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        .withColumn("parts", cut("question", "answer"))
+    )
+    parts = items.select("item", F.posexplode("parts").alias("part", "words"))
+    in_order = F.sort_array(F.collect_list(F.struct("entry.part", "postings")))
+    entries = (
+        weigh_entries(parts.withColumn("entry", F.struct("item", "part")))
+        .groupBy("entry.item")
+        .agg(in_order["postings"].alias("entries"))
+    )
+    return stored(items.join(entries.hint("merge"), "item").drop("item", "parts"))
+
+
+def _shards(indexed: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The items, drawn by hash into one or more parts of about `shard_bytes` of text at most."""
+    items = indexed.drop("entries")
     shards = max(ceil(size_in_bytes(items) / shard_bytes), 1)
     lot = F.pmod(F.xxhash64(*items.columns), shards)
-    return [items.where(lot == number) for number in range(shards)]
+    return [indexed.where(lot == number) for number in range(shards)]
 
 
 def _search(shard: DataFrame, matching: Matching) -> Column:
     """The leaks of a shard's items in `text`. The column carries the shard's index."""
-    indexed = _ItemShard(sorted(map(tuple, shard.collect()), key=lambda item: item[1:]))
+    indexed = _ItemShard(shard.toArrow())
     returns = (
         f"array<struct<item_id: {dict(shard.dtypes)['item_id']}, score: double,"
         " question_overlap: double, answer_overlap: double>>"
@@ -147,6 +164,13 @@ def _words(text: bytes) -> list[bytes]:
     return folded.translate(_ASCII_WORD_BYTES).split()
 
 
+def _entry_words(question: bytes, answer: bytes) -> list[list[bytes]]:
+    """An item's words in equal parts, as few as `ENTRY_WORDS` allows."""
+    words = _words(question) + _words(answer)
+    size, parts = len(words), ceil(len(words) / ENTRY_WORDS)
+    return [words[size * part // parts : size * (part + 1) // parts] for part in range(parts)]
+
+
 def _runs(words: Sequence[bytes], size: int) -> Iterator[tuple]:
     return zip(*(words[start:] for start in range(size)))
 
@@ -154,16 +178,14 @@ def _runs(words: Sequence[bytes], size: int) -> Iterator[tuple]:
 class _ItemShard:
     """Some items (id, question, answer) and their index."""
 
-    def __init__(self, items: Sequence[tuple]):
-        self.items, self.item_words, self.item_of_entry, entries = items, [], [], []
-        for number, (_, question, answer) in enumerate(items):
-            words = _words(question) + _words(answer)
-            parts = ceil(len(words) / ENTRY_WORDS)
-            cuts = [len(words) * part // max(parts, 1) for part in range(parts + 1)]
-            entries += [words[start:end] for start, end in zip(cuts, cuts[1:])]
-            self.item_words.append(len(words))
-            self.item_of_entry += [number] * parts
-        self.index = Bm25Index(entries)
+    def __init__(self, indexed: pa.Table):
+        indexed = indexed.sort_by([("question", "ascending"), ("answer", "ascending")])
+        ids, questions, answers = indexed.drop_columns("entries").to_pydict().values()
+        self.items = list(zip(ids, questions, answers))
+        self.item_words = [len(_words(b" ".join(item))) for item in zip(questions, answers)]
+        entries = indexed["entries"].combine_chunks()
+        self.item_of_entry = entries.value_parent_indices().to_pylist()
+        self.index = Bm25Index(entries.flatten())
 
     def leaks(self, texts: list[bytes], matching: Matching) -> list[list[tuple]]:
         """Retrieve items with each passage of the texts, and keep what verification confirms."""

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.llm.bm25 import Bm25Index, weigh_entries
 from caudal.llm.queries import statement
 from caudal.session import small_table
 
@@ -28,6 +29,13 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     return small_table(spark, list(rows), "doc_id long, text string").repartition(partitions)
 
 
+def index_of(spark: SparkSession, entries: list[list[bytes]], **settings) -> Bm25Index:
+    """The index in which each list of words has its place as its number."""
+    table = small_table(spark, list(enumerate(entries)), "entry long, words array<binary>")
+    weighed = table.join(weigh_entries(table.repartition(3)), "entry", "left").orderBy("entry")
+    return Bm25Index(weighed.toArrow()["postings"].combine_chunks(), **settings)
+
+
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in [*CLASHING, *more]))
 

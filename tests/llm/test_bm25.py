@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from caudal.llm.bm25 import Bm25Index
+from tests.llm.corpora import index_of
 
 
 def found_by(index, asked, threshold):
@@ -14,12 +14,12 @@ def found_by(index, asked, threshold):
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.4, 0.9])
-def test_skipping_common_words_loses_no_entry(threshold):
+def test_skipping_common_words_loses_no_entry(spark, threshold):
     draw, ranks = random.Random(3), range(1, 400)
     vocabulary, frequencies = [b"%d" % rank for rank in ranks], [1 / rank for rank in ranks]
     entries = [draw.choices(vocabulary, frequencies, k=draw.randint(0, 12)) for _ in range(3000)]
     asked = [set().union(*draw.sample(entries, 5)) for _ in range(120)]
-    index = Bm25Index(entries)
+    index = index_of(spark, entries)
 
     weights = np.zeros((len(index.terms), len(entries)))
     terms = (index.runs // index.blocks).repeat(np.diff(index.run_start))
@@ -30,7 +30,7 @@ def test_skipping_common_words_loses_no_entry(threshold):
     assert np.allclose(list(found.values()), [scores[place] for place in found])
 
 
-def test_an_entry_of_nothing_but_common_words_is_found():
+def test_an_entry_of_nothing_but_common_words_is_found(cluster):
     entries = [[b"which", b"of", b"%d" % number] for number in range(500)] + [[b"which", b"of"]]
-    found = found_by(Bm25Index(entries), [{b"which", b"of"}], 0.4)
+    found = found_by(index_of(cluster, entries), [{b"which", b"of"}], 0.4)
     assert found == pytest.approx({(0, 500): 1})

@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from caudal.llm import queries
-from caudal.llm.bm25 import Bm25Index
 from caudal.llm.decontamination import completion_items, drop_contaminated, find_contamination
 from caudal.session import shared_folder, small_table
 from tests.helpers import plan_of, sample_folder, settings, tuples
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
+    index_of,
     prose,
     rows_of,
     with_clashing_columns,
@@ -44,7 +44,7 @@ def ids(found):
 
 @pytest.mark.parametrize("block_entries", [1, 4, 64])
 @pytest.mark.parametrize("threshold", [0.2, 0.55, 1.0])
-def test_block_max_wand_finds_what_scoring_every_entry_finds(block_entries, threshold):
+def test_block_max_wand_finds_what_scoring_every_entry_finds(spark, block_entries, threshold):
     draw, vocabulary = random.Random(6), [b"%d" % n for n in range(150)]
 
     def words(count):
@@ -69,7 +69,7 @@ def test_block_max_wand_finds_what_scoring_every_entry_finds(block_entries, thre
         for e, entry in enumerate(entries)
         if (score := bm25(query, entry) / bm25(entry, entry)) >= threshold
     }
-    index = Bm25Index(entries, block_entries=block_entries)
+    index = index_of(spark, entries, block_entries=block_entries)
     pairs = [(q, index.terms[it]) for q, query in enumerate(asked) for it in query & set(holders)]
     found = {(q, e): score for q, e, score in index.search(*np.array(pairs).T, threshold)}
     assert expected and found == pytest.approx(expected)
@@ -116,6 +116,16 @@ def test_shards_find_the_same_items(spark):
     assert ids(leaks(spark, texts, shard_bytes=5000)) == [[1, 8, 19], [], [0]]
 
 
+def test_shards_give_the_same_scores(spark):
+    preamble = prose(10, "preamble")
+    rows = [(n, f"{preamble} {prose(14, n)}", prose(6, f"answer {n}")) for n in range(12)]
+    texts = [" ".join(f"{question} {answer}".split()[8:26]) for _, question, answer in rows]
+    together, apart = leaks(spark, texts, rows), leaks(spark, texts, rows, shard_bytes=800)
+    assert ids(together) == ids(apart) == [[n] for n in range(12)]
+    scores = [leak.score for (leak,) in together]
+    assert max(scores) < 1 and [leak.score for (leak,) in apart] == pytest.approx(scores)
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_shards_keep_every_row_and_store_no_text(spark, broadcast_limit):
     texts = [None, "", prose(100_000, "long"), f"{whole(7)} {whole(2)}", *[whole(3)] * 300]
