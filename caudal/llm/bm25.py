@@ -2,7 +2,7 @@
 
 Spark weighs the postings from the statistics of all entries, so an index over any part of them
 scores alike. An entry's weights are divided by its score against its own words, so a score is the
-share of the entry that a query holds, with rare words counting most, and one threshold suits all.
+share of the entry that a query holds, with rare words counting most.
 
 Entries lie in blocks of consecutive numbers, and each term knows its largest weight per block (Ding
 and Suel, "Faster top-k document retrieval using block-max indexes", 2011). The blocks of all terms
@@ -10,7 +10,7 @@ are aligned, so many queries are searched at once, in three steps:
 
 1. An entry's commonest words weigh too little to reach the threshold without others. Only those
    others *lead* a query to a block, so the long postings of common words are never walked.
-2. In such a block all words of the query are looked up; it is skipped if their maxima fall short.
+2. Such a block is skipped if the maxima of all words that it shares with the query fall short.
 3. In the blocks left, all in step, WAND moves its cursors from pivot to pivot by the same maxima.
 
 No entry that reaches the threshold is missed.
@@ -35,7 +35,7 @@ BLOCK_ENTRIES = 4
 # The part of the threshold up to which an entry's commonest words are presumed to be in a query.
 _PRESUMED = 0.5
 _BOUNDS_AT_A_TIME = 2**16
-_CELLS_AT_A_TIME = 2**10
+_RUNS_AT_A_TIME = 2**17
 _ROUNDING = 1e-9
 _NO_ENTRY = 2**62
 
@@ -74,24 +74,36 @@ def weigh_entries(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataF
 class Bm25Index:
     """Postings sorted by term and entry. A *run* is the postings of one term in one block.
 
-    `entries` are some of the `postings` from `weigh_entries`, and are numbered as they come.
+    `entries` are some of the `postings` from `weigh_entries`, and are numbered as they come. With
+    `scales`, all above 0, an entry's threshold is that of the search times its scale.
     """
 
-    def __init__(self, entries: pa.ListArray, block_entries: int = BLOCK_ENTRIES):
+    def __init__(
+        self,
+        entries: pa.ListArray,
+        block_entries: int = BLOCK_ENTRIES,
+        scales: np.ndarray | None = None,
+    ):
         postings = entries.flatten()
         words = postings.field("word").dictionary_encode()
         self.terms = {word: number for number, word in enumerate(words.dictionary.to_pylist())}
         term = words.indices.to_numpy().astype(np.int64)
         by_term = np.argsort(term, kind="stable")
         self.entry = entries.value_parent_indices().to_numpy()[by_term]
-        self.weight = postings.field("weight").to_numpy()[by_term]
-        self.with_commoner = postings.field("with_commoner").to_numpy()[by_term] + _ROUNDING
+        self.scales = np.ones(len(entries)) if scales is None else scales
+        scale = self.scales[self.entry]
+        self.weight = postings.field("weight").to_numpy()[by_term] / scale
+        self.with_commoner = postings.field("with_commoner").to_numpy()[by_term] / scale + _ROUNDING
 
         self.blocks = len(entries) // block_entries + 1
         run_of_posting = term[by_term] * self.blocks + self.entry // block_entries
         self.runs, starts = np.unique(run_of_posting, return_index=True)
         self.run_max = np.maximum.reduceat(self.weight, starts)
         self.run_start = np.r_[starts, len(term)]
+        self.by_block = np.argsort(self.runs % self.blocks, kind="stable")
+        block_runs = np.bincount(self.runs % self.blocks, minlength=self.blocks)
+        self.block_start = np.r_[0, block_runs.cumsum()]
+        self._cells_at_a_time = _RUNS_AT_A_TIME // block_runs.max(initial=1) + 1
         self._leads: dict[float, tuple] = {}
 
     def term_numbers(self, words: Sequence[bytes]) -> np.ndarray:
@@ -107,12 +119,9 @@ class Bm25Index:
         pairs = np.sort(query << 32 | term)
         pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]]]
         query, term, least = pairs >> 32, pairs & 0xFFFFFFFF, threshold - _ROUNDING
-        first_pair = query.searchsorted(np.arange(query[-1] + 2))
         for cells in self._led_cells(query, term, least):
-            asked, counts = _slices(first_pair, cells // self.blocks)
-            live = self._live_runs(cells.repeat(counts), term[asked], least)
-            for cell, entry, score in self._wand(*live, least):
-                yield cell // self.blocks, entry, min(score, 1.0)
+            for cell, entry, score in self._wand(*self._live_runs(cells, pairs, least), least):
+                yield cell // self.blocks, entry, min(score * self.scales.item(entry), 1.0)
 
     def _led_cells(
         self, query: np.ndarray, term: np.ndarray, threshold: float
@@ -128,9 +137,9 @@ class Bm25Index:
             cells = ((query[some] - first) * self.blocks).repeat(counts) + block[leads]
             led = np.flatnonzero(np.bincount(cells, maximum[leads]) >= threshold - presumed)
             waiting = np.concatenate([waiting, first * self.blocks + led])
-            while len(waiting) > _CELLS_AT_A_TIME:
-                yield waiting[:_CELLS_AT_A_TIME]
-                waiting = waiting[_CELLS_AT_A_TIME:]
+            while len(waiting) > self._cells_at_a_time:
+                yield waiting[: self._cells_at_a_time]
+                waiting = waiting[self._cells_at_a_time :]
         yield waiting
 
     def _leading_runs(self, presumed: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,12 +153,16 @@ class Bm25Index:
         return self._leads[presumed]
 
     def _live_runs(
-        self, cells: np.ndarray, term: np.ndarray, threshold: float
+        self, cells: np.ndarray, pairs: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The runs of these terms in their cells, where a cell's maxima add up to the threshold."""
-        wanted = term * self.blocks + cells % self.blocks
-        runs = self.runs.searchsorted(wanted)
-        exists = self.runs.take(runs, mode="clip") == wanted
+        """The runs that the cells' queries ask for, where their maxima add up to the threshold.
+
+        A block's terms are sought in the query, so a long query makes no cell dearer.
+        """
+        places, counts = _slices(self.block_start, cells % self.blocks)
+        cells, runs = cells.repeat(counts), self.by_block[places]
+        wanted = (cells // self.blocks) << 32 | self.runs[runs] // self.blocks
+        exists = pairs.take(pairs.searchsorted(wanted), mode="clip") == wanted
         cells, runs = cells[exists], runs[exists]
         number = (np.diff(cells, prepend=-1) > 0).cumsum()
         is_live = (np.bincount(number, self.run_max[runs]) >= threshold)[number]

@@ -1,9 +1,9 @@
 """Finding test items in training documents, by BM25 retrieval and a check of the overlap.
 
-The items are indexed in entries of at most `ENTRY_WORDS` words. Every document is cut into passages
-of twice that length, overlapping by half, so a copied entry lies whole in one of them. Each passage
-queries the index for all entries above a score. Scores ignore word order, so every retrieved item
-is verified: how much of its question, and of its answer, stands there in runs of words?
+The index's terms are the runs of words that verification counts, and every document queries it with
+all of its own. Each item has its own threshold, which no leak of it can score below, so retrieval
+loses nothing. Scores ignore where in the item the runs lie, so every retrieved item is verified:
+how much of its question, and of its answer, do they cover?
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing.
 The index is weighed as one table, and goes to the documents in shards of a checked size. The texts
@@ -11,11 +11,11 @@ are read once for each shard, and only what it finds is stored.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from math import ceil, fsum
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from caudal.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ENTRY_WORDS = 32
 SHARD_BYTES = 8 * 2**20
+_ROUNDING = 1e-6
 _ASCII_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # In UTF-8: the signs and spaces of Latin-1, general punctuation, and CJK punctuation.
 _OTHER_SEPARATORS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]")
@@ -42,14 +42,12 @@ _OTHER_SEPARATORS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3
 class Matching:
     """What counts as a leak.
 
-    A passage retrieves the entries of whose BM25 weight it holds `min_score`. The question or the
-    answer has leaked if `min_overlap` of its words lie in runs of `run_words` that the document
-    shares with the item. The leaked parts must share `min_words` words, or be the whole item, so
-    that a short answer alone proves nothing. A fragment of `fragment_words` in a row is a leak by
-    itself, since earlier cleaning may have removed the rest.
+    The question or the answer has leaked if `min_overlap` of its words lie in runs of `run_words`
+    that the document shares with the item. The leaked parts must share `min_words` words, or be the
+    whole item, so that a short answer alone proves nothing. A fragment of `fragment_words` in a row
+    is a leak by itself, since earlier cleaning may have removed the rest.
     """
 
-    min_score: float = 0.4
     min_overlap: float = 0.6
     run_words: int = 4
     min_words: int = 8
@@ -65,14 +63,15 @@ def find_contamination(
 ) -> DataFrame:
     """Add `leaks`, the test items that each text holds, and whether it is `contaminated` by any.
 
-    `items` has `item_id`, `question` and `answer`. A leak has the `item_id`, the best passage's
-    `score`, the `question_overlap` and the `answer_overlap` (null for a part without words). Items
-    of more than `shard_bytes` in all are searched shard after shard, with the same result.
+    `items` has `item_id`, `question` and `answer`. A leak has the `item_id`, a `score`, which is
+    the share of the item's BM25 weight that the text holds, the `question_overlap` and the
+    `answer_overlap` (null for a part without words). Items of more than `shard_bytes` in all are
+    searched shard after shard, with the same result.
 
     Every row is returned and judged by its text alone; a null or empty text is clean. Items without
     words match nothing, and a repeated item counts once.
     """
-    shards = _shards(_indexed(only(items, "item_id", "question", "answer")), shard_bytes)
+    shards = _shards(_indexed(only(items, "item_id", "question", "answer"), matching), shard_bytes)
     searches = (_search(shard, matching) for shard in shards)
     if len(shards) == 1:
         docs = docs.withColumn("leaks", next(searches))
@@ -105,28 +104,26 @@ def completion_items(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataF
     )
 
 
-def _indexed(items: DataFrame) -> DataFrame:
-    """The distinct items, each with the weighted postings of its `entries`."""
-    cut = batched_udf(_entry_words, "array<array<binary>>")
+def _indexed(items: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items, each with its weighted `postings` and the `least_score` of a leak."""
+    cut = batched_udf(partial(_item_terms, matching=matching), "array<binary>")
+    least_score = batched_udf(partial(_least_score, matching=matching), "double")
     items = stored(
         items.select("item_id", utf8("question").alias("question"), utf8("answer").alias("answer"))
         .distinct()
-        .withColumn("item", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-        .withColumn("parts", cut("question", "answer"))
+        .withColumn("entry", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        .withColumn("words", cut("question", "answer"))
     )
-    parts = items.select("item", F.posexplode("parts").alias("part", "words"))
-    in_order = F.sort_array(F.collect_list(F.struct("entry.part", "postings")))
-    entries = (
-        weigh_entries(parts.withColumn("entry", F.struct("item", "part")))
-        .groupBy("entry.item")
-        .agg(in_order["postings"].alias("entries"))
+    return stored(
+        items.join(weigh_entries(items).hint("merge"), "entry")
+        .drop("entry", "words")
+        .withColumn("least_score", least_score("question", "answer", "postings"))
     )
-    return stored(items.join(entries.hint("merge"), "item").drop("item", "parts"))
 
 
 def _shards(indexed: DataFrame, shard_bytes: int) -> list[DataFrame]:
     """The items, drawn by hash into one or more parts of about `shard_bytes` of text at most."""
-    items = indexed.drop("entries")
+    items = indexed.drop("postings", "least_score")
     shards = max(ceil(size_in_bytes(items) / shard_bytes), 1)
     lot = F.pmod(F.xxhash64(*items.columns), shards)
     return [indexed.where(lot == number) for number in range(shards)]
@@ -164,15 +161,36 @@ def _words(text: bytes) -> list[bytes]:
     return folded.translate(_ASCII_WORD_BYTES).split()
 
 
-def _entry_words(question: bytes, answer: bytes) -> list[list[bytes]]:
-    """An item's words in equal parts, as few as `ENTRY_WORDS` allows."""
+def _runs(words: Sequence[bytes], size: int) -> Iterator[tuple]:
+    return zip(*(words[start:] for start in range(size)))
+
+
+def _terms(words: Sequence[bytes], size: int) -> list[bytes]:
+    return list(map(b" ".join, _runs(words, size)))
+
+
+def _item_terms(question: bytes, answer: bytes, matching: Matching) -> list[bytes]:
+    """An item's runs of `run_words`, in order. A shorter item is a single run."""
     words = _words(question) + _words(answer)
-    size, parts = len(words), ceil(len(words) / ENTRY_WORDS)
-    return [words[size * part // parts : size * (part + 1) // parts] for part in range(parts)]
+    return _terms(words, min(matching.run_words, len(words)))
 
 
-def _runs(words: Sequence[bytes], size: int) -> Iterator[tuple]:
-    return zip(*(words[start:] for start in range(size)))
+def _least_score(question: bytes, answer: bytes, postings: list[dict], matching: Matching) -> float:
+    """A score that every text reaches in which `_verified` finds the item.
+
+    A fragment brings all of its runs. A leaked part needs some number of words covered, and none
+    is covered for less than by the run that weighs least for the words that it can cover.
+    """
+    terms = _item_terms(question, answer, matching)
+    weights = {posting["word"]: posting["weight"] for posting in postings}
+    lengths = [len(part) for part in map(_words, (question, answer)) if part]
+    size = min(matching.run_words, sum(lengths))
+
+    covered = max(min(matching.min_words, sum(lengths)), matching.min_overlap * min(lengths), size)
+    per_word = min(weights[term] / (size * count) for term, count in Counter(terms).items())
+    fragments = _runs(terms, max(matching.fragment_words - size + 1, 1))
+    of_fragments = (fsum(map(weights.get, set(fragment))) for fragment in fragments)
+    return min([covered * per_word, *of_fragments]) * (1 - _ROUNDING)
 
 
 class _ItemShard:
@@ -180,54 +198,62 @@ class _ItemShard:
 
     def __init__(self, indexed: pa.Table):
         indexed = indexed.sort_by([("question", "ascending"), ("answer", "ascending")])
-        ids, questions, answers = indexed.drop_columns("entries").to_pydict().values()
-        self.items = list(zip(ids, questions, answers))
-        self.item_words = [len(_words(b" ".join(item))) for item in zip(questions, answers)]
-        entries = indexed["entries"].combine_chunks()
-        self.item_of_entry = entries.value_parent_indices().to_pylist()
-        self.index = Bm25Index(entries.flatten())
+        columns = indexed.select(["item_id", "question", "answer"]).to_pydict()
+        self.items = list(zip(*columns.values()))
+        self.lengths = {len(_words(b" ".join(item[1:]))) for item in self.items}
+        postings, least_scores = indexed["postings"], indexed["least_score"]
+        self.index = Bm25Index(postings.combine_chunks(), scales=least_scores.to_numpy())
 
     def leaks(self, texts: list[bytes], matching: Matching) -> list[list[tuple]]:
-        """Retrieve items with each passage of the texts, and keep what verification confirms."""
-        terms = [self.index.term_numbers(_words(text)) for text in texts]
-        # Every text starts a new half passage, with an empty one between it and the text before.
-        halves = np.cumsum([0, *(ceil(len(of_text) / ENTRY_WORDS) + 1 for of_text in terms)])
-        laid_out = np.full(halves[-1] * ENTRY_WORDS, -1)
-        for start, of_text in zip(halves * ENTRY_WORDS, terms):
-            laid_out[start : start + len(of_text)] = of_text
-        places = np.flatnonzero(laid_out >= 0)
-        half = places // ENTRY_WORDS
-        is_later = ~np.isin(half, halves)
-        passages = np.concatenate([half, half[is_later] - 1])
-        asked = laid_out[np.concatenate([places, places[is_later]])]
+        """Retrieve items with the runs of each text, and keep what verification confirms."""
+        sizes = {min(matching.run_words, length) for length in self.lengths}
+        asked = [self._known_terms(_words(text), sizes) for text in texts]
+        numbers = self.index.term_numbers([term for of_text in asked for term in of_text])
+        askers = np.arange(len(texts)).repeat(list(map(len, asked)))
 
         retrieved = [[] for _ in texts]
-        for passage, entry, score in self.index.search(passages, asked, matching.min_score):
-            of = halves.searchsorted(passage, "right") - 1
-            start = int(passage - halves[of]) * ENTRY_WORDS
-            retrieved[of].append((self.item_of_entry[entry], start, score))
+        for of, number, score in self.index.search(askers, numbers, 1.0):
+            retrieved[of].append((number, score))
         return [
-            self._confirmed(text, hits, matching) if hits else []
+            self._confirmed(text, sizes, hits, matching) if hits else []
             for text, hits in zip(texts, retrieved)
         ]
 
-    def _confirmed(self, text: bytes, hits: list[tuple], matching: Matching) -> list[tuple]:
-        """Verify the hits on the words around their passages, and keep the best of each item.
+    def _known_terms(self, words: list[bytes], sizes: set[int]) -> set[bytes]:
+        return set().union(*(self.index.terms.keys() & _terms(words, size) for size in sizes))
+
+    def _confirmed(
+        self, text: bytes, sizes: set[int], hits: list[tuple], matching: Matching
+    ) -> list[tuple]:
+        """Verify each hit on the stretches that the text shares with its item.
 
-        An item's hits within one stretch of its own length are verified together, so the work is in
-        proportion to the text however long the item is.
+        That equals verifying on the whole text, but reads it once however many items it holds.
         """
-        stretches = defaultdict(list)
-        for number, start, score in hits:
-            stretches[number, start // self.item_words[number]].append((start, score))
-        words, best = _words(text), {}
-        for (number, _), together in stretches.items():
-            question, answer = map(_words, self.items[number][1:])
-            (starts, scores), reach = zip(*together), self.item_words[number]
-            around = words[max(min(starts) - reach, 0) : max(starts) + 2 * ENTRY_WORDS + reach]
+        words, starts, found = _words(text), defaultdict(list), []
+        for size in sizes:
+            for start, term in enumerate(_terms(words, size)):
+                if term in self.index.terms:
+                    starts[term].append(start)
+        for number, score in hits:
+            item_id, *parts = self.items[number]
+            question, answer = map(_words, parts)
+            size = min(matching.run_words, len(question) + len(answer))
+            shared = starts.keys() & _terms(question + answer, size)
+            around = _stretches(words, sorted(at for term in shared for at in starts[term]), size)
             if overlaps := _verified(question, answer, around, matching):
-                best[number] = max(best.get(number, ()), (overlaps, max(scores)))
-        return [(self.items[at][0], score, *overlaps) for at, (overlaps, score) in best.items()]
+                found.append((item_id, score, *overlaps))
+        return found
+
+
+def _stretches(words: list[bytes], starts: list[int], size: int) -> list[bytes]:
+    """The words of the runs at rising `starts`, with an empty word wherever others are left out."""
+    kept, end = [], 0
+    for start in starts:
+        if start > end:
+            kept.append(b"")
+        kept += words[max(start, end) : start + size]
+        end = start + size
+    return kept
 
 
 def _verified(

@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from caudal.llm import queries
-from caudal.llm.decontamination import completion_items, drop_contaminated, find_contamination
+from caudal.llm.decontamination import (
+    Matching,
+    _verified,
+    _words,
+    completion_items,
+    drop_contaminated,
+    find_contamination,
+)
 from caudal.session import shared_folder, small_table
 from tests.helpers import plan_of, sample_folder, settings, tuples
 from tests.llm.corpora import (
@@ -104,6 +111,50 @@ def test_thirteen_words_in_a_row_are_a_leak_and_twelve_are_not(spark):
     assert ids(leaks(spark, [" ".join(words[:13]), " ".join(words[:12])])) == [[2], []]
 
 
+def test_thirteen_words_in_a_row_are_found_at_every_offset(spark):
+    texts, expected = [], []
+    for number in (2, 5, 19):
+        words = whole(number).split()
+        for at in range(len(words) - 12):
+            texts.append(" ".join([prose(at, at), *words[at : at + 13], prose(40, "end")]))
+            expected.append([number])
+    assert ids(leaks(spark, texts)) == expected
+
+
+def test_each_answer_of_eight_words_or_more_is_found_alone(spark):
+    texts = [f"{prose(50, n)} {answer} {prose(50, 'end')}" for n, _, answer in ITEMS]
+    assert ids(leaks(spark, texts)) == [[n] if n >= 7 else [] for n in range(20)]
+
+
+@pytest.mark.parametrize(
+    "matching",
+    [Matching(), Matching(min_overlap=0.9, run_words=3, fragment_words=6), Matching(run_words=14)],
+)
+def test_retrieval_loses_nothing_that_verifying_every_pair_finds(spark, matching):
+    # Made up for the test: items, some very short or repetitive, and texts strewn with their bits.
+    draw, rows, texts = random.Random(9), [], []
+    for n in range(40):
+        vocabulary = [f"w{word}" for word in range(draw.choice([1, 3, 30, 3000]))]
+        sizes = draw.choice([1, 2, 5, 20, 70]), draw.choice([0, 1, 4, 8, 13, 30])
+        rows.append((n, *(" ".join(draw.choices(vocabulary, k=size)) for size in sizes)))
+    for n in range(200):
+        words, pieces = " ".join(rows[n % 40][1:]).split(), []
+        for at in draw.choices(range(len(words)), k=draw.randint(1, 9)):
+            pieces += [*words[at : at + draw.randint(3, 15)], prose(draw.choice([0, 1, 150]), at)]
+        texts.append(" ".join(pieces))
+
+    def verified(*parts):
+        return _verified(*(_words(part.encode()) for part in parts), matching)
+
+    expected = [
+        [(n, *overlaps) for n, *item in rows if (overlaps := verified(*item, text))]
+        for text in texts
+    ]
+    found = leaks(spark, texts, rows, matching=matching)
+    assert any(expected)
+    assert [[(leak.item_id, *leak[2:]) for leak in of_text] for of_text in found] == expected
+
+
 def test_an_item_as_long_as_a_book_is_found_whole_and_in_part(spark):
     book = (1, prose(40_000, "book"), prose(20_000, "ending"))
     found = leaks(spark, [f"{book[1]} {book[2]}", f"{prose(70, 1)} {book[2]}"], [book])
