@@ -41,14 +41,15 @@ class DomainModel:
 class Mixing:
     """How to mix.
 
-    `tokens` is the size of the mix, by default that of the corpus. No document's rate exceeds
-    `max_rate`. A document counts as at most `evidence` independent words, which keeps the posterior
-    of a long, mixed text soft. The descent ends after `max_steps`, or when a step moves no domain
-    by more than `tolerance` of the mix.
+    `tokens` is the size of the mix, by default that of the corpus. Rates have no upper bound unless
+    `max_rate` sets one, which may leave a rare domain short of its target. A document counts as at
+    most `evidence` independent words, which keeps the posterior of a long, mixed text soft. The
+    descent ends after `max_steps`, or when a step moves no domain by more than `tolerance` of the
+    mix.
     """
 
     tokens: float | None = None
-    max_rate: float = 10.0
+    max_rate: float = math.inf
     evidence: float = 10.0
     max_steps: int = 100
     tolerance: float = 1e-5

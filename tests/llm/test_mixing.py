@@ -56,6 +56,20 @@ def test_rates_meet_targets_that_only_some_documents_can_serve(spark):
     assert shares == pytest.approx([0.25, 0.5, 0.25], abs=1e-3)
 
 
+@pytest.mark.parametrize("rare_tokens", [1000, 100, 5])
+def test_a_rare_domain_reaches_its_target_however_high_the_rate(spark, rare_tokens):
+    tokens = np.array([60_000, 40_000 - rare_tokens, rare_tokens])
+    posteriors = np.array([[1, 0], [0.999, 0.001], [0.05, 0.95]])
+    rates = fitted(spark, tokens, posteriors, [0.8, 0.2], Mixing())
+    assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.8, 0.2], abs=1e-3)
+
+
+def test_a_rare_domain_is_repeated_up_to_its_weight(spark, model):
+    rows = [(n, text(n, law=50)) for n in range(99)] + [(99, text(99, code=50))]
+    mixed = mix(documents(spark, rows), model, {"law": 4, "code": 1})
+    assert mixed.where("doc_id = 99").count() == pytest.approx(20, abs=1)
+
+
 def test_targets_out_of_reach_end_at_the_least_squares_optimum(spark):
     tokens, posteriors = np.array([300, 100]), np.array([[0.9, 0.1], [0.4, 0.6]])
     rates = fitted(spark, tokens, posteriors, [0.2, 0.8], Mixing(max_rate=2))
