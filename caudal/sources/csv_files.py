@@ -3,6 +3,7 @@
 Spark's reader gives a whole file to one task as soon as texts may hold line breaks, and lets an
 unclosed quote swallow the rows after it. So files from outside are read as lines, which Spark does
 split: a line belongs to the record before it if an odd number of quotes precedes it in its file.
+A line that is a record by itself is stored as its fields right away. Only the others are regrouped.
 """
 
 import csv
@@ -35,6 +36,7 @@ _READING = {**_DIALECT, "nullValue": "\ufffe"}
 _WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))\s*$"
 _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+_TEXT = r"trim(TRAILING '\r' FROM value)"
 # A quoted text of more lines than this is taken for the gap between two unclosed quotes.
 MAX_RECORD_LINES = 100_000
 
@@ -59,28 +61,37 @@ def read_csv_text(spark: SparkSession, path: str, missing: Sequence[str] = MISSI
     """
     if not Files(spark).matches(path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    # Spark may cut the files differently each time that it reads them, so it reads them once.
-    lines = write_out(_lines(spark, path))
+    source = _lines(spark, path)
+    any_header = source.where("block = 0").first()
+    if any_header is None:
+        raise ValueError(f"No CSV header in {path}")
+    fields = [f"field_{at}" for at in range(len(_names(any_header.value)))]
+    # Spark may cut the files differently each time that it reads them, so it numbers lines once.
+    lines = write_out(_split(source, fields))
     blocks = materialize(_blocks(lines))
-    files = _checked_files(blocks)
+    # One row for each block of input is as small as Spark's own list of them.
+    first_lines = F.broadcast(blocks.where("block = 0").selectExpr("first_line AS line"))
+    headers = _unsplit(lines.join(first_lines, "line", "semi"), fields)
+    files = _checked_files(union_all(blocks, headers.selectExpr("file", "value AS header")))
     layouts = defaultdict(list)
     for file in files:
-        header = next(csv.reader(file.header.removeprefix("\ufeff").splitlines()), [])
-        layouts[tuple(name.strip() for name in header)].append(file.file)
-    if not layouts:
-        raise ValueError(f"No CSV header in {path}")
+        layouts[_names(file.header)].append(file.file)
     _check_same_columns(layouts)
 
-    # One row for each block of input is as small as Spark's own list of them.
-    body = lines.join(F.broadcast(blocks.drop("header")), ["file", "block"]).where(
-        "block > 0 OR line > first_line"
-    )
-    records = _joined_records(body) if any(file.odd_lines for file in files) else body
-    parts = [
-        _parsed(records.where(F.col("file").isin(uris)) if len(layouts) > 1 else records, header)
-        for header, uris in layouts.items()
-    ]
-    text = write_out(union_all(*parts))
+    body = lines.join(first_lines, "line", "anti")
+    whole, loose = body.where("value IS NULL"), body.where("value IS NOT NULL")
+    if any(file.odd_lines for file in files):
+        enclosed = write_out(_enclosed_lines(loose, blocks))
+        if not enclosed.isEmpty():
+            loose = loose.unionByName(_unsplit(whole.join(enclosed, "line", "semi"), fields))
+            whole = whole.join(enclosed, "line", "anti")
+        loose = _joined_records(loose.join(F.broadcast(blocks), ["file", "block"]))
+    records = whole.select("file", *fields).unionByName(write_out(_parsed(loose, fields)))
+    parts = []
+    for header, uris in layouts.items():
+        part = records.where(F.col("file").isin(uris)) if len(layouts) > 1 else records
+        parts.append(part.select(*map(_unquoted, fields)).toDF(*header))
+    text = union_all(*parts)
     return text.select(*[_present(name, missing).alias(name) for name in text.columns])
 
 
@@ -111,14 +122,41 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _names(header: str) -> tuple[str, ...]:
+    names = next(csv.reader(header.removeprefix("\ufeff").splitlines()), [])
+    return tuple(name.strip() for name in names)
+
+
+def _split(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Where `value` is a whole record, move it into `fields`, quotes and all, and its `ending`."""
+    is_record = f"text != '' AND size(found) = {len(fields)} AND array_join(found, ',') = text"
+    return (
+        rows.withColumn("text", F.expr(_TEXT))
+        .withColumn("found", F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD)))
+        .withColumn("is_record", F.expr(is_record))
+        .selectExpr(
+            *rows.drop("value").columns,
+            "if(is_record, NULL, value) AS value",
+            r"repeat('\r', octet_length(value) - octet_length(text)) AS ending",
+            *[f"if(is_record, found[{at}], NULL) AS {field}" for at, field in enumerate(fields)],
+        )
+    )
+
+
+def _unsplit(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Give each line the `value` that it had before `_split`."""
+    rebuilt = F.concat(F.concat_ws(",", *fields), "ending")
+    return lines.withColumn("value", F.coalesce("value", rebuilt))
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its first line, its number of odd lines, and that of the file's earlier blocks."""
+    """Per block: its first and last line, its odd lines, and those of the file's earlier blocks."""
     so_far = F.sum("odd_lines").over(Window.partitionBy("file").orderBy("block"))
     return (
         lines.groupBy("file", "block")
         .agg(
             F.min("line").alias("first_line"),
-            F.min_by(F.when(F.col("block") == 0, F.col("value")), "line").alias("header"),
+            F.max("line").alias("last_line"),
             F.sum("odd").alias("odd_lines"),
         )
         .withColumn("odd_before", so_far - F.col("odd_lines"))
@@ -134,6 +172,27 @@ def _checked_files(blocks: DataFrame) -> list[Row]:
     return files
 
 
+def _enclosed_lines(loose: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each `line` that looks like a whole record, but lies inside a quoted text.
+
+    Only `loose` lines can be odd, so these are the gaps in their numbers while a quote is open.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    marks = union_all(
+        blocks.selectExpr("file", "block", "first_line - 1 AS line", "odd_before AS odd"),
+        loose.select("file", "block", "line", "odd"),
+        blocks.selectExpr("file", "block", "last_line + 1 AS line", "0 AS odd"),
+    )
+    is_endless = F.col("next_line") - F.col("line") > MAX_RECORD_LINES
+    gap = F.when(is_endless, _never_closed()).otherwise(F.expr("sequence(line + 1, next_line - 1)"))
+    return (
+        marks.withColumn("odd_so_far", F.sum("odd").over(in_block))
+        .withColumn("next_line", F.lead("line").over(in_block))
+        .where("odd_so_far % 2 = 1 AND next_line > line + 1")
+        .select(F.explode(gap).alias("line"))
+    )
+
+
 def _joined_records(lines: DataFrame) -> DataFrame:
     """Put the lines from each odd one to the next together, also across blocks."""
     in_block = Window.partitionBy("file", "block").orderBy("line")
@@ -141,7 +200,7 @@ def _joined_records(lines: DataFrame) -> DataFrame:
     is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
     in_record = Window.partitionBy("file", "record").orderBy("block", "line")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    endless = F.raise_error(F.concat("file", F.lit(" has a quote that is never closed")))
+    endless = _never_closed()
     spanning = (
         counted.where(~is_whole)
         .withColumn("record", F.expr("(odd_so_far - 1) div 2"))
@@ -153,22 +212,23 @@ def _joined_records(lines: DataFrame) -> DataFrame:
     return counted.where(is_whole).select("file", "value").unionByName(spanning.drop("record"))
 
 
-def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The fields of each record, which must be all of it and as many as the header has."""
+def _never_closed() -> Column:
+    return F.raise_error(F.concat("file", F.lit(" has a quote that is never closed")))
+
+
+def _parsed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The `file` and `fields` of each record, which must be all of it and as many as are named."""
     checked = f"""
-        if(size(fields) = {len(header)} AND array_join(fields, ',') = value, fields,
-           raise_error(file || ' has a row that is not {len(header)} fields: ' || left(value, 200)))
+        if(value IS NULL, file, raise_error(
+            file || ' has a row that is not {len(fields)} fields: ' || left(value, 200)))
     """
-    unquoted = """
-        if(startswith({0}, '"'), replace(substring({0}, 2, length({0}) - 2), '""', '"'), {0}) AS {1}
-    """
-    return (
-        records.selectExpr("file", r"trim(TRAILING '\r' FROM value) AS value")
-        .where("value != ''")
-        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD)))
-        .selectExpr(f"{checked} AS fields")
-        .selectExpr(*[unquoted.format(f"fields[{at}]", quoted(it)) for at, it in enumerate(header)])
-    )
+    filled = records.selectExpr("file", f"{_TEXT} AS value").where("value != ''")
+    return _split(filled, fields).selectExpr(f"{checked} AS file", *fields)
+
+
+def _unquoted(field: str) -> Column:
+    inside = F.expr(f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')""")
+    return F.when(F.col(field).startswith('"'), inside).otherwise(F.col(field))
 
 
 def _check_same_columns(layouts: dict[tuple[str, ...], list[str]]) -> None:

@@ -16,7 +16,7 @@ from caudal.sources.exports import CsvExport, export_csv
 from caudal.sources.files import Files
 from caudal.sources.keyed_tables import KeyedTable, read_table
 from caudal.sources.tables import Load, Table
-from tests.helpers import assert_same, settings, tuples
+from tests.helpers import assert_same, plan_of, settings, tuples
 
 PAIRS = schemas.schema(key=schemas.INT, value=schemas.INT)
 
@@ -58,6 +58,42 @@ def test_a_large_file_is_split_and_parsed_once(cluster, tmp_path, text):
     assert tuples(reports) == [(number, text) for number in range(5000)]
 
 
+def test_rows_of_one_line_are_stored_once_and_not_regrouped(cluster, tmp_path, monkeypatch):
+    def rows_given_to(name):
+        counts, step = [], getattr(csv_files, name)
+
+        def counting(rows):
+            counts.append(rows.count())
+            return step(rows)
+
+        monkeypatch.setattr(csv_files, name, counting)
+        return counts
+
+    rows = [(number, "a, b" if number % 500 else "two\nlines") for number in range(5000)]
+    lines = [f'{number},"{text}"' for number, text in rows]
+    (tmp_path / "reportes.csv").write_text("\n".join(["folio,alcaldia", *lines]))
+    stored, regrouped = rows_given_to("write_out"), rows_given_to("_joined_records")
+    with settings(cluster, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        reports = Dataset(cluster, str(tmp_path)).read("reportes")
+    assert tuples(reports) == rows
+    assert regrouped == [20]
+    assert sum(stored) < 5100
+    assert "hashpartitioning" not in plan_of(reports)
+
+
+@pytest.mark.parametrize("block_bytes", ["300", "1000000"])
+def test_quoted_lines_that_look_like_rows_stay_in_their_text(cluster, tmp_path, block_bytes):
+    texts = ["plain", "a\n1,b\r\n\nfolio,alcaldia\nc", '\n2,"\r\r\n,\n', "d\n" + "3,e\n" * 200]
+    rows = list(enumerate(texts * 4))
+    fields = [(number, f'"{text.replace('"', '""')}"') for number, text in rows]
+    forwards = ["folio,alcaldia", *[f"{number},{text}" for number, text in fields[:8]]]
+    backwards = ["alcaldia,folio", *[f"{text},{number}" for number, text in fields[8:]]]
+    (tmp_path / "a.csv").write_bytes("\n".join(forwards).encode())
+    (tmp_path / "b.csv").write_bytes("\r\n".join(backwards).encode())
+    with settings(cluster, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert tuples(scan_csv(cluster, str(tmp_path))) == rows
+
+
 @pytest.mark.parametrize(
     "damaged",
     [['A,1,"open'], ['A,1,"open', 'B,2,"again'], ["A,1,234.5,x"], ["A,1"], ['A,1,"x"y']],
